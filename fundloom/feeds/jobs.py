@@ -47,6 +47,7 @@ ORDER_REVIEW_TABLE = """
     booked_trades bigint, fee_notes bigint, source_system string
 """
 
+PRICE_RULES = (Rule("primary_key", ["isin"]), Rule("not_null", ["price"]))
 REGION_MESSAGE = "<region><code>${0}</code><name>${1}</name><note>${2}</note></region>"
 
 
@@ -173,7 +174,7 @@ def price_load(table: StoredTable, delivery_path: str) -> Job:
         targets=[TableTarget(table), FileTarget(delivery_path, index=True)],
         layout=PRICES.layout,
         constants=[Constant(0, "source_system", "VENDOR")],
-        rules=[Rule("primary_key", ["isin"]), Rule("not_null", ["price"])],
+        rules=PRICE_RULES,
         keyword=PRICES.keyword,
     )
     return Job(APP, "central_prices", load=load)

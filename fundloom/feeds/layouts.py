@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.functions.numbers import money_pattern
 from fundloom.sources.delimited import STANDARD_NULL_TOKENS, Field, Layout, numbered_fields, text_fields
+from fundloom.sources.tables import read_table
 
 ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
@@ -24,6 +25,10 @@ class Feed:
         """This feed's share of a table of lines."""
         return lines.where(F.col("file_path").contains(self.keyword))
 
+    def read(self, spark: SparkSession, books: str) -> DataFrame:
+        """This feed's landed lines."""
+        return self.lines(read_table(spark, books, "feed_lines"))
+
 
 def _headed(*headings: str) -> tuple[Field, ...]:
     return tuple(Field(heading.lower(), source=heading) for heading in headings)

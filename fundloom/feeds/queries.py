@@ -9,7 +9,7 @@ from fundloom import storage
 from fundloom.books import AMOUNT
 from fundloom.feeds import jobs
 from fundloom.feeds.changes import changes_between_files
-from fundloom.feeds.layouts import CASH_MOVE_AMOUNTS, CASH_MOVES, CUSTODY, FEES, ORDER_RECORD, PRICES, REGIONS, Feed
+from fundloom.feeds.layouts import CASH_MOVE_AMOUNTS, CASH_MOVES, CUSTODY, FEES, ORDER_RECORD, PRICES, REGIONS
 from fundloom.functions import paths
 from fundloom.functions.fields import null_if_token
 from fundloom.functions.text import null_if_empty
@@ -54,23 +54,23 @@ STAGED_ORDERS = """
 
 def csv_scan_typed(spark: SparkSession, books: str) -> DataFrame:
     """The price files with their declared types; `unreadable` flags records with a bad number or surplus fields."""
-    return parse_records(_lines(spark, books, PRICES), PRICES.layout, audit=True)
+    return parse_records(PRICES.read(spark, books), PRICES.layout, audit=True)
 
 
 def csv_scan_untyped(spark: SparkSession, books: str) -> DataFrame:
     """The type of every column of every fee file, inferred from all its values."""
-    return infer_types(_lines(spark, books, FEES), FEES.layout)
+    return infer_types(FEES.read(spark, books), FEES.layout)
 
 
 def csv_scan_headerless(spark: SparkSession, books: str) -> DataFrame:
     """The cash movements as text, read into numbered columns and then named by position."""
-    numbered = parse_records(_lines(spark, books, CASH_MOVES), CASH_MOVES.layout)
+    numbered = parse_records(CASH_MOVES.read(spark, books), CASH_MOVES.layout)
     return rename_by_position(numbered, ["file_path", "line_no", *CASH_MOVE_AMOUNTS.names])
 
 
 def csv_scan_header_offset(spark: SparkSession, books: str, header_row: int = 2) -> DataFrame:
     """The custody statements as text, without the title lines above their header."""
-    return parse_below_header(_lines(spark, books, CUSTODY), CUSTODY.layout, header_row, "row_index").drop("line_no")
+    return parse_below_header(CUSTODY.read(spark, books), CUSTODY.layout, header_row, "row_index").drop("line_no")
 
 
 def csv_null_tokens(spark: SparkSession, books: str) -> DataFrame:
@@ -81,19 +81,19 @@ def csv_null_tokens(spark: SparkSession, books: str) -> DataFrame:
         for stage, tokens in token_sets.items()
         for name in REGIONS.layout.names
     ]
-    return parse_records(_lines(spark, books, REGIONS), REGIONS.layout).select("file_path", "line_no", *readings)
+    return parse_records(REGIONS.read(spark, books), REGIONS.layout).select("file_path", "line_no", *readings)
 
 
 def csv_overflow_fallback(spark: SparkSession, books: str) -> DataFrame:
     """The price files, of which those with a volume beyond 64 bits keep their numbers as text."""
-    return parse_with_text_fallback(_lines(spark, books, PRICES), PRICES.layout).select(
+    return parse_with_text_fallback(PRICES.read(spark, books), PRICES.layout).select(
         "file_path", "line_no", "as_text", "isin", "price_time", "price", "volume", "price_text", "volume_text", "ccy"
     )
 
 
 def union_all(spark: SparkSession, books: str) -> DataFrame:
     """All fee files as one table of text, with each file's columns aligned by their names."""
-    return parse_records(_lines(spark, books, FEES), replace(FEES.layout, null_tokens=()))
+    return parse_records(FEES.read(spark, books), replace(FEES.layout, null_tokens=()))
 
 
 def row_ordinal(spark: SparkSession, books: str) -> DataFrame:
@@ -111,7 +111,7 @@ def json_records_flatten(spark: SparkSession, books: str) -> DataFrame:
 def join_right(spark: SparkSession, books: str) -> DataFrame:
     """For every identifier row, in how many price lines and files its isin is quoted; null matches null."""
     isin = null_if_empty(F.substring_index("line_text", PRICES.layout.separator, 1)).alias("isin")
-    per_file = record_lines(_lines(spark, books, PRICES)).groupBy(isin, "file_path").count()
+    per_file = record_lines(PRICES.read(spark, books)).groupBy(isin, "file_path").count()
     quoted = per_file.groupBy("isin").agg(F.sum("count").alias("quotes"), F.count("*").alias("files"))
     joined = join_datasets(quoted, read_table(spark, books, "iv_synonym_lookups"), ["isin"], "right")
     return joined.select("iv_id", "isin", "sedol", "quotes", "files")
@@ -119,7 +119,7 @@ def join_right(spark: SparkSession, books: str) -> DataFrame:
 
 def feed_delta(spark: SparkSession, books: str) -> DataFrame:
     """The regions that each file adds, removes or changes against its application's previous file."""
-    lines = _lines(spark, books, REGIONS)
+    lines = REGIONS.read(spark, books)
     records = parse_records(lines, REGIONS.layout)
     return changes_between_files(files_of(lines), records, "rgn_cd", ["rgn_name", "description"]).selectExpr(
         "file_path",
@@ -136,7 +136,7 @@ def violation_report(spark: SparkSession, books: str) -> DataFrame:
     """Quarantine and return the failed checks of the region files: unique code, unique name and a description."""
     rules = [Rule("primary_key", [0, 1]), Rule("not_null", ["description"])]
     load = Load([], REGIONS.layout, rules=rules, strict=False)
-    offenders = materialize(check_records(_lines(spark, books, REGIONS), load).where("size(violations) > 0"))
+    offenders = materialize(check_records(REGIONS.read(spark, books), load).where("size(violations) > 0"))
     origin = ["file_path", "original_index"]
     write_violations(offenders, f"{work_folder(spark, 'quarantine')}/regions.csv", [*REGIONS.layout.names, *origin])
     return list_violations(offenders).select(*origin, "column_pos", "reason", *REGIONS.layout.names)
@@ -144,7 +144,7 @@ def violation_report(spark: SparkSession, books: str) -> DataFrame:
 
 def apply_severity(spark: SparkSession, books: str) -> DataFrame:
     """Load the region files, with the code as their key, at each severity, and compare what is delivered."""
-    folder, lines = work_folder(spark, "severities"), _lines(spark, books, REGIONS)
+    folder, lines = work_folder(spark, "severities"), REGIONS.read(spark, books)
     load = Load([], REGIONS.layout, rules=[Rule("primary_key", ["rgn_cd"])], strict=False)
     records, files = materialize(check_records(lines, load)), materialize(files_of(lines))
     columns = [*REGIONS.layout.names, "file_path", "original_index"]
@@ -160,7 +160,7 @@ def apply_severity(spark: SparkSession, books: str) -> DataFrame:
 
 def append_footer(spark: SparkSession, books: str) -> DataFrame:
     """Deliver each region file's records in their order, closed by a trailer row, and return the delivered rows."""
-    lines = _lines(spark, books, REGIONS)
+    lines = REGIONS.read(spark, books)
     records = parse_records(lines, REGIONS.layout, index="row_no").drop("line_no")
     rows = materialize(with_footer(records, files_of(lines).select("file_path"), REGION_FOOTER, "row_no"))
     path = f"{work_folder(spark, 'deliveries')}/regions"
@@ -170,7 +170,7 @@ def append_footer(spark: SparkSession, books: str) -> DataFrame:
 
 def versioned_write(spark: SparkSession, books: str) -> DataFrame:
     """Store every region file as a version of its application's output, and list the stored versions."""
-    lines = _lines(spark, books, REGIONS)
+    lines = REGIONS.read(spark, books)
     arrived = read_table(spark, books, "stored_files").join(files_of(lines), "file_path", "left_semi")
     source = F.col("file_path").alias("source")
     store = VersionedOutputs(work_folder(spark, "versions"), "line_no bigint, line_text string")
@@ -238,10 +238,6 @@ def keyed_accumulate(spark: SparkSession, books: str) -> DataFrame:
     return table.read(spark).select("fund_code", "position_date", "position_time", *opening)
 
 
-def _lines(spark: SparkSession, books: str, feed: Feed) -> DataFrame:
-    return feed.lines(read_table(spark, books, "feed_lines"))
-
-
 def _inbox(spark: SparkSession, books: str) -> TableInbox:
     return TableInbox(read_table(spark, books, "feed_lines"))
 

@@ -159,7 +159,7 @@ def positions_incremental_merge(
 
 def custody_reconciliation(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
     """Reconcile the custodians' statements with the closing positions, and write the breaks as a report."""
-    records = parse_records(CUSTODY.lines(read_table(spark, books, "feed_lines")), CUSTODY_LOTS, audit=True)
+    records = parse_records(CUSTODY.read(spark, books), CUSTODY_LOTS, audit=True)
     positions, lookups = read_table(spark, books, "positions"), read_table(spark, books, "iv_synonym_lookups")
     result = materialize(closing.reconcile_custody(records.where("NOT unreadable").dropna(), positions, lookups))
     breaks = result.where(F.col("status") != closing.MATCH)

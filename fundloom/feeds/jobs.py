@@ -30,7 +30,7 @@ from fundloom.plans.targets import (
 from fundloom.sinks.delimited import Dialect
 from fundloom.sinks.external import CatalogTable, DatabaseTable
 from fundloom.sinks.tables import PartitionedTable, StoredTable
-from fundloom.sources.delimited import Field, text_fields
+from fundloom.sources.delimited import Field, Layout, text_fields
 
 APP = "central"
 
@@ -105,7 +105,7 @@ def identifier_copy(books: str, table: StoredTable | CatalogTable | DatabaseTabl
     extract = Extract({"identifiers": QuerySource("SELECT isin, sedol, ric_code FROM lookups", lookups)})
     load = Load(
         targets=[TableTarget(table, truncate=True)],
-        layout=extract.staged_layout(text_fields("isin", "sedol", "ric_code")),
+        layout=Layout(text_fields("isin", "sedol", "ric_code")),
         rules=[Rule("not_null", [0])],
     )
     return Job(APP, "central_identifiers", extract, load)
@@ -161,7 +161,7 @@ def order_review(books: str, fee_inbox: Inbox, table: StoredTable, delivery_path
             TableTarget(table, truncate=True),
             FileTarget(delivery_path, Dialect(separator="|"), footer={"order_id": "END"}),
         ],
-        layout=extract.staged_layout(fields),
+        layout=Layout(fields),
         constants=[Constant(len(fields), "source_system", "API")],
         rules=[Rule("primary_key", ["order_id"]), Rule("not_null", ["fund_name", "isin", "quantity", "price"])],
     )

@@ -319,9 +319,9 @@ PRICE_QUARANTINE = " UNION ALL ".join(
     FROM (SELECT *, {failed} AS failed FROM ({PRICE_RECORDS})) WHERE failed
     """
     for position, reason, failed in (
-        (0, NULL_REASON, "isin IS NULL"),
-        (0, DUPLICATE_REASON, repeats("isin")),
-        (2, NULL_REASON, "price IS NULL"),
+        (0, NULL_REASON, "NOT unreadable AND isin IS NULL"),
+        (0, DUPLICATE_REASON, "NOT unreadable AND " + repeats("isin")),
+        (2, NULL_REASON, "NOT unreadable AND price IS NULL"),
         ("NULL", "'Layout Validation: Unreadable Record'", "unreadable"),
     )
 )

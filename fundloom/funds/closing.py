@@ -8,7 +8,7 @@ from fundloom.funds.snapshots import FUND, FUND_DAY, closing_rows, closing_snaps
 from fundloom.operators.columns import stack
 from fundloom.operators.joins import look_up
 from fundloom.session import materialize
-from fundloom.sinks.tables import PartitionedTable, StoredTable, list_commits
+from fundloom.sinks.tables import PartitionedTable, StoredTable, is_committed
 
 RECONCILIATION_KEY = ["fund_code", "position_date", "isin"]
 MATCH = "MATCH"
@@ -22,7 +22,7 @@ def merge_closing_positions(target: PartitionedTable, rejects: StoredTable, load
     written, and a load whose `label` was merged before changes nothing.
     """
     spark = load.sparkSession
-    if any(commit.label == label for commit in list_commits(spark, target.path)):
+    if is_committed(spark, target.path, label):
         return
     complete = F.col("position_time").isNotNull() & F.col("official_yn").isNotNull()
     rejects.append(load.where(~complete), label)

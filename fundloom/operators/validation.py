@@ -82,10 +82,10 @@ def flag_violations(
     return flagged.withColumn(VIOLATIONS, F.array_compact(F.array(*findings)).cast(VIOLATIONS_TYPE)).drop(*helpers)
 
 
-def with_violation(flagged: DataFrame, failed: Column, reason: str) -> DataFrame:
-    """Add a violation that concerns the row as a whole, and so has no `column_pos`."""
+def overrule_violations(flagged: DataFrame, failed: Column, reason: str) -> DataFrame:
+    """Where a row has `failed` as a whole, report only that, without a `column_pos`; its values mean nothing."""
     finding = F.array(F.struct(F.lit(None), F.lit(reason))).cast(VIOLATIONS_TYPE)
-    return flagged.withColumn(VIOLATIONS, F.when(failed, F.concat(VIOLATIONS, finding)).otherwise(F.col(VIOLATIONS)))
+    return flagged.withColumn(VIOLATIONS, F.when(failed, finding).otherwise(F.col(VIOLATIONS)))
 
 
 def offends() -> Column:

@@ -1,7 +1,7 @@
 """The extract stage: read named datasets, join and reshape them, and stage the result as delimited text."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from fundloom.operators.joins import KeyPairs, join_datasets
 from fundloom.plans.exchange import Run
 from fundloom.plans.sources import Source, query_over
 from fundloom.sinks.delimited import CSV, Dialect, write_delimited
-from fundloom.sources.delimited import Field, Layout
+from fundloom.sources.delimited import Layout
 
 
 class Step(Protocol):
@@ -108,9 +108,10 @@ class Extract:
             result = datasets[step.name] = step.apply(datasets)
         return insert_constants(nan_to_null(result), self.constants)
 
-    def staged_layout(self, fields: Sequence[Field] = ()) -> Layout:
-        """The layout with which a load reads what this extract stages."""
-        return Layout(fields, self.dialect.separator, header_lines=1 if self.dialect.header else 0, multiline=True)
+    def staged_layout(self, layout: Layout) -> Layout:
+        """`layout`, adapted to the dialect in which this extract is staged."""
+        header_lines = 1 if self.dialect.header else 0
+        return replace(layout, separator=self.dialect.separator, header_lines=header_lines, quoted=True, multiline=True)
 
 
 def stage_extract(extract: Extract, run: Run) -> str:

@@ -1,7 +1,7 @@
 """A job and its entry points. A job extracts, loads, or does both with a staged file in between."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,12 @@ class Job:
     extract: Extract | None = None
     load: Load | None = None
 
+    def load_stage(self) -> Load:
+        """The job's load. After an extract it reads the dialect in which that extract is staged."""
+        if self.load is None:
+            raise ValueError(f"The job {self.name} has no load")
+        return replace(self.load, layout=self.extract.staged_layout(self.load.layout)) if self.extract else self.load
+
     def start(
         self, spark: SparkSession, exchange: Exchange, env: str, run_time: datetime | None, trigger: str = "manual"
     ) -> Run:
@@ -59,10 +65,8 @@ def run_load(
     trigger: str = "manual",
 ) -> DataFrame:
     """Load the job's files from `inbox`, by default its application's input folder. Returns each file's outcome."""
-    if job.load is None:
-        raise ValueError(f"The job {job.name} has no load")
     inbox = inbox or FolderInbox(exchange.input_folder(job.app))
-    return load_waiting(job.load, job.start(spark, exchange, env, run_time, trigger), inbox)
+    return load_waiting(job.load_stage(), job.start(spark, exchange, env, run_time, trigger), inbox)
 
 
 def run_job(
@@ -82,7 +86,7 @@ def run_job(
     if job.extract:
         stage_extract(job.extract, run)
     if job.load:
-        return load_waiting(job.load, run, FolderInbox(exchange.input_folder(job.app)))
+        return load_waiting(job.load_stage(), run, FolderInbox(exchange.input_folder(job.app)))
     return read_outcomes(run, [])
 
 

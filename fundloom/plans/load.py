@@ -15,12 +15,12 @@ from fundloom import storage
 from fundloom.functions import paths
 from fundloom.functions.names import quoted
 from fundloom.operators.columns import Constant, insert_constants
-from fundloom.operators.validation import VIOLATIONS, Rule, Severity, flag_violations, offends, with_violation
+from fundloom.operators.validation import VIOLATIONS, Rule, Severity, flag_violations, offends, overrule_violations
 from fundloom.plans.exchange import Run
 from fundloom.plans.inbox import Inbox
 from fundloom.plans.run_log import FAILURE, PROCESSING, SUCCESS, describe
 from fundloom.plans.targets import Delivery, Target, deliver
-from fundloom.session import materialize
+from fundloom.session import intermediate_scope, materialize
 from fundloom.sinks.quarantine import write_violations
 from fundloom.sources.delimited import Layout, discover_fields, parse_records
 
@@ -65,7 +65,7 @@ def check_records(lines: DataFrame, load: Load) -> DataFrame:
     records = records.select(*map(quoted, layout.names), *ORIGIN, unreadable.alias("unreadable"))
     records = insert_constants(records, load.constants)
     flagged = flag_violations(records, load.rules, "line_no", scope=["file_path"], columns=own_columns(records))
-    return with_violation(flagged, F.col("unreadable"), UNREADABLE_RECORD)
+    return overrule_violations(flagged, F.col("unreadable"), UNREADABLE_RECORD)
 
 
 def own_columns(records: DataFrame) -> list[str]:
@@ -139,7 +139,7 @@ def load_batch(load: Load, run: Run, inbox: Inbox, label: str, lines_of: Callabl
     """Load the claimed files, or do whatever part of that an earlier attempt has left undone."""
     spark, log, folder = run.spark, run.exchange.run_log, _open_batch(run, label)
     files = spark.read.schema(FILES_SCHEMA).parquet(f"{folder}/files")
-    with log.run(spark, run.job, "load", run.trigger) as logged:
+    with log.run(spark, run.job, "load", run.trigger) as logged, intermediate_scope(spark):
         log.record_files(logged, files, F.lit(PROCESSING), F.lit(None))
         try:
             if not storage.exists(spark, f"{folder}/delivered"):

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +17,18 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load compiles more than the default 100 classes, and would compile them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCOPE: ContextVar[str | None] = ContextVar("intermediate_scope", default=None)
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings; without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("fundloom").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("fundloom").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -47,14 +53,45 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table in the shared folder, which lasts until the application ends.
+    """Compute `rows` once into a Parquet table in the shared folder.
 
     The table survives the loss of executors and cuts the lineage. It also tells the planner the true size of the
     rows, so that a join broadcasts them when they are below the broadcast threshold and shuffles them otherwise.
+    It lasts until the enclosing `intermediate_scope` ends, or else until the application does.
     """
     spark = rows.sparkSession
-    folder = work_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    file_system, location = storage.resolve(spark, folder)
-    file_system.deleteOnExit(location)
+    if scope := _SCOPE.get():
+        folder = f"{scope}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+    else:
+        folder = work_folder(spark, "intermediate")
+        rows.write.parquet(folder)
+        file_system, location = storage.resolve(spark, folder)
+        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def intermediate_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what the enclosed work materializes, so that a stream does not fill the shared folder batch by batch."""
+    folder = work_folder(spark, "intermediate")
+    token = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        file_system, location = storage.resolve(spark, folder)
+        file_system.delete(location, True)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the enclosed work only."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -74,4 +74,6 @@ def publish_delimited(rows: DataFrame, path: str, dialect: Dialect = CSV, **arra
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str, dialect: Dialect = CSV) -> DataFrame:
     """Read back what `write_delimited` wrote. Every value survives, except that empty text becomes null."""
-    return spark.read.options(**dialect.options(), multiLine=True).schema(schema).csv(storage.literal_path(path))
+    # Left unset, the character that escapes an escape is NUL, which the parser would then drop after a quote.
+    reader = spark.read.options(**dialect.options(), multiLine=True, charToEscapeQuoteEscaping='"')
+    return reader.schema(schema).csv(storage.literal_path(path))

@@ -40,6 +40,10 @@ def list_commits(spark: SparkSession, path: str) -> list[Commit]:
     return [Commit(int(name[1]), name[2], name[3], f"{path}/{name[0]}") for name in names]
 
 
+def is_committed(spark: SparkSession, path: str, label: str) -> bool:
+    return any(commit.label == label for commit in list_commits(spark, path))
+
+
 def _commit(spark: SparkSession, path: str, kind: str, label: str, write: Callable[[str], None]) -> None:
     commits = list_commits(spark, path)
     name = f"commit={commits[-1].version + 1 if commits else 1:010d}-{kind}-{label}"

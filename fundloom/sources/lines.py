@@ -15,7 +15,7 @@ from fundloom.operators.joins import attach
 from fundloom.operators.ordering import Running, running, with_ordinal
 from fundloom.session import materialize
 
-LINES_PER_BLOCK = 65_536
+LINES_PER_BLOCK = 16_384
 
 # Only a line feed ends a line, so that a carriage return inside a field is kept.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -45,6 +45,7 @@ def read_lines(
 
 def stream_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text of inputs as they arrive in `folder`; `to_lines` turns each batch into a table of lines."""
+    storage.make_folder(spark, folder)
     reader = spark.readStream.options(maxFileAge=NO_AGE_LIMIT, **TEXT_OPTIONS)
     return _with_origin(reader.text(storage.literal_path(folder)))
 
@@ -81,30 +82,31 @@ def _number_lines(text: DataFrame, folder: str, header_lines: int) -> DataFrame:
 
     The scan is stored first. So the inputs are read only once, and the lines stay readable after they are archived.
     """
-    scanned = materialize(text.withColumn("sequence", F.monotonically_increasing_id()))
-    splits = scanned.groupBy("part", "split").agg(F.min("sequence").alias("first"), F.count("*").alias("lines"))
+    # A task reads few splits, so its number and a hash identify one far more cheaply than the long path does.
+    split_key = {"task": F.spark_partition_id(), "split_hash": F.xxhash64("part", "split")}
+    scanned = materialize(text.withColumns(split_key | {"sequence": F.monotonically_increasing_id()}))
+    splits = scanned.groupBy(*split_key, "part", "split").agg(
+        F.min("sequence").alias("first"), F.count("*").alias("lines")
+    )
 
     name = paths.segment(paths.below(F.col("part"), storage.depth(text.sparkSession, folder)), 0)
     in_order = Window.partitionBy("file_path").orderBy("part", "split")
     in_part = Window.partitionBy("file_path", "part").orderBy("split")
     header_left = header_lines - (F.sum("lines").over(in_part) - F.col("lines"))
-    repeats_header = (F.col("part") != F.first("part").over(in_order)) & (header_left > 0)
+    is_later_part = F.col("part") != F.first("part").over(in_order)
     kept = F.col("lines") - F.col("skipped")
-    offsets = (
+    offsets = materialize(
         splits.withColumn("file_path", paths.percent_decode(name))
-        .withColumn("skipped", F.when(repeats_header, F.least(header_left, "lines")).otherwise(0))
+        .withColumn("skipped", F.when(is_later_part, F.least(F.greatest(header_left, F.lit(0)), "lines")).otherwise(0))
         .select(
-            "part",
-            "split",
+            *split_key,
             "file_path",
             (F.col("first") + F.col("skipped")).alias("first"),
             (F.sum(kept).over(in_order) - kept).alias("offset"),
         )
     )
-    place = F.col("sequence") - F.col("first")
-    return attach(scanned, offsets, ["part", "split"], where=place >= 0).select(
-        "file_path", (F.col("offset") + place).alias("line_no"), "line_text"
-    )
+    numbered = scanned.join(offsets, list(split_key)).where("sequence >= first")
+    return numbered.selectExpr("file_path", "offset + (sequence - first) AS line_no", "line_text")
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
@@ -113,7 +115,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     Only the first and the last line of such a record have an odd number of quotes. Counting those lines therefore
     finds the records without reading a file from start to end in one task.
     """
-    odd = F.regexp_count("line_text", F.lit('"')) % 2
+    odd = (F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))) % 2
     counted = running(lines, ["file_path"], ["line_no"], {"odd_lines": Running(F.sum, odd)}, block=line_block())
     broken = (odd == 1) | (F.col("odd_lines") % 2 == 1)
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))

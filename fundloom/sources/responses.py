@@ -31,7 +31,7 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
     """The responses that give no records because of what is wrong with them, which is added as `reason`."""
     reason = (
         F.when(F.col("body").isNull(), "No body")
-        .when(F.try_parse_json("body").isNull(), "Invalid JSON")
+        .when(_parsed_body().isNull(), "Invalid JSON")
         .otherwise("No data array")
     )
     return responses.where(_data_array().isNull()).withColumn("reason", reason)
@@ -39,10 +39,14 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
 
 def _data_array() -> Column:
     """The elements of `data`, still unparsed, so that one odd element cannot cost the body its other records."""
-    # Spark's parser ignores whatever follows the first value. Within a wrapper, trailing text is an error.
+    return _parsed_body()["body"]["data"]
+
+
+def _parsed_body() -> Column:
+    """Null for invalid JSON. Spark's parser ignores what follows the first value, but not within a wrapper."""
     wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, "body struct<data: array<variant>>, complete boolean", STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda response: response["complete"]), 0)["body"]["data"]
+    return F.get(F.filter(F.array(parsed), lambda response: response["complete"]), 0)
 
 
 def _numbers_unparsed(data_type: DataType) -> DataType:

@@ -31,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of segments in the absolute form of `path`."""
     file_system, location = resolve(spark, path)

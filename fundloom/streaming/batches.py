@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fundloom.session import intermediate_scope
+
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     """Handle what has arrived and stop; or with `every`, such as '1 minute', keep running at that interval."""
@@ -23,7 +25,8 @@ def start_batches(
 
     def handle_batch(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{number:08d}-{stream_id}")
+        with intermediate_scope(batch.sparkSession):
+            handle(batch, f"{number:08d}-{stream_id}")
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return triggered(writer, every).foreachBatch(handle_batch).start()

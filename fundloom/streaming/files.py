@@ -25,19 +25,19 @@ def start_load(
     A delivered file moves to the archive. A failed one stays and is not tried again; once it is repaired,
     `run_load` picks it up.
     """
-    inbox, layout = FolderInbox(exchange.input_folder(job.app)), job.load.layout
+    inbox, load = FolderInbox(exchange.input_folder(job.app)), job.load_stage()
 
-    def load(text: DataFrame, label: str) -> None:
+    def load_arrived(text: DataFrame, label: str) -> None:
         run = job.start(text.sparkSession, exchange, env, None, "file")
         if storage.exists(spark, finished_batch(run, label)):
             return
-        lines = to_lines(text, inbox.folder, header_lines=layout.header_lines, multiline=layout.multiline)
-        lines = lines.where(job.load.takes(F.col("file_path"), job.name))
+        lines = to_lines(text, inbox.folder, header_lines=load.layout.header_lines, multiline=load.layout.multiline)
+        lines = lines.where(load.takes(F.col("file_path"), job.name))
         claim_files(run, label, files_of(lines))
-        load_batch(job.load, run, inbox, label, lambda files: lines)
+        load_batch(load, run, inbox, label, lambda files: lines)
 
     checkpoint = f"{exchange.progress_folder(job.app, job.name)}/stream"
-    return start_batches(stream_text(spark, inbox.folder), checkpoint, load, every=every)
+    return start_batches(stream_text(spark, inbox.folder), checkpoint, load_arrived, every=every)
 
 
 def start_routing(lines: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:

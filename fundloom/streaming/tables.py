@@ -22,7 +22,7 @@ from fundloom.ledger.entries import CHAIN
 from fundloom.operators.columns import stack
 from fundloom.operators.groups import latest_rows
 from fundloom.plans.run_log import FAILURE, PROCESSING
-from fundloom.sinks.tables import MergedTable, StoredTable
+from fundloom.sinks.tables import MergedTable, StoredTable, is_committed
 from fundloom.sources.responses import flatten_records, unreadable_responses
 from fundloom.sources.tables import SCHEMAS
 from fundloom.streaming.batches import start_batches
@@ -54,6 +54,9 @@ class StreamedTable(ABC):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Store one batch of the prepared stream."""
+        if is_committed(batch.sparkSession, self.path, label):
+            # A replayed batch is not stored again, but the stream's state only advances if it is computed.
+            batch.write.format("noop").mode("append").save()
         self.table.upsert(batch, label)
 
     @abstractmethod

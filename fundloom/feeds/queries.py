@@ -19,7 +19,7 @@ from fundloom.operators.validation import Rule, Severity, list_violations
 from fundloom.plans.exchange import Exchange
 from fundloom.plans.inbox import TableInbox, files_of
 from fundloom.plans.job import Job, run_extract, run_job, run_load
-from fundloom.plans.load import Load, accepted_records, check_records, judge_files
+from fundloom.plans.load import Load, accepted_records, check_records, file_outcomes
 from fundloom.plans.targets import MessageTarget
 from fundloom.session import materialize, work_folder
 from fundloom.sinks.delimited import publish_delimited, read_delimited
@@ -150,7 +150,7 @@ def apply_severity(spark: SparkSession, books: str) -> DataFrame:
     columns = [*REGIONS.layout.names, "file_path", "original_index"]
     results = []
     for severity in Severity:
-        outcomes = judge_files(files, records, replace(load, severity=severity))
+        outcomes = file_outcomes(files, records, replace(load, severity=severity))
         write_violations(records, f"{folder}/{severity.value}/violations.csv", columns)
         delivered = accepted_records(records, outcomes, severity).select(columns)
         storage.publish(spark, f"{folder}/{severity.value}/delivered", delivered.write.parquet)

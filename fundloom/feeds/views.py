@@ -49,7 +49,8 @@ def ordered_and_quoted(spark: SparkSession, books: str) -> DataFrame:
     orders = records.groupBy(F.col("security_isin").alias("isin")).agg(F.count("*").alias("order_records"))
     quotes = parse_records(PRICES.read(spark, books), PRICES.layout).groupBy("isin").agg(F.count("*").alias("quotes"))
     quoted = join_datasets(orders.dropna(), quotes, ["isin"], "left")
-    return join_datasets(quoted, read_table(spark, books, "iv_synonym_lookups").select("isin", "iv_id"), ["isin"], "left")
+    instruments = read_table(spark, books, "iv_synonym_lookups").select("isin", "iv_id")
+    return join_datasets(quoted, instruments, ["isin"], "left")
 
 
 def price_quarantine(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:

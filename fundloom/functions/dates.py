@@ -31,10 +31,6 @@ def parse_timestamp(text: Column, formats: Sequence[str]) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(F.coalesce(*attempts)), epoch())
 
 
-def parse_date(text: Column, pattern: str = "yyyy-MM-dd") -> Column:
-    return parse_timestamp(text, [pattern]).cast("date")
-
-
 def format_timestamp(moment: Column, pattern: str) -> Column:
     """A wall-clock time as text. Unlike `date_format`, this does not shift times that the session's zone skips."""
     options = {"timestampNTZFormat": pattern, "sep": "\t"}

@@ -28,8 +28,8 @@ def ratio(value: Column, total: Column) -> Column:
 def percentage(value: Column, total: Column, places: int) -> Column:
     """A decimal `value` as a percentage of `total` to at most six places, halves away from zero.
 
-    Decimal division rounds its own result, and rounding that again can be off by one in the last place. This
-    counts whole steps instead, with a division that leaves no remainder. A zero total gives null.
+    A decimal quotient is already rounded, and rounding it again can be off by one in the last place. This counts
+    whole steps instead, with a division that leaves no remainder. A zero total gives null.
     """
     steps = 10**places
     divisor = F.nullif(F.abs(total) * 2, F.lit(0))

@@ -10,7 +10,7 @@ from fundloom.functions.numbers import percentage
 from fundloom.funds.cash import cash_of
 from fundloom.funds.holdings import holdings_of
 from fundloom.funds.snapshots import FUND, FUND_DAY
-from fundloom.instruments.master import current_tickers, identifiers, reportable_periods
+from fundloom.instruments.master import counted_periods, described_periods, identifiers
 from fundloom.ledger.entries import current_versions, is_income
 from fundloom.operators.columns import stack
 from fundloom.operators.groups import with_group_total
@@ -64,8 +64,8 @@ def position_lines(books: Books, snapshots: DataFrame, as_of: date, codes: Busin
     A lot whose instrument lacks identifiers, a domicile or a sector on that day is left out. Lines that agree in
     every column and in their exchange rate collapse into one, so identical lots count once.
     """
-    details = reportable_periods(books, codes).join(current_tickers(books.iv_synonyms, as_of, codes), "iv_id", "left")
-    securities = join_periods(holdings_of(books.positions, snapshots, codes), details, ["iv_id"], "position_date")
+    holdings = holdings_of(books.positions, snapshots, codes)
+    securities = join_periods(holdings, described_periods(books, as_of, codes), ["iv_id"], "position_date")
     cash = (
         cash_of(books.cash_components, snapshots)
         .withColumnsRenamed(CASH_LINES)
@@ -91,9 +91,9 @@ def assets_under_management(books: Books, snapshots: DataFrame, codes: BusinessC
     Unlike in the position extract, identical lots all count. A snapshot needs a holding and exactly one cash balance;
     `conflicting_cash` lists those that have several.
     """
-    periods = reportable_periods(books, codes).select("iv_id", "valid_from", "valid_to")
-    holdings = join_periods(holdings_of(books.positions, snapshots, codes), periods, ["iv_id"], "position_date")
-    investments = holdings.groupBy(FUND_DAY).agg(F.sum("market_value").cast(AMOUNT).alias("investment"))
+    holdings = holdings_of(books.positions, snapshots, codes)
+    matched = join_periods(holdings, counted_periods(books, codes), ["iv_id"], "position_date")
+    investments = matched.groupBy(FUND_DAY).agg(F.expr("sum(market_value * matches)").cast(AMOUNT).alias("investment"))
     total = (F.col("investment") + F.col("cash")).cast(AMOUNT)
     return (
         investments.join(_snapshot_cash(books, snapshots).where(F.col("balances") == 1), FUND_DAY)

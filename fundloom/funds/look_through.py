@@ -8,6 +8,9 @@ from fundloom.operators.columns import stack
 from fundloom.operators.joins import attach
 from fundloom.session import materialize
 
+# The lineage is cut after this many levels, which keeps plans small and limits what a lost executor costs.
+LEVELS_PER_PLAN = 3
+
 
 def fund_units(weights: DataFrame, funds: DataFrame, lookups: DataFrame) -> DataFrame:
     """The instruments that are a share class of a fund with weights (`unit_of`); the smallest such code counts."""
@@ -29,26 +32,29 @@ def look_through(weights: DataFrame, funds: DataFrame, lookups: DataFrame, level
     held = attach(weights, materialize(fund_units(weights, funds, lookups)), ["iv_id"], "left")
     is_unit = F.col("unit_of").isNotNull()
 
-    direct = materialize(_stakes(held.where(is_unit)))
-    stakes = [direct]
-    while len(stakes) < levels and not stakes[-1].isEmpty():
-        deeper = stakes[-1].withColumnRenamed("unit_of", "via").join(direct.toDF("via", "unit_of", "onward"), "via")
-        stakes.append(materialize(_stakes(deeper.withColumn("weight", F.col("weight") * F.col("onward")))))
-
+    direct = materialize(held.where(is_unit).groupBy(FUND, "unit_of").agg(F.sum("weight").alias("weight")))
     # A held fund's instruments enter at every level; its own units are only left over at the last.
-    stakes[-1] = stakes[-1].withColumn("unresolved", F.col("weight"))
-    reach = (
-        stack(stakes)
-        .groupBy(F.col(FUND).alias("holder"), F.col("unit_of").alias(FUND))
-        .agg(F.sum("weight").alias("stake"), F.sum("unresolved").alias("unresolved"))
-    )
     stake = F.when(is_unit, F.col("unresolved")).otherwise(F.col("stake"))
-    indirect = attach(held, reach, [FUND], where=stake.isNotNull()).select(
+    indirect = attach(held, _reach(direct, levels), [FUND], where=stake.isNotNull()).select(
         F.col("holder").alias(FUND), "iv_id", (stake * F.col("weight")).alias("weight")
     )
     own = held.where(~is_unit).select(FUND, "iv_id", "weight")
     return own.unionByName(indirect).groupBy(FUND, "iv_id").agg(F.sum("weight").alias("weight"))
 
 
-def _stakes(units: DataFrame) -> DataFrame:
-    return units.groupBy(FUND, "unit_of").agg(F.sum("weight").alias("weight"))
+def _reach(direct: DataFrame, levels: int) -> DataFrame:
+    """A `holder`'s `stake` in a fund over all routes of up to `levels` steps, and `unresolved` over the longest."""
+    one_step = direct.toDF("holder", FUND, "stake")
+    reach = one_step.withColumn("unresolved", F.col("stake"))
+    for level in range(1, levels):
+        longer = reach.join(direct, FUND).selectExpr(
+            "holder", f"unit_of AS {FUND}", "stake * weight AS stake", "unresolved * weight AS unresolved"
+        )
+        reach = (
+            stack([longer, one_step])
+            .groupBy("holder", FUND)
+            .agg(F.sum("stake").alias("stake"), F.sum("unresolved").alias("unresolved"))
+        )
+        if level % LEVELS_PER_PLAN == 0:
+            reach = materialize(reach)
+    return reach

@@ -10,7 +10,7 @@ from fundloom.functions.numbers import ratio
 from fundloom.funds.snapshots import FUND
 from fundloom.instruments.master import sector_periods
 from fundloom.operators.groups import with_group_total
-from fundloom.operators.joins import attach, join_periods
+from fundloom.operators.joins import join_periods
 from fundloom.session import materialize
 
 # Funds are grouped by this many of the most widely held sectors, with all others as one further dimension.
@@ -18,10 +18,11 @@ MAX_DIMENSIONS = 512
 
 
 def sector_mix(holdings: DataFrame, class_members: DataFrame, codes: BusinessCodes = CODES) -> DataFrame:
-    """Each `sector`'s `share` of the value of a fund's classified long lots."""
+    """Each `sector`'s `share` of the value of a fund's classified long lots; a lot counts once per period."""
     periods = sector_periods(class_members, codes).dropna(subset="sector")
-    classified = join_periods(holdings.where(F.col("market_value") > 0), periods, ["iv_id"], "position_date")
-    values = classified.groupBy(FUND, "sector").agg(F.sum("market_value").alias("value"))
+    counted = periods.groupBy(periods.columns).count()
+    classified = join_periods(holdings.where(F.col("market_value") > 0), counted, ["iv_id"], "position_date")
+    values = classified.groupBy(FUND, "sector").agg(F.expr("sum(market_value * count)").alias("value"))
     return with_group_total(values, "total", "value", [FUND]).select(
         FUND, "sector", ratio(F.col("value"), F.col("total")).alias("share")
     )

@@ -54,7 +54,7 @@ SNAPSHOT_KEY = _snapshots_on("""
     SELECT total_fund_code, max(position_date) AS position_date
     FROM positions WHERE NOT contains(issuer, 'CASH') GROUP BY ALL
 """)
-DAILY_SNAPSHOTS = _snapshots_on("SELECT total_fund_code, position_date FROM positions WHERE NOT contains(issuer, 'CASH')")
+DAILY_SNAPSHOTS = _snapshots_on("SELECT * FROM positions WHERE NOT contains(issuer, 'CASH')")
 LATEST_HOLDINGS = _holdings_of(SNAPSHOT_KEY)
 
 CASH_BALANCES = """

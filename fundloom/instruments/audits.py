@@ -11,6 +11,7 @@ from fundloom.operators.columns import stack
 from fundloom.operators.components import connected_components, link_by_key
 from fundloom.operators.joins import attach
 from fundloom.operators.ordering import lower_median
+from fundloom.session import materialize
 
 
 def missing_instruments(books: Books, codes: BusinessCodes = CODES) -> DataFrame:
@@ -58,15 +59,18 @@ def period_faults(class_members: DataFrame) -> DataFrame:
 
 
 def outlying_prices(positions: DataFrame, tolerance: Decimal = Decimal("0.2"), min_rows: int = 3) -> DataFrame:
-    """The prices that a fund carries more than `tolerance` away from the median of that instrument and day."""
+    """The prices that a fund carries more than `tolerance` away from the median of that instrument and day.
+
+    Most groups' prices lie so close together that none can be an outlier. Only the others need their median.
+    """
     keys, price = ["iv_id", "position_date"], "mid_price_local"
     priced = positions.where(F.col("iv_id").isNotNull() & (F.col(price) > 0))
-    medians = lower_median(priced, keys, price).where(F.col("group_rows") >= min_rows)
+    spread_out = (F.max(price) - F.min(price) > F.min(price) * tolerance) & (F.count("*") >= min_rows)
+    suspects = materialize(priced.groupBy(keys).agg(spread_out.alias("spread_out")).where("spread_out"))
+    carried = materialize(priced.join(suspects, keys, "left_semi").groupBy(*keys, "total_fund_code", price).count())
     far_off = F.abs(F.col(price) - F.col("median")) > F.col("median") * tolerance
-    return (
-        attach(priced, medians, keys, where=far_off)
-        .groupBy(*keys, "total_fund_code", price, F.col("median").alias("median_price"))
-        .agg(F.count("*").alias("row_count"), F.max("group_rows").alias("group_rows"))
+    return attach(carried, lower_median(carried, keys, price, F.col("count")), keys, where=far_off).selectExpr(
+        *keys, "total_fund_code", price, "median AS median_price", "count AS row_count", "group_rows"
     )
 
 

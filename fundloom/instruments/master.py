@@ -41,13 +41,29 @@ def current_tickers(synonyms: DataFrame, as_of: date, codes: BusinessCodes = COD
     return synonyms.where(current).select("iv_id", F.col("external_reference").alias("ticker"))
 
 
-def reportable_periods(books: Books, codes: BusinessCodes = CODES) -> DataFrame:
-    """The sector periods of the instruments that have identifiers and a domicile, with all those details.
+def described_periods(books: Books, as_of: date, codes: BusinessCodes = CODES) -> DataFrame:
+    """The distinct sector periods of the instruments that have identifiers and a domicile, with all their details.
 
     Joining the master tables to each other first means that the far more numerous lots are joined only once.
     """
     return (
         sector_periods(books.iv_class_members, codes)
+        .distinct()
         .join(domiciled_vehicles(books.investment_vehicles), "iv_id")
-        .join(identifiers(books.iv_synonym_lookups), "iv_id")
+        .join(identifiers(books.iv_synonym_lookups).distinct(), "iv_id")
+        .join(current_tickers(books.iv_synonyms, as_of, codes).distinct(), "iv_id", "left")
+    )
+
+
+def counted_periods(books: Books, codes: BusinessCodes = CODES) -> DataFrame:
+    """The same instruments' periods with `matches`: the rows that a join to the master tables would make of a lot.
+
+    Multiplying by this number has the effect of that join, however many copies of a row the tables hold.
+    """
+    periods = sector_periods(books.iv_class_members, codes).groupBy("iv_id", "valid_from", "valid_to").count()
+    lookups = books.iv_synonym_lookups.groupBy("iv_id").agg(F.count("*").alias("lookups"))
+    return (
+        periods.join(lookups, "iv_id")
+        .join(domiciled_vehicles(books.investment_vehicles), "iv_id")
+        .selectExpr("iv_id", "valid_from", "valid_to", "count * lookups AS matches")
     )

@@ -27,7 +27,7 @@ CLASS_PERIOD_AUDIT = """
         SELECT *, lead(from_date) OVER (PARTITION BY ivcm_iv_id, ivct_code ORDER BY from_date) - 1 AS to_date
         FROM (SELECT DISTINCT ivcm_iv_id, ivct_code, unnest([first_day, last_day + 1]) AS from_date FROM periods)
         QUALIFY to_date IS NOT NULL
-    ), judged AS (
+    ), covered AS (
         SELECT ivcm_iv_id, ivct_code, from_date, to_date,
                CASE count(*) FILTER (from_date BETWEEN first_day AND last_day)
                    WHEN 0 THEN 'GAP' WHEN 1 THEN 'FINE' ELSE 'OVERLAP' END AS problem
@@ -35,7 +35,7 @@ CLASS_PERIOD_AUDIT = """
     ), islands AS (
         SELECT *, row_number() OVER (PARTITION BY ivcm_iv_id, ivct_code ORDER BY from_date)
                   - row_number() OVER (PARTITION BY ivcm_iv_id, ivct_code, problem ORDER BY from_date) AS island
-        FROM judged
+        FROM covered
     )
     SELECT ivcm_iv_id, ivct_code, problem, min(from_date) AS from_date, max(to_date) AS to_date
     FROM islands WHERE problem <> 'FINE' GROUP BY ivcm_iv_id, ivct_code, problem, island

@@ -18,6 +18,7 @@ HOLDING = ["fund_code", "iv_id"]
 PATTERN = ["days_in_season", "days_since"]
 # Counts of payment days are capped here, which bounds the model at 13 x 13 rows.
 MAX_DAYS = 12
+MAX_MULTIPLE = 200.0
 # A pattern with fewer examples is not trusted; its holdings are expected to repeat last year's season.
 MIN_EXAMPLES = 10
 
@@ -33,7 +34,8 @@ def fit_income_model(payments: DataFrame, cutoff: date, half_years: int = 2) ->
     """Learn each pattern's `multiple` by replaying the last `half_years` before `cutoff`. Nothing later is seen."""
     starts = F.array(*(F.add_months(F.lit(cutoff), -6 * back) for back in range(1, half_years + 1)))
     examples = _histories(payments.where(F.col("ex_date") < cutoff), F.explode(starts)).dropna(subset="typical")
-    multiple = F.percentile_approx(F.col("actual").cast("double") / F.col("typical"), 0.5)
+    # In hundredths and up to a limit there are few distinct multiples, so their exact median takes little memory.
+    multiple = F.median(F.round(F.least(F.col("actual").cast("double") / F.col("typical"), F.lit(MAX_MULTIPLE)), 2))
     fitted = examples.groupBy(PATTERN).agg(multiple.alias("multiple"), F.count("*").alias("examples"))
     return fitted.where(F.col("examples") >= MIN_EXAMPLES)
 

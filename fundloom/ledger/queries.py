@@ -70,7 +70,7 @@ def join_outer(spark: SparkSession, books: str) -> DataFrame:
         rows.groupBy(keys).agg(F.max("issuer").alias("issuer"), F.count("*").alias("row_count"))
         for rows in (_ledger(spark, books), positions)
     )
-    return join_datasets(ledger, book, keys, "outer", suffixes=("_ledger", "_book"))
+    return join_datasets(ledger, book, keys, "outer", suffixes=("_ledger", "_book"), unique_keys=True)
 
 
 def violating_rows(spark: SparkSession, books: str) -> DataFrame:

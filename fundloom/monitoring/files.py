@@ -62,7 +62,8 @@ def load_latency(files: DataFrame, run_log: DataFrame) -> DataFrame:
         "job",
         "moment AS last_modified",
         "next_load.run_id",
-        "timestampdiff(SECOND, moment, next_load.moment) AS wait_seconds",
+        # Unlike timestampdiff, a subtraction ignores clock changes in the session's time zone.
+        "(next_load.moment - moment) div INTERVAL 1 SECOND AS wait_seconds",
     )
 
 

@@ -15,8 +15,8 @@ from fundloom.operators.ordering import Running, running
 # A job's failure rate starts as if it had failed once in this many runs, which also serves jobs never seen before.
 PRIOR_RUNS = 10
 HISTORY_FEATURES = {
-    "last_failed": "coalesce(previous.failed_share, 0)",
-    "failure_log_odds": f"ln((coalesce(earlier_failures, 0) + 1) / (coalesce(earlier_successes, 0) + {PRIOR_RUNS - 1}))",
+    "last_failed": "zeroifnull(previous.failed_share)",
+    "failure_log_odds": f"ln((zeroifnull(earlier_failures) + 1) / (zeroifnull(earlier_successes) + {PRIOR_RUNS - 1}))",
     "log_odds_after_failure": "last_failed * failure_log_odds",
 }
 CATEGORIES = ["logger", "trigger_type", "time_of_day", "weekday"]

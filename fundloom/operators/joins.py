@@ -22,6 +22,8 @@ def attach(
     task. So would a plain join to an aggregate: it reuses the aggregate's partitioning, and adaptive execution only
     splits a skewed join that shuffles both its sides. Comparing null-safely makes the join shuffle both.
     """
+    if not keys:
+        raise ValueError("A join needs at least one key")
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
     conditions = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     if where is not None:
@@ -47,35 +49,43 @@ def join_datasets(
     *,
     match_nulls: bool = True,
     suffixes: tuple[str, str] = (".left", ".right"),
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Join two datasets on keys that are given as one shared name or as a (left, right) pair of names.
 
     A key with the same name on both sides appears once, from whichever side has it. Other columns that occur on
     both sides are told apart by the suffixes.
+
+    Adaptive execution cannot split a hot key of a full outer join. Unless both sides have `unique_keys`, that join
+    is therefore computed as the matches plus each side's unmatched rows, all of which it can split.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"Unknown join type {how!r}; choose from {JOIN_TYPES}")
     if not on:
         raise ValueError("A join needs at least one key")
     pairs = [(key, key) if isinstance(key, str) else key for key in on]
-    merged = {ours for ours, theirs in pairs if ours == theirs}
-    clashing = set(left.columns) & set(right.columns) - merged
-
-    def side(alias: str, name: str) -> Column:
-        return F.col(f"{alias}.{quoted(name)}")
-
-    def output(alias: str, name: str, suffix: str) -> Column:
-        if name in merged and how in ("right", "outer"):
-            return F.coalesce(side("l", name), side("r", name)).alias(name)
-        return side(alias, name).alias(name + suffix) if name in clashing else side(alias, name)
-
+    merged = {ours: f"_merged_{place}" for place, (ours, theirs) in enumerate(pairs) if ours == theirs}
+    clashing = [name for name in left.columns if name in right.columns and name not in merged]
+    left_names = {name: name + suffixes[0] for name in clashing}
+    right_names = {name: name + suffixes[1] for name in clashing} | merged
+    left, right = left.withColumnsRenamed(left_names), right.withColumnsRenamed(right_names)
+
+    left_keys = [column(left_names.get(ours, ours)) for ours, _ in pairs]
+    right_keys = [column(right_names.get(theirs, theirs)) for _, theirs in pairs]
     conditions = [
-        side("l", ours).eqNullSafe(side("r", theirs)) if match_nulls else side("l", ours) == side("r", theirs)
-        for ours, theirs in pairs
+        ours.eqNullSafe(theirs) if match_nulls else ours == theirs
+        for ours, theirs in zip(left_keys, right_keys, strict=True)
     ]
-    columns = [output("l", name, suffixes[0]) for name in left.columns]
-    columns += [output("r", name, suffixes[1]) for name in right.columns if name not in merged]
-    return left.alias("l").join(right.alias("r"), conditions, how).select(columns)
+    if how == "outer" and not unique_keys:
+        joined = left.join(right, conditions)
+        for rows, other_keys in ((left, right.select(right_keys)), (right, left.select(left_keys))):
+            unmatched = rows.join(other_keys.distinct(), conditions, "left_anti")
+            joined = joined.unionByName(unmatched, allowMissingColumns=True)
+    else:
+        joined = left.join(right, conditions, how)
+    if how in ("right", "outer"):
+        joined = joined.withColumns({name: F.coalesce(column(name), alias) for name, alias in merged.items()})
+    return joined.drop(*merged.values())
 
 
 def join_periods(

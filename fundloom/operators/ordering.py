@@ -95,9 +95,12 @@ def with_next_event(
     return running(rows, by, [F.desc(key) for key in order], {name: event}, inclusive=inclusive)
 
 
-def lower_median(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """The exact `median` of each group's non-null values, the lower one of two, and their number `group_rows`."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).count()
+def lower_median(rows: DataFrame, by: Sequence[str], value: str, weight: Column | int = 1) -> DataFrame:
+    """The exact `median` of each group's non-null values, the lower one of two, and their number `group_rows`.
+
+    `weight` is the number of values that a row stands for.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.sum(F.lit(weight)).alias("count"))
     cumulative = running(counts, by, [value], {"reached": Running(F.sum, F.col("count"))})
     sizes = cumulative.groupBy(*by).agg(F.sum("count").alias("group_rows"))
     middle = F.expr("(group_rows + 1) div 2")

@@ -73,7 +73,7 @@ def own_columns(records: DataFrame) -> list[str]:
     return [name for name in records.columns if name not in (*ORIGIN, "unreadable", VIOLATIONS)]
 
 
-def judge_files(files: DataFrame, records: DataFrame, load: Load) -> DataFrame:
+def file_outcomes(files: DataFrame, records: DataFrame, load: Load) -> DataFrame:
     """One row of `OUTCOME_SCHEMA` per file: what it holds, whether it may be delivered, and why not."""
     counts = records.groupBy("file_path").agg(
         F.count("*").alias("records"),
@@ -122,17 +122,26 @@ def load_waiting(load: Load, run: Run, inbox: Inbox) -> DataFrame:
     labels = list(storage.entries(run.spark, f"{run.progress_folder}/open"))
     for label in labels:
         load_batch(load, run, inbox, label, lines_of)
-    waiting = inbox.waiting(run).where(taken)
-    if not waiting.isEmpty():
-        labels.append(f"{run.stamp}-{uuid.uuid4().hex[:12]}")
-        claim_files(run, labels[-1], waiting)
-        load_batch(load, run, inbox, labels[-1], lines_of)
+    label = f"{run.stamp}-{uuid.uuid4().hex[:12]}"
+    if claim_files(run, label, inbox.waiting(run).where(taken)):
+        load_batch(load, run, inbox, label, lines_of)
+        labels.append(label)
     return read_outcomes(run, labels)
 
 
-def claim_files(run: Run, label: str, files: DataFrame) -> None:
-    """Fix the files of a batch, so that those that arrive during a stop stay out of a half-delivered batch."""
-    storage.publish_once(run.spark, _open_batch(run, label), lambda draft: files.write.parquet(f"{draft}/files"))
+def claim_files(run: Run, label: str, files: DataFrame) -> bool:
+    """Open a batch with these files, unless it is open already, and return whether there is a batch to load.
+
+    Fixing the files first keeps those that arrive during a stop out of a half-delivered batch.
+    """
+    if storage.exists(run.spark, _open_batch(run, label)):
+        return True
+    with storage.draft(run.spark, run.progress_folder) as draft:
+        files.write.parquet(f"{draft}/files")
+        if run.spark.read.schema(FILES_SCHEMA).parquet(f"{draft}/files").isEmpty():
+            return False
+        storage.move(run.spark, draft, _open_batch(run, label))
+    return True
 
 
 def load_batch(load: Load, run: Run, inbox: Inbox, label: str, lines_of: Callable[[DataFrame], DataFrame]) -> None:
@@ -173,7 +182,7 @@ def _check_and_deliver(load: Load, run: Run, label: str, files: DataFrame, lines
     spark, folder = run.spark, _open_batch(run, label)
     records = materialize(check_records(lines, load))
     columns = own_columns(records)
-    storage.publish_once(spark, f"{folder}/outcomes", judge_files(files, records, load).write.parquet)
+    storage.publish_once(spark, f"{folder}/outcomes", file_outcomes(files, records, load).write.parquet)
     outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{folder}/outcomes")
     accepted, offenders = outcomes.agg(F.count_if(F.col("status") == SUCCESS), F.sum("offenders")).first()
     if load.rules or offenders:

@@ -1,7 +1,7 @@
 """Where a job delivers its result, and the delivery to several targets in order."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from typing import Protocol
 
@@ -74,15 +74,11 @@ class TableTarget:
     truncate: bool = False
 
     def receive(self, delivery: Delivery) -> None:
-        wanted = self.table.definition(delivery.rows.sparkSession).names
-        rows = delivery.rows_for(wanted)
-        if not self.truncate:
-            self.table.append(rows, delivery.label)
-            return
-        if delivery.files is not None:
-            last_file = latest_rows(delivery.files, [], ARRIVAL_ORDER).select("file_path")
-            rows = delivery.rows.join(last_file, "file_path", "left_semi").select(*map(quoted, rows.columns))
-        self.table.replace(rows, delivery.label)
+        if self.truncate and delivery.files is not None:
+            last_file = latest_rows(delivery.files, [], ARRIVAL_ORDER).first().file_path
+            delivery = replace(delivery, rows=delivery.rows.where(F.col("file_path") == last_file))
+        store = self.table.replace if self.truncate else self.table.append
+        store(delivery.rows_for(self.table.definition(delivery.rows.sparkSession).names), delivery.label)
 
 
 @dataclass(frozen=True)

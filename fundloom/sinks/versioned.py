@@ -65,7 +65,7 @@ class VersionedOutputs:
         return StoredTable(self.path, f"{VERSION_SCHEMA}, {self.schema}")
 
     def _versions(self, spark: SparkSession) -> DataFrame:
-        return self._table.read(spark).where(F.col("source").isNotNull()).select(*VERSION_KEY, "source", "version_stamp")
+        return self._table.read(spark).dropna(subset="source").select(*VERSION_KEY, "source", "version_stamp")
 
 
 def _newest(versions: DataFrame) -> DataFrame:

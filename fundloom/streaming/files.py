@@ -33,8 +33,8 @@ def start_load(
             return
         lines = to_lines(text, inbox.folder, header_lines=load.layout.header_lines, multiline=load.layout.multiline)
         lines = lines.where(load.takes(F.col("file_path"), job.name))
-        claim_files(run, label, files_of(lines))
-        load_batch(load, run, inbox, label, lambda files: lines)
+        if claim_files(run, label, files_of(lines)):
+            load_batch(load, run, inbox, label, lambda files: lines)
 
     checkpoint = f"{exchange.progress_folder(job.app, job.name)}/stream"
     return start_batches(stream_text(spark, inbox.folder), checkpoint, load_arrived, every=every)

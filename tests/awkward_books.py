@@ -6,7 +6,6 @@ job each hold a large share of the rows.
 
 import json
 import random
-import re
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -176,9 +175,8 @@ class _Maker:
 
     def iv_synonyms(self):
         kinds = ["TICKER", "TICKER", "OTHER"]
-        return self.repeated(
-            [(self.pick([*INSTRUMENTS, 77]), self.pick(kinds), self.pick(TEXTS), self.pick(END_DAYS)) for _ in range(60)]
-        )
+        choices = ([*INSTRUMENTS, 77], kinds, TEXTS, END_DAYS)
+        return self.repeated([tuple(map(self.pick, choices)) for _ in range(60)])
 
     def feed_paths(self, feed):
         stamped = [
@@ -186,8 +184,8 @@ class _Maker:
             for app in "ab"
             for minute in range(3)
         ]
-        off_pattern = [f"exchange/ü+ %41/input/c_{feed}_[x]*.txt", f"x_{feed}_1", f"d_{feed}_//a:b=c", f"e/f/_{feed}_.csv"]
-        return stamped + off_pattern
+        off_pattern = ["exchange/ü+ %41/input/c_{}_[x]*.txt", "x_{}_1", "d_{}_//a:b=c", "e/f/_{}_.csv"]
+        return stamped + [path.format(feed) for path in off_pattern]
 
     def feed_lines(self):
         def price(odd):
@@ -203,13 +201,14 @@ class _Maker:
             fields = [self.pick(FUNDS[:-1]), *(day if other is None else other for other in others)]
             return separator.join([*fields, self.pick([*AMOUNTS, "5", "10", "n/a"]), "x"][: self.mostly(4, 3, 5)])
 
+        custody_headers = ["FUND;ISIN;POSITION_DATE;QUANTITY", "ISIN;FUND"]
         fee_headers = ["FUND,FEE,CCY,BROKER", 'CCY,"FEE",FEE,fund,FUND', "QUANTITY,,NOTE,TRADE_DATE,", "FUND"]
         feeds = {
             "prices": (lambda: ["ISIN|PRICE_TIME|PRICE|VOLUME|CCY"], price),
             "regions": (lambda: ["RGN_CD,RGN_NAME,DESCRIPTION"], lambda odd: texts(3)),
             "idfix": (lambda: ["ISIN,SEDOL,RIC_CODE"], lambda odd: f"{self.pick(ISINS[12:])},{texts(2)}"),
             "custody": (
-                lambda: ["Title", self.mostly("Date", ""), self.pick(["FUND;ISIN;POSITION_DATE;QUANTITY", "ISIN;FUND"])],
+                lambda: ["Title", self.mostly("Date", ""), self.pick(custody_headers)],
                 lambda odd: dated(";", self.pick(ISINS), None),
             ),
             "cashmoves": (list, lambda odd: dated(",", None, self.mostly("17:00", '"17:00"', ""))),
@@ -235,11 +234,13 @@ class _Maker:
         paths = {path for feed in feeds for path in self.feed_paths(feed) if self.random.random() < 0.9}
         paths |= {f"exchange/a/archive/a_prices/input/a_prices_2024-{number}.csv" for number in range(200)}
         names = ["", "readme", ".csv", "_.csv", "a.b_c", "x_2024-1_2025-2.csv", "😀_2024-.csv", "￮_2024-.csv", "end."]
-        names += ["a_2024-02-30-00-00-00-000000.csv", "a_2024-01-01-00-00-00-1.csv", "b_fx.spot_1.CSV", "a_regions_1.txt"]
+        names += ["a_2024-02-30-00-00-00-000000.csv", "a_2024-01-01-00-00-00-1.csv"]
+        names += ["b_fx.spot_1.CSV", "a_regions_1.txt"]
         folders = ["exchange/a/input/", "exchange/b/archive/", "exchange/input/", "other/a_2024-/input/", ""]
         paths |= {folder + name for folder in folders for name in names}
-        contents = [None, b"", b"plain\r\n", "﻿ü".encode(), "ü😀".encode("utf-16"), "ü😀".encode("utf-16-le")]
-        contents += [b"\xfe\xff" + "ü".encode("utf-16-be"), b"\xff", b"\x00\xd8\xff\x00", b"\xff\xfe", b"\xff\xfe\xff\xfe"]
+        contents = [None, b"", b"plain\r\n", "\ufeffü".encode(), "ü😀".encode("utf-16"), "ü😀".encode("utf-16-le")]
+        contents += [b"\xfe\xff" + "ü".encode("utf-16-be"), b"\xff", b"\x00\xd8\xff\x00"]
+        contents += [b"\xff\xfe", b"\xff\xfe\xff\xfe"]
         return [(path, self.moment(), self.pick(contents)) for path in sorted(paths)]
 
     def api_responses(self):
@@ -259,12 +260,13 @@ class _Maker:
 
         def body():
             data = [record() for _ in range(self.random.randrange(20))]
-            return json.dumps({"data": data, "status": 1}, ensure_ascii=self.pick([True, False]), indent=self.pick([None, 1]))
+            style = {"ensure_ascii": self.pick([True, False]), "indent": self.pick([None, 1])}
+            return json.dumps({"data": data, "status": 1}, **style)
 
         good = json.dumps({"data": [{"orderId": "lost", "fund": "F0"}]})
         bodies = self.repeated([body() for _ in range(40)])
         bodies += [None, "", "null", "<html>", "{}", '{"data":null}', '{"data":{}}', '{"data":"x"}', f"[{good}]"]
-        bodies += [good[:-1], good + "}", good + good, good + " x", re.sub('"', "'", good), good.upper()]
+        bodies += [good[:-1], good + "}", good + good, good + " x", good.replace('"', "'"), good.upper()]
         return [(number, self.moment(), text) for number, text in enumerate(bodies)]
 
     def run_log(self):

@@ -15,7 +15,10 @@ from fundloom.plans.targets import Delivery
 from fundloom.sources.tables import SCHEMAS, table_path
 
 # Makes small inputs behave like large ones: several partitions stay several, and joins shuffle.
-AS_ON_A_CLUSTER = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping] = ()) -> DataFrame:

@@ -20,7 +20,8 @@ JOB = Job("app", "job", load=Load([], rules=[Rule("not_null", [0])], severity=Se
 
 def test_a_report_is_written_with_its_options(spark, sample_books, tmp_path):
     target = str(tmp_path / "top.csv")
-    assert main(["report", "top_holdings", "--books", sample_books, "--count", "2", "--to", target, "--format", "csv"]) == 0
+    options = ["--books", sample_books, "--count", "2", "--to", target, "--format", "csv"]
+    assert main(["report", "top_holdings", *options]) == 0
     assert {record[1] for record in csv_records(target)} == {"1", "2"}
 
 

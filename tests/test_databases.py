@@ -84,7 +84,12 @@ def test_credentials_reach_neither_the_log_nor_the_error(spark, exchange):
 
 @pytest.mark.parametrize(
     "url",
-    ["jdbc:x://h;PWD={{a;{0}}};b=1", "jdbc:x://h?password={0}&b=1", "jdbc:x://me:{0}@h/db", "jdbc:x:thin:me/{0}@h:1:db"],
+    [
+        "jdbc:x://h;PWD={{a;{0}}};b=1",
+        "jdbc:x://h?password={0}&b=1",
+        "jdbc:x://me:{0}@h/db",
+        "jdbc:x:thin:me/{0}@h:1:db",
+    ],
 )
 def test_secrets_in_connection_strings_are_hidden(url):
     hidden = redact(f"Cannot open {url.format(PASSWORD)} now")

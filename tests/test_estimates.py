@@ -75,7 +75,8 @@ def test_sketches_hold_their_bounds_once_they_compress(spark):
         assert row.ids == pytest.approx(size, rel=0.05)
     for row in sketches.estimate_percentiles(rows, ["day"], "amount", [1, 50, 99]).collect():
         assert abs((row.amount - 9999999999000000) * 100 - size * row.percentile // 100) <= size / 1000
-    assert rows_of(sketches.frequent_values(rows, ["key"])) == [("key", None, 197_667, size), ("key", "late", 7000, size)]
+    frequent = sketches.frequent_values(rows, ["key"])
+    assert rows_of(frequent) == [("key", None, 197_667, size), ("key", "late", 7000, size)]
 
 
 def sector_vectors(books):

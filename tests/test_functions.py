@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fundloom.functions import dates, fields, numbers, paths, text
 from fundloom.monitoring.queries import fn_decode_text
-from fundloom.sources.delimited import DATE_FORMATS
 from fundloom.session import settings
+from fundloom.sources.delimited import DATE_FORMATS
 from tests.support import frame, in_order, rows_of, run_sql
 
 
@@ -75,7 +75,8 @@ def test_percentages_are_rounded_once_with_halves_away_from_zero(spark):
     pairs = [("1.00", "200000.00"), ("-1.00", "200000.00"), ("1.00", "200000.01"), ("-3.00", "-7.00"), ("0", "-1")]
     pairs += [("9999999999999999.99", "0.01"), ("12345.67", "9999999999999999.99")]
     pairs = [(Decimal(value), Decimal(total)) for value, total in pairs]
-    rows = frame(spark, "value decimal(28,2), total decimal(38,2)", [*pairs, (Decimal(1), Decimal(0)), (None, Decimal(1))])
+    undefined = [(Decimal(1), Decimal(0)), (None, Decimal(1))]
+    rows = frame(spark, "value decimal(28,2), total decimal(38,2)", pairs + undefined)
     result = [row[0] for row in rows.select(numbers.percentage(F.col("value"), F.col("total"), 3)).collect()]
     exact = [Context(60).divide(100 * value, total).quantize(Decimal("0.001"), ROUND_HALF_UP) for value, total in pairs]
     assert result == [*exact, None, None]

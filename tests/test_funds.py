@@ -95,7 +95,7 @@ def test_an_unknown_test_outcome_excludes_a_lot(spark):
 
 def test_identical_lots_collapse_in_the_positions_but_not_in_the_assets(spark):
     books = books_with(spark, positions=[LOT, LOT, LOT | {"iv_id": 2}])
-    assert [tuple(row) for row in positions_of(books).select("stock_name", "sedol", "ticker", "portfolio_weight").collect()] == [
+    assert positions_of(books).select("stock_name", "sedol", "ticker", "portfolio_weight").collect() == [
         ("ACME ", "12300", "NEW", 50),
         ("Cash(Investable)", "Cash", "Cash", 30),
         ("Cash(Uninvestable)", "Cash", "Cash", 20),
@@ -125,7 +125,8 @@ def test_the_date_and_the_codes_are_parameters(spark):
 
 
 def test_a_voided_version_hides_its_entry_only_within_the_period(spark):
-    books = books_with(spark, fund_transactions=[DIVIDEND, DIVIDEND | {"id": 2, "tst_code": "VOID", "trade_date": TODAY}])
+    voided = DIVIDEND | {"id": 2, "tst_code": "VOID", "trade_date": TODAY}
+    books = books_with(spark, fund_transactions=[DIVIDEND, voided])
     assert extracts.income_extract(books, TODAY).isEmpty()
     assert values_of(extracts.income_extract(books, YESTERDAY), "fg_code") == ["G", "H"]
     assert values_of(extracts.income_extract(books, YESTERDAY, group="H"), "fg_code") == ["H"]
@@ -143,14 +144,18 @@ def test_one_fund_gets_its_own_rows_of_the_whole(spark, sample_books, tmp_path):
 def test_readers_see_all_four_extracts_or_none(spark, tmp_path):
     books, location = books_with(spark), str(tmp_path)
     unreadable_name = F.raise_error(F.concat("code", F.lit(" broke"))).cast("string")
+    broken_books = replace(books, funds=books.funds.repartition(1).withColumn("name", unreadable_name))
     with pytest.raises(Exception, match="F broke"):
-        publish_extracts(replace(books, funds=books.funds.repartition(1).withColumn("name", unreadable_name)), TODAY, location)
+        publish_extracts(broken_books, TODAY, location)
     assert names_in(tmp_path) == ["run_log"]
 
     for _ in range(2):
         publish_extracts(books, TODAY, location)
         assert rows_of(control_totals(spark, location, TODAY), "extract_name", "row_count", "total") == [
-            *(("fund_accounts", 1, None), ("fund_aum", 1, 300), ("fund_dividends", 2, 10), ("fund_positions", 3, 200))
+            ("fund_accounts", 1, None),
+            ("fund_aum", 1, 300),
+            ("fund_dividends", 2, 10),
+            ("fund_positions", 3, 200),
         ]
     assert values_of(RunLog(f"{location}/run_log").runs(spark), "return_status") == ["FAILURE", "SUCCESS", "SUCCESS"]
 

@@ -118,7 +118,8 @@ def test_the_price_load_from_end_to_end(spark, exchange, tmp_path):
         ("a_prices_2.csv", 2, 1, 0, "Unreadable records: 1"),
     ]
     assert rows_of(table.read(spark)) == [("VENDOR", "a_prices_1.csv", 2, "B", datetime(2024, 1, 2), 2.0, None, "NA")]
-    assert [record[:4] for record in csv_records(tmp_path / "out/prices_dev.csv")] == [["a_prices_1.csv", "2", "VENDOR", "B"]]
+    [delivered] = csv_records(tmp_path / "out/prices_dev.csv")
+    assert delivered[:4] == ["a_prices_1.csv", "2", "VENDOR", "B"]
     [report] = Path(exchange.exception_folder(jobs.APP)).glob("*.csv")
     assert sorted(record[-4:] for record in csv_records(report)) == [
         ["a_prices_1.csv", "0", "3", NULL_VALUE],
@@ -127,8 +128,10 @@ def test_the_price_load_from_end_to_end(spark, exchange, tmp_path):
     ]
     assert names_in(inbox) == ["a_fees_1.csv", "a_prices_2.csv"]
     assert rows_of(exchange.run_log.events(spark).dropna(subset="file_path"), "file_path", "return_status") == [
-        *(("a_prices_1.csv", "PROCESSING"), ("a_prices_1.csv", "SUCCESS")),
-        *(("a_prices_2.csv", "FAILURE"), ("a_prices_2.csv", "PROCESSING")),
+        ("a_prices_1.csv", "PROCESSING"),
+        ("a_prices_1.csv", "SUCCESS"),
+        ("a_prices_2.csv", "FAILURE"),
+        ("a_prices_2.csv", "PROCESSING"),
     ]
 
     write_file(inbox, "a_prices_2.csv", header, "D|2024-01-02|1.5|1|USD")
@@ -211,7 +214,8 @@ def test_files_find_their_job_by_name(spark, exchange, inbox, table):
 def test_landed_files_are_added_once_across_stops_and_reruns(spark, exchange, table):
     table.append(frame(spark, PAIRS, [("a", 100)]), "opening")
     job = load_job(StagedTarget(table, updates=[targets.Accumulate(["k"], {"n": "n"})]), FailsOnce())
-    lines = frame(spark, "feed_lines", [("x/job_1.csv", 1, "a,1"), ("x/job_1.csv", 2, "a,1"), ("x/job_2.csv", 1, "a,10")])
+    landed = [("x/job_1.csv", 1, "a,1"), ("x/job_1.csv", 2, "a,1"), ("x/job_2.csv", 1, "a,10")]
+    lines = frame(spark, "feed_lines", landed)
     with pytest.raises(ConnectionError):
         run_load(spark, job, exchange, "dev", inbox=TableInbox(lines.where("file_path = 'x/job_1.csv'")))
     for _ in range(2):
@@ -257,8 +261,9 @@ def test_each_stage_sees_the_ones_before_it(spark, table, main, expected):
 def test_a_failed_stage_leaves_the_table_as_it_was(spark, table):
     rows = frame(spark, PAIRS, [("a", 1)])
     table.append(rows, "opening")
+    target = StagedTarget(table, on_start="SELECT missing FROM {target}")
     with pytest.raises(AnalysisException):
-        StagedTarget(table, on_start="SELECT missing FROM {target}").receive(Delivery(rows, rows.columns, "load", "dev"))
+        target.receive(Delivery(rows, rows.columns, "load", "dev"))
     assert rows_of(table.read(spark)) == [("a", 1)]
 
 

@@ -12,6 +12,7 @@ from fundloom.operators.validation import DUPLICATE_VALUE, NULL_VALUE, Rule
 from tests.support import frame, in_order, rows_of, values_of
 
 MATCHES = [(None, "b", "y"), (None, "b", "z"), (1, "a", "x")]
+LEFT_ONLY, RIGHT_ONLY = (2, "c", None), (3, None, "w")
 
 
 @pytest.fixture
@@ -26,7 +27,7 @@ def right(spark):
 
 @pytest.mark.parametrize(
     ("how", "unmatched"),
-    [("inner", []), ("left", [(2, "c", None)]), ("right", [(3, None, "w")]), ("outer", [(2, "c", None), (3, None, "w")])],
+    [("inner", []), ("left", [LEFT_ONLY]), ("right", [RIGHT_ONLY]), ("outer", [LEFT_ONLY, RIGHT_ONLY])],
 )
 def test_null_keys_match_and_shared_keys_merge(left, right, how, unmatched):
     joined = joins.join_datasets(left, right, ["k"], how)
@@ -62,7 +63,8 @@ def test_periods_include_both_ends(spark):
 
 
 def test_the_last_change_wins_and_nothing_is_inserted(spark, left):
-    changes = frame(spark, "k int, v string, n int", [(1, "y", 2), (1, "x", 1), (2, None, 3), (3, "z", 4), (None, "q", 5)])
+    numbered = [(1, "y", 2), (1, "x", 1), (2, None, 3), (3, "z", 4), (None, "q", 5)]
+    changes = frame(spark, "k int, v string, n int", numbered)
     updated = updates.update_by_key(left, changes, ["k"], ["v"], ["n"])
     assert rows_of(updated) == [(None, "b", False), (1, "y", True), (2, None, True)]
     assert rows_of(updates.update_by_key(updated, changes.where("k = 1"), ["k"], ["v"], ["n"])) == rows_of(updated)

@@ -1,5 +1,6 @@
 """Every ready-made report against the SQL that states it, on the sample books and on awkward ones."""
 
+import re
 from decimal import Decimal
 from importlib import import_module
 
@@ -46,8 +47,11 @@ def test_the_comparison_notices_differences(other):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_report_on_sample_books(spark, sample_books, name):
-    assert_matches_sql(all_reports()[name](spark, sample_books), sample_books, STATED[name])
+def test_report_on_sample_books(spark, sample_books, capsys, name):
+    report = all_reports()[name](spark, sample_books)
+    assert_matches_sql(report, sample_books, STATED[name])
+    report.explain()
+    assert not re.search("Cartesian|NestedLoop|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundloom import storage
 from fundloom.operators.groups import latest_rows
+from fundloom.session import settings
 from fundloom.sinks.dated import DatedOutput
 from fundloom.sinks.delimited import Dialect, read_delimited, write_delimited
 from fundloom.sinks.external import CatalogTable
@@ -20,8 +21,7 @@ from fundloom.sinks.messages import html_tables, pack_envelopes
 from fundloom.sinks.ordered import write_sorted
 from fundloom.sinks.tables import MergedTable, PartitionedTable, StoredTable, publish_table
 from fundloom.sinks.versioned import VersionedOutputs
-from fundloom.session import settings
-from tests.support import AS_ON_A_CLUSTER, csv_records, frame, names_in, parts_of, rows_of, values_of
+from tests.support import AS_ON_A_CLUSTER, csv_records, frame, parts_of, rows_of, values_of
 
 PAIRS = "k string, n int"
 
@@ -171,7 +171,10 @@ def test_every_delivery_stays_readable_as_a_version(spark, tmp_path):
     assert values_of(store.read(spark), "n") == [2, 2, 3]
     deliver("a2", "b2")
     assert rows_of(store.versions(spark), "source", "version", "is_current") == [
-        *(("a1", 1, False), ("a2", 2, True), ("b1", 1, False), ("b2", 2, True))
+        ("a1", 1, False),
+        ("a2", 2, True),
+        ("b1", 1, False),
+        ("b2", 2, True),
     ]
     assert values_of(store.read(spark), "n") == [2, 2]
     assert values_of(store.read(spark, "source = 'a1'"), "n") == [1]

@@ -7,13 +7,13 @@ from decimal import Decimal
 
 import pytest
 
+from fundloom.session import settings
 from fundloom.sources import delimited
 from fundloom.sources.delimited import Field, Layout
 from fundloom.sources.lines import read_lines
 from fundloom.sources.listing import list_files, manifest
 from fundloom.sources.responses import flatten_records, unreadable_responses
 from fundloom.sources.tables import SCHEMAS, read_table, table_path
-from fundloom.session import settings
 from tests.support import frame, rows_of, values_of, write_file
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "512", "spark.sql.files.openCostInBytes": "1"}
@@ -66,7 +66,14 @@ def test_every_declared_type_is_read(spark):
     lines = lines_of(spark, f=["NA\t1\t4294967296\t0.5\t-2\tx\t31.01.2024\t1.25", "\t4294967296", "a\t\t\t\t\t\tsoon"])
     records = delimited.parse_records(lines, layout, audit=True).drop("file_path")
     assert [kind for _, kind in records.dtypes[1:-1]] == [
-        *("string", "int", "bigint", "float", "double", "string", "timestamp_ntz", "decimal(5,2)")
+        "string",
+        "int",
+        "bigint",
+        "float",
+        "double",
+        "string",
+        "timestamp_ntz",
+        "decimal(5,2)",
     ]
     assert rows_of(records) == [
         (0, "NA", 1, 4294967296, 0.5, -2.0, "x", datetime(2024, 1, 31), Decimal("1.25"), False),

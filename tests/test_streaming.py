@@ -50,7 +50,8 @@ def test_a_late_version_never_replaces_a_newer_one(spark, feed):
 
     first, second = [version(1, 5, None), version(None, 2, "OK")], [version(1, 3, "OK"), version(None, 4, "VOID")]
     ledger = feed(tables.CurrentLedger, "fund_transactions", first, second).read(spark)
-    assert rows_of(ledger, "applied_transaction_id", "id", "tst_code", "versions") == [(None, 4, "VOID", 2), (1, 5, None, 2)]
+    current = rows_of(ledger, "applied_transaction_id", "id", "tst_code", "versions")
+    assert current == [(None, 4, "VOID", 2), (1, 5, None, 2)]
 
 
 def test_an_order_keeps_its_last_received_record(spark, feed):
@@ -95,8 +96,10 @@ def test_lines_are_routed_once_and_unroutable_ones_kept_apart(spark, tmp_path):
     routed, arrivals = tmp_path / "routed", str(tmp_path / "arrivals")
     for wave in ([("x/007/input/fx_1.csv", 0, "")], [("x/007/input/fx_2.csv", 0, "é😀"), ("x/a/readme", 0, "?")], []):
         frame(spark, "feed_lines", wave).write.mode("append").parquet(arrivals)
-        files.start_routing(spark.readStream.schema(SCHEMAS["feed_lines"]).parquet(arrivals), str(routed)).awaitTermination()
-    assert rows_of(files.route_totals(files.read_routed(spark, str(routed)))) == [(None, None, 1, 1, 1), ("007", "fx", 2, 2, 2)]
+        stream = spark.readStream.schema(SCHEMAS["feed_lines"]).parquet(arrivals)
+        files.start_routing(stream, str(routed)).awaitTermination()
+    totals = files.route_totals(files.read_routed(spark, str(routed)))
+    assert rows_of(totals) == [(None, None, 1, 1, 1), ("007", "fx", 2, 2, 2)]
     assert names_in(routed) == ["routable=false", "routable=true"]
     assert names_in(routed / "routable=true/app=007") == ["job=fx"]
 

@@ -16,7 +16,7 @@ from fundloom.reports import all_reports
 from fundloom.session import build_session
 from fundloom.sinks.delimited import publish_delimited
 from fundloom.sinks.tables import publish_table
-from fundloom.streaming.files import start_load
+from fundloom.streaming.files import watch_input
 
 # A report's parameters of these types become options of its command.
 OPTION_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -48,7 +48,7 @@ def _run_job(job: str, exchange: str, env: str, run_time: datetime | None) -> in
 
 
 def _watch(job: str, exchange: str, env: str, every: str | None) -> int:
-    start_load(build_session(), pkgutil.resolve_name(job), Exchange(exchange), env, every=every).awaitTermination()
+    watch_input(build_session(), pkgutil.resolve_name(job), Exchange(exchange), env, every=every)
     return 0
 
 

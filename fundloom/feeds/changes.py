@@ -5,26 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.functions import paths
 from fundloom.operators.joins import attach
 from fundloom.operators.ordering import with_next_event
 
 
-def changes_between_files(files: DataFrame, records: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """Compare each file with the one before it in its folder, by path. A file without records removes everything.
+def changes_between_files(
+    files: DataFrame, records: DataFrame, key: str, values: Sequence[str], order: str = "line_no"
+) -> DataFrame:
+    """Compare each of the `files` with the one before it, by `file_path`, in its `series`.
 
     Returns the later `file_path`, the `key`, a `change_type` of 'ADDED', 'REMOVED' or 'CHANGED', and the structs
-    `old` and `new` with the `values`. A file's first record with a key counts; those without a key do not.
+    `old` and `new` with the `values`. A file's first record with a key, by `order`, counts; those without a key do
+    not. A file without records removes everything.
     """
-    files = files.select("file_path", paths.folder_of(F.col("file_path")).alias("folder"))
-    successions = with_next_event(files, "next", ["folder"], ["file_path"], F.lit(True), inclusive=False)
+    files = files.select("file_path", "series")
+    successions = with_next_event(files, "next", ["series"], ["file_path"], F.lit(True), inclusive=False)
     # A file is the old side of one comparison and the new side of another.
     roles = successions.dropna(subset="next").selectExpr(
         "next.file_path AS later", "stack(2, file_path, 'old', next.file_path, 'new') AS (file_path, side)"
     )
     sides = [
-        F.min_by(F.struct(*values), F.when(F.col("side") == side, F.col("line_no"))).alias(side)
-        for side in ("old", "new")
+        F.min_by(F.struct(*values), F.when(F.col("side") == side, F.col(order))).alias(side) for side in ("old", "new")
     ]
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "ADDED").when(new.isNull(), "REMOVED").otherwise("CHANGED")

@@ -110,6 +110,8 @@ TRADES = Feed(
     ),
 )
 
+FEEDS_WITH_HEADER = (PRICES, REGIONS, IDENTIFIER_FIXES, CUSTODY, FEES, TRADES)
+
 # One record of the order service's responses.
 ORDER_RECORD = """
     orderId string, fund string, side string, state string, quantity bigint, note string,

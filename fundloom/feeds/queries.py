@@ -9,7 +9,17 @@ from fundloom import storage
 from fundloom.books import AMOUNT
 from fundloom.feeds import jobs
 from fundloom.feeds.changes import changes_between_files
-from fundloom.feeds.layouts import CASH_MOVE_AMOUNTS, CASH_MOVES, CUSTODY, FEES, ORDER_RECORD, PRICES, REGIONS
+from fundloom.feeds.layouts import (
+    CASH_MOVE_AMOUNTS,
+    CASH_MOVES,
+    CUSTODY,
+    FEEDS_WITH_HEADER,
+    FEES,
+    ORDER_RECORD,
+    PRICES,
+    REGIONS,
+)
+from fundloom.feeds.orders import order_courses
 from fundloom.functions import paths
 from fundloom.functions.fields import null_if_token
 from fundloom.functions.text import null_if_empty
@@ -21,13 +31,14 @@ from fundloom.plans.inbox import TableInbox, files_of
 from fundloom.plans.job import Job, run_extract, run_job, run_load
 from fundloom.plans.load import Load, accepted_records, check_records, file_outcomes
 from fundloom.plans.targets import MessageTarget
-from fundloom.session import materialize, work_folder
+from fundloom.session import materialize, side_by_side, work_folder
 from fundloom.sinks.delimited import publish_delimited, read_delimited
 from fundloom.sinks.quarantine import write_violations
 from fundloom.sinks.tables import PartitionedTable, StoredTable
 from fundloom.sinks.versioned import VERSION_KEY, VersionedOutputs
 from fundloom.sources.delimited import (
     STANDARD_NULL_TOKENS,
+    header_names,
     infer_types,
     parse_below_header,
     parse_records,
@@ -121,7 +132,8 @@ def feed_delta(spark: SparkSession, books: str) -> DataFrame:
     """The regions that each file adds, removes or changes against its application's previous file."""
     lines = REGIONS.read(spark, books)
     records = parse_records(lines, REGIONS.layout)
-    return changes_between_files(files_of(lines), records, "rgn_cd", ["rgn_name", "description"]).selectExpr(
+    files = files_of(lines).withColumn("series", paths.folder_of(F.col("file_path")))
+    return changes_between_files(files, records, "rgn_cd", ["rgn_name", "description"]).selectExpr(
         "file_path",
         "rgn_cd",
         "change_type",
@@ -132,6 +144,21 @@ def feed_delta(spark: SparkSession, books: str) -> DataFrame:
     )
 
 
+def feed_header_changes(spark: SparkSession, books: str) -> DataFrame:
+    """The columns that a file adds, drops or moves against its job's previous file; a load by position misses these."""
+    lines, path = read_table(spark, books, "feed_lines"), F.col("file_path")
+    names = materialize(stack([header_names(feed.lines(lines), feed.layout) for feed in FEEDS_WITH_HEADER]))
+    files = files_of(names).withColumn("series", F.concat_ws("/", paths.folder_of(path), paths.job_of(path)))
+    return changes_between_files(files, names, "column_name", ["column_pos"], order="column_pos").selectExpr(
+        "file_path", "column_name", "change_type", "old.column_pos AS old_pos", "new.column_pos AS new_pos"
+    )
+
+
+def order_lifecycle(spark: SparkSession, books: str) -> DataFrame:
+    """How long each order took from its first report to its end, and whether it was reported as open after that."""
+    return order_courses(read_table(spark, books, "api_responses"))
+
+
 def violation_report(spark: SparkSession, books: str) -> DataFrame:
     """Quarantine and return the failed checks of the region files: unique code, unique name and a description."""
     rules = [Rule("primary_key", [0, 1]), Rule("not_null", ["description"])]
@@ -148,14 +175,16 @@ def apply_severity(spark: SparkSession, books: str) -> DataFrame:
     load = Load([], REGIONS.layout, rules=[Rule("primary_key", ["rgn_cd"])], strict=False)
     records, files = materialize(check_records(lines, load)), materialize(files_of(lines))
     columns = [*REGIONS.layout.names, "file_path", "original_index"]
-    results = []
-    for severity in Severity:
-        outcomes = file_outcomes(files, records, replace(load, severity=severity))
+
+    def load_at(severity: Severity) -> DataFrame:
+        outcomes = materialize(file_outcomes(files, records, replace(load, severity=severity)))
         write_violations(records, f"{folder}/{severity.value}/violations.csv", columns)
         delivered = accepted_records(records, outcomes, severity).select(columns)
         storage.publish(spark, f"{folder}/{severity.value}/delivered", delivered.write.parquet)
-        results.append(outcomes.withColumn("severity", F.lit(severity.value)))
-    return stack(results).select("file_path", "severity", "records", "offenders", "delivered", "status")
+        return outcomes.withColumn("severity", F.lit(severity.value))
+
+    results = stack(side_by_side(spark, load_at, Severity))
+    return results.select("file_path", "severity", "records", "offenders", "delivered", "status")
 
 
 def append_footer(spark: SparkSession, books: str) -> DataFrame:

@@ -5,6 +5,9 @@ STANDARD_TOKENS = """
     'NaN', 'n/a', 'nan', 'null'
 """
 FOLDER = "regexp_replace(file_path, '/?[^/]*$', '')"
+FILE_NAME = "split(file_path, '/')[-1]"
+STEM = f"if(contains({FILE_NAME}, '.'), array_to_string(split({FILE_NAME}, '.')[:-2], '.'), {FILE_NAME})"
+JOB = f"coalesce(array_to_string(split({STEM}, '_')[:-2], '_'), '')"
 PLACE = "row_number() OVER (PARTITION BY file_path ORDER BY line_no) - 1"
 INTEGER, DECIMAL = r"'-?\d+'", r"'-?\d+(\.\d+)?'"
 
@@ -72,6 +75,16 @@ PRICE_RECORDS = rf"""
     FROM ({records("prices", "isin time_text price_text volume_text ccy", "|", "'N/A', 'NaN'")})
 """
 
+TRADE_RECORDS = rf"""
+    SELECT file_path, line_no, {PLACE} AS row_index,
+           CASE WHEN regexp_full_match(f[1], '-?\d{{1,9}}') THEN f[1]::BIGINT END AS qty,
+           CASE WHEN regexp_full_match(f[2], '-?\d{{1,9}}(\.\d\d?)?') THEN f[2]::DECIMAL(18,2) END AS price,
+           (nullif(qty, 0) * price::DECIMAL(19,2))::DECIMAL(28,2) AS daily_pnl,
+           if(daily_pnl IS NULL, NULL, sum(daily_pnl) OVER (PARTITION BY file_path ORDER BY line_no)) AS running_pnl
+    FROM (SELECT *, split(line_text, ' ') AS f FROM feed_lines)
+    WHERE contains(file_path, '_trades_') AND line_no > 0 AND line_text <> ''
+"""
+
 ORDER_RECORDS = """
     WITH bodies AS (
         SELECT *, CASE WHEN json_valid(body) THEN body::JSON -> '$.data' END AS data FROM api_responses
@@ -161,6 +174,32 @@ JOIN_RIGHT = """
     ) q RIGHT JOIN iv_synonym_lookups l ON q.isin IS NOT DISTINCT FROM l.isin
 """
 
+HEADER_LINES = " UNION ALL ".join(
+    f"SELECT file_path, f FROM ({split_lines(feed, separator)}) WHERE line_no = {2 if feed == 'custody' else 0}"
+    for feed, separator in zip(["prices", "regions", "idfix", "custody", "fees", "trades"], "|,,;, ", strict=True)
+)
+FEED_HEADER_CHANGES = f"""
+    SELECT file_path, column_name,
+           CASE WHEN old_pos IS NULL THEN 'ADDED' WHEN new_pos IS NULL THEN 'REMOVED' ELSE 'CHANGED' END AS change_type,
+           old_pos, new_pos
+    FROM (
+        SELECT *, list_position(earlier, column_name) - 1 AS old_pos, list_position(f, column_name) - 1 AS new_pos
+        FROM (
+            SELECT *, lag(f) OVER (PARTITION BY {FOLDER}, {JOB} ORDER BY file_path) AS earlier
+            FROM ({HEADER_LINES}) QUALIFY earlier IS NOT NULL
+        ), unnest(list_distinct(earlier || f)) AS names(column_name)
+    ) WHERE old_pos IS DISTINCT FROM new_pos
+"""
+
+ORDER_LIFECYCLE = f"""
+    SELECT order_id, count(*) AS records, min(received_at) AS first_seen_at,
+           min(received_at) FILTER (execution_price IS NOT NULL) AS first_traded_at,
+           min(received_at) FILTER (state IN ('FILLED', 'CANCELLED')) AS finished_at,
+           date_sub('second', first_seen_at, finished_at) AS seconds_open,
+           coalesce(max(received_at) FILTER (state NOT IN ('FILLED', 'CANCELLED')) > finished_at, false) AS reopened
+    FROM ({ORDER_RECORDS}) WHERE order_id IS NOT NULL GROUP BY order_id
+"""
+
 FEED_DELTA = f"""
     WITH firsts AS (SELECT * FROM ({REGION_RECORDS}) WHERE rgn_cd IS NOT NULL QUALIFY NOT {repeats("rgn_cd")}),
     pairs AS (

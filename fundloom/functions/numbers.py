@@ -25,14 +25,19 @@ def ratio(value: Column, total: Column) -> Column:
     return F.try_divide(value.cast("double"), total.cast("double"))
 
 
-def percentage(value: Column, total: Column, places: int) -> Column:
-    """A decimal `value` as a percentage of `total` to at most six places, halves away from zero.
+def rounded_quotient(value: Column, total: Column, places: int) -> Column:
+    """`value / total` of two decimals to at most six places, halves away from zero; null for a zero total.
 
-    A decimal quotient is already rounded, and rounding it again can be off by one in the last place. This counts
-    whole steps instead, with a division that leaves no remainder. A zero total gives null.
+    A decimal quotient is already rounded, and rounding it again can be one step too high. This counts whole steps
+    and checks the count with an exact multiplication.
     """
-    steps = 10**places
-    divisor = F.nullif(F.abs(total) * 2, F.lit(0))
-    dividend = F.abs(value) * (200 * steps) + F.abs(total)
-    magnitude = (dividend - dividend % divisor) / divisor / steps
-    return F.when((value < 0) == (total < 0), magnitude).otherwise(-magnitude)
+    steps_per_unit = 10**places
+    dividend, divisor = F.abs(value) * steps_per_unit, F.abs(total)
+    estimate = F.round(F.try_divide(dividend, divisor))
+    steps = estimate - ((2 * estimate - 1) * divisor > 2 * dividend).cast("int")
+    return steps / F.when((value < 0) == (total < 0), steps_per_unit).otherwise(-steps_per_unit)
+
+
+def percentage(value: Column, total: Column, places: int) -> Column:
+    """A decimal `value` in percent of `total`, rounded exactly."""
+    return rounded_quotient(value * 100, total, places)

@@ -1,4 +1,6 @@
-"""How funds are invested, how that changes, and what the extracts leave out."""
+"""How funds are invested, and what the extracts leave out."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,15 +9,7 @@ from fundloom.books import AMOUNT, CODES, Books, BusinessCodes
 from fundloom.functions.numbers import ratio
 from fundloom.funds.extracts import assets_under_management
 from fundloom.funds.holdings import holding_tests, instrument_values, market_value
-from fundloom.funds.snapshots import (
-    FUND,
-    FUND_DAY,
-    SNAPSHOT_KEY,
-    closing_snapshots,
-    latest_snapshots,
-    rows_of,
-    valuation_snapshots,
-)
+from fundloom.funds.snapshots import FUND, FUND_DAY, latest_snapshots, rows_of, valuation_snapshots
 from fundloom.instruments.master import domiciled_vehicles, sector_periods
 from fundloom.operators.groups import top_rows, with_group_total
 from fundloom.operators.joins import attach, join_periods
@@ -25,6 +19,17 @@ from fundloom.session import materialize
 EXPOSURE_DIMENSIONS = {"sector": "sector", "country_of_domicile": "country", "instrument_currency": "currency"}
 
 
+class IssuerLimits(NamedTuple):
+    """In percent of a fund: above what an issuer is `large`, and the most that a `single` and `all_large` may be."""
+
+    large: int
+    single: int
+    all_large: int
+
+
+UCITS_LIMITS = IssuerLimits(large=5, single=10, all_large=40)
+
+
 def aum_history(books: Books, codes: BusinessCodes = CODES) -> DataFrame:
     """Assets under management on every valuation day, with the `aum_change` since the fund's previous row."""
     assets = assets_under_management(books, materialize(valuation_snapshots(books.positions, codes)), codes)
@@ -74,31 +79,33 @@ def closest_funds(weights: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def quantity_changes(positions: DataFrame) -> DataFrame:
-    """What each fund opened, closed, increased and decreased from one closing snapshot to its next.
+def issuer_concentration(holdings: DataFrame, vehicles: DataFrame, limits: IssuerLimits = UCITS_LIMITS) -> DataFrame:
+    """How much of each fund's long lots its largest issuer and all its large issuers make up, against the limits.
 
-    Each lot counts as the `quantity` of its own day and as the `previous_quantity` of the fund's next day. One
-    aggregation then lines up the two days, including the instruments that only one of them has.
-    """
-    lots = positions.where(F.col("iv_id").isNotNull())
-    days = Window.partitionBy(FUND).orderBy("position_date")
-    calendar = closing_snapshots(lots).withColumns(
-        {"day_before": F.lag("position_date").over(days), "day_after": F.lead("position_date").over(days)}
-    )
-    both_days = """
-        stack(2, position_date, day_before, NULL, mid_position, day_after, position_date, mid_position, NULL)
-        AS (position_date, previous_date, previous_quantity, quantity)
+    Lots without a known issuer count towards the fund's value, but towards no issuer.
     """
-    before, after = F.col("previous_quantity"), F.col("quantity")
-    change = F.when(before == 0, "OPEN").when(after == 0, "CLOSE").when(after > before, "INCREASE")
+    issuers = vehicles.selectExpr("id AS iv_id", "issuer")
+    named = holdings.where(F.col("market_value") > 0).join(issuers, "iv_id", "left")
+    values = materialize(named.groupBy(FUND, "issuer").agg(F.sum("market_value").alias("value")))
+    value, total, largest, large = F.col("value"), F.col("total"), F.col("largest"), F.col("large")
     return (
-        lots.join(materialize(calendar), SNAPSHOT_KEY)
-        .selectExpr(FUND, "iv_id", both_days)
-        .dropna(subset=["position_date", "previous_date"])
-        .groupBy(*FUND_DAY, "iv_id", "previous_date")
-        .agg(*(F.zeroifnull(F.sum(name)).cast(AMOUNT).alias(name) for name in ("previous_quantity", "quantity")))
-        .where(before != after)
-        .withColumn("change_type", change.otherwise("DECREASE"))
+        with_group_total(values, "total", "value", [FUND])
+        .dropna(subset="issuer")
+        .groupBy(FUND, "total")
+        .agg(
+            F.count("*").alias("issuers"),
+            F.min_by("issuer", F.struct(-value, "issuer")).alias("largest_issuer"),
+            F.max(value).alias("largest"),
+            F.sum(F.when(value * 100 > total * limits.large, value).otherwise(0)).alias("large"),
+        )
+        .select(
+            FUND,
+            "issuers",
+            "largest_issuer",
+            ratio(largest, total).alias("largest_share"),
+            ratio(large, total).alias("large_issuers_share"),
+            ((largest * 100 > total * limits.single) | (large * 100 > total * limits.all_large)).alias("in_breach"),
+        )
     )
 
 

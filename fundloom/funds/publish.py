@@ -1,5 +1,6 @@
 """The nightly run: all four fund extracts as one consistent, dated set of tables."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from fundloom import storage
 from fundloom.books import CODES, TOTAL, Books, BusinessCodes
 from fundloom.funds.extracts import account_extract, assets_under_management, income_extract, position_extract
-from fundloom.funds.snapshots import FUND, latest_snapshots
+from fundloom.funds.snapshots import FUND, latest_snapshots, rows_of
 from fundloom.operators.columns import stack
 from fundloom.plans.run_log import RunLog
-from fundloom.session import materialize
+from fundloom.session import intermediate_scope, materialize, side_by_side
 
 # Each published table with its fund column and the amount that its control total sums.
 CONTROL_COLUMNS = {
@@ -30,16 +31,21 @@ def publish_extracts(books: Books, as_of: date, location: str, codes: BusinessCo
     """
     spark = books.positions.sparkSession
     pending = f"{location}/_pending-{as_of}"
-    with RunLog(f"{location}/run_log").run(spark, "fund_extracts", "extract"):
+    with RunLog(f"{location}/run_log").run(spark, "fund_extracts", "extract"), intermediate_scope(spark):
         snapshots = materialize(latest_snapshots(books.positions, codes))
+        # Two extracts need the latest lots, which are a small part of the history.
+        latest = replace(books, positions=materialize(rows_of(books.positions, snapshots)))
         extracts = {
-            "fund_positions": position_extract(books, snapshots, as_of, codes),
-            "fund_dividends": income_extract(books, as_of, codes=codes),
-            "fund_aum": assets_under_management(books, snapshots, codes).drop("position_date"),
-            "fund_accounts": account_extract(books.funds, as_of, codes),
+            "fund_positions": lambda: position_extract(latest, snapshots, as_of, codes),
+            "fund_dividends": lambda: income_extract(books, as_of, codes=codes),
+            "fund_aum": lambda: assets_under_management(latest, snapshots, codes).drop("position_date"),
+            "fund_accounts": lambda: account_extract(books.funds, as_of, codes),
         }
-        for name, rows in extracts.items():
-            storage.publish_once(spark, f"{pending}/{name}", rows.write.parquet)
+
+        def write(name: str) -> None:
+            storage.publish_once(spark, f"{pending}/{name}", lambda draft: extracts[name]().write.parquet(draft))
+
+        side_by_side(spark, write, extracts)
         storage.replace(spark, pending, f"{location}/as_of={as_of}")
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from fundloom import storage
 from fundloom.books import CODES, DEFAULT_AS_OF, Books, BusinessCodes
 from fundloom.feeds.layouts import CUSTODY, CUSTODY_LOTS
-from fundloom.funds import cash, closing, extracts, holdings, peers, portfolio
+from fundloom.funds import cash, closing, extracts, holdings, movements, peers, portfolio
 from fundloom.funds.look_through import look_through
 from fundloom.funds.publish import control_totals, publish_extracts
 from fundloom.funds.snapshots import FUND, SNAPSHOT_KEY, latest_snapshots
+from fundloom.ledger.forecast import daily_payments
 from fundloom.operators import sketches
 from fundloom.operators.joins import join_datasets
 from fundloom.session import materialize, work_folder
@@ -115,7 +116,26 @@ def top_holdings(spark: SparkSession, books: str, count: int = 10) -> DataFrame:
 
 def position_changes(spark: SparkSession, books: str) -> DataFrame:
     """Every change of a fund's quantity in an instrument from one valuation day to the next."""
-    return portfolio.quantity_changes(read_table(spark, books, "positions"))
+    return movements.quantity_changes(read_table(spark, books, "positions"))
+
+
+def fund_performance(spark: SparkSession, books: str) -> DataFrame:
+    """How much of each fund's change in value came from prices and from trading, with its returns and drawdown."""
+    return movements.performance(read_table(spark, books, "positions"))
+
+
+def missing_income(spark: SparkSession, books: str, codes: BusinessCodes = CODES) -> DataFrame:
+    """The dividends and interest that a fund's holdings entitle it to, but that only other funds have booked."""
+    payments = materialize(daily_payments(read_table(spark, books, "fund_transactions"), codes).drop("amount"))
+    return movements.unbooked_income(read_table(spark, books, "positions"), payments)
+
+
+def issuer_concentration(
+    spark: SparkSession, books: str, limits: portfolio.IssuerLimits = portfolio.UCITS_LIMITS
+) -> DataFrame:
+    """Each fund's latest holdings against the limits on how much of it one issuer, or a few, may make up."""
+    vehicles = read_table(spark, books, "investment_vehicles")
+    return portfolio.issuer_concentration(latest_holdings(spark, books), vehicles, limits)
 
 
 def holdings_exclusion_audit(spark: SparkSession, books: str, codes: BusinessCodes = CODES) -> DataFrame:

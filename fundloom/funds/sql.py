@@ -1,5 +1,7 @@
 """What each fund report returns, stated plainly in DuckDB SQL. The tests compare the reports with these."""
 
+from fundloom.ledger.sql import CURRENT_VERSIONS, IS_INCOME
+
 VALUE = "coalesce(mid_market_value, off_market_value, bid_market_value)"
 SNAPSHOT = "total_fund_code, position_date, position_time, official_yn"
 CASH_TEST = "secid <> 'CASH'"
@@ -34,11 +36,18 @@ def _holdings_of(snapshots: str) -> str:
     """
 
 
+def _cents(amount: str) -> str:
+    return f"(({amount})::DECIMAL(38,2) * 100)::HUGEINT"
+
+
+def _whole_quotient(dividend: str, divisor: str) -> str:
+    """Rounded in whole numbers, because DuckDB divides decimals as doubles."""
+    size = f"(2 * abs({dividend}) + abs({divisor})) // nullif(2 * abs({divisor}), 0)"
+    return f"(sign({dividend}) * sign({divisor}) * ({size}))::DECIMAL(28,0)"
+
+
 def _percentage(value: str, total: str) -> str:
-    """In whole numbers, because DuckDB divides decimals as doubles."""
-    cents, total_cents = f"(({value})::DECIMAL(38,2) * 100)::HUGEINT", f"nullif((({total}) * 100)::HUGEINT, 0)"
-    steps = f"(abs({cents}) * 200000 + abs({total_cents})) // (2 * abs({total_cents}))"
-    return f"((sign({cents}) * sign({total_cents}) * ({steps}))::DECIMAL(28,0) * 0.001)::DECIMAL(28,3)"
+    return f"({_whole_quotient(_cents(value) + ' * 100000', _cents(total))} * 0.001)::DECIMAL(28,3)"
 
 
 def _closing(rows: str) -> str:
@@ -200,25 +209,77 @@ TOP_HOLDINGS = f"""
     QUALIFY holding_rank <= 10
 """
 
-POSITION_CHANGES = f"""
+CONSECUTIVE_HOLDINGS = f"""
     WITH quantities AS (
-        SELECT total_fund_code, position_date, iv_id, sum(coalesce(mid_position, 0))::DECIMAL(28,2) AS held
+        SELECT total_fund_code, position_date, iv_id, sum(coalesce(mid_position, 0))::DECIMAL(28,2) AS held,
+               sum({VALUE})::DECIMAL(28,2) AS worth
         FROM ({_closing("(SELECT * FROM positions WHERE iv_id IS NOT NULL)")}) GROUP BY ALL
     ), days AS (
         SELECT *, lag(position_date) OVER (PARTITION BY total_fund_code ORDER BY position_date) AS previous_date
         FROM (SELECT DISTINCT total_fund_code, position_date FROM quantities) QUALIFY previous_date IS NOT NULL
     ), earlier AS (
-        SELECT days.*, iv_id, held FROM days
+        SELECT days.*, iv_id, held, worth FROM days
         JOIN quantities q ON q.total_fund_code = days.total_fund_code AND q.position_date = previous_date
     ), later AS (
         SELECT * FROM days JOIN quantities USING (total_fund_code, position_date)
     )
     SELECT total_fund_code, position_date, iv_id, previous_date,
            coalesce(earlier.held, 0) AS previous_quantity, coalesce(later.held, 0) AS quantity,
+           coalesce(earlier.worth, 0) AS previous_value, coalesce(later.worth, 0) AS new_value
+    FROM earlier FULL JOIN later USING (total_fund_code, position_date, iv_id, previous_date)
+"""
+
+POSITION_CHANGES = f"""
+    SELECT * EXCLUDE (previous_value, new_value),
            CASE WHEN previous_quantity = 0 THEN 'OPEN' WHEN quantity = 0 THEN 'CLOSE'
                 WHEN quantity > previous_quantity THEN 'INCREASE' ELSE 'DECREASE' END AS change_type
-    FROM earlier FULL JOIN later USING (total_fund_code, position_date, iv_id, previous_date)
-    WHERE previous_quantity <> quantity
+    FROM ({CONSECUTIVE_HOLDINGS}) WHERE previous_quantity <> quantity
+"""
+
+REVALUED = _whole_quotient(f"{_cents('previous_quantity')} * {_cents('new_value')}", _cents("quantity")) + " * 0.01"
+FUND_PERFORMANCE = f"""
+    WITH periods AS (
+        SELECT total_fund_code, position_date, previous_date, sum(previous_value)::DECIMAL(28,2) AS opening_value,
+               sum(new_value)::DECIMAL(28,2) AS closing_value,
+               sum(if(kept, {REVALUED} - previous_value, 0))::DECIMAL(28,2) AS price_effect,
+               (closing_value - opening_value - price_effect)::DECIMAL(28,2) AS trading_effect,
+               price_effect / nullif(greatest(sum(previous_value) FILTER (kept), 0), 0) AS period_return
+        FROM (
+            SELECT *, previous_quantity <> 0 AND quantity <> 0 AND previous_value <> 0 AND new_value <> 0 AS kept
+            FROM ({CONSECUTIVE_HOLDINGS})
+        ) GROUP BY total_fund_code, position_date, previous_date
+    ), chained AS (
+        SELECT *, product(if(period_return > -1, 1 + period_return, 1))
+                  OVER (PARTITION BY total_fund_code ORDER BY position_date) AS growth
+        FROM periods
+    )
+    SELECT * EXCLUDE (growth), growth - 1 AS cumulative_return,
+           growth / greatest(max(growth) OVER (PARTITION BY total_fund_code ORDER BY position_date), 1) - 1 AS drawdown
+    FROM chained
+"""
+
+MISSING_INCOME = f"""
+    WITH paydays AS (
+        SELECT iv_id, ex_date, list(DISTINCT fund_code) AS paid FROM ({CURRENT_VERSIONS})
+        WHERE {IS_INCOME} AND unconverted_gross_amount > 0 AND fund_code IS NOT NULL GROUP BY ALL
+    )
+    SELECT total_fund_code AS fund_code, iv_id, ex_date, least(previous_quantity, h.quantity) AS quantity,
+           len(paid) AS funds_paid
+    FROM ({CONSECUTIVE_HOLDINGS}) h JOIN paydays USING (iv_id)
+    WHERE previous_quantity > 0 AND h.quantity > 0 AND ex_date > previous_date AND ex_date <= position_date
+      AND NOT list_contains(paid, total_fund_code)
+"""
+
+ISSUER_CONCENTRATION = f"""
+    SELECT total_fund_code, count(*) AS issuers, first(issuer ORDER BY held DESC, issuer) AS largest_issuer,
+           max(held) / total AS largest_share, sum(if(held * 20 > total, held, 0)) / total AS large_issuers_share,
+           max(held) * 10 > total OR sum(if(held * 20 > total, held, 0)) * 5 > total * 2 AS in_breach
+    FROM (
+        SELECT total_fund_code, issuer, sum(market_value) AS held,
+               sum(held) OVER (PARTITION BY total_fund_code) AS total
+        FROM ({LATEST_HOLDINGS}) LEFT JOIN investment_vehicles ON id = iv_id
+        WHERE market_value > 0 GROUP BY total_fund_code, issuer
+    ) WHERE issuer IS NOT NULL GROUP BY total_fund_code, total
 """
 
 HOLDINGS_EXCLUSION_AUDIT = f"""

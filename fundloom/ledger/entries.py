@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.books import AMOUNT, CODES, TOTAL, BusinessCodes
-from fundloom.operators.ordering import with_running_sum
+from fundloom.operators.groups import first_of_repeated
+from fundloom.operators.joins import attach
+from fundloom.operators.ordering import Running, running, with_running_sum
 
 CHAIN = "applied_transaction_id"
 GROSS_AMOUNT = "unconverted_gross_amount"
+# The columns whose change makes an amendment worth a look.
+AUDITED_COLUMNS = ("fund_code", "iv_id", "transaction_type", "tst_code", "trade_date", "settlement_date", GROSS_AMOUNT)
 
 
 def is_income(codes: BusinessCodes = CODES) -> Column:
@@ -33,6 +37,28 @@ def current_versions(
     return transactions.groupBy(*by, CHAIN).agg(current).dropna(subset="current").select(*by, "current.*")
 
 
+def amendments(transactions: DataFrame, audited: Sequence[str] = AUDITED_COLUMNS) -> DataFrame:
+    """Each version that replaces another: how much later it was booked, what it `changed` and by what amount.
+
+    Only the chains that were amended are put in order. Versions without a chain id amend nothing here.
+    """
+    compared = list(dict.fromkeys(["id", "fund_code", "transaction_date", GROSS_AMOUNT, *audited]))
+    chained = transactions.dropna(subset=CHAIN).select(CHAIN, *compared)
+    versions = attach(chained, first_of_repeated(chained, "first_id", [CHAIN], "id"), [CHAIN], "left_semi")
+    paired = running(versions, [CHAIN], ["id"], {"previous": Running(F.max, F.struct(*compared))}, inclusive=False)
+    previous = F.col("previous")
+    changes = [F.when(~F.col(name).eqNullSafe(previous[name]), name) for name in audited]
+    return paired.dropna(subset="previous").select(
+        "id",
+        previous["id"].alias("previous_id"),
+        CHAIN,
+        "fund_code",
+        F.date_diff("transaction_date", previous["transaction_date"]).alias("days_later"),
+        F.concat_ws(",", *changes).alias("changed"),
+        (F.col(GROSS_AMOUNT) - previous[GROSS_AMOUNT]).cast(AMOUNT).alias("amount_change"),
+    )
+
+
 def monthly_income(transactions: DataFrame, codes: BusinessCodes = CODES, trailing_months: int = 12) -> DataFrame:
     """Income per fund, price currency and month of settlement, with its total over the trailing calendar months."""
     by = ["fund_code", "ccy_code_price"]
@@ -50,9 +76,8 @@ def running_balances(transactions: DataFrame) -> DataFrame:
     """After each version, in booking order: the control total of the whole ledger and that of its fund and currency."""
     by = ["fund_code", "ccy_code_price"]
     amounts = transactions.select("id", *by, F.col(GROSS_AMOUNT).alias("amount"))
-    with_ledger = with_running_sum(amounts, "ledger_total", "amount", [], ["id"])
-    with_both = with_running_sum(with_ledger, "fund_total", "amount", by, ["id"])
-    return with_both.withColumns({name: F.col(name).cast(TOTAL) for name in ("ledger_total", "fund_total")})
+    totals = with_running_sum(amounts, "ledger_total", "amount", [], ["id"], subtotals={"fund_total": by})
+    return totals.withColumns({name: F.col(name).cast(TOTAL) for name in ("ledger_total", "fund_total")})
 
 
 def latest_tickers(transactions: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from fundloom.operators.columns import count_values, stack
 from fundloom.operators.joins import join_datasets, join_periods
 from fundloom.operators.validation import Rule, flag_violations, offends
 from fundloom.plans.targets import Delivery, FileTarget, SqlTarget, StagedTarget, TableTarget, deliver
-from fundloom.session import materialize, work_folder
+from fundloom.session import materialize, side_by_side, work_folder
 from fundloom.sinks.delimited import Dialect, publish_delimited, read_delimited
 from fundloom.sinks.external import CatalogTable
 from fundloom.sinks.ordered import read_sorted, write_sorted
@@ -51,6 +51,11 @@ def income_forecast(
     return forecasts
 
 
+def ledger_amendments(spark: SparkSession, books: str) -> DataFrame:
+    """The audit trail of the ledger: what each amendment changed against the version that it replaced."""
+    return entries.amendments(_ledger(spark, books))
+
+
 def running_sum(spark: SparkSession, books: str) -> DataFrame:
     """The running control total of the ledger, and the running balance of each fund and currency."""
     return entries.running_balances(_ledger(spark, books))
@@ -99,8 +104,8 @@ def drop_all_null_columns(
     kept: dict[str, list[str]] = {}
     for entry in sorted(used.collect()):
         kept.setdefault(entry.extract_name, []).append(entry.column_name)
-    for name, columns in kept.items():
-        publish_table(rows.where(F.col("extract_name") == name).select(columns), f"{output}/{name}")
+    narrowed = {name: rows.where(F.col("extract_name") == name).select(columns) for name, columns in kept.items()}
+    side_by_side(spark, lambda name: publish_table(narrowed[name], f"{output}/{name}"), narrowed)
     return used.select("extract_name", "column_name", "column_pos", "non_null")
 
 

@@ -29,6 +29,19 @@ INCOME_TO_FORECAST = f"""
     GROUP BY fund_code, iv_id HAVING min(ex_date) < '2024-01-01'
 """
 
+AUDITED = "fund_code iv_id transaction_type tst_code trade_date settlement_date unconverted_gross_amount"
+CHANGES = ", ".join(f"if(later.{name} IS DISTINCT FROM earlier.{name}, '{name}', NULL)" for name in AUDITED.split())
+LEDGER_AMENDMENTS = f"""
+    SELECT later.id, previous_id, later.applied_transaction_id, later.fund_code,
+           (later.transaction_date - earlier.transaction_date)::INTEGER AS days_later,
+           concat_ws(',', {CHANGES}) AS changed,
+           (later.unconverted_gross_amount::DECIMAL(27,2) - earlier.unconverted_gross_amount) AS amount_change
+    FROM (
+        SELECT *, lag(id) OVER (PARTITION BY applied_transaction_id ORDER BY id) AS previous_id
+        FROM fund_transactions WHERE applied_transaction_id IS NOT NULL
+    ) later JOIN fund_transactions earlier ON earlier.id = previous_id
+"""
+
 RUNNING_SUM = """
     SELECT id, fund_code, ccy_code_price, unconverted_gross_amount AS amount,
            if(amount IS NULL, NULL, sum(amount) OVER (ORDER BY id)) AS ledger_total,

@@ -1,11 +1,12 @@
 """Ready-made reports for operators. Each takes the folder of the books."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom import storage
+from fundloom.books import DEFAULT_AS_OF
 from fundloom.feeds.layouts import CASH_MOVES, CUSTODY
 from fundloom.monitoring import files, risk, runs
 from fundloom.session import materialize, work_folder
@@ -27,6 +28,11 @@ def run_outages(spark: SparkSession, books: str) -> DataFrame:
     return runs.outages(read_table(spark, books, "run_log"))
 
 
+def overdue_jobs(spark: SparkSession, books: str, as_of: date = DEFAULT_AS_OF, usual_percent: int = 95) -> DataFrame:
+    """Every job and stage with the time since its last run, flagged if it has been silent for unusually long."""
+    return runs.silences(read_table(spark, books, "run_log"), as_of, usual_percent)
+
+
 def report_bodies(
     spark: SparkSession, books: str, row_template: str = runs.FAILURE_ROW, output: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """Reports on the run log."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.dates import format_day
@@ -48,6 +50,29 @@ def outages(run_log: DataFrame) -> DataFrame:
     )
 
 
+def silences(run_log: DataFrame, as_of: date, usual_percent: int = 95) -> DataFrame:
+    """How many minutes each job's stage has been silent when `as_of` begins, and whether that makes it `overdue`.
+
+    A job that is never started logs no failure, so only its own rhythm can show that it is missing. `usual_minutes`
+    is the pause that `usual_percent` of its pauses did not exceed; it is null for a stage that has never paused.
+    Runs are reduced to minutes first, so the windows grow with the calendar and not with the number of runs.
+    """
+    start = f"TIMESTAMP_NTZ '{as_of}'"
+    minutes = run_log.where(f"update_timestamp < {start}").selectExpr(
+        *STAGE, f"({start} - update_timestamp) div INTERVAL 1 MINUTE AS age"
+    )
+    stage = Window.partitionBy(STAGE)
+    covers_usual = F.count("pause").over(stage.orderBy("pause")) * 100 >= F.count("pause").over(stage) * usual_percent
+    return (
+        minutes.distinct()
+        .withColumn("pause", F.lead("age").over(stage.orderBy("age")) - F.col("age"))
+        .withColumn("usual", F.when(covers_usual, F.col("pause")))
+        .groupBy(STAGE)
+        .agg(F.min("age").alias("silent_minutes"), F.min("usual").alias("usual_minutes"))
+        .withColumn("overdue", F.col("silent_minutes") > F.col("usual_minutes"))
+    )
+
+
 def failure_reports(run_log: DataFrame, row_template: str = FAILURE_ROW, rows_per_page: int | None = None) -> DataFrame:
     """A `subject` and an HTML `body` for each job and day with failures, listing them all in time order."""
     failures = run_log.where(F.col("return_status") == FAILURE)

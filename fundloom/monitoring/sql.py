@@ -1,10 +1,7 @@
 """What each monitoring report returns, stated plainly in DuckDB SQL. The tests compare the reports with these."""
 
-from fundloom.feeds.sql import FOLDER, escaped
+from fundloom.feeds.sql import FILE_NAME, FOLDER, JOB, STEM, escaped
 
-FILE_NAME = "split(file_path, '/')[-1]"
-STEM = f"if(contains({FILE_NAME}, '.'), array_to_string(split({FILE_NAME}, '.')[:-2], '.'), {FILE_NAME})"
-JOB = f"coalesce(array_to_string(split({STEM}, '_')[:-2], '_'), '')"
 STAGED_AT = rf"""
     try_strptime(regexp_extract({STEM}, '_(\d{{4}}(-\d\d){{5}}-\d{{6}})$', 1), '%Y-%m-%d-%H-%M-%S-%f')
 """
@@ -27,6 +24,19 @@ RUN_OUTAGES = """
     FROM runs WHERE return_status = 'FAILURE' GROUP BY process_id, logger, streak
 """
 
+OVERDUE_JOBS = """
+    SELECT process_id, logger, min(age) AS silent_minutes,
+           list_sort(list(pause))[(count(pause) * 95 + 99) // 100] AS usual_minutes,
+           silent_minutes > usual_minutes AS overdue
+    FROM (
+        SELECT *, age - lag(age) OVER (PARTITION BY process_id, logger ORDER BY age) AS pause
+        FROM (
+            SELECT DISTINCT process_id, logger, date_sub('minute', update_timestamp, TIMESTAMP '2024-07-01') AS age
+            FROM run_log WHERE update_timestamp < TIMESTAMP '2024-07-01'
+        )
+    ) GROUP BY process_id, logger
+"""
+
 REPORT_BODIES = f"""
     SELECT process_id, run_date, count(*) AS failures,
            process_id || ' ' || upper(strftime(run_date, '%d-%b-%Y')) AS subject,

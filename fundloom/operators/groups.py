@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.names import column, quoted
 from fundloom.operators.joins import attach
+from fundloom.session import materialize
 
 # Up to this rank, Spark cuts every group down before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
 MAX_TOP_ROWS = 1000
@@ -32,9 +33,12 @@ def with_group_total(rows: DataFrame, name: str, value: str, by: Sequence[str])
 
 
 def first_of_repeated(rows: DataFrame, name: str, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key that occurs more than once, the `order` of its first row. For clean data this is tiny."""
+    """For each key that occurs more than once, the `order` of its first row.
+
+    For clean data this is tiny. It is materialized, so that a join sees that before it shuffles all the rows.
+    """
     occurrences = rows.groupBy(*map(quoted, keys)).agg(F.min(order).alias(name), F.count("*").alias("_count"))
-    return occurrences.where(F.col("_count") > 1).drop("_count")
+    return materialize(occurrences.where(F.col("_count") > 1).drop("_count"))
 
 
 def mark_repeats(rows: DataFrame, name: str, keys: Sequence[str], order: str) -> DataFrame:

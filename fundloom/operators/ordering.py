@@ -5,12 +5,14 @@ order is cut into blocks. Each block is totalled, the totals of the earlier bloc
 leading row, and the window runs per block.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom.operators.columns import stack
 from fundloom.operators.joins import attach
 from fundloom.session import materialize
 
@@ -21,10 +23,14 @@ _CARRIED = "_carried"
 
 
 class Running(NamedTuple):
-    """A value to accumulate, and an aggregate that can be applied to its own results: sum, min, max or bit_xor."""
+    """A value to accumulate, and an aggregate that can be applied to its own results: sum, min, max or bit_xor.
+
+    `per` names further keys by which this measure alone divides each group.
+    """
 
     fold: Callable[[str], Column]
     value: Column
+    per: Sequence[str] = ()
 
 
 def running(
@@ -48,27 +54,23 @@ def running(
         rows = materialize(rows.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id()))
     else:
         rows = rows.withColumn(_BLOCK, block)
-    folds = {name: measure.fold(name) for name, measure in measures.items()}
-
-    totals = rows.groupBy(*by, _BLOCK).agg(*(fold.alias(name) for name, fold in folds.items()))
-    blocks = Window.partitionBy(*by).orderBy(_BLOCK)
-    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.withColumns(
-        {_CARRIED: F.row_number().over(blocks) > 1} | {name: fold.over(earlier_blocks) for name, fold in folds.items()}
-    ).where(_CARRIED)
+    groupings: dict[tuple[str, ...], dict[str, Column]] = defaultdict(dict)
+    for name, measure in measures.items():
+        groupings[(*by, *measure.per)][name] = measure.fold(name)
 
-    so_far = (
-        Window.partitionBy(*by, _BLOCK)
-        .orderBy(F.desc(_CARRIED), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    )
-    return (
-        rows.withColumn(_CARRIED, F.lit(False))
-        .unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: fold.over(so_far) for name, fold in folds.items()})
-        .where(~F.col(_CARRIED))
-        .drop(_BLOCK, _CARRIED)
-    )
+    carried = [_carried_into_blocks(rows, keys, folds) for keys, folds in groupings.items()]
+    blocks = stack([rows.withColumn(_CARRIED, F.lit(False)), *carried])
+    if block is None:
+        # There are only as many ranges as tasks, so hashing them would give some tasks several and others none.
+        blocks = blocks.repartitionById(len(rows.inputFiles()), _BLOCK)
+    for keys, folds in groupings.items():
+        so_far = (
+            Window.partitionBy(*keys, _BLOCK)
+            .orderBy(F.desc(_CARRIED), *order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+        )
+        blocks = blocks.withColumns({name: fold.over(so_far) for name, fold in folds.items()})
+    return blocks.where(~F.col(_CARRIED)).drop(_BLOCK, _CARRIED)
 
 
 def with_ordinal(
@@ -80,11 +82,22 @@ def with_ordinal(
 
 
 def with_running_sum(
-    rows: DataFrame, name: str, value: str, by: Sequence[str], order: Order, *, block: Column | None = None
+    rows: DataFrame,
+    name: str,
+    value: str,
+    by: Sequence[str],
+    order: Order,
+    *,
+    subtotals: Mapping[str, Sequence[str]] | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
-    """Add the cumulative sum of `value`. It is null on a row without a value and resumes on the next."""
-    summed = running(rows, by, order, {name: Running(F.sum, F.col(value))}, block=block)
-    return summed.withColumn(name, F.when(F.col(value).isNotNull(), F.col(name)))
+    """Add the cumulative sum of `value`. It is null on a row without a value and resumes on the next.
+
+    `subtotals` names further sums and the keys by which each divides the group. They need no further shuffle.
+    """
+    sums = {total: Running(F.sum, F.col(value), per) for total, per in {name: (), **(subtotals or {})}.items()}
+    summed = running(rows, by, order, sums, block=block)
+    return summed.withColumns({total: F.when(F.col(value).isNotNull(), F.col(total)) for total in sums})
 
 
 def with_next_event(
@@ -109,3 +122,13 @@ def lower_median(rows: DataFrame, by: Sequence[str], value: str, weight: Column
         .where((F.col("reached") >= middle) & (F.col("reached") - F.col("count") < middle))
         .select(*by, F.col(value).alias("median"), "group_rows")
     )
+
+
+def _carried_into_blocks(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, Column]) -> DataFrame:
+    """For every block of a group but its first, one row with the totals of the blocks before it."""
+    totals = rows.groupBy(*keys, _BLOCK).agg(*(fold.alias(name) for name, fold in folds.items()))
+    blocks = Window.partitionBy(*keys).orderBy(_BLOCK)
+    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    return totals.withColumns(
+        {_CARRIED: F.row_number().over(blocks) > 1} | {name: fold.over(earlier_blocks) for name, fold in folds.items()}
+    ).where(_CARRIED)

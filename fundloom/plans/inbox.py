@@ -1,6 +1,5 @@
 """Where input files wait: in a folder, or already landed as a table of lines."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -15,9 +14,10 @@ from fundloom.sinks.tables import StoredTable
 from fundloom.sources.delimited import Layout
 from fundloom.sources.lines import read_lines
 
+FILES_SCHEMA = "file_path string, last_modified timestamp_ntz"
 # The order in which files take effect when several are loaded together.
 ARRIVAL_ORDER = ["last_modified", "file_path"]
-CONCURRENT_MOVES = 16
+NAMES_PER_TASK = 100_000
 
 
 class Inbox(Protocol):
@@ -46,7 +46,7 @@ class FolderInbox:
             "file_path": pa.array(list(found), pa.string()),
             "last_modified": pa.array(list(found.values()), pa.timestamp("us")),
         }
-        return run.spark.createDataFrame(pa.table(listing), "file_path string, last_modified timestamp_ntz")
+        return run.spark.createDataFrame(pa.table(listing), FILES_SCHEMA).coalesce(len(found) // NAMES_PER_TASK + 1)
 
     def lines(self, files: DataFrame, layout: Layout) -> DataFrame:
         return read_lines(
@@ -54,12 +54,7 @@ class FolderInbox:
         )
 
     def retire(self, run: Run, files: DataFrame, label: str) -> None:
-        def archive(name: str) -> None:
-            if storage.exists(run.spark, f"{self.folder}/{name}"):
-                storage.replace(run.spark, f"{self.folder}/{name}", f"{run.archive_folder}/{name}")
-
-        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
-            list(pool.map(archive, _names(files)))
+        storage.move_entries(run.spark, _names(files), self.folder, run.archive_folder)
 
 
 @dataclass(frozen=True)

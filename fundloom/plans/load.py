@@ -17,7 +17,7 @@ from fundloom.functions.names import quoted
 from fundloom.operators.columns import Constant, insert_constants
 from fundloom.operators.validation import VIOLATIONS, Rule, Severity, flag_violations, offends, overrule_violations
 from fundloom.plans.exchange import Run
-from fundloom.plans.inbox import Inbox
+from fundloom.plans.inbox import FILES_SCHEMA, Inbox
 from fundloom.plans.run_log import FAILURE, PROCESSING, SUCCESS, describe
 from fundloom.plans.targets import Delivery, Target, deliver
 from fundloom.session import intermediate_scope, materialize
@@ -27,7 +27,6 @@ from fundloom.sources.delimited import Layout, discover_fields, parse_records
 UNREADABLE_RECORD = "Layout Validation: Unreadable Record"
 
 ORIGIN = ["file_path", "line_no", "original_index"]
-FILES_SCHEMA = "file_path string, last_modified timestamp_ntz"
 OUTCOME_SCHEMA = f"{FILES_SCHEMA}, records bigint, offenders bigint, delivered bigint, status string, message string"
 
 

@@ -3,15 +3,17 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
-AREAS = ("funds", "ledger", "instruments", "feeds", "monitoring")
+AREAS = ("funds", "ledger", "instruments", "feeds", "monitoring", "streaming")
 
 
 def reports_of(area: str) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of an area's `queries` and `views` modules."""
-    modules = [import_module(f"fundloom.{area}.{kind}") for kind in ("queries", "views")]
+    names = [f"fundloom.{area}.{kind}" for kind in ("queries", "views")]
+    modules = [import_module(name) for name in names if find_spec(name)]
     return {
         name: function
         for module in modules

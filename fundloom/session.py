@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from contextvars import ContextVar
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom import storage
@@ -23,6 +25,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+CONCURRENT_JOBS = 4
+
 _SCOPE: ContextVar[str | None] = ContextVar("intermediate_scope", default=None)
 
 
@@ -95,3 +99,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a read of many paths look them up with one task per core. By default Spark starts a task for each path."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Do independent Spark work for each item at the same time, so that one's small stages leave no executor idle.
+
+    The results are in the order of the items. A failure is raised once the other items have ended.
+    """
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in started]

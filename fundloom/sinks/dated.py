@@ -32,9 +32,12 @@ class DatedOutput:
         storage.publish(spark, f"{self._folder}/date_stamp={stamp}", rows.write.parquet)
 
     def backfill(self, rows: DataFrame, run_date: Column) -> None:
-        """Write the outputs of many runs in one pass, each row to the run that `run_date` assigns it."""
+        """Write the outputs of many runs in one pass, each row to the run that `run_date` assigns it.
+
+        Nothing is shuffled: a history is stored roughly by date, so each task meets only a few dates.
+        """
         spark = rows.sparkSession
-        stamped = rows.withColumn("date_stamp", self._stamp(run_date)).hint("rebalance", "date_stamp")
+        stamped = rows.withColumn("date_stamp", self._stamp(run_date))
         with storage.draft(spark, self._folder) as draft:
             stamped.write.partitionBy("date_stamp").parquet(draft)
             for name in storage.entries(spark, draft):

@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from fundloom import storage
 from fundloom.operators.columns import conform, stack
+from fundloom.session import listing_in_bulk
 
 COMMIT_NAME = re.compile(r"commit=(\d+)-(append|replace)-([\w.-]+)")
 
@@ -117,7 +118,9 @@ class MergedTable:
             self.stored.replace(self.read(spark), f"{label}-merged")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.merge(self.stored.read(spark))
+        commits = self.stored.live_commits(spark)
+        rows = self.stored.read(spark, commits[-1].version if commits else 0)
+        return self.merge(rows) if len(commits) > 1 else rows
 
 
 @dataclass(frozen=True)
@@ -135,9 +138,10 @@ class PartitionedTable:
         """Replace the partitions that `rows` has, and empty those that only `also` names."""
         content = conform(rows, _struct(self.schema)).withColumn("_is_row", F.lit(True))
         if also is not None:
-            content = stack([content, also.select(self.partition_column, F.lit(False).alias("_is_row"))])
-        # Rebalancing gathers a partition into few files, yet splits one that is too large for a task.
-        writer = content.hint("rebalance", self.partition_column).write.partitionBy(self.partition_column)
+            markers = also.select(self.partition_column, F.lit(False).alias("_is_row"))
+            # Rebalancing spares each marker a file of its own, yet splits a partition that is too large for a task.
+            content = stack([content, markers]).hint("rebalance", self.partition_column)
+        writer = content.write.partitionBy(self.partition_column)
         _commit(rows.sparkSession, self.path, "replace", label, writer.parquet)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -150,4 +154,5 @@ class PartitionedTable:
         if not newest:
             return spark.read.schema(schema).parquet()
         reader = spark.read.schema(StructType(list(schema)).add("_is_row", "boolean")).option("basePath", self.path)
-        return reader.parquet(*newest.values()).where("_is_row").select(schema.names)
+        with listing_in_bulk(spark):
+            return reader.parquet(*newest.values()).where("_is_row").select(schema.names)

@@ -101,8 +101,7 @@ def parse_records(lines: DataFrame, layout: Layout, *, index: str | None = None,
     records = record_lines(lines, layout.header_lines)
     if index:
         records = with_place_in_file(records, index)
-    headers = lines.where(F.col("line_no") == layout.header_lines - 1)
-    return _typed(_texts(records, headers, layout), layout, audit)
+    return _typed(_texts(records, _headers(lines, layout), layout), layout, audit)
 
 
 def parse_below_header(lines: DataFrame, layout: Layout, header_row: int, index: str) -> DataFrame:
@@ -119,8 +118,7 @@ def parse_with_text_fallback(lines: DataFrame, layout: Layout) -> DataFrame:
     `as_text` marks the records of such files. Each number has a second column, `<name>_text`, and only one of the
     two is filled. Dates are parsed either way.
     """
-    headers = lines.where(F.col("line_no") == layout.header_lines - 1)
-    texts = _texts(record_lines(lines, layout.header_lines), headers, layout)
+    texts = _texts(record_lines(lines, layout.header_lines), _headers(lines, layout), layout)
     numbers = [field for field in layout.fields if field.type in NUMBER_PATTERNS]
     overflows = [
         matches(column(field.name), PLAIN_INTEGER) & column(field.name).try_cast(spark_type(field.type)).isNull()
@@ -135,24 +133,25 @@ def parse_with_text_fallback(lines: DataFrame, layout: Layout) -> DataFrame:
     return _typed(marked.withColumns(as_written | to_parse), layout, audit=False)
 
 
+def header_names(lines: DataFrame, layout: Layout) -> DataFrame:
+    """One row per field of each file's header: `file_path`, the 0-based `column_pos` and `column_name`."""
+    return _cells(_headers(lines, layout), layout, "column_name")
+
+
 def infer_types(lines: DataFrame, layout: Layout) -> DataFrame:
     """For each file and header field, the narrowest of 'largeinteger', 'largefloat' and 'String' that fits all values.
 
     Returns `file_path`, `column_pos`, `column_name`, `inferred_type` and `non_null`, the number of values.
     """
-
-    def cells(rows: DataFrame, name: str) -> DataFrame:
-        exploded = rows.select("file_path", F.posexplode(_split(layout)).alias("column_pos", name))
-        return exploded.withColumn(name, _unquote(F.col(name), layout))
-
     value = F.col("value")
-    values = cells(record_lines(lines, layout.header_lines), "value").where(~value.isin("", *layout.null_tokens))
+    cells = _cells(record_lines(lines, layout.header_lines), layout, "value")
+    values = cells.where(~value.isin("", *layout.null_tokens))
     profile = values.groupBy("file_path", "column_pos").agg(
         F.count("*").alias("non_null"),
         F.bool_and(parse_number(value, PLAIN_INTEGER, "bigint").isNotNull()).alias("integers"),
         F.bool_and(matches(value, PLAIN_DECIMAL)).alias("numbers"),
     )
-    names = cells(lines.where(F.col("line_no") == layout.header_lines - 1), "column_name")
+    names = header_names(lines, layout)
     inferred = F.when(F.col("integers"), "largeinteger").when(F.col("numbers"), "largefloat").otherwise("String")
     return names.join(profile, ["file_path", "column_pos"], "left").select(
         *names.columns, inferred.alias("inferred_type"), F.zeroifnull("non_null").alias("non_null")
@@ -174,6 +173,15 @@ def discover_fields(lines: DataFrame, layout: Layout, *, infer: bool = False) ->
     return tuple(Field(entry.column_name, entry.type or "String") for entry in in_order if entry.column_name)
 
 
+def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
+    return lines.where(F.col("line_no") == layout.header_lines - 1)
+
+
+def _cells(lines: DataFrame, layout: Layout, name: str) -> DataFrame:
+    exploded = lines.select("file_path", F.posexplode(_split(layout)).alias("column_pos", name))
+    return exploded.withColumn(name, _unquote(F.col(name), layout))
+
+
 def _split(layout: Layout) -> Column:
     return split_fields(F.col("line_text"), layout.separator, layout.quoted)
 

@@ -13,7 +13,7 @@ from fundloom import storage
 from fundloom.functions import paths
 from fundloom.operators.joins import attach
 from fundloom.operators.ordering import Running, running, with_ordinal
-from fundloom.session import materialize
+from fundloom.session import listing_in_bulk, materialize
 
 LINES_PER_BLOCK = 16_384
 
@@ -38,8 +38,9 @@ def read_lines(
     the same `header_lines`, and only the first part's are kept. With `multiline`, a line break within double quotes
     belongs to its line.
     """
-    paths = [folder] if names is None else [f"{folder}/{name}" for name in names]
-    text = spark.read.options(**TEXT_OPTIONS).text([storage.literal_path(path) for path in paths])
+    inputs = [folder] if names is None else [f"{folder}/{name}" for name in names]
+    with listing_in_bulk(spark):
+        text = spark.read.options(**TEXT_OPTIONS).text([storage.literal_path(path) for path in inputs])
     return to_lines(_with_origin(text), folder, header_lines=header_lines, multiline=multiline)
 
 

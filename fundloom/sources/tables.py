@@ -5,6 +5,11 @@ Declaring the schemas documents the data model and spares every read a pass over
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundloom import storage
+
+# A stream works off a backlog in batches of this size, so that a stop loses no more than one of them.
+BATCH_BYTES = 256 * 2**30
+
 CASH_AMOUNTS = (
     "traded_capital_cash",
     "unsettled_capital_long",
@@ -90,3 +95,13 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """A table's rows as its files arrive, the oldest first. Without `batch_bytes` a batch takes all that are new."""
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    # A file stream takes a folder or a pattern, so a table that is a single file is named by a pattern.
+    return reader.parquet(table_path(folder, f"{{{name}}}") if storage.is_file(spark, path) else path)

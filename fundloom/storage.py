@@ -8,21 +8,23 @@ import itertools
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from datetime import datetime, timedelta
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 REPLACED_FOLDER = "_replaced"
 REPLACED_STAMP = "%Y-%m-%d_%H-%M-%S"
 HIDDEN_PREFIXES = ("_", ".")
+CONCURRENT_MOVES = 16
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop `FileSystem` that holds `path`, and the path as a Hadoop `Path`."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _path_class(spark)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,6 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
@@ -94,6 +101,21 @@ def replace(spark: SparkSession, source: str, target: str) -> None:
     move(spark, source, target)
 
 
+def move_entries(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """`replace` for many entries of the folder `source` at once. Those that are gone already are passed over."""
+    (file_system, _), path = resolve(spark, target), _path_class(spark)
+    file_system.mkdirs(path(target))
+
+    def move_entry(name: str) -> None:
+        old, new = path(f"{source}/{name}"), path(f"{target}/{name}")
+        renamed = not file_system.exists(new) and file_system.exists(old) and file_system.rename(old, new)
+        if not renamed and file_system.exists(old):
+            replace(spark, f"{source}/{name}", f"{target}/{name}")
+
+    with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+        list(pool.map(move_entry, names))
+
+
 @contextmanager
 def draft(spark: SparkSession, folder: str) -> Iterator[str]:
     """A new path in `folder` that Spark's readers ignore; whatever is left under it afterwards is discarded."""
@@ -121,5 +143,9 @@ def publish_once(spark: SparkSession, path: str, write: Callable[[str], None]) -
         move(spark, unfinished, path)
 
 
+def _path_class(spark: SparkSession) -> JavaClass:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _modified_at(status: JavaObject) -> datetime:
     return datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())

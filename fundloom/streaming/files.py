@@ -10,6 +10,7 @@ from fundloom.plans.exchange import Exchange
 from fundloom.plans.inbox import FolderInbox, files_of
 from fundloom.plans.job import Job
 from fundloom.plans.load import claim_files, finished_batch, load_batch
+from fundloom.session import listing_in_bulk
 from fundloom.sources.lines import stream_text, to_lines
 from fundloom.sources.tables import SCHEMAS
 from fundloom.streaming.batches import start_batches, triggered
@@ -40,6 +41,12 @@ def start_load(
     return start_batches(stream_text(spark, inbox.folder), checkpoint, load_arrived, every=every)
 
 
+def watch_input(spark: SparkSession, job: Job, exchange: Exchange, env: str, *, every: str | None = None) -> None:
+    """`start_load`, and wait for the stream to end."""
+    with listing_in_bulk(spark):
+        start_load(spark, job, exchange, env, every=every).awaitTermination()
+
+
 def start_routing(lines: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
     """Write a stream of lines, unchanged, to `routable=true/app=<app>/job=<job>` as their `file_path` says.
 

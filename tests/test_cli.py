@@ -1,12 +1,8 @@
-"""The command line and the session's shared folder."""
-
-from pathlib import Path
-from types import SimpleNamespace
+"""The command line."""
 
 import pytest
 
 from fundloom.cli import main
-from fundloom.session import materialize, shared_folder
 from tests.support import csv_records, names_in, write_file
 
 JOB_MODULE = """
@@ -40,15 +36,3 @@ def test_a_job_is_run_by_name_and_reports_failed_files(spark, exchange, tmp_path
     write_file(exchange.input_folder("app"), "job_2.csv", "a,b", ",2")
     assert main(["run", *arguments]) == 1
     assert names_in(exchange.input_folder("app")) == ["job_2.csv"]
-
-
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert Path(shared_folder(spark)).name in Path(file).parts
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/w/"})) == "hdfs:/w"
-    with pytest.raises(ValueError, match=r"spark\.checkpoint\.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom.books import CODES, Books
-from fundloom.funds import extracts, holdings, queries
+from fundloom.funds import extracts, holdings, movements, portfolio, queries
 from fundloom.funds.closing import merge_closing_positions
 from fundloom.funds.publish import control_totals, publish_extracts
 from fundloom.funds.snapshots import latest_snapshots
@@ -133,6 +133,40 @@ def test_a_voided_version_hides_its_entry_only_within_the_period(spark):
     assert extracts.income_extract(books, YESTERDAY, days=0).isEmpty()
 
 
+def test_a_purchase_changes_the_value_but_not_the_return(spark):
+    def lot(day, quantity, value):
+        return LOT | {"position_date": day, "mid_position": Decimal(quantity), "mid_market_value": Decimal(value)}
+
+    lots = [lot(date(2024, 6, 29), 10, 100), lot(YESTERDAY, 30, 330), lot(TODAY, 30, 165)]
+    rise, fall = rows_of(movements.performance(frame(spark, "positions", lots)))
+    assert (rise[3:7], fall[3:7]) == ((100, 330, 10, 220), (330, 165, -165, 0))
+    assert rise[7:] + fall[7:] == pytest.approx([0.1, 0.1, 0, -0.5, -0.45, -0.5])
+
+
+def test_income_is_missed_only_by_funds_that_held_throughout(spark):
+    days = {"paid": [YESTERDAY, TODAY], "unpaid": [YESTERDAY, TODAY], "newcomer": [TODAY]}
+    lots = [
+        LOT | {"total_fund_code": fund, "position_date": day, "mid_position": Decimal(7 if day in held else 0)}
+        for fund, held in days.items()
+        for day in (YESTERDAY, TODAY)
+    ]
+    payments = frame(spark, "fund_code string, iv_id bigint, ex_date date", [("paid", 1, day) for day in days["paid"]])
+    assert rows_of(movements.unbooked_income(frame(spark, "positions", lots), payments)) == [("unpaid", 1, TODAY, 7, 1)]
+
+
+@pytest.mark.parametrize(
+    ("percentages", "in_breach"), [([10, 10, 10, 10, 5], False), ([11], True), ([9, 9, 9, 9, 6], True)]
+)
+def test_issuer_limits_may_be_reached_but_not_exceeded(spark, percentages, in_breach):
+    lots = [("F", number, value) for number, value in enumerate([*percentages, 100 - sum(percentages)])]
+    vehicles = [{"id": number, "issuer": f"Issuer {number}"} for number in range(len(percentages))]
+    result = portfolio.issuer_concentration(
+        frame(spark, "total_fund_code string, iv_id bigint, market_value decimal(18,2)", lots),
+        frame(spark, "investment_vehicles", vehicles),
+    )
+    assert rows_of(result, "largest_issuer", "in_breach") == [("Issuer 0", in_breach)]
+
+
 def test_one_fund_gets_its_own_rows_of_the_whole(spark, sample_books, tmp_path):
     [everyone] = queries.fund_aum(spark, sample_books).orderBy(F.desc("aum")).take(1)
     queries.fund_aum_json(spark, sample_books, fund=everyone.total_fund_code, output=str(tmp_path))

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -50,6 +51,18 @@ def test_running_sum_skips_nulls_and_resumes(rows, block):
     assert rows_of(ordering.with_running_sum(rows, "total", "value", ["key"], ["place"], block=block)) == expected
 
 
+def test_subtotals_run_beside_the_total_and_share_its_shuffle(rows, capsys):
+    result = ordering.with_running_sum(rows, "total", "value", [], ["place", "key"], subtotals={"of_key": ["key"]})
+    total, of_key, expected = 0, Counter(), []
+    for place, key, value in in_order((place, key, value) for key, place, value in ROWS):
+        total += value or 0
+        of_key[key] += value or 0
+        expected.append((key, place, value, *((None, None) if value is None else (total, of_key[key]))))
+    result.explain()
+    assert capsys.readouterr().out.partition("Union")[0].count("Exchange") == 1
+    assert rows_of(result) == in_order(expected)
+
+
 def test_exclusive_measures_leave_the_row_out(rows, block):
     measures = {"highest": ordering.Running(F.max, F.col("value"))}
     expected = [

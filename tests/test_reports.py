@@ -1,8 +1,10 @@
 """Every ready-made report against the SQL that states it, on the sample books and on awkward ones."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from importlib import import_module
+from itertools import product
 
 import pytest
 
@@ -32,7 +34,16 @@ WITH_STEPS_THAT_MAY_FIND_NOTHING = [
     "instrument_identity_clusters",
     "positions_incremental_merge",
     "region_refresh_job",
+    "running_sum",
+    *reports_of("streaming"),
 ]
+CASES = [
+    *product(["sample_books", "awkward_books"], STATED),
+    *product(["empty_books"], WITH_STEPS_THAT_MAY_FIND_NOTHING),
+]
+# The awkward books hold times that this zone skips, which must make no difference.
+SESSION_SETTINGS = {"awkward_books": AS_ON_A_CLUSTER | {"spark.sql.session.timeZone": "America/New_York"}}
+CONCURRENT_REPORTS = 6
 
 
 def test_every_report_is_covered():
@@ -46,21 +57,27 @@ def test_the_comparison_notices_differences(other):
         assert_same_rows([(1, 0.5), (1, 0.5)], other)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_report_on_sample_books(spark, sample_books, capsys, name):
-    report = all_reports()[name](spark, sample_books)
-    assert_matches_sql(report, sample_books, STATED[name])
-    report.explain()
-    assert not re.search("Cartesian|NestedLoop|EvalPython", capsys.readouterr().out)
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """The selected comparisons, running side by side in sessions of their own; one alone leaves most cores idle."""
 
+    def compare(name, books, session_settings):
+        session = spark.newSession()
+        with settings(session, session_settings):
+            report = all_reports()[name](session, books)
+            assert_matches_sql(report, books, STATED[name])
+        return report
 
-@pytest.mark.parametrize("name", STATED)
-def test_report_on_awkward_books(spark, awkward_books, name):
-    """The books hold times that this zone skips, which must make no difference."""
-    with settings(spark, AS_ON_A_CLUSTER | {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(all_reports()[name](spark, awkward_books), awkward_books, STATED[name])
+    selected = [item.callspec.params for item in request.session.items if item.function is test_report_matches_its_sql]
+    pool = ThreadPoolExecutor(CONCURRENT_REPORTS)
+    yield {
+        (source, name): pool.submit(compare, name, request.getfixturevalue(source), SESSION_SETTINGS.get(source, {}))
+        for source, name in ((case["source"], case["name"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_STEPS_THAT_MAY_FIND_NOTHING)
-def test_report_on_empty_books(spark, empty_books, name):
-    assert_matches_sql(all_reports()[name](spark, empty_books), empty_books, STATED[name])
+@pytest.mark.parametrize(("source", "name"), CASES)
+def test_report_matches_its_sql(started, capsys, source, name):
+    started.pop((source, name)).result().explain()
+    assert not re.search("Cartesian|NestedLoop|EvalPython", capsys.readouterr().out)

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom.feeds.trades import profit_and_loss
+from fundloom.funds import extracts
 from fundloom.funds import queries as funds
 from fundloom.operators import groups, joins, ordering, updates, validation
-from fundloom.session import settings
+from fundloom.session import materialize, settings
 from fundloom.sources.lines import with_place_in_file
 from tests.support import AS_ON_A_CLUSTER, values_of
 
@@ -69,7 +70,12 @@ def test_a_plain_join_or_window_would_not_spread_it(spark, plain_form):
     assert largest_task_share(spark, plain_form) >= 1 / 3
 
 
-def test_filters_and_columns_reach_the_scan(spark, sample_books, capsys):
+def test_filters_and_columns_reach_the_scan(spark, sample_books, capsys, monkeypatch):
+    def explain_and_materialize(rows):
+        rows.explain("formatted")
+        return materialize(rows)
+
+    monkeypatch.setattr(extracts, "materialize", explain_and_materialize)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         one_fund = funds.fund_positions(spark, sample_books, fund="F0000001")
         one_fund.explain("formatted")

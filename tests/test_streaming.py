@@ -15,9 +15,9 @@ from fundloom.plans.load import Load
 from fundloom.plans.targets import TableTarget
 from fundloom.sinks.tables import MergedTable, StoredTable
 from fundloom.sources.delimited import Field, Layout
-from fundloom.sources.tables import SCHEMAS
-from fundloom.streaming import files, tables
-from tests.support import FailsOnce, frame, names_in, rows_of, values_of, write_file
+from fundloom.sources.tables import SCHEMAS, read_table, stream_table, table_path
+from fundloom.streaming import files, queries, sql, tables
+from tests.support import FailsOnce, assert_matches_sql, frame, names_in, rows_of, values_of, write_file
 
 
 @pytest.fixture
@@ -44,6 +44,33 @@ def feed(spark, tmp_path, monkeypatch):
     return run
 
 
+@pytest.mark.parametrize(
+    ("report", "source", "is_early"),
+    [
+        (queries.stream_route_by_file, "feed_lines", "xxhash64(file_path, line_no) < 0"),
+        (queries.stream_running_pnl, "feed_lines", "line_no < 100"),
+        (queries.stream_ledger_upsert, "fund_transactions", "xxhash64(id) < 0"),
+        (queries.stream_order_upsert, "api_responses", "xxhash64(response_id) < 0"),
+        (queries.stream_snapshot_value, "positions", "xxhash64(iv_id, loaded_at) < 0"),
+        (queries.stream_run_failures, "run_log", "xxhash64(run_id) < 0"),
+    ],
+)
+def test_a_restart_catches_up_with_the_rest_of_a_table(spark, books, tmp_path, report, source, is_early):
+    for wave in (is_early, f"NOT ({is_early})"):
+        read_table(spark, books, source).where(wave).write.mode("append").parquet(table_path(str(tmp_path), source))
+        result = report(spark, str(tmp_path), output=str(tmp_path / "output"))
+    assert_matches_sql(result, books, getattr(sql, report.__name__.upper()))
+
+
+def test_a_backlog_is_worked_off_in_batches(spark, awkward_books, tmp_path):
+    arrived = table_path(str(tmp_path), "positions")
+    read_table(spark, awkward_books, "positions").write.partitionBy("position_date").parquet(arrived)
+    totals = tables.SnapshotTotals(str(tmp_path / "totals"))
+    totals.start(stream_table(spark, str(tmp_path), "positions", batch_bytes=1)).awaitTermination()
+    assert len(names_in(totals.path)) == len(names_in(arrived)) == 4
+    assert_matches_sql(totals.read(spark), awkward_books, sql.STREAM_SNAPSHOT_VALUE)
+
+
 def test_a_late_version_never_replaces_a_newer_one(spark, feed):
     def version(chain, number, status):
         return {"applied_transaction_id": chain, "id": number, "tst_code": status}

@@ -67,7 +67,7 @@ def outlying_prices(positions: DataFrame, tolerance: Decimal = Decimal("0.2"), m
     priced = positions.where(F.col("iv_id").isNotNull() & (F.col(price) > 0))
     spread_out = (F.max(price) - F.min(price) > F.min(price) * tolerance) & (F.count("*") >= min_rows)
     suspects = materialize(priced.groupBy(keys).agg(spread_out.alias("spread_out")).where("spread_out"))
-    carried = materialize(priced.join(suspects, keys, "left_semi").groupBy(*keys, "total_fund_code", price).count())
+    carried = materialize(attach(priced, suspects, keys, "left_semi").groupBy(*keys, "total_fund_code", price).count())
     far_off = F.abs(F.col(price) - F.col("median")) > F.col("median") * tolerance
     return attach(carried, lower_median(carried, keys, price, F.col("count")), keys, where=far_off).selectExpr(
         *keys, "total_fund_code", price, "median AS median_price", "count AS row_count", "group_rows"

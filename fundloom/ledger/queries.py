@@ -71,8 +71,12 @@ def join_outer(spark: SparkSession, books: str) -> DataFrame:
     """What each fund traded beside what it held, per instrument, including what occurs on only one side."""
     keys = ["fund_code", "iv_id"]
     positions = read_table(spark, books, "positions").withColumnRenamed("total_fund_code", "fund_code")
+    # Taking the greatest text sorts its input, so equal rows are first counted by a hash aggregate.
     ledger, book = (
-        rows.groupBy(keys).agg(F.max("issuer").alias("issuer"), F.count("*").alias("row_count"))
+        rows.groupBy(*keys, "issuer")
+        .count()
+        .groupBy(keys)
+        .agg(F.max("issuer").alias("issuer"), F.sum("count").alias("row_count"))
         for rows in (_ledger(spark, books), positions)
     )
     return join_datasets(ledger, book, keys, "outer", suffixes=("_ledger", "_book"), unique_keys=True)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.operators.groups import first_of_repeated
 from fundloom.operators.joins import attach
 from fundloom.session import materialize
 
 
 def link_by_key(members: DataFrame) -> DataFrame:
     """Edges that connect all nodes (`node`) with the same `key`: one to the smallest of them, never one per pair."""
-    smallest = members.groupBy("key").agg(F.min("node").alias("neighbour"))
+    smallest = first_of_repeated(members, "neighbour", ["key"], "node")
     return attach(members, smallest, ["key"]).select("node", "neighbour")
 
 

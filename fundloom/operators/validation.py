@@ -78,14 +78,13 @@ def flag_violations(
             flagged = attach(flagged, first_of_repeated(rows, first, keys, order), keys, "left")
             failed = F.col(order) > F.col(first)
             helpers.append(first)
-        findings.append(F.when(failed, F.struct(F.lit(position), F.lit(reason))))
-    return flagged.withColumn(VIOLATIONS, F.array_compact(F.array(*findings)).cast(VIOLATIONS_TYPE)).drop(*helpers)
+        findings.append(F.when(failed, _finding(position, reason)).otherwise(F.array()))
+    return flagged.withColumn(VIOLATIONS, F.concat(F.array().cast(VIOLATIONS_TYPE), *findings)).drop(*helpers)
 
 
 def overrule_violations(flagged: DataFrame, failed: Column, reason: str) -> DataFrame:
     """Where a row has `failed` as a whole, report only that, without a `column_pos`; its values mean nothing."""
-    finding = F.array(F.struct(F.lit(None), F.lit(reason))).cast(VIOLATIONS_TYPE)
-    return flagged.withColumn(VIOLATIONS, F.when(failed, finding).otherwise(F.col(VIOLATIONS)))
+    return flagged.withColumn(VIOLATIONS, F.when(failed, _finding(None, reason)).otherwise(F.col(VIOLATIONS)))
 
 
 def offends() -> Column:
@@ -96,3 +95,7 @@ def offends() -> Column:
 def list_violations(flagged: DataFrame) -> DataFrame:
     """One row per flagged row and failed check, with its `column_pos` and `reason`."""
     return flagged.select("*", F.inline(VIOLATIONS)).drop(VIOLATIONS)
+
+
+def _finding(position: int | None, reason: str) -> Column:
+    return F.array(F.struct(F.lit(position), F.lit(reason))).cast(VIOLATIONS_TYPE)

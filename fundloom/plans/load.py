@@ -15,6 +15,7 @@ from fundloom import storage
 from fundloom.functions import paths
 from fundloom.functions.names import quoted
 from fundloom.operators.columns import Constant, insert_constants
+from fundloom.operators.joins import attach
 from fundloom.operators.validation import VIOLATIONS, Rule, Severity, flag_violations, offends, overrule_violations
 from fundloom.plans.exchange import Run
 from fundloom.plans.inbox import FILES_SCHEMA, Inbox
@@ -108,7 +109,7 @@ def accepted_files(outcomes: DataFrame) -> DataFrame:
 def accepted_records(records: DataFrame, outcomes: DataFrame, severity: Severity) -> DataFrame:
     """The records of the accepted files, without the offenders if the severity drops them."""
     kept = records.where(~offends()) if severity == Severity.DROP else records
-    return kept.drop("unreadable", VIOLATIONS).join(accepted_files(outcomes), "file_path")
+    return attach(kept.drop("unreadable", VIOLATIONS), accepted_files(outcomes), ["file_path"])
 
 
 def load_waiting(load: Load, run: Run, inbox: Inbox) -> DataFrame:

@@ -192,7 +192,8 @@ def _unquote(field: Column, layout: Layout) -> Column:
 
 def _texts(records: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
     """Replace `line_text` by one text column per field and by `_surplus`, true if the line has too many fields."""
-    rows = records.withColumn(_FIELDS, _split(layout))
+    # A filter on the fields would be pushed through a plain projection, and split the line again for every mention.
+    rows = records.withColumn(_FIELDS, F.explode_outer(F.array(_split(layout))))
     positions, width = range(len(layout.fields)), len(layout.fields)
     if layout.by_name:
         names = F.transform(_split(layout), lambda name: _unquote(name, layout))

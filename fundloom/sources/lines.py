@@ -14,15 +14,13 @@ from fundloom.functions import paths
 from fundloom.operators.joins import attach
 from fundloom.operators.ordering import Running, running, with_ordinal
 from fundloom.session import listing_in_bulk, materialize
+from fundloom.sources.tables import NO_AGE_LIMIT
 
 LINES_PER_BLOCK = 16_384
 
 # Only a line feed ends a line, so that a carriage return inside a field is kept.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
-# A file stream ignores files that are older than its newest by this much. Here a late file is just another file.
-NO_AGE_LIMIT = "36500d"
-
 
 def read_lines(
     spark: SparkSession,

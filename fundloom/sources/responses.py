@@ -19,8 +19,7 @@ def flatten_records(responses: DataFrame, record_schema: str, separator: str = "
     """
     schema = DataType.fromDDL(record_schema)
     carried = [quoted(name) for name in responses.columns if name != "body"]
-    # Only a plain explode makes the optimizer add a filter, which would parse every body twice more.
-    elements = responses.select(*carried, F.posexplode_outer(_data_array()).alias("record_no", "_element"))
+    elements = _parsed(responses).select(*carried, F.posexplode("_parsed.body.data").alias("record_no", "_element"))
     records = elements.where(F.col("_element").try_cast(StructType()).isNotNull())
     records = records.withColumn("_record", F.col("_element").try_cast(_numbers_unparsed(schema)))
     leaves = [value.alias(separator.join(path)) for path, value in _leaves(F.col("_record"), schema, ())]
@@ -31,22 +30,25 @@ def unreadable_responses(responses: DataFrame) -> DataFrame:
     """The responses that give no records because of what is wrong with them, which is added as `reason`."""
     reason = (
         F.when(F.col("body").isNull(), "No body")
-        .when(_parsed_body().isNull(), "Invalid JSON")
-        .otherwise("No data array")
+        .when(F.col("_parsed").isNull(), "Invalid JSON")
+        .when(F.col("_parsed.body.data").isNull(), "No data array")
     )
-    return responses.where(_data_array().isNull()).withColumn("reason", reason)
+    return _parsed(responses).withColumn("reason", reason).dropna(subset="reason").drop("_parsed")
 
 
-def _data_array() -> Column:
-    """The elements of `data`, still unparsed, so that one odd element cannot cost the body its other records."""
-    return _parsed_body()["body"]["data"]
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Add `_parsed`, which is null for invalid JSON.
 
-
-def _parsed_body() -> Column:
-    """Null for invalid JSON. Spark's parser ignores what follows the first value, but not within a wrapper."""
+    The elements of `data` stay variants, so that one odd element cannot cost the body its other records. Spark's
+    parser ignores what follows the first value, but not within a wrapper.
+    """
+    spark = responses.sparkSession
+    if not responses.isStreaming and len(responses.inputFiles()) < spark.sparkContext.defaultParallelism:
+        # Bodies compress so well that one row group can hold millions of records. Parsing costs more than a shuffle.
+        responses = responses.hint("rebalance")
     wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
     parsed = F.from_json(wrapped, "body struct<data: array<variant>>, complete boolean", STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda response: response["complete"]), 0)
+    return responses.withColumn("_parsed", F.explode_outer(F.filter(F.array(parsed), lambda whole: whole["complete"])))
 
 
 def _numbers_unparsed(data_type: DataType) -> DataType:

@@ -9,6 +9,8 @@ from fundloom import storage
 
 # A stream works off a backlog in batches of this size, so that a stop loses no more than one of them.
 BATCH_BYTES = 256 * 2**30
+# A file stream ignores files that are older than its newest by this much. Here a late file is just another file.
+NO_AGE_LIMIT = "36500d"
 
 CASH_AMOUNTS = (
     "traded_capital_cash",
@@ -100,7 +102,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """A table's rows as its files arrive, the oldest first. Without `batch_bytes` a batch takes all that are new."""
     path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", NO_AGE_LIMIT)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a folder or a pattern, so a table that is a single file is named by a pattern.

@@ -7,7 +7,11 @@ from fundloom.feeds.trades import profit_and_loss
 from fundloom.funds import extracts
 from fundloom.funds import queries as funds
 from fundloom.operators import groups, joins, ordering, updates, validation
+from fundloom.plans.inbox import files_of
+from fundloom.plans.load import accepted_records
+from fundloom.plans.run_log import SUCCESS
 from fundloom.session import materialize, settings
+from fundloom.sinks.messages import pack_envelopes
 from fundloom.sources.lines import with_place_in_file
 from tests.support import AS_ON_A_CLUSTER, values_of
 
@@ -30,6 +34,13 @@ def one_per_key(rows):
     return rows.groupBy("key").agg(F.max("id").alias("last"))
 
 
+def as_delivered_envelopes(rows):
+    lines = as_lines(rows)
+    outcomes = materialize(files_of(lines).withColumn("status", F.lit(SUCCESS)))
+    accepted = accepted_records(lines, outcomes, validation.Severity.REPORT)
+    return pack_envelopes(accepted, "${0}", ["line_text"], ["file_path"], "line_no", batch_size=1)
+
+
 OPERATORS = {
     "group total": lambda rows: groups.with_group_total(rows, "total", "id", ["key"]),
     "repeats": lambda rows: groups.mark_repeats(rows, "repeat", ["key"], "id"),
@@ -40,6 +51,7 @@ OPERATORS = {
     "global ordinal": lambda rows: ordering.with_ordinal(rows, "place", [], ["key", "id"]),
     "place in file": lambda rows: with_place_in_file(as_lines(rows), "place"),
     "profit and loss": lambda rows: profit_and_loss(as_lines(rows)),
+    "envelopes": as_delivered_envelopes,
 }
 
 

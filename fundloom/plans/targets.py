@@ -44,8 +44,9 @@ class Delivery:
     files: DataFrame | None = None
 
     def rows_for(self, wanted: Sequence[str]) -> DataFrame:
-        """The result's own columns, and those of the carried ones that a target wants."""
-        return self.rows.select(*(quoted(name) for name in self.rows.columns if name in self.columns or name in wanted))
+        """The result's own columns, and those of the carried ones that a target wants, in whatever case."""
+        chosen = {*self.columns, *map(str.casefold, wanted)}
+        return self.rows.select(*(quoted(name) for name in self.rows.columns if name in chosen))
 
 
 class Target(Protocol):

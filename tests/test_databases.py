@@ -3,14 +3,16 @@
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from fundloom.plans.database import DatabaseTarget
 from fundloom.plans.extract import Extract
 from fundloom.plans.job import Job, run_extract, run_job
 from fundloom.plans.load import Load
 from fundloom.plans.run_log import redact
 from fundloom.plans.sources import DatabaseSource
-from fundloom.plans.targets import TableTarget
+from fundloom.plans.targets import Accumulate, Assign, Delivery, TableTarget
 from fundloom.sinks.external import DatabaseTable
 from fundloom.sources.jdbc import Database, Slices
 from tests.support import frame, rows_of, values_of
@@ -73,6 +75,72 @@ def test_a_job_copies_a_query_into_a_database_table(spark, exchange):
     assert rows_of(table.read(spark)) == [("NA", 1), ("a\nb", None)]
 
 
+@pytest.fixture
+def balances(spark):
+    rows = frame(spark, "K int, N int", [(1, 10), (2, 20), (None, 30)])
+    return DatabaseTable(database_with(dev_balances=rows), "dev_balances", connections=2)
+
+
+@pytest.fixture
+def delivery(spark):
+    rows = frame(spark, "k int, n int, place int", [(1, 5, 0), (1, 6, 1), (2, None, 2), (3, 7, 3), (None, 8, 4)])
+    return Delivery(rows, ["k", "n"], "load", "dev")
+
+
+def tables_beside(spark, table):
+    names = table.database.query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'", "dev")
+    return values_of(names, "tablename")
+
+
+@pytest.mark.parametrize(
+    ("stages", "expected"),
+    [
+        ({"on_start": "DELETE FROM {ENV}_balances"}, [(None, 8), (1, 5), (1, 6), (2, None), (3, 7)]),
+        ({"updates": [Assign(["k"], ["n"], ["place"])], "execute": "not run"}, [(None, 30), (1, 6), (2, None)]),
+        ({"updates": [Accumulate(["k"], {"n": "n"})]}, [(None, 30), (1, 21), (2, 20)]),
+        (
+            {
+                "execute": 'DELETE FROM [ENV]_balances WHERE k IN (SELECT "k" FROM {rows})',
+                "on_finish": "UPDATE [ENV]_balances SET n = n + 1",
+            },
+            [(None, 31)],
+        ),
+    ],
+)
+def test_a_delivery_changes_the_database_once(spark, balances, delivery, stages, expected):
+    for _ in range(2):
+        DatabaseTarget(balances, **stages).receive(delivery)
+    assert rows_of(balances.read(spark)) == expected
+    assert tables_beside(spark, balances) == ["DELIVERY_RECEIPTS", "DEV_BALANCES"]
+
+
+def test_a_failed_stage_undoes_the_earlier_ones(spark, balances, delivery):
+    target = DatabaseTarget(balances, on_start="DELETE FROM dev_balances", on_finish="DELETE FROM not_there_yet")
+    with pytest.raises(Py4JJavaError, match="NOT_THERE_YET"):
+        target.receive(delivery)
+    assert values_of(balances.read(spark), "n") == [10, 20, 30]
+    assert tables_beside(spark, balances) == ["DELIVERY_RECEIPTS", "DEV_BALANCES"]
+
+    balances.database.execute(spark, ["CREATE TABLE not_there_yet (k int)"])
+    target.receive(delivery)
+    assert values_of(balances.read(spark), "n") == [None, 5, 6, 7, 8]
+
+
+def test_rows_that_a_retried_task_wrote_twice_do_not_reach_the_table(spark, balances, delivery, monkeypatch):
+    write, retried = DatabaseTable._write, []
+
+    def write_with_one_retry(self, rows, table, mode):
+        write(self, rows, table, mode)
+        if mode == "overwrite" and not retried:
+            retried.append(table)
+            write(self, rows.limit(2), table, "append")
+
+    monkeypatch.setattr(DatabaseTable, "_write", write_with_one_retry)
+    DatabaseTarget(balances).receive(delivery)
+    assert retried
+    assert values_of(balances.read(spark), "n") == [None, 5, 6, 7, 8, 10, 20, 30]
+
+
 def test_credentials_reach_neither_the_log_nor_the_error(spark, exchange):
     database = Database(f"jdbc:unknown://host/books;user=me;password={PASSWORD}", {"token": PASSWORD})
     job = Job("app", "job", Extract({"rows": DatabaseSource(database, "SELECT 1")}))

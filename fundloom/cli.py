@@ -1,4 +1,4 @@
-"""The command line: list the reports, write one, or run a described job."""
+"""The command line: compute a report, run or watch a job, or total trade files."""
 
 import argparse
 import inspect
@@ -9,8 +9,11 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from fundloom.feeds.jobs import standing_jobs
+from fundloom.feeds.trades import write_profit_and_loss
 from fundloom.plans.exchange import Exchange
-from fundloom.plans.job import run_job
+from fundloom.plans.inbox import FolderInbox
+from fundloom.plans.job import Job, run_job
 from fundloom.plans.run_log import FAILURE
 from fundloom.reports import all_reports
 from fundloom.session import build_session
@@ -38,8 +41,9 @@ def _write_report(report: Callable, books: str, to: str | None, file_format: str
     return 0
 
 
-def _run_job(job: str, exchange: str, env: str, run_time: datetime | None) -> int:
-    outcomes = run_job(build_session(), pkgutil.resolve_name(job), Exchange(exchange), env, run_time)
+def _run_job(job: str, books: str, exchange: str, env: str, run_time: datetime | None, folder: str | None) -> int:
+    described, inbox = _find_job(job, books, exchange), FolderInbox(folder) if folder else None
+    outcomes = run_job(build_session(), described, Exchange(exchange), env, run_time, inbox=inbox)
     failures = outcomes.where(F.col("status") == FAILURE)
     if failures.isEmpty():
         return 0
@@ -47,11 +51,25 @@ def _run_job(job: str, exchange: str, env: str, run_time: datetime | None) -> in
     return 1
 
 
-def _watch(job: str, exchange: str, env: str, every: str | None) -> int:
-    watch_input(build_session(), pkgutil.resolve_name(job), Exchange(exchange), env, every=every)
+def _watch(job: str, books: str, exchange: str, env: str, every: str | None) -> int:
+    watch_input(build_session(), _find_job(job, books, exchange), Exchange(exchange), env, every=every)
     return 0
 
 
+def _total_trades(trades: str, output: str) -> int:
+    write_profit_and_loss(build_session(), trades, output)
+    return 0
+
+
+def _find_job(name: str, books: str, exchange: str) -> Job:
+    if ":" in name:
+        return pkgutil.resolve_name(name)
+    known = standing_jobs(books, Exchange(exchange))
+    if name not in known:
+        raise SystemExit(f"There is no job {name!r}; choose from {', '.join(known)}, or name one as module:NAME")
+    return known[name]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fundloom", description="Data feeds and fund analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -62,13 +80,20 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a job once; the status is 1 if a file failed")
     run.add_argument("--run-time", type=datetime.fromisoformat, help="repeat an earlier run's time to resume it")
+    run.add_argument("--input", dest="folder", help="load the files of this folder, not those in the exchange")
     watch = commands.add_parser("watch", help="load a job's files as they arrive")
     watch.add_argument("--every", help="such as '1 minute'; without it, load what has arrived and stop")
     for command, handler in ((run, _run_job), (watch, _watch)):
-        command.add_argument("job", help="a Job in an importable module, as module:NAME")
+        command.add_argument("job", help="the name of a standing job, or a Job in a module as module:NAME")
+        command.add_argument("--books", default=".", help="the folder of the tables that a standing job extracts from")
         command.add_argument("--exchange", required=True, help="the root folder of the exchange")
         command.add_argument("--env", required=True, help="the name of the environment")
         command.set_defaults(command=handler)
+
+    pnl = commands.add_parser("pnl", help="write the running profit and loss of trade files as CSV")
+    pnl.add_argument("trades", help="the folder of space-separated trade files")
+    pnl.add_argument("output", help="the folder for the result")
+    pnl.set_defaults(command=_total_trades)
     return parser
 
 

@@ -13,8 +13,9 @@ from fundloom.feeds.layouts import (
 )
 from fundloom.operators.columns import Constant
 from fundloom.operators.validation import Rule, Severity
+from fundloom.plans.exchange import Exchange
 from fundloom.plans.extract import Extract, Join, Query, Rename
-from fundloom.plans.inbox import Inbox
+from fundloom.plans.inbox import FolderInbox, Inbox
 from fundloom.plans.job import Job
 from fundloom.plans.load import Load
 from fundloom.plans.sources import FileSource, ParquetSource, QuerySource, ResponseSource
@@ -47,10 +48,32 @@ ORDER_REVIEW_TABLE = """
     booked_trades bigint, fee_notes bigint, source_system string
 """
 
+REVIEW_FILE = "order_review_[env]_[datetime].txt"
+PRICE_FILE = "prices_[env].csv"
+
 PRICE_RULES = (Rule("primary_key", ["isin"]), Rule("not_null", ["price"]))
 REGION_MESSAGE = "<region><code>${0}</code><name>${1}</name><note>${2}</note></region>"
 
 
+def standing_jobs(books: str, exchange: Exchange) -> dict[str, Job]:
+    """The jobs that work from the exchange's own input folder, by name, with their outputs in the exchange."""
+    inbox = FolderInbox(exchange.input_folder(APP))
+
+    def table(name: str, schema: str) -> StoredTable:
+        return StoredTable(exchange.table_path(name), schema)
+
+    described = [
+        trade_extract(books),
+        order_extract(books),
+        fee_extract(books, inbox),
+        identifier_copy(books, table("identifiers", IDENTIFIER_TABLE)),
+        order_review(books, inbox, table("order_review", ORDER_REVIEW_TABLE), exchange.delivery_path(REVIEW_FILE)),
+        price_load(table("prices", PRICE_TABLE), exchange.delivery_path(PRICE_FILE)),
+        region_history(table("regions", REGION_HISTORY_TABLE)),
+    ]
+    return {job.name: job for job in described}
+
+
 def trade_extract(books: str) -> Job:
     """Stage the ledger's purchases and sales with the isin of their instrument."""
     trades = QuerySource(

@@ -1,6 +1,11 @@
-"""Ready-made reports and jobs on the feeds. Each takes the folder of the books and writes to a new work folder."""
+"""Ready-made reports and jobs on the feeds. Each takes the folder of the books.
+
+What one stores goes to `output`, or else to a new work folder. For a job that folder is its exchange, so a rerun with
+the same `output` takes only the files that it has not delivered yet.
+"""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +33,7 @@ from fundloom.operators.joins import join_datasets
 from fundloom.operators.validation import Rule, Severity, list_violations
 from fundloom.plans.exchange import Exchange
 from fundloom.plans.inbox import TableInbox, files_of
-from fundloom.plans.job import Job, run_extract, run_job, run_load
+from fundloom.plans.job import run_extract, run_job, run_load
 from fundloom.plans.load import Load, accepted_records, check_records, file_outcomes
 from fundloom.plans.targets import MessageTarget
 from fundloom.session import materialize, side_by_side, work_folder
@@ -63,28 +68,28 @@ STAGED_ORDERS = """
 """
 
 
-def csv_scan_typed(spark: SparkSession, books: str) -> DataFrame:
+def typed_prices(spark: SparkSession, books: str) -> DataFrame:
     """The price files with their declared types; `unreadable` flags records with a bad number or surplus fields."""
     return parse_records(PRICES.read(spark, books), PRICES.layout, audit=True)
 
 
-def csv_scan_untyped(spark: SparkSession, books: str) -> DataFrame:
+def fee_column_types(spark: SparkSession, books: str) -> DataFrame:
     """The type of every column of every fee file, inferred from all its values."""
     return infer_types(FEES.read(spark, books), FEES.layout)
 
 
-def csv_scan_headerless(spark: SparkSession, books: str) -> DataFrame:
+def cash_moves(spark: SparkSession, books: str) -> DataFrame:
     """The cash movements as text, read into numbered columns and then named by position."""
     numbered = parse_records(CASH_MOVES.read(spark, books), CASH_MOVES.layout)
     return rename_by_position(numbered, ["file_path", "line_no", *CASH_MOVE_AMOUNTS.names])
 
 
-def csv_scan_header_offset(spark: SparkSession, books: str, header_row: int = 2) -> DataFrame:
+def custody_statements(spark: SparkSession, books: str, header_row: int = 2) -> DataFrame:
     """The custody statements as text, without the title lines above their header."""
     return parse_below_header(CUSTODY.read(spark, books), CUSTODY.layout, header_row, "row_index").drop("line_no")
 
 
-def csv_null_tokens(spark: SparkSession, books: str) -> DataFrame:
+def regions_by_null_tokens(spark: SparkSession, books: str) -> DataFrame:
     """The region files as a load reads them, with their own null tokens, and as an extract does, with all."""
     token_sets = {"load": REGION_NULL_TOKENS, "extract": REGION_NULL_TOKENS + STANDARD_NULL_TOKENS}
     readings = [
@@ -95,31 +100,31 @@ def csv_null_tokens(spark: SparkSession, books: str) -> DataFrame:
     return parse_records(REGIONS.read(spark, books), REGIONS.layout).select("file_path", "line_no", *readings)
 
 
-def csv_overflow_fallback(spark: SparkSession, books: str) -> DataFrame:
+def prices_with_text_fallback(spark: SparkSession, books: str) -> DataFrame:
     """The price files, of which those with a volume beyond 64 bits keep their numbers as text."""
     return parse_with_text_fallback(PRICES.read(spark, books), PRICES.layout).select(
         "file_path", "line_no", "as_text", "isin", "price_time", "price", "volume", "price_text", "volume_text", "ccy"
     )
 
 
-def union_all(spark: SparkSession, books: str) -> DataFrame:
+def stacked_fee_files(spark: SparkSession, books: str) -> DataFrame:
     """All fee files as one table of text, with each file's columns aligned by their names."""
     return parse_records(FEES.read(spark, books), replace(FEES.layout, null_tokens=()))
 
 
-def row_ordinal(spark: SparkSession, books: str) -> DataFrame:
+def line_positions(spark: SparkSession, books: str) -> DataFrame:
     """The dense place of every non-empty line in its file, and among the lines of all files."""
     lines = record_lines(read_table(spark, books, "feed_lines"), 0).drop("line_text")
     return with_place_in_input(with_place_in_file(lines, "file_ordinal"), "ordinal", "file_ordinal")
 
 
-def json_records_flatten(spark: SparkSession, books: str) -> DataFrame:
+def flattened_orders(spark: SparkSession, books: str) -> DataFrame:
     """Every record of the order service's responses, with one column per member."""
     responses = read_table(spark, books, "api_responses").drop("received_at")
     return flatten_records(responses, ORDER_RECORD, separator="_").withColumnRenamed("orderId", "order_id")
 
 
-def join_right(spark: SparkSession, books: str) -> DataFrame:
+def quotes_per_identifier(spark: SparkSession, books: str) -> DataFrame:
     """For every identifier row, in how many price lines and files its isin is quoted; null matches null."""
     isin = null_if_empty(F.substring_index("line_text", PRICES.layout.separator, 1)).alias("isin")
     per_file = record_lines(PRICES.read(spark, books)).groupBy(isin, "file_path").count()
@@ -159,19 +164,19 @@ def order_lifecycle(spark: SparkSession, books: str) -> DataFrame:
     return order_courses(read_table(spark, books, "api_responses"))
 
 
-def violation_report(spark: SparkSession, books: str) -> DataFrame:
+def violation_report(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
     """Quarantine and return the failed checks of the region files: unique code, unique name and a description."""
     rules = [Rule("primary_key", [0, 1]), Rule("not_null", ["description"])]
     load = Load([], REGIONS.layout, rules=rules, strict=False)
     offenders = materialize(check_records(REGIONS.read(spark, books), load).where("size(violations) > 0"))
-    origin = ["file_path", "original_index"]
-    write_violations(offenders, f"{work_folder(spark, 'quarantine')}/regions.csv", [*REGIONS.layout.names, *origin])
+    origin, path = ["file_path", "original_index"], f"{output or work_folder(spark, 'quarantine')}/regions.csv"
+    write_violations(offenders, path, [*REGIONS.layout.names, *origin])
     return list_violations(offenders).select(*origin, "column_pos", "reason", *REGIONS.layout.names)
 
 
-def apply_severity(spark: SparkSession, books: str) -> DataFrame:
+def severity_comparison(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
     """Load the region files, with the code as their key, at each severity, and compare what is delivered."""
-    folder, lines = work_folder(spark, "severities"), REGIONS.read(spark, books)
+    folder, lines = output or work_folder(spark, "severities"), REGIONS.read(spark, books)
     load = Load([], REGIONS.layout, rules=[Rule("primary_key", ["rgn_cd"])], strict=False)
     records, files = materialize(check_records(lines, load)), materialize(files_of(lines))
     columns = [*REGIONS.layout.names, "file_path", "original_index"]
@@ -187,22 +192,22 @@ def apply_severity(spark: SparkSession, books: str) -> DataFrame:
     return results.select("file_path", "severity", "records", "offenders", "delivered", "status")
 
 
-def append_footer(spark: SparkSession, books: str) -> DataFrame:
+def regions_with_trailer(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
     """Deliver each region file's records in their order, closed by a trailer row, and return the delivered rows."""
     lines = REGIONS.read(spark, books)
     records = parse_records(lines, REGIONS.layout, index="row_no").drop("line_no")
     rows = materialize(with_footer(records, files_of(lines).select("file_path"), REGION_FOOTER, "row_no"))
-    path = f"{work_folder(spark, 'deliveries')}/regions"
+    path = f"{output or work_folder(spark, 'deliveries')}/regions"
     publish_delimited(rows, path, columns=REGIONS.layout.names, order=["row_no"], folder_by=["file_path"])
     return rows
 
 
-def versioned_write(spark: SparkSession, books: str) -> DataFrame:
+def region_versions(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
     """Store every region file as a version of its application's output, and list the stored versions."""
     lines = REGIONS.read(spark, books)
     arrived = read_table(spark, books, "stored_files").join(files_of(lines), "file_path", "left_semi")
     source = F.col("file_path").alias("source")
-    store = VersionedOutputs(work_folder(spark, "versions"), "line_no bigint, line_text string")
+    store = VersionedOutputs(output or work_folder(spark, "versions"), "line_no bigint, line_text string")
     store.deliver(
         arrived.select(paths.folder_of(F.col("file_path")).alias("output"), source, "last_modified"),
         record_lines(lines).select(source, "line_no", "line_text"),
@@ -218,52 +223,72 @@ def versioned_write(spark: SparkSession, books: str) -> DataFrame:
     )
 
 
-def extract_job(spark: SparkSession, books: str) -> DataFrame:
+def extract_job(
+    spark: SparkSession, books: str, env: str = ENV, run_time: datetime | None = None, output: str | None = None
+) -> DataFrame:
     """Run the trade extract and return what it staged."""
-    return read_delimited(spark, run_extract(spark, jobs.trade_extract(books), _exchange(spark), ENV), STAGED_TRADES)
+    staged = run_extract(spark, jobs.trade_extract(books), _exchange(spark, output), env, run_time)
+    return read_delimited(spark, staged, STAGED_TRADES)
 
 
-def extract_api_job(spark: SparkSession, books: str) -> DataFrame:
+def extract_api_job(
+    spark: SparkSession, books: str, env: str = ENV, run_time: datetime | None = None, output: str | None = None
+) -> DataFrame:
     """Run the order extract and return what it staged."""
-    return read_delimited(spark, run_extract(spark, jobs.order_extract(books), _exchange(spark), ENV), STAGED_ORDERS)
+    staged = run_extract(spark, jobs.order_extract(books), _exchange(spark, output), env, run_time)
+    return read_delimited(spark, staged, STAGED_ORDERS)
 
 
-def configured_job_run(spark: SparkSession, books: str) -> DataFrame:
+def configured_job_run(
+    spark: SparkSession, books: str, env: str = ENV, run_time: datetime | None = None, output: str | None = None
+) -> DataFrame:
     """Run the order review, which uses every kind of step in one described job, and return its table."""
-    exchange = _exchange(spark)
-    table = StoredTable(f"{exchange.root}/tables/order_review", jobs.ORDER_REVIEW_TABLE)
-    delivery_path = f"{exchange.root}/deliveries/order_review_[env]_[datetime].txt"
-    run_job(spark, jobs.order_review(books, _inbox(spark, books), table, delivery_path), exchange, ENV)
+    exchange = _exchange(spark, output)
+    table = StoredTable(exchange.table_path("order_review"), jobs.ORDER_REVIEW_TABLE)
+    job = jobs.order_review(books, _inbox(spark, books), table, exchange.delivery_path(jobs.REVIEW_FILE))
+    run_job(spark, job, exchange, env, run_time)
     return table.read(spark)
 
 
-def region_refresh_job(spark: SparkSession, books: str) -> DataFrame:
+def region_refresh_job(spark: SparkSession, books: str, env: str = ENV, output: str | None = None) -> DataFrame:
     """Refresh every application's regions from its files, and return the regions of all."""
-    table = PartitionedTable(work_folder(spark, "regions"), jobs.CURRENT_REGION_TABLE, "folder")
-    _load(spark, jobs.region_refresh(table), _inbox(spark, books))
+    exchange = _exchange(spark, output)
+    table = PartitionedTable(exchange.table_path("current_regions"), jobs.CURRENT_REGION_TABLE, "folder")
+    run_load(spark, jobs.region_refresh(table), exchange, env, inbox=_inbox(spark, books))
     return table.read(spark).fillna({"folder": ""})
 
 
-def load_message_job(spark: SparkSession, books: str) -> DataFrame:
+def load_message_job(
+    spark: SparkSession,
+    books: str,
+    template: str = jobs.REGION_MESSAGE,
+    batch_size: int = 100,
+    transaction: str | None = "all",
+    env: str = ENV,
+    output: str | None = None,
+) -> DataFrame:
     """Pack the records of the region files into XML envelopes, and return the outbox."""
-    target = MessageTarget(work_folder(spark, "outbox"), jobs.REGION_MESSAGE, batch_size=100, transaction="all")
-    _load(spark, jobs.region_messages(target), _inbox(spark, books))
+    exchange = _exchange(spark, output)
+    target = MessageTarget(exchange.table_path("region_outbox"), template, batch_size, transaction)
+    run_load(spark, jobs.region_messages(target), exchange, env, inbox=_inbox(spark, books))
     return target.outbox.read(spark)
 
 
-def load_update_job(spark: SparkSession, books: str) -> DataFrame:
+def load_update_job(spark: SparkSession, books: str, env: str = ENV, output: str | None = None) -> DataFrame:
     """Apply the listed identifier corrections to a copy of the identifier table, and return that copy."""
-    table = _copy(read_table(spark, books, "iv_synonym_lookups").withColumn("updated", F.lit(False)))
+    exchange, lookups = _exchange(spark, output), read_table(spark, books, "iv_synonym_lookups")
+    table = StoredTable.starting_with(exchange.table_path("lookups"), lookups.withColumn("updated", F.lit(False)))
     inbox = replace(_inbox(spark, books), listing=read_table(spark, books, "stored_files"))
-    _load(spark, jobs.identifier_corrections(table), inbox)
+    run_load(spark, jobs.identifier_corrections(table), exchange, env, inbox=inbox)
     return table.read(spark)
 
 
-def keyed_accumulate(spark: SparkSession, books: str) -> DataFrame:
+def cash_movement_job(spark: SparkSession, books: str, env: str = ENV, output: str | None = None) -> DataFrame:
     """Add the cash movements to a copy of the cash table, and return each row's pending cash and its moves."""
+    exchange, cash = _exchange(spark, output), read_table(spark, books, "cash_components")
     opening = {"pending_cash": F.col("pending_cash").cast(AMOUNT), "moves": F.lit(0).cast("bigint")}
-    table = _copy(read_table(spark, books, "cash_components").withColumns(opening))
-    _load(spark, jobs.cash_movements(table), _inbox(spark, books))
+    table = StoredTable.starting_with(exchange.table_path("cash"), cash.withColumns(opening))
+    run_load(spark, jobs.cash_movements(table), exchange, env, inbox=_inbox(spark, books))
     return table.read(spark).select("fund_code", "position_date", "position_time", *opening)
 
 
@@ -271,13 +296,5 @@ def _inbox(spark: SparkSession, books: str) -> TableInbox:
     return TableInbox(read_table(spark, books, "feed_lines"))
 
 
-def _exchange(spark: SparkSession) -> Exchange:
-    return Exchange(work_folder(spark, "exchange"))
-
-
-def _load(spark: SparkSession, job: Job, inbox: TableInbox) -> None:
-    run_load(spark, job, _exchange(spark), ENV, inbox=inbox)
-
-
-def _copy(rows: DataFrame) -> StoredTable:
-    return StoredTable.starting_with(work_folder(rows.sparkSession, "table"), rows)
+def _exchange(spark: SparkSession, output: str | None) -> Exchange:
+    return Exchange(output or work_folder(spark, "exchange"))

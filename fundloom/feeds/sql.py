@@ -109,12 +109,12 @@ LAST_ORDER_RECORDS = f"""
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC, response_id DESC, record_no DESC) = 1
 """
 
-CSV_SCAN_TYPED = f"SELECT file_path, line_no, isin, price_time, price, volume, ccy, unreadable FROM ({PRICE_RECORDS})"
-CSV_SCAN_HEADERLESS = f"SELECT * EXCLUDE (width, place) FROM ({CASH_MOVE_RECORDS})"
-UNION_ALL = f"""SELECT * EXCLUDE (place) FROM ({fee_records("''")})"""
-JSON_RECORDS_FLATTEN = f"SELECT * EXCLUDE (received_at) FROM ({ORDER_RECORDS})"
+TYPED_PRICES = f"SELECT file_path, line_no, isin, price_time, price, volume, ccy, unreadable FROM ({PRICE_RECORDS})"
+CASH_MOVES = f"SELECT * EXCLUDE (width, place) FROM ({CASH_MOVE_RECORDS})"
+STACKED_FEE_FILES = f"""SELECT * EXCLUDE (place) FROM ({fee_records("''")})"""
+FLATTENED_ORDERS = f"SELECT * EXCLUDE (received_at) FROM ({ORDER_RECORDS})"
 
-CSV_SCAN_UNTYPED = f"""
+FEE_COLUMN_TYPES = f"""
     WITH cells AS (
         SELECT file_path, line_no, unnest(range(len(f)))::INTEGER AS column_pos, unnest(f) AS field
         FROM ({split_lines("fees")})
@@ -132,7 +132,7 @@ CSV_SCAN_UNTYPED = f"""
     WHERE h.line_no = 0 GROUP BY h.file_path, h.column_pos, h.field
 """
 
-CSV_SCAN_HEADER_OFFSET = f"""
+CUSTODY_STATEMENTS = f"""
     WITH numbered AS (SELECT *, {PLACE} AS place FROM ({split_lines("custody", ";")}) WHERE line_text <> '')
     SELECT file_path, place - 3 AS row_index, {by_heading("FUND ISIN POSITION_DATE QUANTITY", "'n/a'")}
     FROM numbered JOIN (SELECT file_path, f AS header FROM numbered WHERE place = 2) USING (file_path)
@@ -141,7 +141,7 @@ CSV_SCAN_HEADER_OFFSET = f"""
 
 LOAD_TOKENS = "'-', 'N/A'"
 EXTRACT_TOKENS = f"{LOAD_TOKENS}, {STANDARD_TOKENS}"
-CSV_NULL_TOKENS = f"""
+REGIONS_BY_NULL_TOKENS = f"""
     SELECT file_path, line_no,
            {without("rgn_cd", LOAD_TOKENS)} AS load_cd, {without("rgn_name", LOAD_TOKENS)} AS load_name,
            {without("description", LOAD_TOKENS)} AS load_description,
@@ -150,7 +150,7 @@ CSV_NULL_TOKENS = f"""
     FROM ({REGION_RECORDS})
 """
 
-CSV_OVERFLOW_FALLBACK = f"""
+PRICES_WITH_TEXT_FALLBACK = f"""
     SELECT file_path, line_no, as_text, isin, price_time, if(as_text, NULL, price) AS price,
            if(as_text, NULL, volume) AS volume, if(as_text, price_text, NULL) AS price_text,
            if(as_text, volume_text, NULL) AS volume_text, ccy
@@ -161,12 +161,12 @@ CSV_OVERFLOW_FALLBACK = f"""
     )
 """
 
-ROW_ORDINAL = f"""
+LINE_POSITIONS = f"""
     SELECT file_path, line_no, {PLACE} AS file_ordinal, row_number() OVER (ORDER BY file_path, line_no) - 1 AS ordinal
     FROM feed_lines WHERE line_text <> ''
 """
 
-JOIN_RIGHT = """
+QUOTES_PER_IDENTIFIER = """
     SELECT iv_id, l.isin, sedol, quotes, files
     FROM (
         SELECT nullif(split_part(line_text, '|', 1), '') AS isin, count(*) AS quotes, count(DISTINCT file_path) AS files
@@ -234,7 +234,7 @@ VIOLATION_REPORT = " UNION ALL ".join(
     )
 )
 
-APPLY_SEVERITY = f"""
+SEVERITY_COMPARISON = f"""
     WITH counts AS (
         SELECT file_path, count(line_no) AS records, count(*) FILTER (offends) AS offenders
         FROM ({REGION_FILES})
@@ -248,14 +248,14 @@ APPLY_SEVERITY = f"""
     FROM (SELECT *, unnest([1, 2, 3]) AS severity FROM counts)
 """
 
-APPEND_FOOTER = f"""
+REGIONS_WITH_TRAILER = f"""
     SELECT file_path, place AS row_no, rgn_cd, rgn_name, description, false AS is_footer FROM ({REGION_RECORDS})
     UNION ALL
     SELECT file_path, count(line_no), 'TRAILER', 'END', NULL, true
     FROM ({REGION_FILES}) LEFT JOIN ({REGION_RECORDS}) USING (file_path) GROUP BY file_path
 """
 
-VERSIONED_WRITE = f"""
+REGION_VERSIONS = f"""
     SELECT folder, row_number() OVER (PARTITION BY folder ORDER BY last_modified, file_path)::INTEGER AS version,
            file_path, strftime(last_modified, '%Y-%m-%d_%H-%M-%S') AS version_stamp, row_count,
            version = count(*) OVER (PARTITION BY folder) AS is_current
@@ -318,7 +318,7 @@ LOAD_UPDATE_JOB = f"""
     ) c ON c.isin = t.isin
 """
 
-KEYED_ACCUMULATE = rf"""
+CASH_MOVEMENT_JOB = rf"""
     SELECT c.fund_code, c.position_date, c.position_time,
            (pending_cash + coalesce(total, 0))::DECIMAL(28,2) AS pending_cash, coalesce(moves, 0) AS moves
     FROM cash_components c LEFT JOIN (
@@ -335,7 +335,7 @@ TYPED_CASH_MOVES = f"""
     FROM ({CASH_MOVE_RECORDS})
 """
 
-FEE_AMOUNTS = f"SELECT file_path, line_no, nullif(try_cast(fee AS DOUBLE), 'NaN') AS fee FROM ({UNION_ALL})"
+FEE_AMOUNTS = f"SELECT file_path, line_no, nullif(try_cast(fee AS DOUBLE), 'NaN') AS fee FROM ({STACKED_FEE_FILES})"
 PRICE_TIMES = f"SELECT file_path, line_no, isin, time_text AS written, price_time FROM ({PRICE_RECORDS})"
 
 FILLED_FEE_RECORDS = f"""

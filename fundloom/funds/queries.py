@@ -187,7 +187,7 @@ def custody_reconciliation(spark: SparkSession, books: str, output: str | None =
     return result
 
 
-def join_inner(spark: SparkSession, books: str, match_nulls: bool = True) -> DataFrame:
+def lots_with_cash(spark: SparkSession, books: str, match_nulls: bool = True) -> DataFrame:
     """Every lot beside the traded and pending cash of its snapshot; a missing time matches a missing time."""
     positions, components = read_table(spark, books, "positions"), read_table(spark, books, "cash_components")
     keys = [(FUND, "fund_code"), "position_date", "position_time"]

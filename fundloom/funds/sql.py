@@ -356,7 +356,7 @@ CUSTODY_RECONCILIATION = rf"""
     FROM custody FULL JOIN book USING (fund_code, position_date, isin)
 """
 
-JOIN_INNER = """
+LOTS_WITH_CASH = """
     SELECT total_fund_code, p.position_date, p.position_time, official_yn, iv_id, mid_market_value,
            traded_capital_cash, pending_cash
     FROM positions p JOIN cash_components c

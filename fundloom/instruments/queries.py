@@ -34,7 +34,7 @@ def instrument_identity_clusters(spark: SparkSession, books: str) -> DataFrame:
     return audits.identity_clusters(read_table(spark, books, "iv_synonym_lookups"))
 
 
-def csv_write(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
+def instrument_delivery(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
     """Deliver the instruments as CSV, and return the text of each record exactly as it stands in the files."""
     output, name = output or work_folder(spark, "deliveries"), "instruments.csv"
     publish_delimited(read_table(spark, books, "investment_vehicles"), f"{output}/{name}", INSTRUMENT_FILE)

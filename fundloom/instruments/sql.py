@@ -66,7 +66,7 @@ INSTRUMENT_IDENTITY_CLUSTERS = """
     SELECT iv_id, min(reached) AS cluster_id, count(DISTINCT reached) AS cluster_size FROM reachable GROUP BY ALL
 """
 
-CSV_WRITE = r"""
+INSTRUMENT_DELIVERY = r"""
     SELECT id, array_to_string(list_transform(
         [id::VARCHAR, issuer, issue, ccy_code_base, iso_country_code_3char],
         lambda field: CASE WHEN regexp_matches(field, '[,"\r\n]') THEN '"' || replace(field, '"', '""') || '"'

@@ -56,18 +56,18 @@ def ledger_amendments(spark: SparkSession, books: str) -> DataFrame:
     return entries.amendments(_ledger(spark, books))
 
 
-def running_sum(spark: SparkSession, books: str) -> DataFrame:
+def running_balances(spark: SparkSession, books: str) -> DataFrame:
     """The running control total of the ledger, and the running balance of each fund and currency."""
     return entries.running_balances(_ledger(spark, books))
 
 
-def interval_join(spark: SparkSession, books: str, codes: BusinessCodes = CODES) -> DataFrame:
+def transactions_with_sector(spark: SparkSession, books: str, codes: BusinessCodes = CODES) -> DataFrame:
     """Every transaction with each sector that its instrument had on the trade date."""
     periods = sector_periods(read_table(spark, books, "iv_class_members"), codes)
     return join_periods(_ledger(spark, books).select("id", "iv_id", "trade_date"), periods, ["iv_id"], "trade_date")
 
 
-def join_outer(spark: SparkSession, books: str) -> DataFrame:
+def traded_and_held(spark: SparkSession, books: str) -> DataFrame:
     """What each fund traded beside what it held, per instrument, including what occurs on only one side."""
     keys = ["fund_code", "iv_id"]
     positions = read_table(spark, books, "positions").withColumnRenamed("total_fund_code", "fund_code")
@@ -82,14 +82,14 @@ def join_outer(spark: SparkSession, books: str) -> DataFrame:
     return join_datasets(ledger, book, keys, "outer", suffixes=("_ledger", "_book"), unique_keys=True)
 
 
-def violating_rows(spark: SparkSession, books: str) -> DataFrame:
+def invalid_transactions(spark: SparkSession, books: str) -> DataFrame:
     """The distinct transactions that lack a number or a fund, or repeat an earlier number."""
     rules = [Rule("primary_key", ["transaction_number"]), Rule("not_null", ["fund_code"])]
     offenders = flag_violations(_ledger(spark, books), rules, "id").where(offends())
     return offenders.select("transaction_number", "fund_code", "iv_id", "transaction_type", "tst_code").distinct()
 
 
-def sort_rows(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
+def sorted_ledger(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
     """Write the ledger sorted by fund, issuer and trade date, and return each row's position in the files."""
     keys = ["fund_code", "issuer", "trade_date"]
     rows, path = _ledger(spark, books).select("id", *keys), f"{output or work_folder(spark, 'sorted')}/ledger"
@@ -97,7 +97,7 @@ def sort_rows(spark: SparkSession, books: str, output: str | None = None) -> Dat
     return read_sorted(spark, path, rows.schema, "sort_position").select("id", "sort_position", *keys)
 
 
-def drop_all_null_columns(
+def narrowed_extracts(
     spark: SparkSession, books: str, codes: BusinessCodes = CODES, output: str | None = None
 ) -> DataFrame:
     """Write trades, fees and the other transactions, each with only the columns it uses, and list those columns."""
@@ -113,8 +113,10 @@ def drop_all_null_columns(
     return used.select("extract_name", "column_name", "column_pos", "non_null")
 
 
-def fan_out(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
-    """Deliver the transactions to a table and to two kinds of delimited files, and return what each holds."""
+def ledger_deliveries(
+    spark: SparkSession, books: str, as_of: date = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Deliver the ledger, once per `as_of`, to a table and two kinds of delimited files; return what each holds."""
     output = output or work_folder(spark, "deliveries")
     rows = _ledger(spark, books).select("id", "fund_code", "issuer", entries.GROSS_AMOUNT)
     table = StoredTable(f"{output}/table", rows.schema)
@@ -122,13 +124,13 @@ def fan_out(spark: SparkSession, books: str, output: str | None = None) -> DataF
         "comma_file": FileTarget(f"{output}/transactions.csv"),
         "pipe_file": FileTarget(f"{output}/transactions.txt", Dialect(separator="|", header=False)),
     }
-    deliver(_delivery(rows), [TableTarget(table), *files.values()], f"{output}/receipts")
+    deliver(_delivery(rows, as_of), [TableTarget(table, truncate=True), *files.values()], f"{output}/receipts")
     held = {"table": table.read(spark)}
     held |= {name: read_delimited(spark, target.path, rows.schema, target.dialect) for name, target in files.items()}
     return stack([content.select(F.lit(name).alias("target"), "*") for name, content in held.items()])
 
 
-def sql_over_result(spark: SparkSession, books: str, codes: BusinessCodes = CODES) -> DataFrame:
+def settlement_totals(spark: SparkSession, books: str, codes: BusinessCodes = CODES) -> DataFrame:
     """Deliver the confirmed transactions through a statement that inserts their settlement summary into a table."""
     table = CatalogTable(f"settlements_{uuid.uuid4().hex}").create(spark, SETTLEMENT_TABLE, work_folder(spark, "table"))
     confirmed = _ledger(spark, books).where(F.col("tst_code") == codes.confirmed_status)
@@ -136,7 +138,7 @@ def sql_over_result(spark: SparkSession, books: str, codes: BusinessCodes = CODE
     return table.read(spark)
 
 
-def staged_load(
+def merged_tickers(
     spark: SparkSession, books: str, as_of: date = DEFAULT_AS_OF, codes: BusinessCodes = CODES
 ) -> DataFrame:
     """Merge the ledger's latest tickers into a copy of the synonyms: end the old ones, insert, open the new ones."""
@@ -156,7 +158,7 @@ def staged_load(
         "iv_id", F.lit(codes.ticker_synonym).alias("syt_code"), F.col("ticker").alias("external_reference")
     )
     table = StoredTable.starting_with(work_folder(spark, "table"), read_table(spark, books, "iv_synonyms"))
-    StagedTarget(table, on_start=end_replaced, on_finish=open_new).receive(_delivery(tickers))
+    StagedTarget(table, on_start=end_replaced, on_finish=open_new).receive(_delivery(tickers, as_of))
     return table.read(spark)
 
 
@@ -164,5 +166,5 @@ def _ledger(spark: SparkSession, books: str) -> DataFrame:
     return read_table(spark, books, "fund_transactions")
 
 
-def _delivery(rows: DataFrame) -> Delivery:
-    return Delivery(rows, rows.columns, label="ledger", env="dev")
+def _delivery(rows: DataFrame, as_of: date = DEFAULT_AS_OF) -> Delivery:
+    return Delivery(rows, rows.columns, label=f"ledger-{as_of}", env="dev")

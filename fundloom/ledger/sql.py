@@ -42,21 +42,21 @@ LEDGER_AMENDMENTS = f"""
     ) later JOIN fund_transactions earlier ON earlier.id = previous_id
 """
 
-RUNNING_SUM = """
+RUNNING_BALANCES = """
     SELECT id, fund_code, ccy_code_price, unconverted_gross_amount AS amount,
            if(amount IS NULL, NULL, sum(amount) OVER (ORDER BY id)) AS ledger_total,
            if(amount IS NULL, NULL, sum(amount) OVER (PARTITION BY fund_code, ccy_code_price ORDER BY id)) AS fund_total
     FROM fund_transactions
 """
 
-INTERVAL_JOIN = """
+TRANSACTIONS_WITH_SECTOR = """
     SELECT id, iv_id, trade_date, ivcg1_display_description AS sector,
            ivcm_effective_start_date AS valid_from, ivcm_effective_end_date AS valid_to
     FROM fund_transactions JOIN iv_class_members ON iv_id = ivcm_iv_id
     WHERE ivct_code = 'SECTOR' AND trade_date BETWEEN valid_from AND valid_to
 """
 
-JOIN_OUTER = """
+TRADED_AND_HELD = """
     SELECT coalesce(l.fund_code, b.total_fund_code) AS fund_code, coalesce(l.iv_id, b.iv_id) AS iv_id,
            l.issuer AS issuer_ledger, l.n AS row_count_ledger, b.issuer AS issuer_book, b.n AS row_count_book
     FROM (SELECT fund_code, iv_id, max(issuer) AS issuer, count(*) AS n FROM fund_transactions GROUP BY ALL) l
@@ -64,19 +64,19 @@ JOIN_OUTER = """
         ON l.fund_code IS NOT DISTINCT FROM b.total_fund_code AND l.iv_id IS NOT DISTINCT FROM b.iv_id
 """
 
-VIOLATING_ROWS = f"""
+INVALID_TRANSACTIONS = f"""
     SELECT DISTINCT transaction_number, fund_code, iv_id, transaction_type, tst_code FROM fund_transactions
     QUALIFY transaction_number IS NULL OR fund_code IS NULL OR {REPEATS_NUMBER}
 """
 
-SORT_ROWS = """
+SORTED_LEDGER = """
     SELECT id, row_number() OVER (ORDER BY fund_code NULLS LAST, issuer NULLS LAST, trade_date NULLS LAST, id) - 1
                AS sort_position,
            fund_code, issuer, trade_date
     FROM fund_transactions
 """
 
-DROP_ALL_NULL_COLUMNS = """
+NARROWED_EXTRACTS = """
     WITH counts AS (
         SELECT CASE WHEN transaction_type IN ('BUY', 'SELL') THEN 'trades' WHEN transaction_type = 'FEE' THEN 'fees'
                     ELSE 'other' END AS extract_name,
@@ -91,21 +91,21 @@ DROP_ALL_NULL_COLUMNS = """
     JOIN places USING (column_name) WHERE non_null > 0
 """
 
-FAN_OUT = """
+LEDGER_DELIVERIES = """
     SELECT 'table' AS target, id, fund_code, issuer, unconverted_gross_amount FROM fund_transactions
     UNION ALL
     SELECT unnest(['comma_file', 'pipe_file']), id, nullif(fund_code, ''), nullif(issuer, ''), unconverted_gross_amount
     FROM fund_transactions
 """
 
-SQL_OVER_RESULT = """
+SETTLEMENT_TOTALS = """
     SELECT settlement_date, ccy_code_price, count(*) AS transaction_count,
            coalesce(sum(unconverted_gross_amount) FILTER (unconverted_gross_amount > 0), 0)::DECIMAL(28,2) AS inflow,
            coalesce(sum(unconverted_gross_amount) FILTER (unconverted_gross_amount < 0), 0)::DECIMAL(28,2) AS outflow
     FROM fund_transactions WHERE tst_code = 'OK' GROUP BY ALL
 """
 
-STAGED_LOAD = """
+MERGED_TICKERS = """
     WITH tickers AS (
         SELECT iv_id, arg_max(ticker, id) AS ticker FROM fund_transactions
         WHERE iv_id IS NOT NULL AND ticker IS NOT NULL GROUP BY ALL

@@ -33,7 +33,7 @@ def overdue_jobs(spark: SparkSession, books: str, as_of: date = DEFAULT_AS_OF, u
     return runs.silences(read_table(spark, books, "run_log"), as_of, usual_percent)
 
 
-def report_bodies(
+def failure_mail(
     spark: SparkSession, books: str, row_template: str = runs.FAILURE_ROW, output: str | None = None
 ) -> DataFrame:
     """Put a message with each job's failures of each day into an outbox table, and return that table."""
@@ -92,6 +92,6 @@ def check_not_empty(spark: SparkSession, books: str) -> DataFrame:
     return files.count_waiting_records(listing, lines, header_lines)
 
 
-def fn_decode_text(spark: SparkSession, books: str) -> DataFrame:
+def decoded_scripts(spark: SparkSession, books: str) -> DataFrame:
     """The text of the stored scripts and templates, whatever their encoding."""
     return files.decode_contents(read_table(spark, books, "stored_files"))

@@ -37,7 +37,7 @@ OVERDUE_JOBS = """
     ) GROUP BY process_id, logger
 """
 
-REPORT_BODIES = f"""
+FAILURE_MAIL = f"""
     SELECT process_id, run_date, count(*) AS failures,
            process_id || ' ' || upper(strftime(run_date, '%d-%b-%Y')) AS subject,
            '<table>' || string_agg(

@@ -20,6 +20,12 @@ class Exchange:
     def run_log(self) -> RunLog:
         return RunLog(f"{self.root}/run_log")
 
+    def table_path(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
+
+    def delivery_path(self, name: str) -> str:
+        return f"{self.root}/deliveries/{name}"
+
     def input_folder(self, app: str) -> str:
         return f"{self.root}/{app}/input"
 

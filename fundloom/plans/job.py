@@ -76,17 +76,20 @@ def run_job(
     env: str,
     run_time: datetime | None = None,
     *,
+    inbox: Inbox | None = None,
     trigger: str = "manual",
 ) -> DataFrame:
     """Run the stages that the job has, and return the outcome of each loaded file.
 
     Running it again with the same `run_time` resumes after the last completed step.
     """
+    if inbox and job.extract:
+        raise ValueError(f"The job {job.name} loads what it has staged, and takes no other input")
     run = job.start(spark, exchange, env, run_time, trigger)
     if job.extract:
         stage_extract(job.extract, run)
     if job.load:
-        return load_waiting(job.load_stage(), run, FolderInbox(exchange.input_folder(job.app)))
+        return load_waiting(job.load_stage(), run, inbox or FolderInbox(exchange.input_folder(job.app)))
     return read_outcomes(run, [])
 
 

@@ -185,8 +185,8 @@ def _check_and_deliver(load: Load, run: Run, label: str, files: DataFrame, lines
     storage.publish_once(spark, f"{folder}/outcomes", file_outcomes(files, records, load).write.parquet)
     outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{folder}/outcomes")
     accepted, offenders = outcomes.agg(F.count_if(F.col("status") == SUCCESS), F.sum("offenders")).first()
-    if load.rules or offenders:
-        report = run.exception_path(f"validation_{label}.csv")
+    report = run.exception_path(f"validation_{label}.csv")
+    if (load.rules or offenders) and not storage.exists(spark, report):
         write_violations(records, report, [*columns, "file_path", "original_index"])
     if accepted:
         rows = accepted_records(records, outcomes, load.severity)

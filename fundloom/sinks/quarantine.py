@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fundloom import storage
 from fundloom.operators.validation import list_violations
-from fundloom.sinks.delimited import read_delimited, write_delimited
+from fundloom.sinks.delimited import publish_delimited, read_delimited
 
 
 def write_violations(flagged: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write one CSV record per failed check, with the row's `columns`, `column_pos` and `reason`, unless it exists."""
-    report, names = list_violations(flagged), [*columns, "column_pos", "reason"]
-    storage.publish_once(flagged.sparkSession, path, lambda draft: write_delimited(report, draft, columns=names))
+    """Write one CSV record per failed check, with the row's `columns`, `column_pos` and `reason`."""
+    publish_delimited(list_violations(flagged), path, columns=[*columns, "column_pos", "reason"])
 
 
 def read_violations(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

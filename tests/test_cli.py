@@ -36,3 +36,20 @@ def test_a_job_is_run_by_name_and_reports_failed_files(spark, exchange, tmp_path
     write_file(exchange.input_folder("app"), "job_2.csv", "a,b", ",2")
     assert main(["run", *arguments]) == 1
     assert names_in(exchange.input_folder("app")) == ["job_2.csv"]
+
+
+def test_standing_jobs_run_by_name(spark, sample_books, exchange, tmp_path):
+    arguments = ["--exchange", exchange.root, "--env", "dev"]
+    write_file(tmp_path / "vendor", "a_prices_1.csv", "ISIN|PRICE_TIME|PRICE|VOLUME|CCY", "A|2024-01-02|1.5|2|USD")
+    assert main(["run", "central_prices", *arguments, "--input", str(tmp_path / "vendor")]) == 0
+    assert [record[3] for record in csv_records(exchange.delivery_path("prices_dev.csv"))] == ["A"]
+    assert main(["run", "central_ledger", *arguments, "--books", sample_books, "--run-time", "2024-07-01"]) == 0
+    assert names_in(exchange.input_folder("central")) == ["central_ledger_2024-07-01-00-00-00-000000.csv"]
+    with pytest.raises(SystemExit, match="choose from central_ledger"):
+        main(["run", "central_unknown", *arguments])
+
+
+def test_trade_files_are_totalled(spark, tmp_path):
+    write_file(tmp_path / "trades", "book.txt", "qty price ", "10 5 ", "-4 6 ")
+    assert main(["pnl", str(tmp_path / "trades"), str(tmp_path / "pnl.csv")]) == 0
+    assert [record[-1] for record in csv_records(tmp_path / "pnl.csv")] == ["50.00", "26.00"]

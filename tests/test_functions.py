@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom.functions import dates, fields, numbers, paths, text
-from fundloom.monitoring.queries import fn_decode_text
+from fundloom.monitoring.queries import decoded_scripts
 from fundloom.session import settings
 from fundloom.sources.delimited import DATE_FORMATS
 from tests.support import frame, in_order, rows_of, run_sql
@@ -68,7 +68,7 @@ def test_decoding_agrees_with_python_on_all_short_sequences_of_telling_bytes(spa
 
 def test_stored_scripts_are_decoded_whole(spark, books):
     _, files = run_sql(books, "SELECT file_path, content FROM stored_files WHERE content IS NOT NULL")
-    assert rows_of(fn_decode_text(spark, books)) == in_order((path, *decode_in_python(data)) for path, data in files)
+    assert rows_of(decoded_scripts(spark, books)) == in_order((path, *decode_in_python(data)) for path, data in files)
 
 
 def test_percentages_are_rounded_once_with_halves_away_from_zero(spark):

@@ -1,13 +1,14 @@
 """Extract and load jobs from end to end, with failures and restarts."""
 
 import os
+import shutil
 from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from fundloom.feeds import jobs
+from fundloom.feeds import jobs, queries, sql
 from fundloom.feeds.trades import write_profit_and_loss
 from fundloom.operators.columns import Constant
 from fundloom.operators.validation import DUPLICATE_VALUE, NULL_VALUE, Rule, Severity
@@ -21,7 +22,18 @@ from fundloom.plans.targets import Delivery, FileTarget, StagedTarget, TableTarg
 from fundloom.sinks.delimited import Dialect
 from fundloom.sinks.tables import PartitionedTable, StoredTable
 from fundloom.sources.delimited import Field, Layout
-from tests.support import FailsOnce, csv_records, frame, names_in, parts_of, rows_of, values_of, write_file
+from fundloom.sources.tables import read_table, table_path
+from tests.support import (
+    FailsOnce,
+    assert_matches_sql,
+    csv_records,
+    frame,
+    names_in,
+    parts_of,
+    rows_of,
+    values_of,
+    write_file,
+)
 
 PAIRS = "k string, n int"
 PAIR_LAYOUT = Layout([Field("k"), Field("n", "integer")])
@@ -223,6 +235,17 @@ def test_landed_files_are_added_once_across_stops_and_reruns(spark, exchange, ta
         assert rows_of(table.read(spark)) == [("a", 112)]
 
 
+@pytest.mark.parametrize("job", [queries.cash_movement_job, queries.load_message_job])
+def test_a_rerun_on_grown_books_takes_only_the_new_files(spark, sample_books, tmp_path, job):
+    books, lines = str(tmp_path / "books"), read_table(spark, sample_books, "feed_lines")
+    for wave in ("xxhash64(file_path) < 0", "xxhash64(file_path) >= 0"):
+        lines.where(wave).write.mode("append").parquet(table_path(books, "feed_lines"))
+        shutil.copyfile(table_path(sample_books, "cash_components"), table_path(books, "cash_components"))
+        result = job(spark, books, output=str(tmp_path / "exchange"))
+    assert_matches_sql(result, sample_books, getattr(sql, job.__name__.upper()))
+    assert len(list(tmp_path.glob("exchange/*/progress/*/finished/*"))) == 2
+
+
 def test_a_refresh_touches_only_the_folders_that_have_a_new_file(spark, exchange, tmp_path):
     table = PartitionedTable(str(tmp_path / "regions"), jobs.CURRENT_REGION_TABLE, "folder")
     lines = [(f"{folder}/x_regions_1.csv", 1, "OLD") for folder in "abc"]

@@ -22,7 +22,7 @@ TESTED_ELSEWHERE = {
     "approx_distinct_holdings",
     "approx_frequent_keys",
     "approx_value_quantiles",
-    "fn_decode_text",
+    "decoded_scripts",
     "fund_peer_clusters",
     "income_forecast",
     "run_failure_risk",
@@ -34,7 +34,7 @@ WITH_STEPS_THAT_MAY_FIND_NOTHING = [
     "instrument_identity_clusters",
     "positions_incremental_merge",
     "region_refresh_job",
-    "running_sum",
+    "running_balances",
     *reports_of("streaming"),
 ]
 CASES = [

@@ -30,7 +30,7 @@ from fundloom.functions.fields import null_if_token
 from fundloom.functions.text import null_if_empty
 from fundloom.operators.columns import rename_by_position, stack, with_footer
 from fundloom.operators.joins import join_datasets
-from fundloom.operators.validation import Rule, Severity, list_violations
+from fundloom.operators.validation import Rule, Severity, list_violations, offends
 from fundloom.plans.exchange import Exchange
 from fundloom.plans.inbox import TableInbox, files_of
 from fundloom.plans.job import run_extract, run_job, run_load
@@ -168,7 +168,7 @@ def violation_report(spark: SparkSession, books: str, output: str | None = None)
     """Quarantine and return the failed checks of the region files: unique code, unique name and a description."""
     rules = [Rule("primary_key", [0, 1]), Rule("not_null", ["description"])]
     load = Load([], REGIONS.layout, rules=rules, strict=False)
-    offenders = materialize(check_records(REGIONS.read(spark, books), load).where("size(violations) > 0"))
+    offenders = materialize(check_records(REGIONS.read(spark, books), load).where(offends()), bulk=True)
     origin, path = ["file_path", "original_index"], f"{output or work_folder(spark, 'quarantine')}/regions.csv"
     write_violations(offenders, path, [*REGIONS.layout.names, *origin])
     return list_violations(offenders).select(*origin, "column_pos", "reason", *REGIONS.layout.names)
@@ -178,7 +178,7 @@ def severity_comparison(spark: SparkSession, books: str, output: str | None = No
     """Load the region files, with the code as their key, at each severity, and compare what is delivered."""
     folder, lines = output or work_folder(spark, "severities"), REGIONS.read(spark, books)
     load = Load([], REGIONS.layout, rules=[Rule("primary_key", ["rgn_cd"])], strict=False)
-    records, files = materialize(check_records(lines, load)), materialize(files_of(lines))
+    records, files = materialize(check_records(lines, load), bulk=True), materialize(files_of(lines))
     columns = [*REGIONS.layout.names, "file_path", "original_index"]
 
     def load_at(severity: Severity) -> DataFrame:
@@ -196,7 +196,7 @@ def regions_with_trailer(spark: SparkSession, books: str, output: str | None = N
     """Deliver each region file's records in their order, closed by a trailer row, and return the delivered rows."""
     lines = REGIONS.read(spark, books)
     records = parse_records(lines, REGIONS.layout, index="row_no").drop("line_no")
-    rows = materialize(with_footer(records, files_of(lines).select("file_path"), REGION_FOOTER, "row_no"))
+    rows = materialize(with_footer(records, files_of(lines).select("file_path"), REGION_FOOTER, "row_no"), bulk=True)
     path = f"{output or work_folder(spark, 'deliveries')}/regions"
     publish_delimited(rows, path, columns=REGIONS.layout.names, order=["row_no"], folder_by=["file_path"])
     return rows

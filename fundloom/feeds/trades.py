@@ -44,7 +44,7 @@ def write_profit_and_loss(spark: SparkSession, trade_folder: str, output: str) -
     """Read the trade files in a folder, write their profit and loss in order as CSV, and return what was written."""
     lines = read_lines(spark, trade_folder, header_lines=TRADES.layout.header_lines)
     # Sorting reads its input twice, first to sample it.
-    result = materialize(profit_and_loss(lines))
+    result = materialize(profit_and_loss(lines), bulk=True)
     storage.publish(spark, output, lambda draft: write_delimited(result, draft, order=["file_path", "row_index"]))
     return read_delimited(spark, output, result.schema)
 

@@ -82,7 +82,7 @@ def position_lines(books: Books, snapshots: DataFrame, as_of: date, codes: Busin
 def position_extract(books: Books, snapshots: DataFrame, as_of: date, codes: BusinessCodes = CODES) -> DataFrame:
     """The position lines by fund and name, each with its `portfolio_weight` in percent of the fund, cash included."""
     # The totals, the sample for the sort and the sort itself each read the lines.
-    lines = materialize(position_lines(books, snapshots, as_of, codes))
+    lines = materialize(position_lines(books, snapshots, as_of, codes), bulk=True)
     lines = with_group_total(lines, "total", "market_value", [FUND])
     weight = percentage(F.col("market_value"), F.col("total"), 3).cast("decimal(28,3)")
     return lines.select(*POSITION_COLUMNS, weight.alias("portfolio_weight")).orderBy(FUND, "stock_name")

@@ -34,7 +34,7 @@ def publish_extracts(books: Books, as_of: date, location: str, codes: BusinessCo
     with RunLog(f"{location}/run_log").run(spark, "fund_extracts", "extract"), intermediate_scope(spark):
         snapshots = materialize(latest_snapshots(books.positions, codes))
         # Two extracts need the latest lots, which are a small part of the history.
-        latest = replace(books, positions=materialize(rows_of(books.positions, snapshots)))
+        latest = replace(books, positions=materialize(rows_of(books.positions, snapshots), bulk=True))
         extracts = {
             "fund_positions": lambda: position_extract(latest, snapshots, as_of, codes),
             "fund_dividends": lambda: income_extract(books, as_of, codes=codes),

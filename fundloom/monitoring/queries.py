@@ -46,7 +46,7 @@ def run_failure_risk(
 ) -> DataFrame:
     """Fit and store a failure model on the runs before `cutoff`, score the later ones and report how well it did."""
     output = output or work_folder(spark, "risk")
-    features = materialize(risk.risk_features(read_table(spark, books, "run_log")))
+    features = materialize(risk.risk_features(read_table(spark, books, "run_log")), bulk=True)
     is_earlier = F.col("update_timestamp") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     model = risk.fit_risk_model(features.where(is_earlier))
     storage.publish(spark, f"{output}/model", model.save)

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundloom import storage
 from fundloom.operators.columns import stack
 from fundloom.operators.joins import attach
 from fundloom.session import materialize
@@ -51,7 +52,7 @@ def running(
     rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
     if block is None:
         # Range bounds are sampled, so the blocks must be fixed before they are read twice.
-        rows = materialize(rows.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id()))
+        rows = materialize(rows.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id()), bulk=True)
     else:
         rows = rows.withColumn(_BLOCK, block)
     groupings: dict[tuple[str, ...], dict[str, Column]] = defaultdict(dict)
@@ -62,7 +63,7 @@ def running(
     blocks = stack([rows.withColumn(_CARRIED, F.lit(False)), *carried])
     if block is None:
         # There are only as many ranges as tasks, so hashing them would give some tasks several and others none.
-        blocks = blocks.repartitionById(len(rows.inputFiles()), _BLOCK)
+        blocks = blocks.repartitionById(storage.file_count(rows), _BLOCK)
     for keys, folds in groupings.items():
         so_far = (
             Window.partitionBy(*keys, _BLOCK)

@@ -180,7 +180,7 @@ def _open_batch(run: Run, label: str) -> str:
 
 def _check_and_deliver(load: Load, run: Run, label: str, files: DataFrame, lines: DataFrame) -> None:
     spark, folder = run.spark, _open_batch(run, label)
-    records = materialize(check_records(lines, load))
+    records = materialize(check_records(lines, load), bulk=True)
     columns = own_columns(records)
     storage.publish_once(spark, f"{folder}/outcomes", file_outcomes(files, records, load).write.parquet)
     outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{folder}/outcomes")

@@ -27,6 +27,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TRUE_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
 CONCURRENT_JOBS = 4
 
 _SCOPE: ContextVar[str | None] = ContextVar("intermediate_scope", default=None)
@@ -58,20 +59,20 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, bulk: bool = False) -> DataFrame:
     """Compute `rows` once into a Parquet table in the shared folder.
 
-    The table survives the loss of executors and cuts the lineage. It also tells the planner the true size of the
-    rows, so that a join broadcasts them when they are below the broadcast threshold and shuffles them otherwise.
-    It lasts until the enclosing `intermediate_scope` ends, or else until the application does.
+    The table survives the loss of executors and cuts the lineage. It lasts until the enclosing `intermediate_scope`
+    ends, or else until the application does.
+
+    A join broadcasts the table if its files are below the broadcast threshold, and shuffles it otherwise. Keys can
+    compress a hundredfold, so they are stored uncompressed to make that a check of their true size. Pass `bulk` to
+    compress rows that are never the small side of a join.
     """
-    spark = rows.sparkSession
-    if scope := _SCOPE.get():
-        folder = f"{scope}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-    else:
-        folder = work_folder(spark, "intermediate")
-        rows.write.parquet(folder)
+    spark, scope = rows.sparkSession, _SCOPE.get()
+    folder = f"{scope}/{uuid.uuid4().hex}" if scope else work_folder(spark, "intermediate")
+    rows.write.options(**({} if bulk else TRUE_SIZE)).parquet(folder)
+    if not scope:
         file_system, location = storage.resolve(spark, folder)
         file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -83,7 +83,7 @@ def _number_lines(text: DataFrame, folder: str, header_lines: int) -> DataFrame:
     """
     # A task reads few splits, so its number and a hash identify one far more cheaply than the long path does.
     split_key = {"task": F.spark_partition_id(), "split_hash": F.xxhash64("part", "split")}
-    scanned = materialize(text.withColumns(split_key | {"sequence": F.monotonically_increasing_id()}))
+    scanned = materialize(text.withColumns(split_key | {"sequence": F.monotonically_increasing_id()}), bulk=True)
     splits = scanned.groupBy(*split_key, "part", "split").agg(
         F.min("sequence").alias("first"), F.count("*").alias("lines")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType, StructField, StructType, VariantType
 
+from fundloom import storage
 from fundloom.functions.names import quoted
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -43,7 +44,7 @@ def _parsed(responses: DataFrame) -> DataFrame:
     parser ignores what follows the first value, but not within a wrapper.
     """
     spark = responses.sparkSession
-    if not responses.isStreaming and len(responses.inputFiles()) < spark.sparkContext.defaultParallelism:
+    if not responses.isStreaming and storage.file_count(responses) < spark.sparkContext.defaultParallelism:
         # Bodies compress so well that one row group can hold millions of records. Parsing costs more than a shuffle.
         responses = responses.hint("rebalance")
     wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))

@@ -14,7 +14,7 @@ from contextlib import closing, contextmanager
 from datetime import datetime, timedelta
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 REPLACED_FOLDER = "_replaced"
 REPLACED_STAMP = "%Y-%m-%d_%H-%M-%S"
@@ -55,6 +55,11 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_count(rows: DataFrame) -> int:
+    """The number of files that `rows` are read from. Unlike `inputFiles`, this does not fetch every name."""
+    return len(rows._jdf.inputFiles())
+
+
 def literal_path(path: str) -> str:
     """`path` with the characters escaped that Spark's readers would take for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

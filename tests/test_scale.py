@@ -83,9 +83,9 @@ def test_a_plain_join_or_window_would_not_spread_it(spark, plain_form):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample_books, capsys, monkeypatch):
-    def explain_and_materialize(rows):
+    def explain_and_materialize(rows, **options):
         rows.explain("formatted")
-        return materialize(rows)
+        return materialize(rows, **options)
 
     monkeypatch.setattr(extracts, "materialize", explain_and_materialize)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

@@ -17,6 +17,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert Path(shared_folder(spark)).name in Path(file).parts
 
 
+@pytest.mark.parametrize(("keys", "broadcast"), [(100, True), (100_000, False)])
+def test_keys_are_broadcast_by_their_true_size_however_well_they_compress(spark, capsys, keys, broadcast):
+    stored = materialize(spark.range(keys, numPartitions=1).selectExpr("repeat('a', 200) || id % 10 AS key"))
+    spark.range(10**12).selectExpr("string(id) AS key").join(stored, "key", "left_semi").explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:/w/"})) == "hdfs:/w"

@@ -16,6 +16,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def as_spelled_in(columns: Sequence[str], name: str) -> str:
+    """`name` in the case in which `columns` has it, if it does. Spark ignores case, and many databases use capitals."""
+    return next((known for known in columns if known.lower() == name.lower()), name)
+
+
 def position_of(columns: Sequence[str], name_or_position: str | int) -> int:
     """The 0-based position of a column that is given by its name or by its position."""
     if name_or_position in columns:

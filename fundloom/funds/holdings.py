@@ -1,7 +1,7 @@
 """Which lots of a snapshot count as holdings, and what they are worth."""
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +25,14 @@ def holding_tests(codes: BusinessCodes = CODES) -> dict[str, Column]:
         & (F.col("accrued_interest") != 0)
         & (F.col("mid_position") == 0)
     )
-    main, alternate = F.substring("fmc_code_main", 1, 3), F.substring("fmc_code_alternate", 1, 3)
+    # A class is the start of a code. Comparing whole codes gives the same order, and reaches the Parquet reader.
+    main, alternate = F.col("fmc_code_main"), F.col("fmc_code_alternate")
     classes_agree = (main < codes.first_security_class) | (alternate >= codes.first_security_class)
-    classified = F.col("fmc_code_main") != codes.unclassified_asset
+    excluded = reduce(or_, map(main.startswith, codes.excluded_asset_classes), main == codes.unclassified_asset)
     return {
         "cash": F.col("secid") != codes.cash_marker,
         "accrual": ~accrual_only,
-        "class": classified & ~main.isin(*codes.excluded_asset_classes) & classes_agree,
+        "class": ~excluded & classes_agree,
     }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fundloom.datatypes import spark_type
-from fundloom.functions.names import column, quoted
+from fundloom.functions.names import as_spelled_in, column, quoted
 from fundloom.operators.joins import attach
 
 
@@ -61,7 +61,7 @@ def insert_constants(rows: DataFrame, constants: Sequence[Constant]) -> DataFram
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Arrange and cast the columns by name to fit a table. Absent ones are null; unknown ones are an error."""
-    present = {field.name: field.dataType for field in rows.schema}
+    present = {as_spelled_in(schema.names, field.name): field.dataType for field in rows.schema}
     unknown = [name for name in present if name not in schema.names]
     if unknown:
         raise ValueError(f"The target has no columns {unknown}; it has {schema.names}")

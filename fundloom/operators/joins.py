@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.functions.names import column, quoted
+from fundloom.functions.names import as_spelled_in, column, quoted
 
 JOIN_TYPES = ("inner", "left", "right", "outer")
 
@@ -63,7 +64,9 @@ def join_datasets(
         raise ValueError(f"Unknown join type {how!r}; choose from {JOIN_TYPES}")
     if not on:
         raise ValueError("A join needs at least one key")
-    pairs = [(key, key) if isinstance(key, str) else key for key in on]
+    spelled = partial(as_spelled_in, left.columns + right.columns)
+    right = right.toDF(*map(spelled, right.columns))
+    pairs = [tuple(map(spelled, (key, key) if isinstance(key, str) else key)) for key in on]
     merged = {ours: f"_merged_{place}" for place, (ours, theirs) in enumerate(pairs) if ours == theirs}
     clashing = [name for name in left.columns if name in right.columns and name not in merged]
     left_names = {name: name + suffixes[0] for name in clashing}

@@ -28,6 +28,7 @@ from fundloom.sources.delimited import Layout, discover_fields, parse_records
 UNREADABLE_RECORD = "Layout Validation: Unreadable Record"
 
 ORIGIN = ["file_path", "line_no", "original_index"]
+RESERVED_NAMES = {*ORIGIN, "last_modified", "unreadable", VIOLATIONS, "column_pos", "reason"}
 OUTCOME_SCHEMA = f"{FILES_SCHEMA}, records bigint, offenders bigint, delivered bigint, status string, message string"
 
 
@@ -60,6 +61,11 @@ def check_records(lines: DataFrame, load: Load) -> DataFrame:
     layout = load.layout
     if not layout.fields:
         layout = replace(layout, fields=discover_fields(lines, layout), by_name=layout.header_lines > 0)
+    if not layout.fields:
+        # Files without a single line have neither columns nor records to check.
+        load = replace(load, constants=(), rules=())
+    if reserved := [name for name in layout.names if name.lower() in RESERVED_NAMES]:
+        raise ValueError(f"A load uses the names {reserved} itself; give those fields other names in the layout")
     records = parse_records(lines, layout, index="original_index", audit=load.strict)
     unreadable = F.col("unreadable") if load.strict else F.lit(False)
     records = records.select(*map(quoted, layout.names), *ORIGIN, unreadable.alias("unreadable"))
@@ -113,15 +119,23 @@ def accepted_records(records: DataFrame, outcomes: DataFrame, severity: Severity
 
 
 def load_waiting(load: Load, run: Run, inbox: Inbox) -> DataFrame:
-    """Finish any interrupted batch, then load the job's waiting files. Returns the outcome of each file."""
+    """Finish any interrupted batch, then load the job's waiting files. Returns the outcome of each file.
+
+    A batch that stopped before its files were checked has delivered nothing. It is set aside and its files are claimed
+    anew, so that one that cannot be read can be repaired or taken out.
+    """
     taken = load.takes(F.col("file_path"), run.job)
 
     def lines_of(files: DataFrame) -> DataFrame:
         return inbox.lines(files, load.layout).where(taken)
 
-    labels = list(storage.entries(run.spark, f"{run.progress_folder}/open"))
-    for label in labels:
-        load_batch(load, run, inbox, label, lines_of)
+    labels = []
+    for label in storage.entries(run.spark, f"{run.progress_folder}/open"):
+        if storage.exists(run.spark, f"{_open_batch(run, label)}/outcomes"):
+            load_batch(load, run, inbox, label, lines_of)
+            labels.append(label)
+        else:
+            storage.replace(run.spark, _open_batch(run, label), f"{run.progress_folder}/abandoned/{label}")
     label = f"{run.stamp}-{uuid.uuid4().hex[:12]}"
     if claim_files(run, label, inbox.waiting(run).where(taken)):
         load_batch(load, run, inbox, label, lines_of)

@@ -45,7 +45,7 @@ class Delivery:
 
     def rows_for(self, wanted: Sequence[str]) -> DataFrame:
         """The result's own columns, and those of the carried ones that a target wants, in whatever case."""
-        chosen = {*self.columns, *map(str.casefold, wanted)}
+        chosen = {*self.columns, *map(str.lower, wanted)}
         return self.rows.select(*(quoted(name) for name in self.rows.columns if name in chosen))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,9 @@ SETTINGS = {
 TRUE_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
 CONCURRENT_JOBS = 4
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _SCOPE: ContextVar[str | None] = ContextVar("intermediate_scope", default=None)
 
 
@@ -110,9 +114,7 @@ def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def side_by_side[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Do independent Spark work for each item at the same time, so that one's small stages leave no executor idle.
 
     The results are in the order of the items. A failure is raised once the other items have ended.

@@ -89,6 +89,18 @@ def test_a_join_chooses_columns_by_dataset_and_drops_empty_rows(spark):
     assert (joined.columns, rows_of(joined)) == (["id", "n", "k"], [(1, None, "left"), (2, 7, None)])
 
 
+def test_names_that_differ_only_in_case_are_the_same_column(spark, table):
+    datasets = {"a": frame(spark, "N int, K string", [(1, "left")]), "b": frame(spark, PAIRS, [("right", 1)])}
+    assert Join("ab", "a", "b", ["n"], "outer").apply(datasets).columns == ["N", "K.a", "K.b"]
+    table.append(Join("ab", "a", "b", [("N", "n")], columns=["N", "k.b"]).apply(datasets), "joined")
+    assert rows_of(table.read(spark)) == [("right", 1)]
+
+
+def test_a_file_source_without_files_gives_no_rows(spark, exchange, tmp_path):
+    source = FileSource(FolderInbox(str(tmp_path / "drop")), PAIR_LAYOUT, newest_only=True)
+    assert source.read(Job("app", "job").start(spark, exchange, "dev", None)).isEmpty()
+
+
 def test_a_file_source_can_take_the_newest_file_and_infer_its_types(spark, exchange, tmp_path):
     for age, name in enumerate(["other_9.csv", "fx_1.csv", "fx_2.csv"]):
         write_file(tmp_path / "drop", name, "ccy,rate", f"EUR,{age}.5")
@@ -169,6 +181,32 @@ def test_a_rerun_finishes_a_stopped_delivery_without_repeating_rows(spark, excha
     assert names_in(inbox) == []
 
 
+def test_a_file_that_stopped_its_batch_can_be_taken_out(spark, exchange, inbox, table):
+    write_file(inbox, "job_1.csv", "k,n", "a,1")
+    # Deliberately corrupt, and made up for the test.
+    write_file(inbox, "job_2.gz", "not compressed at all")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_load(spark, load_job(TableTarget(table)), exchange, "dev")
+    (inbox / "job_2.gz").unlink()
+    outcomes = run_load(spark, load_job(TableTarget(table)), exchange, "dev")
+    assert (values_of(outcomes, "file_path"), rows_of(table.read(spark))) == (["job_1.csv"], [("a", 1)])
+
+
+def test_a_heading_that_the_load_uses_itself_needs_another_name(spark, exchange, inbox, table):
+    write_file(inbox, "job_1.csv", "n,Reason", "1,a")
+    with pytest.raises(ValueError, match=r"\['Reason'\] itself"):
+        run_load(spark, Job("app", "job", load=Load([], rules=[Rule("not_null", [0])])), exchange, "dev")
+    layout = Layout([Field("k", source="Reason"), Field("n", "integer")], by_name=True)
+    run_load(spark, Job("app", "job", load=Load([TableTarget(table)], layout)), exchange, "dev")
+    assert rows_of(table.read(spark)) == [("a", 1)]
+
+
+def test_a_file_without_bytes_needs_no_layout(spark, exchange, inbox, table):
+    write_file(inbox, "job_1.csv")
+    load = Load([TableTarget(table)], rules=[Rule("primary_key", ["k"]), Rule("not_empty")])
+    assert values_of(run_load(spark, Job("app", "job", load=load), exchange, "dev"), "message") == ["No data"]
+
+
 def test_a_stop_while_archiving_repeats_nothing(spark, exchange, inbox, table):
     class StopsHalfway(FolderInbox):
         def retire(self, run, files, label):

@@ -19,6 +19,14 @@ def fill_query(sql: str, env: str) -> str:
     return QUERY_ENV.sub(check_environment(env), sql).strip().removesuffix(";")
 
 
+def keep_braces(sql: str, *placeholders: str) -> str:
+    """Escape the braces that `spark.sql` would take for placeholders, other than those of the given ones."""
+    escaped = sql.replace("{", "{{").replace("}", "}}")
+    for name in placeholders:
+        escaped = escaped.replace("{{" + name + "}}", "{" + name + "}")
+    return escaped
+
+
 def fill_path(path: str, env: str, stamp: str) -> str:
     """Replace `[env]` and `[datetime]`."""
     return path.replace(PATH_ENV, check_environment(env)).replace(PATH_TIME, stamp)

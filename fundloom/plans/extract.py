@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from fundloom import storage
-from fundloom.functions.names import quoted
+from fundloom.functions.names import column, quoted
 from fundloom.operators.columns import (
     Constant,
     drop_empty_rows,
@@ -19,7 +19,7 @@ from fundloom.operators.columns import (
 from fundloom.operators.joins import KeyPairs, join_datasets
 from fundloom.plans.exchange import Run
 from fundloom.plans.sources import Source, query_over
-from fundloom.sinks.delimited import CSV, Dialect, write_delimited
+from fundloom.sinks.delimited import CSV, TIMESTAMP_FORMAT, WRITTEN_FLOAT, Dialect, write_delimited
 from fundloom.sources.delimited import Layout
 
 
@@ -106,12 +106,25 @@ class Extract:
         result = next(iter(datasets.values()))
         for step in self.steps:
             result = datasets[step.name] = step.apply(datasets)
-        return insert_constants(nan_to_null(result), self.constants)
+        # Databases hold wall-clock times, which Spark reads as instants in the session's zone.
+        times = {name: column(name).cast("timestamp_ntz") for name, kind in result.dtypes if kind == "timestamp"}
+        return insert_constants(nan_to_null(result.withColumns(times)), self.constants)
 
     def staged_layout(self, layout: Layout) -> Layout:
         """`layout`, adapted to the dialect in which this extract is staged."""
-        header_lines = 1 if self.dialect.header else 0
-        return replace(layout, separator=self.dialect.separator, header_lines=header_lines, quoted=True, multiline=True)
+        fields = [
+            replace(field, pattern=field.pattern or WRITTEN_FLOAT) if field.type in ("float", "largefloat") else field
+            for field in layout.fields
+        ]
+        return replace(
+            layout,
+            fields=fields,
+            separator=self.dialect.separator,
+            header_lines=1 if self.dialect.header else 0,
+            quoted=True,
+            multiline=True,
+            date_formats=(TIMESTAMP_FORMAT, *layout.date_formats),
+        )
 
 
 def stage_extract(extract: Extract, run: Run) -> str:

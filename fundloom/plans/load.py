@@ -5,7 +5,7 @@ progress in a folder of its own, so that a rerun after a stop finishes it withou
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -119,46 +119,36 @@ def accepted_records(records: DataFrame, outcomes: DataFrame, severity: Severity
 
 
 def load_waiting(load: Load, run: Run, inbox: Inbox) -> DataFrame:
-    """Finish any interrupted batch, then load the job's waiting files. Returns the outcome of each file.
-
-    A batch that stopped before its files were checked has delivered nothing. It is set aside and its files are claimed
-    anew, so that one that cannot be read can be repaired or taken out.
-    """
-    taken = load.takes(F.col("file_path"), run.job)
-
-    def lines_of(files: DataFrame) -> DataFrame:
-        return inbox.lines(files, load.layout).where(taken)
-
-    labels = []
-    for label in storage.entries(run.spark, f"{run.progress_folder}/open"):
-        if storage.exists(run.spark, f"{_open_batch(run, label)}/outcomes"):
-            load_batch(load, run, inbox, label, lines_of)
-            labels.append(label)
-        else:
-            storage.replace(run.spark, _open_batch(run, label), f"{run.progress_folder}/abandoned/{label}")
+    """Finish any interrupted batch, then load the job's waiting files. Returns the outcome of each file."""
+    interrupted = storage.entries(run.spark, f"{run.progress_folder}/open")
+    labels = [label for label in interrupted if _reopen(run, label)]
+    for label in labels:
+        load_batch(load, run, inbox, label)
     label = f"{run.stamp}-{uuid.uuid4().hex[:12]}"
-    if claim_files(run, label, inbox.waiting(run).where(taken)):
-        load_batch(load, run, inbox, label, lines_of)
+    if claim_files(load, run, label, inbox.waiting(run)):
+        load_batch(load, run, inbox, label)
         labels.append(label)
     return read_outcomes(run, labels)
 
 
-def claim_files(run: Run, label: str, files: DataFrame) -> bool:
-    """Open a batch with these files, unless it is open already, and return whether there is a batch to load.
+def claim_files(load: Load, run: Run, label: str, files: DataFrame) -> bool:
+    """Open a batch with those of the files that are the job's, unless it exists. Returns whether it is to be loaded.
 
     Fixing the files first keeps those that arrive during a stop out of a half-delivered batch.
     """
-    if storage.exists(run.spark, _open_batch(run, label)):
+    if storage.exists(run.spark, _finished_batch(run, label)):
+        return False
+    if storage.exists(run.spark, _open_batch(run, label)) and _reopen(run, label):
         return True
     with storage.draft(run.spark, run.progress_folder) as draft:
-        files.write.parquet(f"{draft}/files")
+        files.where(load.takes(F.col("file_path"), run.job)).write.parquet(f"{draft}/files")
         if run.spark.read.schema(FILES_SCHEMA).parquet(f"{draft}/files").isEmpty():
             return False
         storage.move(run.spark, draft, _open_batch(run, label))
     return True
 
 
-def load_batch(load: Load, run: Run, inbox: Inbox, label: str, lines_of: Callable[[DataFrame], DataFrame]) -> None:
+def load_batch(load: Load, run: Run, inbox: Inbox, label: str) -> None:
     """Load the claimed files, or do whatever part of that an earlier attempt has left undone."""
     spark, log, folder = run.spark, run.exchange.run_log, _open_batch(run, label)
     files = spark.read.schema(FILES_SCHEMA).parquet(f"{folder}/files")
@@ -166,7 +156,9 @@ def load_batch(load: Load, run: Run, inbox: Inbox, label: str, lines_of: Callabl
         log.record_files(logged, files, F.lit(PROCESSING), F.lit(None))
         try:
             if not storage.exists(spark, f"{folder}/delivered"):
-                _check_and_deliver(load, run, label, files, lines_of(files))
+                # The claimed files imply this filter, but only the filter reaches the scan of a table of lines.
+                lines = inbox.lines(files, load.layout).where(load.takes(F.col("file_path"), run.job))
+                _check_and_deliver(load, run, label, files, lines)
                 storage.write_text(spark, f"{folder}/delivered")
             outcomes = spark.read.schema(OUTCOME_SCHEMA).parquet(f"{folder}/outcomes")
             inbox.retire(run, accepted_files(outcomes), label)
@@ -174,17 +166,30 @@ def load_batch(load: Load, run: Run, inbox: Inbox, label: str, lines_of: Callabl
             log.record_files(logged, files, F.lit(FAILURE), F.lit(describe(error)))
             raise
         log.record_files(logged, outcomes, F.col("status"), F.col("message"))
-        storage.move(spark, folder, finished_batch(run, label))
+        storage.move(spark, folder, _finished_batch(run, label))
 
 
 def read_outcomes(run: Run, labels: Sequence[str] | None = None) -> DataFrame:
     """The outcome of every file in the job's finished batches, by default in all of them."""
     if labels is None:
         labels = storage.entries(run.spark, f"{run.progress_folder}/finished")
-    return run.spark.read.schema(OUTCOME_SCHEMA).parquet(*(f"{finished_batch(run, name)}/outcomes" for name in labels))
+    folders = [f"{_finished_batch(run, label)}/outcomes" for label in labels]
+    return run.spark.read.schema(OUTCOME_SCHEMA).parquet(*folders)
+
+
+def _reopen(run: Run, label: str) -> bool:
+    """Whether an interrupted batch is to be finished.
+
+    One that stopped before its files were checked has delivered nothing. It is set aside instead, so that a file that
+    cannot be read at all can be repaired or taken out before the files are claimed anew.
+    """
+    if storage.exists(run.spark, f"{_open_batch(run, label)}/outcomes"):
+        return True
+    storage.replace(run.spark, _open_batch(run, label), f"{run.progress_folder}/abandoned/{label}")
+    return False
 
 
-def finished_batch(run: Run, label: str) -> str:
+def _finished_batch(run: Run, label: str) -> str:
     return f"{run.progress_folder}/finished/{label}"
 
 

@@ -12,7 +12,7 @@ from fundloom.functions import paths
 from fundloom.functions.names import quoted
 from fundloom.functions.text import matches
 from fundloom.operators.groups import latest_rows
-from fundloom.placeholders import fill_path, fill_query, name_expression
+from fundloom.placeholders import fill_path, fill_query, keep_braces, name_expression
 from fundloom.plans.exchange import Run
 from fundloom.plans.inbox import ARRIVAL_ORDER, Inbox
 from fundloom.sources.delimited import Layout, discover_fields, parse_records
@@ -27,8 +27,7 @@ def query_over(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -
         return spark.sql(sql)
     names = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{place}}})" for place, name in enumerate(tables))
     relations = {f"table_{place}": rows for place, rows in enumerate(tables.values())}
-    literal_sql = sql.replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {names} SELECT * FROM ({literal_sql}\n)", **relations)
+    return spark.sql(f"WITH {names} SELECT * FROM ({keep_braces(sql)}\n)", **relations)
 
 
 class Source(Protocol):

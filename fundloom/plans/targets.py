@@ -15,7 +15,7 @@ from fundloom.operators.columns import conform, with_footer
 from fundloom.operators.groups import latest_rows
 from fundloom.operators.joins import attach
 from fundloom.operators.updates import accumulate_by_key, update_by_key
-from fundloom.placeholders import fill_path, fill_query
+from fundloom.placeholders import fill_path, fill_query, keep_braces
 from fundloom.plans.inbox import ARRIVAL_ORDER
 from fundloom.plans.run_log import utc_now
 from fundloom.sinks.delimited import CSV, Dialect, publish_delimited
@@ -48,6 +48,11 @@ class Delivery:
         chosen = {*self.columns, *map(str.lower, wanted)}
         return self.rows.select(*(quoted(name) for name in self.rows.columns if name in chosen))
 
+    def sql(self, statement: str, **relations: DataFrame) -> DataFrame:
+        """Run a Spark SQL statement in which `{rows}` is the result and other `relations` go by their names."""
+        text = keep_braces(fill_query(statement, self.env), "rows", *relations)
+        return self.rows.sparkSession.sql(text, rows=self.rows_for(()), **relations)
+
 
 class Target(Protocol):
     def receive(self, delivery: Delivery) -> None: ...
@@ -129,7 +134,7 @@ class SqlTarget:
     statement: str
 
     def receive(self, delivery: Delivery) -> None:
-        delivery.rows.sparkSession.sql(fill_query(self.statement, delivery.env), rows=delivery.rows_for(()))
+        delivery.sql(self.statement)
 
 
 @dataclass(frozen=True)
@@ -176,10 +181,7 @@ class StagedTarget:
         names = [quoted(name) for name in schema.names]
 
         def run(statement: str | None, target: DataFrame) -> DataFrame:
-            if not statement:
-                return target
-            result = spark.sql(fill_query(statement, delivery.env), target=target, rows=delivery.rows_for(()))
-            return conform(result.select(names), schema)
+            return conform(delivery.sql(statement, target=target).select(names), schema) if statement else target
 
         content = run(self.on_start, content)
         if self.updates:

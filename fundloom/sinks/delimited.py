@@ -10,6 +10,10 @@ from fundloom import storage
 from fundloom.functions.names import quoted
 from fundloom.operators.columns import rename_by_position
 
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# The forms in which Spark writes a floating-point number.
+WRITTEN_FLOAT = r"-?(?:\d+(?:\.\d+)?(?:E[-+]?\d+)?|Infinity)"
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -30,8 +34,8 @@ class Dialect:
             "lineSep": "\n",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
-            "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-            "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+            "timestampFormat": f"{TIMESTAMP_FORMAT}XXX",
+            "timestampNTZFormat": TIMESTAMP_FORMAT,
         }
 
 

@@ -96,7 +96,7 @@ def parse_records(lines: DataFrame, layout: Layout, *, index: str | None = None,
     """One row per record: `file_path`, `line_no` and the typed fields. A field that cannot be read is null.
 
     `index` names a further column for the record's 0-based place in its file. `audit` adds `unreadable`, which is
-    true for a record with surplus fields or with a value, other than a date, that its type does not accept.
+    true for a record with surplus fields, invalid UTF-8, or a value, other than a date, that its type does not accept.
     """
     records = record_lines(lines, layout.header_lines)
     if index:
@@ -191,7 +191,7 @@ def _unquote(field: Column, layout: Layout) -> Column:
 
 
 def _texts(records: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
-    """Replace `line_text` by one text column per field and by `_surplus`, true if the line has too many fields."""
+    """Replace `line_text` by one text column per field and by `_malformed`: too many fields, or invalid UTF-8."""
     # A filter on the fields would be pushed through a plain projection, and split the line again for every mention.
     rows = records.withColumn(_FIELDS, F.explode_outer(F.array(_split(layout))))
     positions, width = range(len(layout.fields)), len(layout.fields)
@@ -203,9 +203,10 @@ def _texts(records: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
         rows = attach(rows, headers, ["file_path"], "left")
         positions, width = [F.get("_places", position) for position in positions], F.col("_width")
     written = [F.get(_FIELDS, position).alias(name) for name, position in zip(layout.names, positions, strict=True)]
+    malformed = (F.size(_FIELDS) > width) | ~F.is_valid_utf8("line_text")
     carried = [quoted(name) for name in records.columns if name != "line_text"]
     return (
-        rows.select(*carried, *written, (F.size(_FIELDS) > width).alias("_surplus"))
+        rows.select(*carried, *written, malformed.alias("_malformed"))
         .withColumns({name: _unquote(column(name), layout) for name in layout.names})
         .withColumns({name: null_if_token(column(name), layout.null_tokens) for name in layout.names})
     )
@@ -217,8 +218,8 @@ def _typed(texts: DataFrame, layout: Layout, audit: bool) -> DataFrame:
     if audit:
         checked = [field.name for field in converted if field.type != "datetime"]
         refused = [column(name).isNotNull() & values[name].isNull() for name in checked]
-        values["unreadable"] = F.coalesce(reduce(or_, refused, F.col("_surplus")), F.lit(False))
-    return texts.withColumns(values).drop("_surplus")
+        values["unreadable"] = F.coalesce(reduce(or_, refused, F.col("_malformed")), F.lit(False))
+    return texts.withColumns(values).drop("_malformed")
 
 
 def _convert(field: Field, layout: Layout) -> Column:

@@ -14,7 +14,6 @@ from fundloom.functions import paths
 from fundloom.operators.joins import attach
 from fundloom.operators.ordering import Running, running, with_ordinal
 from fundloom.session import listing_in_bulk, materialize
-from fundloom.sources.tables import NO_AGE_LIMIT
 
 LINES_PER_BLOCK = 16_384
 
@@ -39,18 +38,6 @@ def read_lines(
     inputs = [folder] if names is None else [f"{folder}/{name}" for name in names]
     with listing_in_bulk(spark):
         text = spark.read.options(**TEXT_OPTIONS).text([storage.literal_path(path) for path in inputs])
-    return to_lines(_with_origin(text), folder, header_lines=header_lines, multiline=multiline)
-
-
-def stream_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of inputs as they arrive in `folder`; `to_lines` turns each batch into a table of lines."""
-    storage.make_folder(spark, folder)
-    reader = spark.readStream.options(maxFileAge=NO_AGE_LIMIT, **TEXT_OPTIONS)
-    return _with_origin(reader.text(storage.literal_path(folder)))
-
-
-def to_lines(text: DataFrame, folder: str, *, header_lines: int = 0, multiline: bool = False) -> DataFrame:
-    """Turn the text that was just scanned from `folder` into numbered lines without their line ends."""
     lines = _number_lines(text, folder, header_lines)
     if multiline:
         lines = _join_quoted_lines(lines)
@@ -81,6 +68,7 @@ def _number_lines(text: DataFrame, folder: str, header_lines: int) -> DataFrame:
 
     The scan is stored first. So the inputs are read only once, and the lines stay readable after they are archived.
     """
+    text = text.selectExpr("_metadata.file_path AS part", "_metadata.file_block_start AS split", "value AS line_text")
     # A task reads few splits, so its number and a hash identify one far more cheaply than the long path does.
     split_key = {"task": F.spark_partition_id(), "split_hash": F.xxhash64("part", "split")}
     scanned = materialize(text.withColumns(split_key | {"sequence": F.monotonically_increasing_id()}), bulk=True)
@@ -124,7 +112,3 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_no").alias("line_no"), F.array_join(pieces["line_text"], "\n").alias("line_text"))
     )
     return counted.where(~broken).select(lines.columns).unionByName(rejoined.select(lines.columns))
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
-    return text.selectExpr("_metadata.file_path AS part", "_metadata.file_block_start AS split", "value AS line_text")

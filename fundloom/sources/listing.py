@@ -8,16 +8,22 @@ from fundloom.functions import paths
 from fundloom.functions.dates import epoch
 from fundloom.functions.text import matches
 from fundloom.placeholders import name_expression
+from fundloom.sources.tables import NO_AGE_LIMIT
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The non-empty files anywhere under `folder`, by their path relative to it; `content` is read only if used."""
     files = spark.read.format("binaryFile").load(storage.literal_path(folder), recursiveFileLookup=True)
-    return files.select(
-        paths.below(F.col("path"), storage.depth(spark, folder)).alias("file_path"),
-        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch()).alias("last_modified"),
-        "content",
-    )
+    return _relative_to(folder, files)
+
+
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`list_files` as a stream that announces each path once, when it first appears. No file is opened."""
+    storage.make_folder(spark, folder)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", NO_AGE_LIMIT)
+    return _relative_to(folder, reader.load(storage.literal_path(folder), recursiveFileLookup=True)).drop("content")
 
 
 def manifest(files: DataFrame, prefix: str = "", keyword: str = "", name_pattern: str | None = None) -> DataFrame:
@@ -38,3 +44,11 @@ def manifest(files: DataFrame, prefix: str = "", keyword: str = "", name_pattern
         paths.staged_at(path).alias("staged_at"),
         "last_modified",
     )
+
+
+def _relative_to(folder: str, files: DataFrame) -> DataFrame:
+    return files.select(
+        paths.below(F.col("path"), storage.depth(files.sparkSession, folder)).alias("file_path"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch()).alias("last_modified"),
+        "content",
+    )

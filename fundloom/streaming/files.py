@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundloom import storage
 from fundloom.functions import paths
 from fundloom.plans.exchange import Exchange
-from fundloom.plans.inbox import FolderInbox, files_of
+from fundloom.plans.inbox import FolderInbox
 from fundloom.plans.job import Job
-from fundloom.plans.load import claim_files, finished_batch, load_batch
+from fundloom.plans.load import claim_files, load_batch
 from fundloom.session import listing_in_bulk
-from fundloom.sources.lines import stream_text, to_lines
+from fundloom.sources.listing import stream_files
 from fundloom.sources.tables import SCHEMAS
 from fundloom.streaming.batches import start_batches, triggered
 
@@ -23,22 +22,22 @@ def start_load(
 ) -> StreamingQuery:
     """Run a job's load on each file that arrives in its application's input folder, exactly once.
 
-    A delivered file moves to the archive. A failed one stays and is not tried again; once it is repaired,
-    `run_load` picks it up.
+    The stream only announces the files, and the load reads those that are the job's. A delivered file moves to the
+    archive, and a failed one stays. What the stream passes over is left for `run_load`: files without any bytes, and
+    files under a name that it has seen before, such as repaired ones.
     """
     inbox, load = FolderInbox(exchange.input_folder(job.app)), job.load_stage()
 
-    def load_arrived(text: DataFrame, label: str) -> None:
-        run = job.start(text.sparkSession, exchange, env, None, "file")
-        if storage.exists(spark, finished_batch(run, label)):
-            return
-        lines = to_lines(text, inbox.folder, header_lines=load.layout.header_lines, multiline=load.layout.multiline)
-        lines = lines.where(load.takes(F.col("file_path"), job.name))
-        if claim_files(run, label, files_of(lines)):
-            load_batch(load, run, inbox, label, lambda files: lines)
+    def load_arrived(arrived: DataFrame, label: str) -> None:
+        run = job.start(arrived.sparkSession, exchange, env, None, "file")
+        # The parts of a folder are one input.
+        name = paths.segment(F.col("file_path"), 0).alias("file_path")
+        inputs = arrived.groupBy(name).agg(F.max("last_modified").alias("last_modified"))
+        if claim_files(load, run, label, inputs):
+            load_batch(load, run, inbox, label)
 
     checkpoint = f"{exchange.progress_folder(job.app, job.name)}/stream"
-    return start_batches(stream_text(spark, inbox.folder), checkpoint, load_arrived, every=every)
+    return start_batches(stream_files(spark, inbox.folder), checkpoint, load_arrived, every=every)
 
 
 def watch_input(spark: SparkSession, job: Job, exchange: Exchange, env: str, *, every: str | None = None) -> None:

@@ -128,6 +128,21 @@ def test_a_job_resumes_from_its_staged_output(spark, exchange, inbox, table):
     assert rows_of(stages, "logger", "return_status") == [("extract", "SUCCESS"), ("load", "SUCCESS")]
 
 
+def test_typed_values_survive_staging(spark, exchange, tmp_path):
+    source = QuerySource("SELECT 12345678.5D AS big, 1E-7D AS small, TIMESTAMP '2024-01-02 03:04:05.6' AS moment")
+    layout = Layout([Field("big", "largefloat"), Field("small", "largefloat"), Field("moment", "datetime")])
+    table = StoredTable(str(tmp_path / "typed"), "big double, small double, moment timestamp_ntz")
+    run_job(spark, Job("app", "job", Extract({"values": source}), Load([TableTarget(table)], layout)), exchange, "dev")
+    assert rows_of(table.read(spark)) == [(12345678.5, 1e-7, datetime(2024, 1, 2, 3, 4, 5, 600_000))]
+
+
+def test_a_file_in_another_encoding_fails(spark, exchange, inbox, table):
+    write_file(inbox, "job_1.csv", "k,n", "Zürich,1")
+    (inbox / "job_2.csv").write_bytes("k,n\nZürich,2\n".encode("latin-1"))
+    run_load(spark, load_job(TableTarget(table)), exchange, "dev")
+    assert (rows_of(table.read(spark)), names_in(inbox)) == ([("Zürich", 1)], ["job_2.csv"])
+
+
 def test_the_price_load_from_end_to_end(spark, exchange, tmp_path):
     inbox, header = exchange.input_folder(jobs.APP), "ISIN|PRICE_TIME|PRICE|VOLUME|CCY"
     write_file(inbox, "a_prices_1.csv", header, "A|||1|USD", "", "A|2024-01-02|1.5|2|USD", "B|02-jan-2024|2|N/A|NA")
@@ -308,6 +323,7 @@ def test_files_and_reports_keep_the_input_order(spark, exchange, inbox, tmp_path
     [
         ({}, [("'); --", 6), ("a", 3), ("a", 11)]),
         ({"execute": "SELECT * FROM {rows} WHERE n > 2"}, [("'); --", 6)]),
+        ({"execute": "SELECT * FROM {rows} WHERE k RLIKE '-{2}'"}, [("'); --", 6)]),
         ({"execute": "SELECT * FROM {rows}", "updates": [targets.Assign(["k"], ["n"], order=["n"])]}, [("a", 3)]),
     ],
 )

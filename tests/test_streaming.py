@@ -152,3 +152,28 @@ def test_arriving_files_are_loaded_exactly_once(spark, exchange, tmp_path):
     write_file(inbox, "job_bad.csv", "n", "3")
     run_load(spark, job, exchange, "dev")
     assert values_of(table.read(spark), "n") == [1, 1, 2, 3]
+
+
+def test_a_stream_reads_only_its_own_files_and_keeps_their_order(spark, exchange, tmp_path):
+    inbox, table = Path(exchange.input_folder("app")), StoredTable(str(tmp_path / "table"), "k string")
+    write_file(inbox, "job_2.csv", "k", "older")
+    os.utime(inbox / "job_2.csv", (1000, 1000))
+    for part in "ab":
+        write_file(inbox, f"job_1 ü%41.csv/part-{part}", "k", part)
+    # Deliberately corrupt, and made up for the test.
+    write_file(inbox, "other_1.gz", "not compressed at all")
+    files.watch_input(spark, Job("app", "job", load=Load([TableTarget(table, truncate=True)])), exchange, "dev")
+    assert (values_of(table.read(spark), "k"), names_in(inbox)) == (["a", "b"], ["other_1.gz"])
+
+
+def test_a_stream_goes_on_once_an_unreadable_file_is_taken_out(spark, exchange, tmp_path):
+    inbox, table = Path(exchange.input_folder("app")), StoredTable(str(tmp_path / "table"), "k string")
+    job = Job("app", "job", load=Load([TableTarget(table)]))
+    write_file(inbox, "job_1.csv", "k", "a")
+    # Deliberately corrupt, and made up for the test.
+    write_file(inbox, "job_2.gz", "not compressed at all")
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+        files.watch_input(spark, job, exchange, "dev")
+    (inbox / "job_2.gz").unlink()
+    files.watch_input(spark, job, exchange, "dev")
+    assert (values_of(table.read(spark), "k"), names_in(inbox)) == (["a"], [])

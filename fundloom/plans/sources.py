@@ -27,7 +27,8 @@ def query_over(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame]) -
         return spark.sql(sql)
     names = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{place}}})" for place, name in enumerate(tables))
     relations = {f"table_{place}": rows for place, rows in enumerate(tables.values())}
-    return spark.sql(f"WITH {names} SELECT * FROM ({keep_braces(sql)}\n)", **relations)
+    query = keep_braces(sql).strip().removesuffix(";")
+    return spark.sql(f"WITH {names} SELECT * FROM ({query}\n)", **relations)
 
 
 class Source(Protocol):

@@ -161,7 +161,8 @@ def infer_types(lines: DataFrame, layout: Layout) -> DataFrame:
 def discover_fields(lines: DataFrame, layout: Layout, *, infer: bool = False) -> tuple[Field, ...]:
     """The fields of files that have no column list: every header name in any file, as text or as the inferred type.
 
-    Without a header they are numbered, up to the width of the longest record.
+    Of columns with the same name only the first is read, and unnamed ones are not. Without a header the fields are
+    numbered, up to the width of the longest record.
     """
     if not layout.header_lines:
         return numbered_fields(record_lines(lines, 0).agg(F.max(F.size(_split(layout)))).first()[0] or 0)

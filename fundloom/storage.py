@@ -60,6 +60,12 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def split(path: str) -> tuple[str, str]:
+    """The folder and the name of a path, which may be relative or end in a slash."""
+    folder, name = posixpath.split(path.rstrip("/"))
+    return folder or ".", name
+
+
 def literal_path(path: str) -> str:
     """`path` with the characters escaped that Spark's readers would take for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -76,7 +82,7 @@ def entries(spark: SparkSession, folder: str) -> dict[str, datetime]:
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that readers see either whole or not at all."""
-    with draft(spark, posixpath.dirname(path)) as unfinished:
+    with draft(spark, split(path)[0]) as unfinished:
         file_system, location = resolve(spark, unfinished)
         with closing(file_system.create(location, False)) as stream:
             stream.write(text.encode())
@@ -97,7 +103,7 @@ def replace(spark: SparkSession, source: str, target: str) -> None:
     """Rename `source` to `target`; what was there is kept in `_replaced/`, under its modification time."""
     file_system, location = resolve(spark, target)
     if file_system.exists(location):
-        folder, name = posixpath.split(target)
+        folder, name = split(target)
         stem, extension = posixpath.splitext(name)
         stamp = _modified_at(file_system.getFileStatus(location)).strftime(REPLACED_STAMP)
         suffixes = itertools.chain([""], (f"_{number}" for number in itertools.count(2)))
@@ -134,7 +140,7 @@ def draft(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let `write` fill a draft folder, then put that folder at `path`, keeping any earlier output."""
-    with draft(spark, posixpath.dirname(path)) as unfinished:
+    with draft(spark, split(path)[0]) as unfinished:
         write(unfinished)
         replace(spark, unfinished, path)
 
@@ -143,7 +149,7 @@ def publish_once(spark: SparkSession, path: str, write: Callable[[str], None]) -
     """Like `publish`, but do nothing if an earlier attempt has already completed `path`."""
     if exists(spark, path):
         return
-    with draft(spark, posixpath.dirname(path)) as unfinished:
+    with draft(spark, split(path)[0]) as unfinished:
         write(unfinished)
         move(spark, unfinished, path)
 

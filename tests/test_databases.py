@@ -46,6 +46,11 @@ def test_an_empty_result_can_be_read_in_slices(spark):
     assert database.query(spark, "SELECT * FROM {ENV}_rows WHERE k > 1", "dev", slices=Slices("k", 4)).isEmpty()
 
 
+def test_a_query_may_end_in_a_comment(spark):
+    database = database_with(dev_rows=frame(spark, "K int", [(1,)]))
+    assert rows_of(database.query(spark, "SELECT * FROM dev_rows -- all", "dev", slices=Slices("k", 2))) == [(1,)]
+
+
 def test_the_query_runs_in_the_database(spark):
     database = database_with(dev_rows=frame(spark, "K int", [(1,), (2,), (3,)]))
     only_in_derby = "SELECT k FROM {ENV}_rows ORDER BY k DESC FETCH FIRST ROW ONLY"

@@ -89,6 +89,11 @@ def test_a_join_chooses_columns_by_dataset_and_drops_empty_rows(spark):
     assert (joined.columns, rows_of(joined)) == (["id", "n", "k"], [(1, None, "left"), (2, 7, None)])
 
 
+def test_a_query_step_may_be_a_whole_statement(spark):
+    step = Query("twice", "WITH doubled AS (SELECT * FROM pairs WHERE k RLIKE 'a{2}') SELECT n FROM doubled;")
+    assert rows_of(step.apply({"pairs": frame(spark, PAIRS, [("a", 1), ("aa", 2)])})) == [(2,)]
+
+
 def test_names_that_differ_only_in_case_are_the_same_column(spark, table):
     datasets = {"a": frame(spark, "N int, K string", [(1, "left")]), "b": frame(spark, PAIRS, [("right", 1)])}
     assert Join("ab", "a", "b", ["n"], "outer").apply(datasets).columns == ["N", "K.a", "K.b"]

@@ -62,3 +62,10 @@ def test_moving_entries_keeps_what_they_replace_and_can_be_repeated(spark, tmp_p
     assert (names_in(tmp_path / "in"), names_in(tmp_path / "out")) == (["other.csv"], ["parts.csv", "resent.csv"])
     assert (tmp_path / "out/resent.csv").read_text() == "new\n"
     assert [kept.read_text() for kept in (tmp_path / "out/_replaced").iterdir()] == ["old\n"]
+
+
+def test_an_output_may_be_named_as_people_type_it(spark, tmp_path):
+    assert storage.split("report.csv") == (".", "report.csv")
+    for text in ("old", "new"):
+        storage.publish(spark, f"{tmp_path}/out/", lambda draft, name=text: write_file(draft, name))
+    assert (names_in(tmp_path / "out"), len(list(tmp_path.glob("_replaced/out_*/old")))) == (["new"], 1)

@@ -45,6 +45,8 @@ def test_standing_jobs_run_by_name(spark, sample_books, exchange, tmp_path):
     assert [record[3] for record in csv_records(exchange.delivery_path("prices_dev.csv"))] == ["A"]
     assert main(["run", "central_ledger", *arguments, "--books", sample_books, "--run-time", "2024-07-01"]) == 0
     assert names_in(exchange.input_folder("central")) == ["central_ledger_2024-07-01-00-00-00-000000.csv"]
+    with pytest.raises(ValueError, match="no other input"):
+        main(["run", "central_ledger", *arguments, "--input", str(tmp_path / "vendor")])
     with pytest.raises(SystemExit, match="choose from central_ledger"):
         main(["run", "central_unknown", *arguments])
 

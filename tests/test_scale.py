@@ -48,6 +48,8 @@ OPERATORS = {
     "update": lambda rows: updates.update_by_key(rows.fillna(-1), rows.fillna(-1), ["key"], ["value"], ["id"]),
     "outer join": lambda rows: joins.join_datasets(one_per_key(rows), rows, ["key"], "outer"),
     "running sum": lambda rows: ordering.with_running_sum(rows, "total", "value", ["key"], ["id"]),
+    "subtotals": lambda rows: ordering.with_running_sum(rows, "all", "value", [], ["id"], subtotals={"own": ["key"]}),
+    "next event": lambda rows: ordering.with_next_event(rows, "next", ["key"], ["id"], F.col("id") % 100 == 0),
     "global ordinal": lambda rows: ordering.with_ordinal(rows, "place", [], ["key", "id"]),
     "place in file": lambda rows: with_place_in_file(as_lines(rows), "place"),
     "profit and loss": lambda rows: profit_and_loss(as_lines(rows)),

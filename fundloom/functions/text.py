@@ -73,3 +73,18 @@ def decode_text(content: Column, encoding: Column) -> Column:
     has_mark = F.hex(F.substring(content, 1, 2)).isin("FEFF", "FFFE")
     marked = F.when(has_mark, content).otherwise(F.concat(F.lit(b"\xff\xfe"), content))
     return F.when(encoding == "utf-16", F.decode(marked, "UTF-16")).when(encoding.isNotNull(), content.cast("string"))
+
+
+def strict_json(text: Column) -> Column:
+    """The variant that `text` holds, or null unless it is exactly one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first element of
+    an array whose second one is its own hash, which no text can supply by itself.
+    """
+    seal = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def is_sealed(parsed: Column) -> Column:
+        return F.try_variant_get(parsed, "$[1]", "bigint") == seal
+
+    return F.try_variant_get(F.get(F.filter(F.array(pair), is_sealed), 0), "$[0]", "variant")

@@ -127,6 +127,16 @@ def move_entries(spark: SparkSession, names: Iterable[str], source: str, target:
         list(pool.map(move_entry, names))
 
 
+def change_extensions(spark: SparkSession, folder: str, extension: str) -> None:
+    """Give the parts that Spark has just written to `folder` an extension that its writers do not offer."""
+
+    def rename(name: str) -> None:
+        move(spark, f"{folder}/{name}", f"{folder}/{posixpath.splitext(name)[0]}{extension}")
+
+    with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+        list(pool.map(rename, entries(spark, folder)))
+
+
 @contextmanager
 def draft(spark: SparkSession, folder: str) -> Iterator[str]:
     """A new path in `folder` that Spark's readers ignore; whatever is left under it afterwards is discarded."""

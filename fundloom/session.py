@@ -29,6 +29,8 @@ SETTINGS = {
 }
 
 TRUE_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+# Keys of up to this size are worth broadcasting where that spares whole documents a shuffle.
+KEY_BROADCAST_BYTES = 32 << 20
 CONCURRENT_JOBS = 4
 
 Item = TypeVar("Item")
@@ -73,13 +75,29 @@ def materialize(rows: DataFrame, *, bulk: bool = False) -> DataFrame:
     compress a hundredfold, so they are stored uncompressed to make that a check of their true size. Pass `bulk` to
     compress rows that are never the small side of a join.
     """
+    return rows.sparkSession.read.schema(rows.schema).parquet(_store(rows, {} if bulk else TRUE_SIZE))
+
+
+def materialize_keys(keys: DataFrame) -> DataFrame:
+    """`materialize` the narrow side of a join whose other side has rows that are hundreds of times wider.
+
+    It is broadcast if its true size is at most `KEY_BROADCAST_BYTES`. Beyond that, and in a session that has turned
+    broadcasts off, the join shuffles both sides.
+    """
+    spark, folder = keys.sparkSession, _store(keys, TRUE_SIZE)
+    stored = spark.read.schema(keys.schema).parquet(folder)
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return stored.hint("broadcast") if allowed and storage.size(spark, folder) <= KEY_BROADCAST_BYTES else stored
+
+
+def _store(rows: DataFrame, options: Mapping[str, str]) -> str:
     spark, scope = rows.sparkSession, _SCOPE.get()
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else work_folder(spark, "intermediate")
-    rows.write.options(**({} if bulk else TRUE_SIZE)).parquet(folder)
+    rows.write.options(**options).parquet(folder)
     if not scope:
         file_system, location = storage.resolve(spark, folder)
         file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
 
 
 @contextmanager

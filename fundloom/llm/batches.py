@@ -50,6 +50,11 @@ def map_texts(rows: DataFrame, expand: Callable[[pa.RecordBatch], Iterator[pa.Re
     return rows.mapInArrow(apply, schema)
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """Python strings: empty for null, and with U+FFFD for bytes that are not UTF-8, which Spark lets through."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+
+
 def offsets_of(counts: np.ndarray | list[int]) -> np.ndarray:
     """Where each of consecutive runs with these lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.llm.batches import list_array, map_texts, per_text
+from fundloom.llm.batches import as_strings, list_array, map_texts, per_text
 from fundloom.llm.frames import in_sample
 from fundloom.llm.words import mix
 from fundloom.session import materialize
@@ -71,8 +71,7 @@ class Space:
         return bundle / np.linalg.norm(bundle)
 
     def profiles(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        return (self.profile(text.decode(errors="replace")) for text in raw)
+        return map(self.profile, as_strings(texts))
 
 
 @dataclass(frozen=True)

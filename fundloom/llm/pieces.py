@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from fundloom.llm.batches import BATCH_BYTES, binary_array, flat_bytes, limit_batches, offsets_of, slices
+from fundloom.llm.batches import BATCH_BYTES, as_strings, binary_array, flat_bytes, limit_batches, offsets_of, slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -152,8 +152,7 @@ class Encoder:
         self.joined[self.letter_of[pairs[0::2]], self.letter_of[pairs[1::2]]] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        marked = [self.mark(text.decode(errors="replace")) for text in raw]
+        marked = [self.mark(text) for text in as_strings(texts)]
         characters, text_starts = _code_points("".join(marked)), offsets_of([len(text) for text in marked])
         letters = self.letter_of.take(characters)
         is_start = np.ones(len(characters) + 1, bool)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.llm import languages, mixing, neighbours, passages, pieces, top_k, toxicity, warc
 from fundloom.llm.near_duplicates import Similarity, near_duplicate_groups
-from fundloom.session import work_folder
+from fundloom.session import materialize_keys, work_folder
 from fundloom.sources.tables import table_path
 
 # The sources get these weight curves in turn. Their areas are 5, 2 and 1: the first fades as the third comes in.
@@ -72,7 +72,7 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     labels = read_corpus_table(spark, corpus, "labels").where(~held_out).select("doc_id", "toxic")
     is_toxic = F.col("toxic") == 1
     prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
-    confirmed = documents.join(labels.where(is_toxic), "doc_id", "left_semi")
+    confirmed = documents.join(materialize_keys(labels.where(is_toxic).select("doc_id")), "doc_id", "left_semi")
     classifier = toxicity.train_classifier(confirmed, documents.where(~held_out), prior)
     score = toxicity.toxicity_score("text", classifier).alias("score")
     scored = documents.select("doc_id", held_out.alias("held_out"), score)

@@ -5,8 +5,9 @@ Unlabelled text is a mixture of toxic text, in a known share, and clean text. Th
 on the unlabelled text less that share of the loss on confirmed toxic text. Where this estimate falls below zero, the
 classifier has begun to memorise its examples, and training steps back.
 
-Spark draws the samples, finds the words and stems that are commoner in toxic text, and scores the corpus. Only the
-samples' hits on those terms are collected, for a logistic model that numpy fits.
+A feature says that a word or stem occurs in a text, that it is frequent there, or that it is frequent and repeated.
+Spark draws the samples, finds the features that are commoner in toxic text, and scores the corpus. Only the samples'
+hits on those features are collected, for a linear model that numpy fits.
 """
 
 import math
@@ -19,13 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.llm.batches import list_array, per_text, ragged
+from fundloom.llm.batches import as_strings, per_text, ragged
 from fundloom.llm.frames import in_sample
-from fundloom.llm.words import hash_bytes, split_words
+from fundloom.llm.words import hash_bytes, mix, split_words
 from fundloom.session import intermediate_scope, materialize
 
 # A word also counts under its first so many bytes, which stand for its stem.
 STEM_BYTES = (4, 6)
+# A word or stem is frequent in a text if it makes up one in this many words.
+FREQUENT_FROM = 250
+# The lowest two bits of a feature tell its three kinds apart; the others are the hash of its word or stem.
+KIND_BITS = 2
 # Words end at ASCII characters other than letters and digits, and at the spaces and punctuation of other blocks.
 SEPARATORS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -35,23 +40,25 @@ WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 class Training:
     """Bounds and rates for fitting a classifier.
 
-    About `max_examples` toxic and as many unlabelled texts are drawn at most, by their hash. Of the terms whose excess
-    in toxic text has a G statistic of `min_evidence`, the best `max_terms` get a weight, which `penalty` shrinks.
+    About `max_examples` toxic and as many unlabelled texts are drawn at most, by their hash. Of the features whose
+    excess in toxic text has a G statistic of `min_evidence`, the best `max_features` get a weight, which `penalty`
+    shrinks. Among so many, some reach that by chance, so a feature is only half trusted at `doubtful_evidence`.
     """
 
     max_examples: int = 10_000
-    max_terms: int = 1000
-    min_evidence: float = 15.0
-    penalty: float = 1e-4
-    steps: int = 500
+    max_features: int = 2000
+    min_evidence: float = 7.0
+    doubtful_evidence: float = 11.0
+    penalty: float = 1e-5
+    steps: int = 400
     learning_rate: float = 0.1
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A text's log-odds are `bias` plus the weight of each of the `terms` that it holds."""
+    """A text's log-odds are `bias` plus the weight of each of the `features` that it has."""
 
-    terms: np.ndarray
+    features: np.ndarray
     weights: np.ndarray
     bias: float
 
@@ -71,26 +78,31 @@ def train_classifier(
         counts = dict(examples.groupBy("toxic").count().collect())
         if len(counts) < 2:
             return Classifier(np.zeros(0, np.int64), np.zeros(0), math.log(prior / (1 - prior)))
-        terms = _telling_terms(examples, counts[True], counts[False], training)
-        hits = per_text("text", partial(_hits, terms), "array<int>").alias("hits")
+        features, trust = _telling_features(examples, counts[True], counts[False], training)
+        hits = per_text("text", partial(_hits, features), "array<int>").alias("hits")
         table = examples.select("toxic", F.xxhash64("text").alias("key"), hits).toArrow()
     table = table.sort_by([("toxic", "ascending"), ("key", "ascending")])
-    weights = fit_weights(table["hits"].combine_chunks(), table["toxic"].to_numpy(), len(terms), prior, training)
-    return Classifier(terms, weights[:-1], float(weights[-1]))
+    weights = fit_weights(table["hits"].combine_chunks(), table["toxic"].to_numpy(), trust, prior, training)
+    return Classifier(features, weights[:-1], float(weights[-1]))
 
 
 def toxicity_score(text: Column | str, classifier: Classifier) -> Column:
     """How likely each whole text is to be toxic, from 0 to 1.
 
-    A term counts once wherever it stands, so clean text around a toxic passage does not hide it. A null or empty text
-    has the lowest score. Each row is judged by its text alone, whatever its other columns and however often it occurs.
+    A null or empty text has the lowest score. Each row is judged by its text alone, whatever its other columns and
+    however often it occurs, so equal texts tie.
     """
     return per_text(text, partial(_scores, classifier), "double")
 
 
-def fit_weights(hits: pa.ListArray, is_toxic: np.ndarray, size: int, prior: float, training: Training) -> np.ndarray:
-    """Minimise the non-negative risk under logistic loss by Adam: the weights of `size` terms, and then the bias."""
-    example, term = pc.list_parent_indices(hits).to_numpy(), hits.flatten().to_numpy()
+def fit_weights(
+    hits: pa.ListArray, is_toxic: np.ndarray, trust: np.ndarray, prior: float, training: Training
+) -> np.ndarray:
+    """Minimise the non-negative risk under sigmoid loss by Adam: the weight of each feature, and then the bias.
+
+    A feature's weight moves more slowly and is shrunk harder the lower its `trust` is, which is between 0 and 1.
+    """
+    example, feature, size = pc.list_parent_indices(hits).to_numpy(), hits.flatten().to_numpy(), len(trust)
     # With these factors, sums over the examples estimate sums over the toxic and over the clean part of the corpus.
     as_toxic = prior * is_toxic / is_toxic.sum()
     as_clean = ~is_toxic / (~is_toxic).sum() - as_toxic
@@ -98,18 +110,16 @@ def fit_weights(hits: pa.ListArray, is_toxic: np.ndarray, size: int, prior: floa
     weights = np.append(np.zeros(size), math.log(prior / (1 - prior)))
     momentum, energy = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, training.steps + 1):
-        odds = weights[-1] + np.bincount(example, weights[term], len(hits))
-        chances = _logistic(odds)
-        if as_clean @ np.logaddexp(0, odds) >= 0:
-            slopes = as_toxic * (chances - 1) + as_clean * chances
-        else:
-            slopes = -as_clean * chances
-        gradient = np.append(np.bincount(term, slopes[example], size) + training.penalty, slopes.sum())
+        chances = _logistic(weights[-1] + np.bincount(example, weights[feature], len(hits)))
+        # The loss is the chance on clean text, and one less the chance on toxic text.
+        slopes = (as_clean - as_toxic if as_clean @ chances >= 0 else -as_clean) * chances * (1 - chances)
+        gradient = np.bincount(feature, slopes[example], size) + training.penalty / trust * weights[:-1]
+        gradient = np.append(gradient, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (gradient**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-        weights -= training.learning_rate * direction
-        # A term can only speak for toxicity.
+        weights -= training.learning_rate * np.append(trust, 1) * direction
+        # A feature can only speak for toxicity, so that no amount of clean text outweighs a toxic passage.
         weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 
@@ -119,53 +129,58 @@ def _sample(rows: DataFrame, toxic: bool, training: Training) -> DataFrame:
     return texts.where(in_sample("text", training.max_examples, rows.count()))
 
 
-def _telling_terms(examples: DataFrame, toxic: int, unlabelled: int, training: Training) -> np.ndarray:
-    """The terms that toxic examples hold more often than chance explains."""
-    found = examples.select("toxic", F.explode_outer(per_text("text", _distinct_terms, "array<long>")).alias("term"))
-    counts = found.groupBy("term").agg(F.count_if("toxic").alias("in_toxic"), F.count("term").alias("in_all"))
+def _telling_features(examples: DataFrame, toxic: int, unlabelled: int, training: Training) -> tuple[np.ndarray, ...]:
+    """The features that toxic examples have more often than the others, and how likely that is not by chance."""
+    found = examples.select("toxic", F.explode_outer(per_text("text", _features, "array<long>")).alias("feature"))
+    counts = found.groupBy("feature").agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
     in_toxic, in_all, everything = F.col("in_toxic"), F.col("in_all"), toxic + unlabelled
     evidence = 2 * (
         _log_likelihood(in_toxic, toxic)
         + _log_likelihood(in_all - in_toxic, unlabelled)
         - _log_likelihood(in_all, everything)
     )
-    telling = counts.where((in_all > 1) & (in_toxic * everything > in_all * toxic) & (evidence >= training.min_evidence))
-    best = telling.orderBy(evidence.desc(), "term").limit(training.max_terms)
-    return np.array([row.term for row in best.collect()], np.int64)
+    commoner = counts.dropna().where((in_toxic > 1) & (in_toxic * everything > in_all * toxic))
+    telling = commoner.withColumn("evidence", evidence).where(F.col("evidence") >= training.min_evidence)
+    best = telling.orderBy(F.desc("evidence"), "feature").limit(training.max_features).toArrow()
+    return best["feature"].to_numpy(), _logistic((best["evidence"].to_numpy() - training.doubtful_evidence) / 2)
 
 
-def _log_likelihood(holding: Column, texts: int) -> Column:
-    """Of `holding` out of `texts` holding a term, at the rate that fits them best."""
-    return sum(F.coalesce(count * F.log(count / texts), F.lit(0.0)) for count in (holding, texts - holding))
+def _log_likelihood(having: Column, texts: int) -> Column:
+    """Of `having` out of `texts` having a feature, at the rate that fits them best."""
+    return sum(F.coalesce(count * F.log(count / texts), F.lit(0.0)) for count in (having, texts - having))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and their stems, a row for each word, and the number of words in each text."""
-    valid = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
-    plain = pc.replace_substring_regex(pc.utf8_lower(pa.array(valid, pa.large_string())), WIDE_SEPARATORS, " ")
-    words = split_words(plain, SEPARATORS)
+def _features(texts: pa.Array, known: np.ndarray | None = None) -> pa.ListArray:
+    """The features of each text; with `known`, only those of the words and stems that these features are about."""
+    lowered = pc.utf8_lower(pa.array(as_strings(texts), pa.large_string()))
+    words = split_words(pc.replace_substring_regex(lowered, WIDE_SEPARATORS, " "), SEPARATORS)
     lengths = words.ends - words.starts
-    stems = [hash_bytes(words.data, words.starts, np.minimum(lengths, size)) for size in STEM_BYTES]
-    return np.column_stack([words.hashes(), *stems]).view(np.int64), words.counts()
-
+    stems = [mix(hash_bytes(words.data, words.starts, np.minimum(lengths, size)) + size) for size in STEM_BYTES]
+    terms = np.concatenate([words.hashes(), *stems]).view(np.int64) >> KIND_BITS
+    text = np.tile(ragged(words.counts())[0], 1 + len(stems))
 
-def _distinct_terms(texts: pa.Array) -> pa.ListArray:
-    terms, counts = _terms(texts)
-    return list_array([pc.unique(part.ravel()).to_numpy() for part in np.split(terms, np.cumsum(counts)[:-1])])
+    vocabulary = pc.unique(terms if known is None else known >> KIND_BITS)
+    term = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
+    pairs, counts = np.unique((text * len(vocabulary) + term)[term >= 0], return_counts=True)
+    text, term = np.divmod(pairs, max(len(vocabulary), 1))
+    frequent = counts * FREQUENT_FROM >= words.counts()[text]
+    pair, kind = np.nonzero(np.column_stack([counts > 0, frequent, frequent & (counts > 1)]))
+    return _lists_by_text(vocabulary.to_numpy()[term[pair]] << KIND_BITS | kind, text[pair], len(texts))
 
 
 def _hits(known: np.ndarray, texts: pa.Array) -> pa.ListArray:
-    """For each text, the places in `known` of the terms that it holds."""
-    terms, counts = _terms(texts)
-    places = pc.index_in(terms.ravel(), pa.array(known)).fill_null(-1).to_numpy().reshape(terms.shape)
-    word, kind = np.nonzero(places >= 0)
-    text, place = np.divmod(np.unique(ragged(counts)[0][word] * len(known) + places[word, kind]), max(len(known), 1))
-    offsets = np.searchsorted(text, np.arange(len(texts) + 1))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), place.astype(np.int32))
+    """For each text, the places in `known` of the features that it has."""
+    features = _features(texts, known)
+    places = pc.index_in(features.flatten(), pa.array(known)).fill_null(-1).to_numpy()
+    return _lists_by_text(places[places >= 0], pc.list_parent_indices(features).to_numpy()[places >= 0], len(texts))
+
+
+def _lists_by_text(values: np.ndarray, text: np.ndarray, count: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(count + 1)).astype(np.int32), values)
 
 
 def _scores(classifier: Classifier, texts: pa.Array) -> pa.Array:
-    hits = _hits(classifier.terms, texts)
+    hits = _hits(classifier.features, texts)
     evidence = np.bincount(pc.list_parent_indices(hits), classifier.weights[hits.flatten().to_numpy()], len(texts))
     return pa.array(_logistic(classifier.bias + evidence))
 

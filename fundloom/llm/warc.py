@@ -139,7 +139,7 @@ def _read(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 
 def _open(path: str) -> BufferedReader:
-    file_system, location = pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    file_system, location = pyarrow.fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
     return BufferedReader(file_system.open_input_file(location), BATCH_BYTES)
 
 

@@ -18,7 +18,7 @@ from fundloom.llm.frames import one_row_per_id, self_contained
 from fundloom.llm.words import word_count
 from fundloom.operators.joins import attach
 from fundloom.operators.ordering import Running, running, with_ordinal
-from fundloom.session import materialize
+from fundloom.session import materialize, materialize_keys
 
 # Points (progress, weight) between which a weight changes linearly.
 Curve = Sequence[tuple[float, float]]
@@ -73,7 +73,7 @@ def in_training_order(documents: DataFrame, plan: DataFrame, position: str = "po
     documents = one_row_per_id(documents, "doc_id", "text").drop(position)
     taken = plan.where(F.size("positions") > 0).select("doc_id", F.col("positions").alias(position))
     return (
-        documents.join(taken, "doc_id")
+        documents.join(materialize_keys(taken), "doc_id")
         .select(*map(quoted, documents.columns), F.explode(position).alias(position))
         .orderBy(position, "doc_id")
     )

@@ -1,21 +1,20 @@
 """Peer groups of funds with a similar sector mix, learned by k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundloom.books import CODES, BusinessCodes
 from fundloom.functions.numbers import ratio
 from fundloom.funds.snapshots import FUND
 from fundloom.instruments.master import sector_periods
 from fundloom.operators.groups import with_group_total
-from fundloom.operators.joins import join_periods
+from fundloom.operators.joins import attach, join_periods
+from fundloom.operators.ordering import with_ordinal
 from fundloom.session import materialize
 
-# Funds are grouped by this many of the most widely held sectors, with all others as one further dimension.
-MAX_DIMENSIONS = 512
-
 
 def sector_mix(holdings: DataFrame, class_members: DataFrame, codes: BusinessCodes = CODES) -> DataFrame:
     """Each `sector`'s `share` of the value of a fund's classified long lots; a lot counts once per period."""
@@ -29,23 +28,12 @@ def sector_mix(holdings: DataFrame, class_members: DataFrame, codes: BusinessCod
 
 
 def assign_peer_groups(mix: DataFrame, groups: int = 8, seed: int = 1) -> DataFrame:
-    """Each fund's `peer_group`, from 0."""
-    popularity = mix.groupBy("sector").count().orderBy(F.desc("count"), "sector")
-    sectors = [row.sector for row in popularity.take(MAX_DIMENSIONS)]
-    if not sectors:
-        return mix.select(FUND, F.lit(0).alias("peer_group"))
-    dimension = F.array_position(F.lit(sectors), F.col("sector")).cast("int").alias("dimension")
-    shares = F.map_from_entries(F.collect_list(F.struct("dimension", "share")))
-    vector = F.transform(F.sequence(F.lit(0), F.lit(len(sectors))), lambda place: F.zeroifnull(F.col("shares")[place]))
-    vectors = materialize(
-        mix.groupBy(FUND, dimension)
-        .agg(F.sum("share").alias("share"))
-        .groupBy(FUND)
-        .agg(shares.alias("shares"))
-        .select(FUND, array_to_vector(vector).alias("features"))
-        .sortWithinPartitions(FUND)
-    )
-    model = KMeans(k=groups, seed=seed, maxIter=50, predictionCol="peer_group").fit(vectors)
+    """Each fund's `peer_group`, from 0. There are no more groups than there are different mixes."""
+    vectors = materialize(_sparse_vectors(mix).sortWithinPartitions(FUND))
+    groups = vectors.select("features").distinct().limit(groups).count()
+    if groups < 2:
+        return vectors.select(FUND, F.lit(0).alias("peer_group"))
+    model = KMeans(k=groups, seed=seed, maxIter=50, solver="row", predictionCol="peer_group").fit(vectors)
     return model.transform(vectors).select(FUND, "peer_group")
 
 
@@ -75,3 +63,18 @@ def distances_to_mean(mix: DataFrame, assignments: DataFrame, means: DataFrame)
         .join(lengths, "peer_group")
         .selectExpr(FUND, "sectors", "peer_group", f"sqrt(held_difference + {lacking}) AS distance")
     )
+
+
+def _sparse_vectors(mix: DataFrame) -> DataFrame:
+    """Each fund's shares as `features`, with one dimension for every sector."""
+    sectors = materialize(with_ordinal(mix.select("sector").distinct(), "dimension", [], ["sector"]))
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "share")))
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(sectors.count()).alias("size"),
+        entries["dimension"].alias("indices"),
+        entries["share"].alias("values"),
+    )
+    # No built-in function makes a sparse vector, but the JSON reader does.
+    vector = F.from_json(F.to_json(F.struct(stored_form.alias("vector"))), StructType().add("vector", VectorUDT()))
+    return attach(mix, sectors, ["sector"]).groupBy(FUND).agg(vector["vector"].alias("features"))

@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from fundloom.books import AMOUNT, CODES, BusinessCodes
 from fundloom.ledger.entries import GROSS_AMOUNT, current_versions, is_income
+from fundloom.operators.ordering import lower_median
 
 HOLDING = ["fund_code", "iv_id"]
 PATTERN = ["days_in_season", "days_since"]
-# Counts of payment days are capped here, which bounds the model at 13 x 13 rows.
-MAX_DAYS = 12
-MAX_MULTIPLE = 200.0
-# A pattern with fewer examples is not trusted; its holdings are expected to repeat last year's season.
-MIN_EXAMPLES = 10
+# The belief that a holding repeats last year's season weighs as much as this many examples of its pattern.
+PRIOR_EXAMPLES = 2
 
 
 def daily_payments(transactions: DataFrame, codes: BusinessCodes = CODES) -> DataFrame:
@@ -34,10 +32,11 @@ def fit_income_model(payments: DataFrame, cutoff: date, half_years: int = 2) ->
     """Learn each pattern's `multiple` by replaying the last `half_years` before `cutoff`. Nothing later is seen."""
     starts = F.array(*(F.add_months(F.lit(cutoff), -6 * back) for back in range(1, half_years + 1)))
     examples = _histories(payments.where(F.col("ex_date") < cutoff), F.explode(starts)).dropna(subset="typical")
-    # In hundredths and up to a limit there are few distinct multiples, so their exact median takes little memory.
-    multiple = F.median(F.round(F.least(F.col("actual").cast("double") / F.col("typical"), F.lit(MAX_MULTIPLE)), 2))
-    fitted = examples.groupBy(PATTERN).agg(multiple.alias("multiple"), F.count("*").alias("examples"))
-    return fitted.where(F.col("examples") >= MIN_EXAMPLES)
+    multiples = examples.withColumn("multiple", F.col("actual").cast("double") / F.col("typical"))
+    count = F.col("group_rows")
+    shrunk = (count * F.col("median") + PRIOR_EXAMPLES * F.col("days_in_season")) / (count + PRIOR_EXAMPLES)
+    medians = lower_median(multiples, PATTERN, "multiple")
+    return medians.select(*PATTERN, shrunk.alias("multiple"), count.alias("examples"))
 
 
 def forecast_income(payments: DataFrame, model: DataFrame, cutoff: date) -> DataFrame:
@@ -71,8 +70,8 @@ def _histories(payments: DataFrame, start: Column) -> DataFrame:
         .groupBy(*HOLDING, "start")
         .agg(
             F.min("ex_date").alias("first_paid"),
-            F.least(F.count_if(within(-12, -6)), F.lit(MAX_DAYS)).alias("days_in_season"),
-            F.least(F.count_if(within(-6, 0)), F.lit(MAX_DAYS)).alias("days_since"),
+            F.count_if(within(-12, -6)).alias("days_in_season"),
+            F.count_if(within(-6, 0)).alias("days_since"),
             # There is one amount per day, so the exact median holds at most 366 values.
             F.median(F.when(within(-12, 0), F.col("amount"))).alias("typical"),
             total(within(-12, 0)).alias("last_year"),

@@ -45,19 +45,14 @@ def risk_features(run_log: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(features: DataFrame) -> PipelineModel:
-    """Fit the model on runs with known outcomes.
-
-    Runs with nearly the same features are counted first, so the iterations cost the same for a log of any length.
-    """
-    rounded = [F.round(name, 1).alias(name) for name in HISTORY_FEATURES]
-    counted = features.groupBy("failed", *CATEGORIES, *rounded).count()
+    """Fit the model on all runs with known outcomes, with the very features by which it will score."""
     # One neutral run of each outcome keeps the fit defined for a log that is empty or has only one of them.
-    neutral = features.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS failed", "1L AS count")
-    examples = stack([counted, neutral]).fillna(0.0, list(HISTORY_FEATURES))
+    neutral = features.sparkSession.range(2, numPartitions=1).selectExpr("id = 1 AS failed")
+    examples = stack([features, neutral]).fillna(0.0, list(HISTORY_FEATURES))
     stages = [
         FeatureHasher(inputCols=CATEGORIES, outputCol="categories", numFeatures=256),
         VectorAssembler(inputCols=[*HISTORY_FEATURES, "categories"], outputCol="features"),
-        LogisticRegression(family="binomial", weightCol="count", regParam=0.005, maxIter=25, tol=1e-4),
+        LogisticRegression(family="binomial", regParam=0.005, maxIter=25, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(examples.withColumn("label", F.col("failed").cast("double")))
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.names import column, quoted
 from fundloom.operators.joins import attach
+from fundloom.operators.ordering import with_ordinal
 from fundloom.session import materialize
 
 # Up to this rank, Spark cuts every group down before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
-MAX_TOP_ROWS = 1000
+WINDOW_TOP_ROWS = 1000
 
 
 def latest_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -21,8 +22,9 @@ def latest_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
 
 def top_rows(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each group, with their rank, from 1, in the column `name`."""
-    if not 0 < count <= MAX_TOP_ROWS:
-        raise ValueError(f"count must be from 1 to {MAX_TOP_ROWS}; rank longer lists with `with_ordinal`")
+    if count > WINDOW_TOP_ROWS:
+        first_rows = with_ordinal(rows, name, by, order).where(F.col(name) < count)
+        return first_rows.withColumn(name, (F.col(name) + 1).cast("int"))
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= count)
 

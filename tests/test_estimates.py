@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from fundloom.funds import peers
 from fundloom.funds import queries as funds
 from fundloom.funds import sql as funds_sql
 from fundloom.ledger import forecast
@@ -184,3 +185,44 @@ def test_risk_features_ignore_outcomes_of_the_same_or_a_later_time(spark):
 )
 def test_nothing_is_learned_from_empty_books(spark, empty_books, report):
     assert report(spark, empty_books).isEmpty()
+
+
+def peer_groups(spark, sectors_by_fund):
+    shares = [(fund, sector, 1 / len(held)) for fund, held in sectors_by_fund.items() for sector in held]
+    mix = frame(spark, "total_fund_code string, sector string, share double", shares)
+    return dict(rows_of(peers.assign_peer_groups(mix)))
+
+
+def test_funds_that_differ_only_in_rare_sectors_are_told_apart(spark):
+    common = [f"common {number}" for number in range(600)]
+    groups = peer_groups(spark, {"A": common, "B": common} | {f"R{number}": [f"rare {number}"] for number in range(6)})
+    assert groups["A"] == groups["B"] and len(set(groups.values())) == 7
+
+
+def test_there_are_no_more_groups_than_mixes(spark):
+    groups = peer_groups(spark, {f"F{fund}": [f"s{fund % 2} {number}" for number in range(65)] for fund in range(20)})
+    assert sorted(groups.values()) == [0] * 10 + [1] * 10 and groups["F0"] != groups["F1"]
+
+
+def test_a_weekly_payer_is_forecast_in_full(spark):
+    cutoff = date(2024, 1, 1)
+    weekly = [("F", 1, cutoff + timedelta(weeks=week), Decimal(100)) for week in range(-110, 26)]
+    payments = frame(spark, "fund_code string, iv_id bigint, ex_date date, amount decimal(28,2)", weekly)
+    [row] = forecast.forecast_income(payments, forecast.fit_income_model(payments, cutoff), cutoff).collect()
+    assert row.actual == 2600 and row.forecast == pytest.approx(2600, abs=50)
+
+
+def test_the_risk_model_is_fitted_on_what_it_scores(spark):
+    # The outcome shows only in the second decimal of a feature.
+    features = spark.range(400).selectExpr(
+        "id AS run_id",
+        "id % 2 = 0 AS failed",
+        "IF(failed, 0.04D, -0.04D) AS failure_log_odds",
+        *(f"0D AS {name}" for name in ("last_failed", "log_odds_after_failure")),
+        *(f"'same' AS {name}" for name in ("process_id", *risk.CATEGORIES)),
+    )
+    scored = risk.score_runs(features, risk.fit_risk_model(features))
+    assert rows_of(scored.selectExpr("failed", "risk > 0.9", "risk < 0.1").distinct()) == [
+        (False, False, True),
+        (True, True, False),
+    ]

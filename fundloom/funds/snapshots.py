@@ -1,5 +1,7 @@
 """Choosing among a fund's position snapshots, which are versioned by date, time and an official flag."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from fundloom.session import materialize
 FUND = "total_fund_code"
 FUND_DAY = [FUND, "position_date"]
 SNAPSHOT_KEY = [*FUND_DAY, "position_time", "official_yn"]
+# So many snapshot keys, of some fifty bytes each, may be broadcast.
+BROADCAST_KEYS = 200_000
 
 
 def valuation_snapshots(positions: DataFrame, codes: BusinessCodes = CODES) -> DataFrame:
@@ -44,8 +48,22 @@ def closing_snapshots(positions: DataFrame) -> DataFrame:
 
 
 def rows_of(positions: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The rows of the given snapshots. Pass materialized keys, so that few of them spare the rows a shuffle."""
-    return positions.join(snapshots, SNAPSHOT_KEY, "left_semi")
+    """The rows of the given snapshots, whose keys should be materialized.
+
+    Only the snapshots' dates are read. A few stale funds would still bring in all rows of their old dates, so the keys
+    of the least used dates are broadcast, and only the rows of the remaining dates can reach a shuffle.
+    """
+    # One row for each day of the calendar at most.
+    usage = sorted((count, day) for day, count in snapshots.groupBy("position_date").count().dropna().collect())
+    thin = sum(keys <= BROADCAST_KEYS for keys in accumulate(count for count, _ in usage))
+
+    def matching(days: list[tuple], *, broadcast: bool) -> DataFrame:
+        on_days = F.col("position_date").isin([day for _, day in days])
+        keys = snapshots.where(on_days)
+        return positions.where(on_days).join(F.broadcast(keys) if broadcast else keys, SNAPSHOT_KEY, "left_semi")
+
+    rows = matching(usage[:thin], broadcast=True)
+    return rows.union(matching(usage[thin:], broadcast=False)) if usage[thin:] else rows
 
 
 def closing_rows(positions: DataFrame) -> DataFrame:

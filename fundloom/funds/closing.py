@@ -1,34 +1,78 @@
 """Closing positions: kept current from incremental loads, and reconciled with the custodians' statements."""
 
+import uuid
+from collections.abc import Collection
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom import storage
 from fundloom.books import AMOUNT
 from fundloom.funds.snapshots import FUND, FUND_DAY, closing_rows, closing_snapshots, rows_of
 from fundloom.operators.columns import stack
 from fundloom.operators.joins import look_up
 from fundloom.session import materialize
-from fundloom.sinks.tables import PartitionedTable, StoredTable, is_committed
+from fundloom.sinks.tables import PartitionedTable, StoredTable, is_committed, list_commits
 
 RECONCILIATION_KEY = ["fund_code", "position_date", "isin"]
 MATCH = "MATCH"
+IS_COMPLETE = "position_time IS NOT NULL AND official_yn IS NOT NULL"
+# For each date, the last arrival that has been merged and the sum of the hashes of all rows up to it.
+CONSUMED_SCHEMA = "position_date date, until timestamp_ntz, checksum decimal(30,0)"
+
+
+def catch_up(
+    target: PartitionedTable, rejects: StoredTable, positions: DataFrame, cutoff: datetime | None, records: str
+) -> None:
+    """Merge the positions that arrived before `cutoff`, or ever, and that no earlier call has merged.
+
+    What a load consumes is recorded in the folder `records` under the label of its commit, so the record takes effect
+    together with the load. A date whose consumed rows have changed since, as by a back-dated arrival, is built anew.
+    """
+    spark, arrival = positions.sparkSession, F.col("loaded_at")
+    last_record = [f"{records}/{commit.label}" for commit in list_commits(spark, target.path)[-1:]]
+    # A record has one row for each day of the calendar at most.
+    consumed = F.broadcast(spark.read.schema(CONSUMED_SCHEMA).parquet(*last_record))
+    is_old = (arrival <= F.col("until")).eqNullSafe(True)
+    is_due = arrival < F.lit(cutoff.isoformat()).cast("timestamp_ntz") if cutoff else F.lit(True)
+    due = positions.join(consumed, "position_date", "left").where(is_old | is_due)
+
+    row_hash = F.xxhash64(*target.definition(spark).names).cast("decimal(20,0)")
+    totals = due.groupBy("position_date").agg(
+        F.max(arrival).alias("until"),
+        F.sum(row_hash).alias("checksum"),
+        F.bool_or(~is_old).alias("grown"),
+        (~F.sum(F.when(is_old, row_hash)).eqNullSafe(F.max(consumed["checksum"]))).alias("restated"),
+    )
+    label = f"load-{uuid.uuid4().hex}"
+    storage.publish_once(spark, f"{records}/{label}", totals.write.parquet)
+    changed = spark.read.schema(totals.schema).parquet(f"{records}/{label}").where("grown OR restated").collect()
+    if changed:
+        day, restated = F.col("position_date"), [row.position_date for row in changed if row.restated]
+        load = due.where(day.isin([row.position_date for row in changed]) & (~is_old | day.isin(restated)))
+        load = load.select(positions.columns)
+        # A stopped or restated load may have stored its rejects already.
+        new_rejects = due.where(f"NOT ({IS_COMPLETE})").select(positions.columns).exceptAll(rejects.read(spark))
+        merge_closing_positions(target, rejects, load.where(IS_COMPLETE).union(new_rejects), label, restated)
 
 
-def merge_closing_positions(target: PartitionedTable, rejects: StoredTable, load: DataFrame, label: str) -> None:
+def merge_closing_positions(
+    target: PartitionedTable, rejects: StoredTable, load: DataFrame, label: str, restated: Collection[date] = ()
+) -> None:
     """Merge a load into a table, partitioned by date, that holds the best snapshot so far of each fund and day.
 
     Rows of a better snapshot replace the stored ones, rows of the same snapshot are added and those of a worse one
-    are ignored. Rows without a time or a flag go to `rejects`. Only the dates that the load has are read and
-    written, and a load whose `label` was merged before changes nothing.
+    are ignored; on the `restated` dates the load replaces all. Rows without a time or a flag go to `rejects`. Only the
+    dates that the load has are read and written, and a load whose `label` was merged before changes nothing.
     """
     spark = load.sparkSession
     if is_committed(spark, target.path, label):
         return
-    complete = F.col("position_time").isNotNull() & F.col("official_yn").isNotNull()
-    rejects.append(load.where(~complete), label)
-    accepted = load.where(complete).select(target.definition(spark).names)
-    dates = [row.position_date for row in accepted.select("position_date").distinct().collect()]
-    stored = target.read(spark).where(F.col("position_date").isin(dates))
+    rejects.append(load.where(f"NOT ({IS_COMPLETE})"), label)
+    accepted = load.where(IS_COMPLETE).select(target.definition(spark).names)
+    dates = {row.position_date for row in accepted.select("position_date").distinct().collect()}
+    stored = target.read(spark).where(F.col("position_date").isin(sorted(dates.difference(restated))))
     target.replace_partitions(closing_rows(stored.unionByName(accepted)), label)
 
 

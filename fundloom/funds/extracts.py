@@ -88,26 +88,36 @@ def position_extract(books: Books, snapshots: DataFrame, as_of: date, codes: Bus
     return lines.select(*POSITION_COLUMNS, weight.alias("portfolio_weight")).orderBy(FUND, "stock_name")
 
 
-def assets_under_management(books: Books, snapshots: DataFrame, codes: BusinessCodes = CODES) -> DataFrame:
+def assets_under_management(
+    books: Books, snapshots: DataFrame, codes: BusinessCodes = CODES, cash: DataFrame | None = None
+) -> DataFrame:
     """`investment`, `cash` and their sum `aum` at each snapshot, in the fund's currency.
 
     Unlike in the position extract, identical lots all count. A snapshot needs a holding and exactly one cash balance;
-    `conflicting_cash` lists those that have several.
+    `conflicting_cash` lists those that have several. Pass `cash` if the `snapshot_cash` is at hand already.
     """
+    cash = snapshot_cash(books, snapshots) if cash is None else cash
     holdings = holdings_of(books.positions, snapshots, codes)
     matched = join_periods(holdings, counted_periods(books, codes), ["iv_id"], "position_date")
     investments = matched.groupBy(FUND_DAY).agg(F.expr("sum(market_value * matches)").cast(AMOUNT).alias("investment"))
     total = (F.col("investment") + F.col("cash")).cast(AMOUNT)
     return (
-        investments.join(_snapshot_cash(books, snapshots).where(F.col("balances") == 1), FUND_DAY)
+        investments.join(cash.where(F.col("balances") == 1), FUND_DAY)
         .join(books.funds.select(F.col("code").alias(FUND), "ccy_code_base"), FUND)
         .select(*FUND_DAY, "ccy_code_base", "investment", "cash", total.alias("aum"))
     )
 
 
-def conflicting_cash(books: Books, snapshots: DataFrame) -> DataFrame:
-    """The snapshots for which the books hold several different cash `balances`."""
-    return _snapshot_cash(books, snapshots).where(F.col("balances") > 1).drop("cash")
+def snapshot_cash(books: Books, snapshots: DataFrame) -> DataFrame:
+    """The number of different cash `balances` that the books hold for each snapshot, and its `cash` if there is one."""
+    cash = F.max(F.col("investable") + F.col("uninvestable")).cast(AMOUNT)
+    balances = cash_of(books.cash_components, snapshots)
+    return balances.groupBy(FUND_DAY).agg(F.count("*").alias("balances"), cash.alias("cash"))
+
+
+def conflicting_cash(cash: DataFrame) -> DataFrame:
+    """The snapshots whose `snapshot_cash` has several different `balances`."""
+    return cash.where(F.col("balances") > 1).drop("cash")
 
 
 def with_aum_document(assets: DataFrame) -> DataFrame:
@@ -166,9 +176,3 @@ def account_extract(funds: DataFrame, as_of: date, codes: BusinessCodes = CODES)
         .withColumn("lei", F.explode_outer(entities["lei"]))
         .select("code", "name", "lei", F.explode_outer(classes["isin"]).alias("isin"))
     )
-
-
-def _snapshot_cash(books: Books, snapshots: DataFrame) -> DataFrame:
-    cash = F.max(F.col("investable") + F.col("uninvestable")).cast(AMOUNT)
-    balances = cash_of(books.cash_components, snapshots)
-    return balances.groupBy(FUND_DAY).agg(F.count("*").alias("balances"), cash.alias("cash"))

@@ -1,7 +1,9 @@
 """The nightly run: all four fund extracts as one consistent, dated set of tables."""
 
-from dataclasses import replace
+import uuid
+from dataclasses import fields, replace
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from fundloom.funds.extracts import account_extract, assets_under_management, in
 from fundloom.funds.snapshots import FUND, latest_snapshots, rows_of
 from fundloom.operators.columns import stack
 from fundloom.plans.run_log import RunLog
-from fundloom.session import intermediate_scope, materialize, side_by_side
+from fundloom.session import intermediate_scope, listing_in_bulk, materialize, side_by_side
 
 # Each published table with its fund column and the amount that its control total sums.
 CONTROL_COLUMNS = {
@@ -26,12 +28,13 @@ CONTROL_COLUMNS = {
 def publish_extracts(books: Books, as_of: date, location: str, codes: BusinessCodes = CODES) -> None:
     """Write the extracts to `<location>/as_of=<date>/<table>`, where readers find all four or none.
 
-    The tables are gathered in a hidden folder, so a restart writes only the missing ones. Publishing a date again
-    replaces its set and keeps the earlier one.
+    The tables are gathered in a hidden folder that is named after the books' files. A restart on the same files writes
+    only the missing tables, and one on changed files starts afresh. Publishing a date again replaces its set and
+    keeps the earlier one.
     """
     spark = books.positions.sparkSession
-    pending = f"{location}/_pending-{as_of}"
     with RunLog(f"{location}/run_log").run(spark, "fund_extracts", "extract"), intermediate_scope(spark):
+        pending = f"{location}/_pending-{as_of}-{_edition(books, codes)}"
         snapshots = materialize(latest_snapshots(books.positions, codes))
         # Two extracts need the latest lots, which are a small part of the history.
         latest = replace(books, positions=materialize(rows_of(books.positions, snapshots), bulk=True))
@@ -70,3 +73,16 @@ def control_totals(spark: SparkSession, location: str, as_of: date) -> DataFrame
         ]
     )
     return rows.select("extract_name", F.lit(as_of).alias("as_of"), "row_count", "fund_count", "total")
+
+
+def _edition(books: Books, codes: BusinessCodes) -> str:
+    """A hash of the codes and of the name, size and modification time of every file of the books."""
+    spark = books.positions.sparkSession
+    tables = [getattr(books, table.name) for table in fields(books)]
+    paths = {storage.literal_path(unquote(uri)) for table in tables for uri in table.inputFiles()}
+    if not paths:
+        return uuid.uuid4().hex
+    with listing_in_bulk(spark):
+        files = spark.read.format("binaryFile").load(sorted(paths))
+    state = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.xxhash64(state, F.lit(repr(codes))))).first()[0]

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,8 +54,9 @@ def fund_aum(
     """Assets under management at each fund's latest snapshot. Funds with conflicting cash go to a report instead."""
     tables, snapshots = _latest(spark, books, codes, fund)
     output = output or work_folder(spark, "assets")
-    publish_delimited(extracts.conflicting_cash(tables, snapshots), f"{output}/conflicting_cash.csv")
-    return extracts.assets_under_management(tables, snapshots, codes).drop("position_date")
+    balances = materialize(extracts.snapshot_cash(tables, snapshots))
+    publish_delimited(extracts.conflicting_cash(balances), f"{output}/conflicting_cash.csv")
+    return extracts.assets_under_management(tables, snapshots, codes, balances).drop("position_date")
 
 
 def fund_aum_json(spark: SparkSession, books: str, fund: str | None = None, output: str | None = None) -> DataFrame:
@@ -166,14 +166,16 @@ def fund_peer_clusters(spark: SparkSession, books: str, groups: int = 8, output:
 def positions_incremental_merge(
     spark: SparkSession, books: str, cutoffs: Sequence[datetime] = LOAD_CUTOFFS, output: str | None = None
 ) -> DataFrame:
-    """Build the table of closing positions load by load, where `cutoffs` divide the rows by their arrival."""
+    """Build the table of closing positions load by load, where `cutoffs` divide the rows by their arrival.
+
+    A rerun with the same `output` merges only the rows that no earlier load has taken, whatever its cutoffs.
+    """
     output = output or work_folder(spark, "closing")
     positions = read_table(spark, books, "positions")
     target = PartitionedTable(f"{output}/positions", positions.select(CLOSING_COLUMNS).schema, "position_date")
     rejects = StoredTable(f"{output}/rejects", positions.schema)
-    before = [F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz") for cutoff in cutoffs]
-    for number, (earlier, by_now) in enumerate(pairwise([F.lit(False), *before, F.lit(True)]), start=1):
-        closing.merge_closing_positions(target, rejects, positions.where(by_now & ~earlier), f"load-{number}")
+    for cutoff in [*sorted(cutoffs), None]:
+        closing.catch_up(target, rejects, positions, cutoff, f"{output}/consumed")
     return target.read(spark)
 
 

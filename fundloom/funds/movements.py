@@ -1,5 +1,6 @@
 """What happens to a fund's holdings from one closing snapshot to its next."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,25 +55,38 @@ def quantity_changes(positions: DataFrame) -> DataFrame:
 def performance(positions: DataFrame) -> DataFrame:
     """Split each change in the value of a fund's instruments into a `price_effect` and a `trading_effect`.
 
-    The price effect is what the opening quantities gained, for the instruments that are valued on both days. Over
-    their opening value it gives the `period_return`, which purchases and sales do not distort. `cumulative_return`
-    chains the known returns above -100%, and `drawdown` is how far that chain is below its peak.
+    An instrument's price is that of its lots that have both a value, which may be zero, and a quantity. The price
+    effect is what the priced opening lots gained, where there is a price on both days. The trading effect is the change
+    in quantity at the closing price, or else at the opening one. What remains, because lots got or lost their value, is
+    the `unpriced_effect`. The price effect over the opening value of its lots is the `period_return`.
+    `cumulative_return` chains the known returns, and `drawdown` is how far that chain is below its peak. After a loss
+    of everything, both stay at -100%.
     """
-    holdings = beside_previous_day(positions, {"quantity": F.col("mid_position"), "value": market_value()})
-    held_throughout = F.expr("0 NOT IN (previous_quantity, quantity, previous_value, value)")
-    gain = rounded_quotient(F.expr("previous_quantity * value"), F.col("quantity"), 2) - F.col("previous_value")
+    quantity, value = F.col("mid_position"), market_value()
+    priced = {"units": F.when(value.isNotNull(), quantity), "worth": F.when(quantity.isNotNull(), value)}
+    holdings = beside_previous_day(positions, {"quantity": quantity, "value": value, **priced})
+
+    def valued(amount: str) -> Column:
+        prices = [(F.col(f"{side}worth"), F.col(f"{side}units")) for side in ("", "previous_")]
+        return F.coalesce(*(rounded_quotient(F.col(amount) * worth, units, 2) for worth, units in prices), F.lit(0))
+
+    priced_twice = F.expr("0 NOT IN (previous_units, units)")
+    gain = F.when(priced_twice, valued("previous_units") - F.col("previous_worth")).otherwise(0)
     periods = holdings.groupBy(*FUND_DAY, "previous_date").agg(
         F.sum("previous_value").cast(AMOUNT).alias("opening_value"),
         F.sum("value").cast(AMOUNT).alias("closing_value"),
-        F.sum(F.when(held_throughout, gain).otherwise(0)).cast(AMOUNT).alias("price_effect"),
-        F.sum(F.when(held_throughout, F.col("previous_value"))).alias("invested"),
+        F.sum(gain).cast(AMOUNT).alias("price_effect"),
+        F.sum(valued("quantity") - valued("previous_quantity")).cast(AMOUNT).alias("trading_effect"),
+        F.sum(F.when(priced_twice, F.col("previous_worth"))).alias("invested"),
     )
     days = Window.partitionBy(FUND).orderBy("position_date")
-    growth = F.col("log_growth")
+    ruined = F.bool_or(F.col("period_return") <= -1).over(days)
+    chained = F.when(ruined, -math.inf).otherwise(F.sum(F.zeroifnull(F.log1p("period_return"))).over(days))
+    growth, rest = F.col("log_growth"), F.expr("closing_value - opening_value - price_effect - trading_effect")
     return (
-        periods.withColumn("trading_effect", F.expr("closing_value - opening_value - price_effect").cast(AMOUNT))
+        periods.withColumn("unpriced_effect", rest.cast(AMOUNT))
         .withColumn("period_return", F.when(F.col("invested") > 0, ratio(F.col("price_effect"), F.col("invested"))))
-        .withColumn("log_growth", F.sum(F.zeroifnull(F.log1p("period_return"))).over(days))
+        .withColumn("log_growth", chained)
         .withColumn("cumulative_return", F.expm1(growth))
         .withColumn("drawdown", F.expm1(growth - F.greatest(F.max(growth).over(days), F.lit(0))))
         .drop("invested", "log_growth")

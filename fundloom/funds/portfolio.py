@@ -82,7 +82,7 @@ def closest_funds(weights: DataFrame, count: int = 5) -> DataFrame:
 def issuer_concentration(holdings: DataFrame, vehicles: DataFrame, limits: IssuerLimits = UCITS_LIMITS) -> DataFrame:
     """How much of each fund's long lots its largest issuer and all its large issuers make up, against the limits.
 
-    Lots without a known issuer count towards the fund's value, but towards no issuer.
+    Lots without a known issuer count towards the fund's value, but towards no issuer; a fund may have none.
     """
     issuers = vehicles.selectExpr("id AS iv_id", "issuer")
     named = holdings.where(F.col("market_value") > 0).join(issuers, "iv_id", "left")
@@ -90,10 +90,10 @@ def issuer_concentration(holdings: DataFrame, vehicles: DataFrame, limits: Issue
     value, total, largest, large = F.col("value"), F.col("total"), F.col("largest"), F.col("large")
     return (
         with_group_total(values, "total", "value", [FUND])
-        .dropna(subset="issuer")
+        .withColumn("value", F.when(F.col("issuer").isNotNull(), value).otherwise(0))
         .groupBy(FUND, "total")
         .agg(
-            F.count("*").alias("issuers"),
+            F.count("issuer").alias("issuers"),
             F.min_by("issuer", F.struct(-value, "issuer")).alias("largest_issuer"),
             F.max(value).alias("largest"),
             F.sum(F.when(value * 100 > total * limits.large, value).otherwise(0)).alias("large"),

@@ -212,44 +212,53 @@ TOP_HOLDINGS = f"""
 CONSECUTIVE_HOLDINGS = f"""
     WITH quantities AS (
         SELECT total_fund_code, position_date, iv_id, sum(coalesce(mid_position, 0))::DECIMAL(28,2) AS held,
-               sum({VALUE})::DECIMAL(28,2) AS worth
+               sum({VALUE})::DECIMAL(28,2) AS worth,
+               nullif(sum(mid_position) FILTER ({VALUE} IS NOT NULL), 0)::DECIMAL(28,2) AS priced_units,
+               (sum({VALUE}) FILTER (mid_position IS NOT NULL))::DECIMAL(28,2) AS priced_worth
         FROM ({_closing("(SELECT * FROM positions WHERE iv_id IS NOT NULL)")}) GROUP BY ALL
     ), days AS (
         SELECT *, lag(position_date) OVER (PARTITION BY total_fund_code ORDER BY position_date) AS previous_date
         FROM (SELECT DISTINCT total_fund_code, position_date FROM quantities) QUALIFY previous_date IS NOT NULL
     ), earlier AS (
-        SELECT days.*, iv_id, held, worth FROM days
+        SELECT days.*, iv_id, held, worth, priced_units, priced_worth FROM days
         JOIN quantities q ON q.total_fund_code = days.total_fund_code AND q.position_date = previous_date
     ), later AS (
         SELECT * FROM days JOIN quantities USING (total_fund_code, position_date)
     )
     SELECT total_fund_code, position_date, iv_id, previous_date,
            coalesce(earlier.held, 0) AS previous_quantity, coalesce(later.held, 0) AS quantity,
-           coalesce(earlier.worth, 0) AS previous_value, coalesce(later.worth, 0) AS new_value
+           coalesce(earlier.worth, 0) AS previous_value, coalesce(later.worth, 0) AS new_value,
+           earlier.priced_units AS old_units, earlier.priced_worth AS old_worth, later.priced_units AS new_units,
+           coalesce(new_units, old_units) AS last_units,
+           if(new_units IS NULL, old_worth, later.priced_worth) AS last_worth
     FROM earlier FULL JOIN later USING (total_fund_code, position_date, iv_id, previous_date)
 """
 
 POSITION_CHANGES = f"""
-    SELECT * EXCLUDE (previous_value, new_value),
+    SELECT total_fund_code, position_date, iv_id, previous_date, previous_quantity, quantity,
            CASE WHEN previous_quantity = 0 THEN 'OPEN' WHEN quantity = 0 THEN 'CLOSE'
                 WHEN quantity > previous_quantity THEN 'INCREASE' ELSE 'DECREASE' END AS change_type
     FROM ({CONSECUTIVE_HOLDINGS}) WHERE previous_quantity <> quantity
 """
 
-REVALUED = _whole_quotient(f"{_cents('previous_quantity')} * {_cents('new_value')}", _cents("quantity")) + " * 0.01"
+
+def _valued(quantity: str) -> str:
+    return _whole_quotient(f"{_cents(quantity)} * {_cents('last_worth')}", _cents("last_units")) + " * 0.01"
+
+
 FUND_PERFORMANCE = f"""
     WITH periods AS (
         SELECT total_fund_code, position_date, previous_date, sum(previous_value)::DECIMAL(28,2) AS opening_value,
                sum(new_value)::DECIMAL(28,2) AS closing_value,
-               sum(if(kept, {REVALUED} - previous_value, 0))::DECIMAL(28,2) AS price_effect,
-               (closing_value - opening_value - price_effect)::DECIMAL(28,2) AS trading_effect,
-               price_effect / nullif(greatest(sum(previous_value) FILTER (kept), 0), 0) AS period_return
-        FROM (
-            SELECT *, previous_quantity <> 0 AND quantity <> 0 AND previous_value <> 0 AND new_value <> 0 AS kept
-            FROM ({CONSECUTIVE_HOLDINGS})
-        ) GROUP BY total_fund_code, position_date, previous_date
+               sum(if(kept, {_valued("old_units")} - old_worth, 0))::DECIMAL(28,2) AS price_effect,
+               coalesce(sum({_valued("quantity")} - {_valued("previous_quantity")}), 0)::DECIMAL(28,2)
+                   AS trading_effect,
+               (closing_value - opening_value - price_effect - trading_effect)::DECIMAL(28,2) AS unpriced_effect,
+               price_effect / nullif(greatest(sum(old_worth) FILTER (kept), 0), 0) AS period_return
+        FROM (SELECT *, old_units IS NOT NULL AND new_units IS NOT NULL AS kept FROM ({CONSECUTIVE_HOLDINGS}))
+        GROUP BY total_fund_code, position_date, previous_date
     ), chained AS (
-        SELECT *, product(if(period_return > -1, 1 + period_return, 1))
+        SELECT *, product(greatest(1 + coalesce(period_return, 0), 0))
                   OVER (PARTITION BY total_fund_code ORDER BY position_date) AS growth
         FROM periods
     )
@@ -271,15 +280,15 @@ MISSING_INCOME = f"""
 """
 
 ISSUER_CONCENTRATION = f"""
-    SELECT total_fund_code, count(*) AS issuers, first(issuer ORDER BY held DESC, issuer) AS largest_issuer,
+    SELECT total_fund_code, count(issuer) AS issuers, first(issuer ORDER BY held DESC, issuer) AS largest_issuer,
            max(held) / total AS largest_share, sum(if(held * 20 > total, held, 0)) / total AS large_issuers_share,
            max(held) * 10 > total OR sum(if(held * 20 > total, held, 0)) * 5 > total * 2 AS in_breach
     FROM (
-        SELECT total_fund_code, issuer, sum(market_value) AS held,
-               sum(held) OVER (PARTITION BY total_fund_code) AS total
+        SELECT total_fund_code, issuer, if(issuer IS NULL, 0, sum(market_value)) AS held,
+               sum(sum(market_value)) OVER (PARTITION BY total_fund_code) AS total
         FROM ({LATEST_HOLDINGS}) LEFT JOIN investment_vehicles ON id = iv_id
         WHERE market_value > 0 GROUP BY total_fund_code, issuer
-    ) WHERE issuer IS NOT NULL GROUP BY total_fund_code, total
+    ) GROUP BY total_fund_code, total
 """
 
 HOLDINGS_EXCLUSION_AUDIT = f"""

@@ -158,7 +158,12 @@ AMOUNT_DIFFERENCES = """
 """
 
 SETTLEMENT_DEADLINES = """
-    SELECT id, trade_date + 2 AS due_date, settlement_date > due_date AS is_late FROM fund_transactions
+    SELECT id,
+           CASE WHEN transaction_type IN ('BUY', 'SELL') THEN trade_date + 2
+                WHEN transaction_type IN ('DV', 'FD', 'IN') THEN ex_date + 45
+                WHEN transaction_type = 'FEE' THEN trade_date + 30 END AS due_date,
+           settlement_date > due_date AS is_late
+    FROM fund_transactions
 """
 
 PRINTED_DATES = """
@@ -172,10 +177,11 @@ ISSUER_SPELLINGS = """
     FROM fund_transactions t JOIN investment_vehicles v ON v.id = t.iv_id
 """
 
-SETTLEMENTS_WITH_CASH = """
-    SELECT fund_code, position_date, position_time, pending_cash, settling
+SETTLEMENTS_WITH_CASH = f"""
+    SELECT fund_code, position_date, position_time, pending_cash, ccy_code_price, settling
     FROM cash_components JOIN (
-        SELECT fund_code, settlement_date AS position_date, sum(unconverted_gross_amount)::DECIMAL(28,2) AS settling
-        FROM fund_transactions GROUP BY ALL
+        SELECT fund_code, settlement_date AS position_date, ccy_code_price,
+               sum(unconverted_gross_amount)::DECIMAL(28,2) AS settling
+        FROM ({CURRENT_VERSIONS}) WHERE tst_code <> 'VOID' GROUP BY ALL
     ) USING (fund_code, position_date)
 """

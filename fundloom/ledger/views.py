@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundloom.books import DEFAULT_AS_OF
+from fundloom.books import CODES, DEFAULT_AS_OF
 from fundloom.functions.dates import format_day
 from fundloom.funds.extracts import group_members, within_lookback
-from fundloom.ledger.entries import CHAIN, GROSS_AMOUNT, is_income
+from fundloom.ledger.entries import CHAIN, GROSS_AMOUNT, current_versions, is_income
 from fundloom.operators.groups import latest_rows, mark_repeats
 from fundloom.operators.joins import join_datasets
 from fundloom.operators.validation import Rule, flag_violations, list_violations
@@ -66,9 +66,19 @@ def amount_differences(spark: SparkSession, books: str) -> DataFrame:
     return _ledger(spark, books).select("id", priced.alias("priced_amount"), difference.alias("difference"))
 
 
-def settlement_deadlines(spark: SparkSession, books: str, days: int = 2) -> DataFrame:
-    """The day by which each transaction should have settled, and whether it settled later."""
-    due = F.date_add("trade_date", days)
+def settlement_deadlines(
+    spark: SparkSession, books: str, trade_days: int = 2, income_days: int = 45, fee_days: int = 30
+) -> DataFrame:
+    """The day by which each transaction should have settled, and whether it settled later.
+
+    Trades and fees count from their trade date, and income from its ex-date. Other types have no deadline.
+    """
+    kind = F.col("transaction_type")
+    due = (
+        F.when(kind.isin(*CODES.trade_types), F.date_add("trade_date", trade_days))
+        .when(kind.isin(*CODES.income_types), F.date_add("ex_date", income_days))
+        .when(kind == CODES.fee_type, F.date_add("trade_date", fee_days))
+    )
     return _ledger(spark, books).select("id", due.alias("due_date"), (F.col("settlement_date") > due).alias("is_late"))
 
 
@@ -86,11 +96,13 @@ def issuer_spellings(spark: SparkSession, books: str) -> DataFrame:
 
 
 def settlements_with_cash(spark: SparkSession, books: str) -> DataFrame:
-    """Each cash row beside the net amount that its fund's transactions settle on that day, where there are any."""
-    daily = _ledger(spark, books).groupBy("fund_code", "settlement_date").agg(F.sum(GROSS_AMOUNT).alias("settling"))
+    """Each cash row beside the net amount that its fund's current, unvoided entries settle that day, by currency."""
+    by = ["fund_code", "settlement_date", "ccy_code_price"]
+    entries = current_versions(_ledger(spark, books), [*by, GROSS_AMOUNT], F.col("tst_code") != CODES.void_status)
+    daily = entries.groupBy(by).agg(F.sum(GROSS_AMOUNT).alias("settling"))
     keys = ["fund_code", ("position_date", "settlement_date")]
     joined = join_datasets(read_table(spark, books, "cash_components"), daily, keys)
-    return joined.select("fund_code", "position_date", "position_time", "pending_cash", "settling")
+    return joined.select("fund_code", "position_date", "position_time", "pending_cash", "ccy_code_price", "settling")
 
 
 def _ledger(spark: SparkSession, books: str) -> DataFrame:

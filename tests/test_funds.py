@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import fields, replace
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundloom.books import CODES, Books
-from fundloom.funds import extracts, holdings, movements, portfolio, queries
+from fundloom.funds import extracts, holdings, movements, portfolio, publish, queries
 from fundloom.funds.closing import merge_closing_positions
 from fundloom.funds.publish import control_totals, publish_extracts
 from fundloom.funds.snapshots import latest_snapshots
+from fundloom.ledger import views as ledger_views
 from fundloom.plans.run_log import RunLog
 from fundloom.sinks.tables import PartitionedTable, StoredTable
-from fundloom.sources.tables import CASH_AMOUNTS, SCHEMAS
+from fundloom.sources.tables import CASH_AMOUNTS, SCHEMAS, table_path
 from tests.support import frame, names_in, parts_of, rows_of, values_of
 
 YESTERDAY, TODAY = date(2024, 6, 30), date(2024, 7, 1)
@@ -114,7 +115,8 @@ def test_assets_need_exactly_one_cash_balance(spark):
     assert assets_of(books_with(spark, cash_components=[])) == []
     conflicting = books_with(spark, cash_components=[CASH, CASH | {"repos": Decimal(1)}])
     assert assets_of(conflicting) == []
-    assert rows_of(extracts.conflicting_cash(conflicting, latest_snapshots(conflicting.positions))) == [("F", TODAY, 2)]
+    cash = extracts.snapshot_cash(conflicting, latest_snapshots(conflicting.positions))
+    assert rows_of(extracts.conflicting_cash(cash)) == [("F", TODAY, 2)]
 
 
 def test_the_date_and_the_codes_are_parameters(spark):
@@ -140,7 +142,7 @@ def test_a_purchase_changes_the_value_but_not_the_return(spark):
     lots = [lot(date(2024, 6, 29), 10, 100), lot(YESTERDAY, 30, 330), lot(TODAY, 30, 165)]
     rise, fall = rows_of(movements.performance(frame(spark, "positions", lots)))
     assert (rise[3:7], fall[3:7]) == ((100, 330, 10, 220), (330, 165, -165, 0))
-    assert rise[7:] + fall[7:] == pytest.approx([0.1, 0.1, 0, -0.5, -0.45, -0.5])
+    assert rise[7:] + fall[7:] == pytest.approx([0, 0.1, 0.1, 0, 0, -0.5, -0.45, -0.5])
 
 
 def test_income_is_missed_only_by_funds_that_held_throughout(spark):
@@ -206,3 +208,87 @@ def test_a_load_of_closing_positions_touches_only_its_dates_and_only_once(spark,
         merge_closing_positions(target, rejects, frame(spark, "positions", [LOT | lot for lot in loads[label]]), label)
     assert (values_of(target.read(spark), "iv_id"), values_of(rejects.read(spark), "iv_id")) == ([1, 3, 3], [4])
     assert len(list(Path(target.path).glob(f"*/position_date={YESTERDAY}"))) == 1
+
+
+def add_rows(spark, books, **tables):
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.mode("append").parquet(table_path(str(books), name))
+
+
+def test_closing_positions_equal_one_load_however_the_books_grow_and_the_cutoffs_change(spark, tmp_path):
+    def arrived(iv_id, month, **more):
+        return LOT | {"iv_id": iv_id, "loaded_at": datetime(2024, month, 1)} | more
+
+    def merged(*months):
+        cutoffs = [datetime(2024, month, 15) for month in months]
+        table = queries.positions_incremental_merge(spark, str(tmp_path), cutoffs, str(tmp_path / "out"))
+        return values_of(table, "iv_id")
+
+    add_rows(spark, tmp_path, positions=[arrived(1, 1), arrived(2, 3), arrived(9, 1, official_yn=None)])
+    assert merged() == merged(1, 2) == [1, 2]
+    add_rows(spark, tmp_path, positions=[arrived(3, 5), arrived(4, 1, position_date=YESTERDAY)])
+    assert merged(2) == [1, 2, 3, 4]
+    add_rows(spark, tmp_path, positions=[arrived(1, 1)])
+    assert merged(2) == [1, 1, 2, 3, 4]
+    assert values_of(StoredTable(str(tmp_path / "out/rejects"), SCHEMAS["positions"]).read(spark), "iv_id") == [9]
+
+
+def test_a_restart_after_new_rows_publishes_one_set_from_the_same_snapshots(spark, tmp_path, monkeypatch):
+    books, location, earlier = str(tmp_path / "the books"), str(tmp_path / "out"), {"position_date": YESTERDAY}
+    add_rows(spark, books, **TABLES | {"positions": [LOT | earlier], "cash_components": [CASH, CASH | earlier]})
+    with monkeypatch.context() as patched:
+        patched.setattr(publish, "assets_under_management", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            queries.fund_extracts_publish(spark, books, TODAY, location)
+    add_rows(spark, books, positions=[LOT | {"mid_market_value": Decimal(700)}])
+    totals = dict(rows_of(queries.fund_extracts_publish(spark, books, TODAY, location), "extract_name", "total"))
+    assert totals["fund_positions"] == totals["fund_aum"] == 800
+
+
+@pytest.mark.parametrize(
+    ("days", "expected"),
+    [
+        ([[(1, 10, 500), (2, 5, 500)], [(1, 10, 0), (2, 5, 500)]], [(-500, 0, 0, -0.5, -0.5)]),
+        ([[(1, 10, 500), (1, 10, 500)], [(1, 10, 500), (1, 10, None)]], [(0, 0, -500, 0.0, 0.0)]),
+        ([[(1, 10, 500)], [(1, 10, 0), (2, 1, 50)], [(2, 1, 100)]], [(-500, 50, 0, -1.0, -1.0), (50, 0, 0, -1.0, -1.0)]),
+    ],
+    ids=["write-off", "unpriced lot", "total loss"],
+)
+def test_performance_keeps_a_zero_value_apart_from_a_missing_one(spark, days, expected):
+    lots = [
+        LOT
+        | {"position_date": TODAY + timedelta(days=day), "iv_id": iv_id, "mid_position": Decimal(quantity)}
+        | {"mid_market_value": None if value is None else Decimal(value)}
+        for day, held in enumerate(days)
+        for iv_id, quantity, value in held
+    ]
+    names = ["price_effect", "trading_effect", "unpriced_effect", "cumulative_return", "drawdown"]
+    assert rows_of(movements.performance(frame(spark, "positions", lots)), *names) == expected
+
+
+def test_a_fund_without_a_known_issuer_is_tested_too(spark):
+    lots = frame(spark, "total_fund_code string, iv_id bigint, market_value decimal(18,2)", [("F", 1, Decimal(5))])
+    result = portfolio.issuer_concentration(lots, frame(spark, "investment_vehicles"))
+    assert rows_of(result) == [("F", 0, None, 0.0, 0.0, False)]
+
+
+def test_only_current_unvoided_entries_settle_each_in_its_currency(spark, tmp_path):
+    entries = [(1, 1, "OK", "USD", 100), (2, 1, "OK", "USD", 110), (3, 3, "OK", "USD", 7), (4, 3, "VOID", "USD", 7)]
+    entries += [(5, 5, "PEND", "USD", -10), (6, 6, "OK", "EUR", 3)]
+    names = ["id", "applied_transaction_id", "tst_code", "ccy_code_price", "unconverted_gross_amount"]
+    versions = [DIVIDEND | dict(zip(names, entry, strict=True), settlement_date=TODAY) for entry in entries]
+    add_rows(spark, tmp_path, fund_transactions=versions, cash_components=[CASH])
+    settling = ledger_views.settlements_with_cash(spark, str(tmp_path))
+    assert rows_of(settling, "ccy_code_price", "settling") == [("EUR", 3), ("USD", 100)]
+
+
+def test_each_type_of_transaction_has_its_own_deadline(spark, tmp_path):
+    dates = {"trade_date": date(2024, 6, 1), "ex_date": date(2024, 5, 31), "settlement_date": date(2024, 6, 20)}
+    kinds = [{"id": number, "transaction_type": kind} | dates for number, kind in enumerate(["BUY", "DV", "FEE", "x"])]
+    add_rows(spark, tmp_path, fund_transactions=kinds)
+    assert rows_of(ledger_views.settlement_deadlines(spark, str(tmp_path))) == [
+        (0, date(2024, 6, 3), True),
+        (1, date(2024, 7, 15), False),
+        (2, date(2024, 7, 1), False),
+        (3, None, None),
+    ]

@@ -1,26 +1,27 @@
 """Each set's exact best matches by number of shared items, without pairing up the owners of a common item.
 
-Pairs are counted through the items they share. That is cheap for a rare item and quadratic for a common one, so
-common items, taken from the most to the least common, pass two filters that cannot lose a best match:
+Pairs are counted through the rare items that they share, of which each has few owners. The common items of an owner
+become a bit mask. Equal masks are scored once, block against block, and only the best of each block leave a task.
 
-- Prefix filter (Chaudhuri et al., ICDE 2006). An owner that already has enough matches sharing `t` items need not
-  search through its `t - 1` most common ones, because any match as good also shares a rarer item.
-- Stand-ins. Owners that agree on an item and on all more common ones look alike to whoever meets them there first.
-  Ties go to the smallest, so only the few smallest of them need to be found through that item.
-
-What the filters hid from the pairs that were found is then counted by direct look-up.
+A best match either shares a rare item, or is among the best by common items alone: whoever is ahead of it there is
+ahead of it overall. The common items of the first kind are looked up only where they could change the ranking.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom.operators.columns import stack
 from fundloom.operators.groups import top_rows
 from fundloom.operators.joins import attach
-from fundloom.operators.ordering import Running, running
 from fundloom.session import materialize
 
 PAIR = ["owner", "peer"]
+BLOCK_SETS = 8192
+SETS_AT_ONCE = 256
 
 
 def best_overlaps(members: DataFrame, count: int, common_above: int = 128) -> DataFrame:
@@ -29,57 +30,84 @@ def best_overlaps(members: DataFrame, count: int, common_above: int = 128) -> Da
     Returns `owner`, `peer`, `shared` and `rank`; the smaller peer wins a tie. An item is common if it has more than
     `common_above` owners, which affects the cost but not the result.
     """
-    owners = members.groupBy("item").agg(F.count("*").alias("owners"))
-    common_items = materialize(owners.where(F.col("owners") > common_above))
+    common_items = materialize(members.groupBy("item").count().where(F.col("count") > common_above))
     rare = members.join(common_items, "item", "left_anti")
-    pairs = _tally([_meet(rare, rare)])
+    met = rare.join(rare.select(F.col("owner").alias("peer"), "item"), "item").where(F.col("owner") != F.col("peer"))
+    pairs = met.groupBy(PAIR).agg(F.count("*").alias("shared"))
     if not common_items.isEmpty():
-        pairs = _add_common_items(materialize(pairs), members.join(common_items, "item"), count)
+        common = members.join(common_items, "item", "left_semi")
+        sets = materialize(common.groupBy("owner").agg(F.sort_array(F.collect_list("item")).alias("items")))
+        pairs = _add_common_items(materialize(pairs), sets, count)
     return _best(pairs, count)
 
 
-def _add_common_items(rare_pairs: DataFrame, common: DataFrame, count: int) -> DataFrame:
-    # Two independent 64-bit hashes identify the set of an owner's items so far.
-    prefixes = {f"prefix_{seed}": Running(F.bit_xor, F.xxhash64(F.lit(seed), "item")) for seed in (0, 1)}
-    measures = {"depth": Running(F.sum, F.lit(1)), **prefixes}
-    common = materialize(running(common, ["owner"], [F.desc("owners"), "item"], measures))
-
-    known = materialize(_best(rare_pairs, count).drop("rank"))
-    floors = (
-        _tally([known, _confirm(known, common, _as_peer(common))])
-        .groupBy("owner")
-        .agg(F.when(F.count("*") == count, F.min("shared")).alias("floor"))
+def _add_common_items(rare_pairs: DataFrame, sets: DataFrame, count: int) -> DataFrame:
+    # An owner with fewer common items than its last match shares rare ones cannot find a new match through them.
+    floored = sets.join(_floors(rare_pairs, count), "owner", "left")
+    sets = materialize(floored.withColumn("searches", F.size("items") >= F.zeroifnull("floor")).drop("floor"))
+    common_pairs = materialize(_best_by_masks(sets, count))
+    # The most common items that an owner can share with any peer outside these pairs.
+    ceiling = F.when(F.col("searches"), F.zeroifnull("floor")).otherwise(F.size("items")).alias("ceiling")
+    ceilings = sets.join(_floors(common_pairs, count), "owner", "left").select("owner", "items", ceiling)
+
+    both = rare_pairs.withColumn("settled", F.lit(False)).unionByName(common_pairs.withColumn("settled", F.lit(True)))
+    known = materialize(both.groupBy(PAIR).agg(F.sum("shared").alias("shared"), F.bool_or("settled").alias("settled")))
+    bounds = ceilings.join(_floors(known, count), "owner")
+    may_rank = F.expr("ceiling > 0 AND shared + ceiling >= floor")
+    doubtful = attach(known.where("NOT settled"), bounds, ["owner"], where=may_rank)
+    looked_up = attach(doubtful, sets.selectExpr("owner AS peer", "items AS peer_items"), ["peer"]).select(
+        *PAIR, F.size(F.array_intersect("items", "peer_items")).alias("shared")
     )
-    common = materialize(attach(common, floors, ["owner"], "left"))
-    searched = F.col("depth") >= F.zeroifnull("floor")
-
-    stand_ins = top_rows(common, "place", ["item", *prefixes], ["owner"], count + 1)
-    hidden = common.join(stand_ins, ["owner", "item"], "left_anti")
-    found = materialize(_tally([rare_pairs, _meet(common.where(searched), stand_ins)]))
-    not_searched = _confirm(found, common.where(~searched), _as_peer(common))
-    not_shown = _confirm(found, _as_peer(hidden), common.where(searched))
-    return _tally([found, not_searched, not_shown])
-
-
-def _as_peer(members: DataFrame) -> DataFrame:
-    return members.select(F.col("owner").alias("peer"), "item")
-
-
-def _meet(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """One row for each item that an owner in `ours` shares with another owner in `theirs`."""
-    met = ours.select("owner", "item").join(_as_peer(theirs), "item")
-    return met.where(F.col("owner") != F.col("peer")).select(*PAIR, F.lit(1).alias("shared"))
-
-
-def _confirm(pairs: DataFrame, one_side: DataFrame, other_side: DataFrame) -> DataFrame:
-    """One row for each item that one member of a pair has in `one_side` and the other has in `other_side`."""
-    first, second = PAIR if "owner" in one_side.columns else reversed(PAIR)
-    offered = attach(pairs.select(PAIR), one_side.select(first, "item"), [first])
-    return offered.join(other_side, [second, "item"], "left_semi").select(*PAIR, F.lit(1).alias("shared"))
-
-
-def _tally(counts: list[DataFrame]) -> DataFrame:
-    return stack(counts).groupBy(PAIR).agg(F.sum("shared").alias("shared"))
+    return known.drop("settled").union(looked_up).groupBy(PAIR).agg(F.sum("shared").alias("shared"))
+
+
+def _best_by_masks(sets: DataFrame, count: int) -> DataFrame:
+    """The best peers, by the `items` of these sets alone, of each owner that `searches`."""
+    sets = sets.withColumn("kind", F.unhex(F.md5(F.to_json("items"))))
+    # Ties go to the smallest, so of the owners of equal sets only the first few can be found; one may be the seeker.
+    peers = materialize(top_rows(sets, "place", ["kind"], ["owner"], count + 1).selectExpr("owner AS peer", "items"))
+    kinds = sets.where("searches").select("kind", "items").dropDuplicates(["kind"])
+    blocks = math.ceil(peers.count() / BLOCK_SETS)
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    ours = kinds.select("*", F.pmod(F.hash("kind"), F.lit(blocks)).alias("row"), every_block.alias("column"))
+    theirs = peers.select("*", every_block.alias("row"), F.pmod(F.hash("peer"), F.lit(blocks)).alias("column"))
+
+    def masks(lists: pa.ChunkedArray, items: pa.Array) -> np.ndarray:
+        """A column of 64-bit words for each list, with a bit for each of `items`."""
+        bit = pc.index_in(pc.list_flatten(lists), items).fill_null(-1).to_numpy()
+        bit, owner = bit[bit >= 0].astype(np.uint64), pc.list_parent_indices(lists).to_numpy()[bit >= 0]
+        words = np.zeros((len(items) // 64 + 1, len(lists)), np.uint64)
+        np.bitwise_or.at(words, (bit // 64, owner), 1 << bit % 64)
+        return words
+
+    def score(seekers: pa.Table, found: pa.Table) -> pa.Table:
+        found = found.sort_by([("peer", "descending")])
+        items = pc.unique(pc.list_flatten(seekers["items"]))
+        our_masks, their_masks = masks(seekers["items"], items), masks(found["items"], items)
+        # With the peer's place as its low part, a greater score is a better match.
+        best = np.zeros((len(seekers), min(count + 1, len(found))), np.int64)
+        for first in range(0, len(seekers) if len(found) else 0, SETS_AT_ONCE):
+            part = slice(first, first + SETS_AT_ONCE)
+            shared = np.zeros((len(best[part]), len(found)), np.int64)
+            for our_word, their_word in zip(our_masks, their_masks, strict=True):
+                holders = np.flatnonzero(our_word[part])
+                shared[holders] += np.bitwise_count(our_word[part][holders, None] & their_word)
+            best[part] = np.partition(shared << 32 | np.arange(len(found)), -best.shape[1])[:, -best.shape[1] :]
+        seeker, place = np.nonzero(best >> 32)
+        shared, peer = np.divmod(best[seeker, place], 1 << 32)
+        return pa.table({"kind": seekers["kind"].take(seeker), "peer": found["peer"].take(peer), "shared": shared})
+
+    schema = f"kind binary, peer {dict(peers.dtypes)['peer']}, shared bigint"
+    scored = ours.groupBy("row", "column").cogroup(theirs.groupBy("row", "column")).applyInArrow(score, schema)
+    matches = top_rows(scored, "place", ["kind"], [F.desc("shared"), "peer"], count + 1)
+    pairs = attach(sets.where("searches"), matches, ["kind"], where=F.col("owner") != F.col("peer"))
+    return _best(pairs, count).select(*PAIR, "shared")
+
+
+def _floors(pairs: DataFrame, count: int) -> DataFrame:
+    """What the last of each owner's best matches shares with it; 0 if it has fewer than `count`."""
+    floor = F.when(F.count("*") == count, F.min("shared")).otherwise(0)
+    return _best(pairs, count).groupBy("owner").agg(floor.alias("floor"))
 
 
 def _best(pairs: DataFrame, count: int) -> DataFrame:

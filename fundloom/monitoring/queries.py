@@ -34,10 +34,17 @@ def overdue_jobs(spark: SparkSession, books: str, as_of: date = DEFAULT_AS_OF, u
 
 
 def failure_mail(
-    spark: SparkSession, books: str, row_template: str = runs.FAILURE_ROW, output: str | None = None
+    spark: SparkSession,
+    books: str,
+    row_template: str = runs.FAILURE_ROW,
+    rows_per_page: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Put a message with each job's failures of each day into an outbox table, and return that table."""
-    reports = runs.failure_reports(read_table(spark, books, "run_log"), row_template)
+    """Put a message with each job's failures of each day into an outbox table, and return that table.
+
+    With `rows_per_page`, a long list continues over several messages, which `page_no` numbers. Nothing is cut off.
+    """
+    reports = runs.failure_reports(read_table(spark, books, "run_log"), row_template, rows_per_page)
     return publish_table(reports, f"{output or work_folder(spark, 'reports')}/outbox")
 
 

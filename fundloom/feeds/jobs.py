@@ -1,16 +1,21 @@
 """The standing jobs of the exchange. Each function takes the locations involved and returns the job's description."""
 
 from dataclasses import replace
+from pathlib import Path
+
+from pyspark.sql import DataFrame
 
 from fundloom.feeds.layouts import (
     CASH_MOVE_AMOUNTS,
     CASH_MOVES,
+    CUSTODY,
     FEES,
     IDENTIFIER_FIXES,
     ORDER_RECORD,
     PRICES,
     REGIONS,
 )
+from fundloom.functions.numbers import PLAIN_DECIMAL
 from fundloom.operators.columns import Constant
 from fundloom.operators.validation import Rule, Severity
 from fundloom.plans.exchange import Exchange
@@ -18,6 +23,7 @@ from fundloom.plans.extract import Extract, Join, Query, Rename
 from fundloom.plans.inbox import FolderInbox, Inbox
 from fundloom.plans.job import Job
 from fundloom.plans.load import Load
+from fundloom.plans.scripts import Script
 from fundloom.plans.sources import FileSource, ParquetSource, QuerySource, ResponseSource
 from fundloom.plans.targets import (
     Accumulate,
@@ -27,11 +33,14 @@ from fundloom.plans.targets import (
     RefreshTarget,
     StagedTarget,
     TableTarget,
+    Update,
 )
+from fundloom.plans.templates import StoredTemplateTarget
 from fundloom.sinks.delimited import Dialect
 from fundloom.sinks.external import CatalogTable, DatabaseTable
 from fundloom.sinks.tables import PartitionedTable, StoredTable
 from fundloom.sources.delimited import Field, Layout, text_fields
+from fundloom.sources.tables import table_path
 
 APP = "central"
 
@@ -47,9 +56,15 @@ ORDER_REVIEW_TABLE = """
     order_id string, fund_code string, fund_name string, isin string, quantity bigint, price double,
     booked_trades bigint, fee_notes bigint, source_system string
 """
+STATEMENT_FIELDS = ("fund", "fund_name", "isin", "position_date", "quantity")
+STATEMENT_MESSAGE_TABLE = """
+    source_path string, row_index bigint, fund string, fund_name string, isin string, position_date string,
+    quantity string, template_path string, message string
+"""
 
 REVIEW_FILE = "order_review_[env]_[datetime].txt"
-PRICE_FILE = "prices_[env].csv"
+PRICE_FILE = "prices_[env]/[file]"
+FUND_NAMES_SCRIPT = f"file:{Path(__file__).parent / 'scripts' / 'fund_names.sql'}"
 
 PRICE_RULES = (Rule("primary_key", ["isin"]), Rule("not_null", ["price"]))
 REGION_MESSAGE = "<region><code>${0}</code><name>${1}</name><note>${2}</note></region>"
@@ -203,6 +218,69 @@ def price_load(table: StoredTable, delivery_path: str) -> Job:
     return Job(APP, "central_prices", load=load)
 
 
+def price_forwarding(delivery_path: str) -> Job:
+    """Pass each price file on by itself, without the quotes that have no isin; one with a huge volume as written."""
+    dialect = Dialect(header=[name.upper() for name in PRICES.layout.names], timestamp_format="yyyy-MM-dd HH:mm:ss")
+    load = Load(
+        targets=[FileTarget(delivery_path, dialect, footer={"isin": "TRAILER"})],
+        layout=PRICES.layout,
+        rules=[Rule("not_null", ["isin"])],
+        keyword=PRICES.keyword,
+        text_fallback=True,
+    )
+    return Job(APP, "central_forwarding", load=load)
+
+
+def repricing(positions: StoredTable, lookups: DataFrame) -> Job:
+    """Give the lots of a quote's instrument and day its price, where theirs is missing or more than 1% off."""
+    # Counting in cents keeps the product within the six decimals that wide decimals preserve.
+    cents = "try_multiply(CAST(target.mid_position * target.exch_rate_market * 100 AS decimal(30,4)), change.price)"
+    gap = "try_multiply(abs(try_subtract(target.mid_price_local, change.price)), 100)"
+    update = Update(
+        keys={"iv_id": "iv_id", "position_date": "date(price_time)"},
+        assignments={
+            "mid_price_local": "try_cast(change.price AS decimal(18,2))",
+            "mid_market_value": f"try_cast(round({cents}) / 100 AS decimal(18,2))",
+            "updates": "target.updates + 1",
+        },
+        where=f"coalesce({gap} > abs(change.price), true)",
+        links=lookups.select("isin", "iv_id"),
+    )
+    exact = Field("price", "decimal(38,2)", pattern=PLAIN_DECIMAL)
+    fields = [exact if field.name == "price" else field for field in PRICES.layout.fields]
+    layout = replace(PRICES.layout, fields=fields)
+    load = Load([StagedTarget(positions, updates=[update])], layout, rules=PRICE_RULES, keyword=PRICES.keyword)
+    return Job(APP, "central_repricing", load=load)
+
+
+def statement_messages(
+    books: str, inbox: Inbox, exchange: Exchange, script: str = FUND_NAMES_SCRIPT, header_row: int = 2
+) -> Job:
+    """Turn each lot of the custodians' statements, with its fund's name, into a message in its application's form."""
+    name, index = "central_statements", ["file_path", "row_index"]
+    extract = Extract(
+        sources={
+            "lots": FileSource(inbox, CUSTODY.layout, CUSTODY.keyword, header_row=header_row),
+            "names": QuerySource(Script(script), {"[ENV]_funds": ParquetSource.of_books(books, "funds")}),
+        },
+        steps=[
+            Join("named", "lots", "names", [("fund", "code")], "left", [*index, *STATEMENT_FIELDS], match_nulls=False),
+            Rename("named", ["source_path", "row_index", *STATEMENT_FIELDS]),
+        ],
+    )
+    target = StoredTemplateTarget(
+        outbox=StoredTable(exchange.table_path("statement_outbox"), STATEMENT_MESSAGE_TABLE),
+        undelivered=StoredTable(exchange.table_path("undelivered_statements"), STATEMENT_MESSAGE_TABLE),
+        listing=table_path(books, "stored_files"),
+        source="source_path",
+        fields=STATEMENT_FIELDS,
+        log=exchange.run_log,
+        job=name,
+    )
+    layout = Layout([Field("source_path"), Field("row_index", "largeinteger"), *text_fields(*STATEMENT_FIELDS)])
+    return Job(APP, name, extract, Load([target], layout, strict=False, numbered=False))
+
+
 def price_capture(table: StoredTable) -> Job:
     """Append every quote of every readable price file to a table, unvalidated."""
     return Job(APP, "central_quotes", load=Load([TableTarget(table)], PRICES.layout, keyword=PRICES.keyword))
@@ -231,7 +309,7 @@ def region_messages(target: MessageTarget) -> Job:
 def identifier_corrections(lookups: StoredTable) -> Job:
     """Apply the corrections of sedol and ric_code, by isin."""
     target = StagedTarget(lookups, updates=[Assign(keys=["isin"], columns=["sedol", "ric_code"])])
-    load = Load([target], IDENTIFIER_FIXES.layout, strict=False, keyword=IDENTIFIER_FIXES.keyword)
+    load = Load([target], IDENTIFIER_FIXES.layout, strict=False, keyword=IDENTIFIER_FIXES.keyword, numbered=False)
     return Job(APP, "central_idfix", load=load)
 
 

@@ -23,11 +23,14 @@ from fundloom.feeds.layouts import (
     ORDER_RECORD,
     PRICES,
     REGIONS,
+    TRADES,
 )
 from fundloom.feeds.orders import order_courses
+from fundloom.feeds.trades import match_first_in_first_out
 from fundloom.functions import paths
 from fundloom.functions.fields import null_if_token
 from fundloom.functions.text import null_if_empty
+from fundloom.funds.snapshots import SNAPSHOT_KEY
 from fundloom.operators.columns import rename_by_position, stack, with_footer
 from fundloom.operators.joins import join_datasets
 from fundloom.operators.validation import Rule, Severity, list_violations, offends
@@ -35,6 +38,7 @@ from fundloom.plans.exchange import Exchange
 from fundloom.plans.inbox import TableInbox, files_of
 from fundloom.plans.job import run_extract, run_job, run_load
 from fundloom.plans.load import Load, accepted_records, check_records, file_outcomes
+from fundloom.plans.run_log import FAILURE, SUCCESS
 from fundloom.plans.targets import MessageTarget
 from fundloom.session import materialize, side_by_side, work_folder
 from fundloom.sinks.delimited import publish_delimited, read_delimited
@@ -164,6 +168,11 @@ def order_lifecycle(spark: SparkSession, books: str) -> DataFrame:
     return order_courses(read_table(spark, books, "api_responses"))
 
 
+def realised_pnl(spark: SparkSession, books: str) -> DataFrame:
+    """Each trade file's profit and loss, split into a realised and an unrealised part by first in, first out."""
+    return match_first_in_first_out(TRADES.read(spark, books))
+
+
 def violation_report(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
     """Quarantine and return the failed checks of the region files: unique code, unique name and a description."""
     rules = [Rule("primary_key", [0, 1]), Rule("not_null", ["description"])]
@@ -292,6 +301,36 @@ def cash_movement_job(spark: SparkSession, books: str, env: str = ENV, output: s
     return table.read(spark).select("fund_code", "position_date", "position_time", *opening)
 
 
+def position_reprice_job(spark: SparkSession, books: str, env: str = ENV, output: str | None = None) -> DataFrame:
+    """Reprice a copy of the positions from the price files, and return each lot with the number of its `updates`."""
+    exchange = _exchange(spark, output)
+    opening = read_table(spark, books, "positions").withColumn("updates", F.lit(0).cast("bigint"))
+    table = StoredTable.starting_with(exchange.table_path("positions"), opening)
+    job = jobs.repricing(table, read_table(spark, books, "iv_synonym_lookups"))
+    run_load(spark, job, exchange, env, inbox=_inbox(spark, books))
+    amounts = ["mid_position", "mid_price_local", "mid_market_value"]
+    return table.read(spark).select(*SNAPSHOT_KEY, "iv_id", *amounts, "updates")
+
+
+def stored_script_job(
+    spark: SparkSession,
+    books: str,
+    script: str = jobs.FUND_NAMES_SCRIPT,
+    header_row: int = 2,
+    env: str = ENV,
+    output: str | None = None,
+) -> DataFrame:
+    """Render the custodians' statements through the stored templates, and return every lot with its file's status."""
+    exchange = _exchange(spark, output)
+    job = jobs.statement_messages(books, _inbox(spark, books), exchange, script, header_row)
+    run_job(spark, job, exchange, env)
+    (target,) = job.load.targets
+    tables = {SUCCESS: target.outbox, FAILURE: target.undelivered}
+    lots = stack([table.read(spark).withColumn("status", F.lit(status)) for status, table in tables.items()])
+    source = F.col("source_path").alias("file_path")
+    return lots.select(source, "row_index", *jobs.STATEMENT_FIELDS, "template_path", "status", "message")
+
+
 def _inbox(spark: SparkSession, books: str) -> TableInbox:
     return TableInbox(read_table(spark, books, "feed_lines"))
 

@@ -364,3 +364,53 @@ PRICE_QUARANTINE = " UNION ALL ".join(
         ("NULL", "'Layout Validation: Unreadable Record'", "unreadable"),
     )
 )
+
+# Unit number n of the purchases is closed against unit number n of the sales, by whichever trade comes later.
+REALISED_PNL = f"""
+    WITH trades AS (
+        SELECT *, sum(abs(qty)) OVER (PARTITION BY file_path, qty > 0 ORDER BY row_index) AS last_unit,
+               last_unit - abs(qty) AS units_before
+        FROM ({TRADE_RECORDS}) WHERE daily_pnl IS NOT NULL
+    ), closings AS (
+        SELECT b.file_path, greatest(b.row_index, s.row_index) AS row_index,
+               sum((least(b.last_unit, s.last_unit) - greatest(b.units_before, s.units_before))::DECIMAL(19,0)
+                   * (s.price - b.price)) AS gain
+        FROM trades b JOIN trades s ON b.file_path = s.file_path AND b.qty > 0 AND s.qty < 0
+            AND b.units_before < s.last_unit AND s.units_before < b.last_unit
+        GROUP BY ALL
+    )
+    SELECT file_path, row_index, qty, price, coalesce(gain, 0)::DECIMAL(38,2) AS realised,
+           sum(realised) OVER so_far AS running_realised, (sum(qty) OVER so_far)::BIGINT AS open_qty,
+           running_pnl + running_realised AS open_cost, open_qty * price::DECIMAL(19,2) - open_cost AS unrealised
+    FROM trades LEFT JOIN closings USING (file_path, row_index)
+    WINDOW so_far AS (PARTITION BY file_path ORDER BY row_index)
+"""
+
+POSITION_REPRICE_JOB = f"""
+    WITH RECURSIVE changes AS (
+        SELECT iv_id, price_time::DATE AS position_date, price_text::DECIMAL(38,2) AS price,
+               row_number() OVER (PARTITION BY iv_id, price_time::DATE ORDER BY file_path, place) AS step
+        FROM (
+            FROM ({PRICE_RECORDS})
+            QUALIFY NOT bool_or(unreadable) OVER (PARTITION BY file_path)
+                AND NOT {repeats("isin")} AND price IS NOT NULL
+        ) JOIN (SELECT DISTINCT iv_id, isin FROM iv_synonym_lookups) USING (isin)
+    ), lots AS MATERIALIZED (
+        SELECT row_number() OVER () AS lot, * FROM positions
+    ), states AS (
+        SELECT lot, iv_id, position_date, mid_price_local AS local_price, mid_market_value AS lot_value,
+               0::BIGINT AS updates, 1::BIGINT AS step, mid_position::DECIMAL(19,2) * exch_rate_market AS factor
+        FROM lots
+        UNION ALL
+        SELECT lot, iv_id, position_date, if(applies, try_cast(price AS DECIMAL(18,2)), local_price),
+               if(applies, try(round(factor * price, 2)::DECIMAL(18,2)), lot_value), updates + applies::INT, step + 1,
+               factor
+        FROM (
+            SELECT *, coalesce(abs(local_price - price) * 100 > abs(price), true) AS applies
+            FROM states JOIN changes USING (iv_id, position_date, step)
+        )
+    )
+    SELECT total_fund_code, lots.position_date, position_time, official_yn, lots.iv_id, mid_position,
+           local_price AS mid_price_local, lot_value AS mid_market_value, updates
+    FROM lots JOIN states USING (lot) QUALIFY step = max(step) OVER (PARTITION BY lot)
+"""

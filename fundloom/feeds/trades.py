@@ -1,4 +1,4 @@
-"""Running profit and loss of trade files: signed quantity times price, with no cost basis or lot matching."""
+"""Profit and loss of trade files: the running total of signed quantity times price, and its realised part."""
 
 from collections.abc import Sequence
 
@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from fundloom import storage
 from fundloom.books import AMOUNT, TOTAL
 from fundloom.feeds.layouts import TRADES
+from fundloom.operators.columns import stack
 from fundloom.operators.ordering import Running, running
 from fundloom.session import materialize
 from fundloom.sinks.delimited import read_delimited, write_delimited
 from fundloom.sources.delimited import parse_records
-from fundloom.sources.lines import line_block, read_lines
+from fundloom.sources.lines import LINES_PER_BLOCK, line_block, read_lines
 
-SUMMARY_SCHEMA = f"file_path string, trades bigint, last_line_no bigint, pnl {TOTAL}, high_pnl {TOTAL}, low_pnl {TOTAL}"
+# The summary of the lines from `first_line` to before `end_line`, of which `trades` have a value.
+STRETCH_SCHEMA = f"""
+    file_path string, first_line bigint, end_line bigint, trades bigint, last_line_no bigint,
+    pnl {TOTAL}, high_pnl {TOTAL}, low_pnl {TOTAL}
+"""
 
 
 def trade_value() -> Column:
@@ -49,26 +54,85 @@ def write_profit_and_loss(spark: SparkSession, trade_folder: str, output: str) -
     return read_delimited(spark, output, result.schema)
 
 
-def summarize_trades(lines: DataFrame) -> DataFrame:
-    """One row of `SUMMARY_SCHEMA` for each block of consecutive lines of a file, counting the trades with a value."""
-    value = trade_value().cast(TOTAL)
-    single_trades = parse_records(lines, TRADES.layout).select(
+def match_first_in_first_out(lines: DataFrame) -> DataFrame:
+    """Each trade with a value: what it has `realised` by closing the oldest opposite units, and what stays open.
+
+    The units that are closed so far are the first ones bought and the first ones sold, as many as the smaller side
+    has. So that side counts in full, and the larger one up to the trade in which it reaches that number. Finding this
+    trade is a look-up along the side's running quantity, and no book has to be replayed in one task.
+    """
+    qty, price = F.col("qty"), F.col("price")
+    value = (F.abs(qty) * price).cast(AMOUNT)
+    buys, sells = (qty > 0) & price.isNotNull(), (qty < 0) & price.isNotNull()
+    amounts = {"bought": (buys, qty), "sold": (sells, -qty), "paid": (buys, value), "received": (sells, value)}
+    so_far = {name: Running(F.sum, F.when(side, amount).otherwise(0)) for name, (side, amount) in amounts.items()}
+    so_far["records"] = Running(F.sum, F.lit(1))
+    trades = running(parse_records(lines, TRADES.layout), ["file_path"], ["line_no"], so_far, block=line_block())
+
+    is_long, closed = F.col("bought") >= F.col("sold"), F.least("bought", "sold")
+    own_side = F.expr("IF(qty > 0, (bought AS units, paid AS value, price), (sold AS units, received AS value, price))")
+    as_lot = F.struct((qty > 0).alias("is_long"), own_side["units"].alias("units"), own_side.alias("lot"))
+    as_question = F.struct(is_long.alias("is_long"), closed.alias("units"), F.lit(None).alias("lot"))
+    roles = trades.where(buys | sells).select("*", F.inline(F.array(as_lot, as_question)))
+    roles = materialize(roles.withColumn("asks", F.col("lot").isNull()), bulk=True)
+    reaching = {"lot": Running(F.min, F.col("lot"))}
+    found = running(roles, ["file_path", "is_long"], [F.desc("units"), F.col("asks")], reaching).where("asks")
+
+    closed_value = F.expr(f"CAST(lot.value - CAST((lot.units - units) * lot.price AS {AMOUNT}) AS {TOTAL})")
+    realised = F.when(is_long, F.col("received") - closed_value).otherwise(closed_value - F.col("paid"))
+    totals = materialize(found.withColumn("running_realised", realised).drop("lot"), bulk=True)
+    previous = {"previous": Running(F.max, F.struct("line_no", "running_realised"))}
+    total, open_qty = F.col("running_realised"), F.col("bought") - F.col("sold")
+    open_cost = F.col("paid") - F.col("received") + total
+    return running(totals, ["file_path"], ["line_no"], previous, inclusive=False, block=line_block()).select(
         "file_path",
-        line_block().alias("block"),
-        F.lit(1).alias("trades"),
-        F.col("line_no").alias("last_line_no"),
-        *(value.alias(name) for name in ("pnl", "high_pnl", "low_pnl")),
+        (F.col("records") - 1).alias("row_index"),
+        qty,
+        price,
+        (total - F.zeroifnull("previous.running_realised")).alias("realised"),
+        total,
+        open_qty.alias("open_qty"),
+        open_cost.alias("open_cost"),
+        ((open_qty * price).cast(TOTAL) - open_cost).alias("unrealised"),
+    )
+
+
+def line_stretches(lines: DataFrame) -> DataFrame:
+    """A row of `STRETCH_SCHEMA` for every single line, also for those that are no trade, so that gaps can be seen."""
+    trades = parse_records(lines, TRADES.layout).select("file_path", "line_no", trade_value().cast(TOTAL).alias("pnl"))
+    line_no, counts = F.col("line_no"), F.col("pnl").isNotNull()
+    others = lines.where((line_no < TRADES.layout.header_lines) | (F.col("line_text") == ""))
+    return stack([trades, others]).select(
+        "file_path",
+        line_no.alias("first_line"),
+        (line_no + 1).alias("end_line"),
+        counts.cast("bigint").alias("trades"),
+        F.when(counts, line_no).alias("last_line_no"),
+        *(F.col("pnl").alias(name) for name in ("pnl", "high_pnl", "low_pnl")),
+    )
+
+
+def join_stretches(stretches: DataFrame) -> DataFrame:
+    """Join the stretches that touch within each block of lines. A gap stays open for the lines that are yet to come."""
+    by = ["file_path", "block"]
+    in_order = Window.partitionBy(by).orderBy("first_line")
+    numbered = (
+        stretches.withColumn("block", F.expr(f"first_line div {LINES_PER_BLOCK}"))
+        .withColumn("after_gap", F.col("first_line") > F.lag("end_line").over(in_order))
+        .withColumn("stretch", F.count_if("after_gap").over(in_order))
     )
-    return chain_summaries(single_trades.dropna(subset="pnl"), ["file_path", "block"]).drop("block")
+    return chain_summaries(numbered, [*by, "stretch"]).drop("block", "stretch")
 
 
 def chain_summaries(summaries: DataFrame, by: Sequence[str] = ("file_path",)) -> DataFrame:
     """Combine summaries of consecutive stretches of trades: each one's high and low start from the total before it."""
-    in_order = Window.partitionBy(*by).orderBy("last_line_no").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*by).orderBy("first_line").rowsBetween(Window.unboundedPreceding, -1)
     return (
         summaries.withColumn("before", F.zeroifnull(F.sum("pnl").over(in_order)))
         .groupBy(*by)
         .agg(
+            F.min("first_line").alias("first_line"),
+            F.max("end_line").alias("end_line"),
             F.sum("trades").alias("trades"),
             F.max("last_line_no").alias("last_line_no"),
             F.sum("pnl").alias("pnl"),

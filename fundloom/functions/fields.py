@@ -22,6 +22,13 @@ def split_fields(line: Column, separator: str, quoted: bool = True) -> Column:
     return F.when(line.contains('"'), F.regexp_extract_all(terminated, F.lit(field))).otherwise(plain)
 
 
+def ends_within_quotes(line: Column, separator: str) -> Column:
+    """Whether the last field of a line opens a quote that it does not close. Only a field's first quote can open one."""
+    mark, within = re.escape(separator), '"(?:[^"]++|"")*+'
+    whole_field = rf'(?:{within}"|(?!"))(?:(?!{mark}).)*+{mark}'
+    return line.contains('"') & line.rlike(rf"(?s)\A(?:{whole_field})*+{within}\z")
+
+
 def unquote(field: Column) -> Column:
     """A field without its enclosing quotes, and with the quotes doubled inside them made single."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

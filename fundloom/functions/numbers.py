@@ -20,6 +20,14 @@ def parse_number(text: Column, pattern: str, data_type: str) -> Column:
     return F.when(matches(text, pattern), text.try_cast(data_type))
 
 
+def without_needless_zeros(number: Column, *, with_decimal: bool = False) -> Column:
+    """The shortest plain text of a plainly written number; `with_decimal` keeps at least one decimal."""
+    short = F.regexp_replace(number, r"\A(-?)0+(?=\d)", "$1")
+    short = F.when(short.contains("."), F.regexp_replace(short, r"\.?0*\z", "")).otherwise(short)
+    short = F.when(short == "-0", "0").otherwise(short)
+    return F.regexp_replace(short, r"\A[^.]*\z", "$0.0") if with_decimal else short
+
+
 def ratio(value: Column, total: Column) -> Column:
     """`value / total` as a double, null for a zero total. Dividing wide decimals would keep only six places."""
     return F.try_divide(value.cast("double"), total.cast("double"))

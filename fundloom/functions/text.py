@@ -57,6 +57,25 @@ def fill_template(template: str, columns: Sequence[str]) -> Column:
     return F.concat(*pieces)
 
 
+def compile_template(template: Column, field_count: int) -> Column:
+    """For templates that are data: the pieces of text, each with the number of the field that follows it.
+
+    Null if a placeholder is not a number below `field_count`. Line breaks are dropped, as by `fill_template`.
+    """
+    text = F.translate(template, "\r\n", "")
+    keys = F.regexp_extract_all(text, F.lit(PLACEHOLDER.pattern))
+    fields = F.transform(keys, lambda key: F.when(matches(key, "[0-9]+"), key.try_cast("int")))
+    pieces = F.arrays_zip(F.split(text, PLACEHOLDER.pattern).alias("text"), fields.alias("field"))
+    return F.when(F.forall(fields, lambda field: field < field_count), pieces)
+
+
+def render_template(pieces: Column, values: Sequence[Column]) -> Column:
+    """Fill a compiled template with the escaped `values`."""
+    escaped = F.array(*map(escape_markup, values))
+    filled = F.transform(pieces, lambda piece: F.concat_ws("", piece["text"], F.get(escaped, piece["field"])))
+    return F.array_join(filled, "")
+
+
 def detect_encoding(content: Column) -> Column:
     """The first of 'ascii', 'utf-8' and 'utf-16' in which all the bytes are valid, else null."""
     text = content.cast("string")

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.names import column, quoted
 from fundloom.operators.joins import look_up
+from fundloom.operators.ordering import with_ordinal
+from fundloom.session import materialize
+
+# So many changes of one key travel as one list.
+CHANGES_AT_ONCE = 10_000
 
 
 def update_by_key(
@@ -40,3 +45,36 @@ def accumulate_by_key(
         .withColumns(values | {"moves": earlier_moves + F.zeroifnull("_moves")})
         .drop("_change", "_moves")
     )
+
+
+def update_in_order(
+    target: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    assignments: Mapping[str, str],
+    condition: str,
+    order: Sequence[str],
+) -> DataFrame:
+    """Apply the changes with a row's keys one after another, each to the row as the earlier ones have left it.
+
+    `assignments` and `condition` are SQL expressions over `target.<column>` and `change.<column>`. A change sets its
+    columns all at once, and only where the condition is true. A key with more than `CHANGES_AT_ONCE` changes takes one
+    further join for each further list of them.
+    """
+    changes = with_ordinal(changes.dropna(subset=list(map(quoted, keys))), "_place", keys, order)
+    entry = F.struct("_place", F.struct(*map(quoted, changes.columns)).alias("change"))
+    lists = changes.groupBy(*map(quoted, keys), F.expr(f"_place div {CHANGES_AT_ONCE}").alias("_turn"))
+    lists = materialize(lists.agg(F.sort_array(F.collect_list(entry))["change"].alias("_changes")))
+
+    row = F.struct(*map(quoted, target.columns)).cast(target.schema.toNullable())
+    if unknown := assignments.keys() - set(target.columns):
+        raise ValueError(f"The target has no columns {sorted(unknown)}")
+    values = {name: assignments.get(name, f"target.{quoted(name)}") for name in target.columns}
+    changed = ", ".join(f"CAST({values[name]} AS {kind}) AS {quoted(name)}" for name, kind in target.dtypes)
+    folded = F.expr(f"aggregate(_changes, _row, (target, change) -> IF({condition}, struct({changed}), target))")
+    last_turn = lists.agg(F.max("_turn")).first()[0] or 0
+    for turn in range(last_turn + 1):
+        joined = look_up(target, lists.where(F.col("_turn") == turn), keys, "left").withColumn("_row", row)
+        target = joined.select(F.inline(F.array(F.coalesce(folded, "_row"))))
+        target = materialize(target, bulk=True) if turn < last_turn else target
+    return target

@@ -5,6 +5,7 @@ import re
 QUERY_ENV = re.compile(r"\[ENV\]|\{ENV\}")
 PATH_ENV = "[env]"
 PATH_TIME = "[datetime]"
+PATH_FILE = "[file]"
 
 
 def check_environment(env: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fundloom.functions.names import quoted
 from fundloom.operators.groups import latest_rows
 from fundloom.placeholders import fill_query
+from fundloom.plans.scripts import Script
 from fundloom.plans.targets import Accumulate, Assign, Delivery
 from fundloom.sinks.external import DatabaseTable
 
@@ -21,16 +22,21 @@ class DatabaseTarget:
 
     The executors write the result, reduced to one change per key for an update, to a staging table. The stages then
     run in one transaction, which also enters the delivery in the table `receipts`, so that a rerun skips it.
-    Statements are in the database's own SQL; in `execute`, `{rows}` is the staging table.
+    Statements are in the database's own SQL; in `execute`, `{rows}` is the staging table. Statements, and updates that
+    follow each other, run for one input file at a time.
     """
 
     table: DatabaseTable
-    on_start: str | None = None
+    on_start: str | Script | None = None
     updates: Sequence[Assign | Accumulate] = ()
-    execute: str | None = None
-    on_finish: str | None = None
+    execute: str | Script | None = None
+    on_finish: str | Script | None = None
     receipts: str = "delivery_receipts"
 
+    @property
+    def one_file_at_a_time(self) -> bool:
+        return bool(self.on_start or self.execute or self.on_finish or self.updates[1:])
+
     def receive(self, delivery: Delivery) -> None:
         spark, database = delivery.rows.sparkSession, self.table.database
         receipt = int.from_bytes(hashlib.sha256(f"{delivery.label} {self}".encode()).digest()[:8]) >> 1
@@ -39,7 +45,7 @@ class DatabaseTarget:
             return
         with ExitStack() as staging:
             stages = [self.on_start, *self._main_stage(delivery, staging), self.on_finish]
-            statements = [fill_query(statement, delivery.env) for statement in stages if statement]
+            statements = [fill_query(delivery.text(statement), delivery.env) for statement in stages if statement]
             # SQL Server demands a semicolon after a MERGE, and other databases refuse one.
             ending = ";" if database.url.startswith("jdbc:sqlserver:") else ""
             statements = [f"INSERT INTO {self.receipts} VALUES ({receipt})", *statements]
@@ -53,7 +59,7 @@ class DatabaseTarget:
             changes = [(update, self.table.conformed(_net_changes(update, delivery.rows))) for update in self.updates]
             return [self._merge(update, stage(rows), _identifiers(rows)) for update, rows in changes]
         if self.execute:
-            return [self.execute.replace("{rows}", stage(delivery.rows_for(())))]
+            return [delivery.text(self.execute).replace("{rows}", stage(delivery.rows_for(())))]
         rows = self.table.conformed(delivery.rows_for(self.table.definition(delivery.rows.sparkSession).names))
         columns = ", ".join(_identifiers(rows))
         return [f"INSERT INTO {self.table.name} ({columns}) SELECT {columns} FROM {stage(rows)}"]

@@ -19,6 +19,7 @@ from fundloom.operators.columns import (
 from fundloom.operators.joins import KeyPairs, join_datasets
 from fundloom.plans.exchange import Run
 from fundloom.plans.sources import Source, query_over
+from fundloom.session import intermediate_scope
 from fundloom.sinks.delimited import CSV, TIMESTAMP_FORMAT, WRITTEN_FLOAT, Dialect, write_delimited
 from fundloom.sources.delimited import Layout
 
@@ -137,7 +138,7 @@ def stage_extract(extract: Extract, run: Run) -> str:
     for earlier in (staged, f"{run.archive_folder}/{name}"):
         if storage.exists(run.spark, earlier):
             return earlier
-    with run.exchange.run_log.run(run.spark, run.job, "extract", run.trigger):
+    with run.exchange.run_log.run(run.spark, run.job, "extract", run.trigger), intermediate_scope(run.spark):
         rows = extract.rows(run)
         storage.publish_once(run.spark, staged, lambda draft: write_delimited(rows, draft, extract.dialect))
     return staged

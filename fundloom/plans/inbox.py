@@ -3,21 +3,18 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom import storage
+from fundloom import folders
 from fundloom.operators.joins import attach
 from fundloom.plans.exchange import Run
 from fundloom.sinks.tables import StoredTable
 from fundloom.sources.delimited import Layout
 from fundloom.sources.lines import read_lines
 
-FILES_SCHEMA = "file_path string, last_modified timestamp_ntz"
 # The order in which files take effect when several are loaded together.
 ARRIVAL_ORDER = ["last_modified", "file_path"]
-NAMES_PER_TASK = 100_000
 
 
 class Inbox(Protocol):
@@ -35,26 +32,21 @@ class Inbox(Protocol):
 class FolderInbox:
     """The entries of a folder, each a file or a folder of parts. Retired entries move to the job's archive.
 
-    Their names are held in memory, as in any Spark file listing; their content never is.
+    Spark's reader takes paths, so the names of the files that are read together are collected; a load bounds them.
     """
 
     folder: str
 
     def waiting(self, run: Run) -> DataFrame:
-        found = storage.entries(run.spark, self.folder)
-        listing = {
-            "file_path": pa.array(list(found), pa.string()),
-            "last_modified": pa.array(list(found.values()), pa.timestamp("us")),
-        }
-        return run.spark.createDataFrame(pa.table(listing), FILES_SCHEMA).coalesce(len(found) // NAMES_PER_TASK + 1)
+        return folders.list_entries(run.spark, self.folder)
 
     def lines(self, files: DataFrame, layout: Layout) -> DataFrame:
-        return read_lines(
-            files.sparkSession, self.folder, _names(files), header_lines=layout.header_lines, multiline=layout.multiline
-        )
+        names = [file.file_path for file in files.select("file_path").collect()]
+        form = {"header_lines": layout.header_lines, "multiline": layout.multiline, "separator": layout.separator}
+        return read_lines(files.sparkSession, self.folder, names, **form)
 
     def retire(self, run: Run, files: DataFrame, label: str) -> None:
-        storage.move_entries(run.spark, _names(files), self.folder, run.archive_folder)
+        folders.move_entries(files, self.folder, run.archive_folder)
 
 
 @dataclass(frozen=True)
@@ -85,9 +77,5 @@ def files_of(lines: DataFrame) -> DataFrame:
     return lines.select("file_path").distinct().withColumn("last_modified", F.lit(None).cast("timestamp_ntz"))
 
 
-def _names(files: DataFrame) -> list[str]:
-    return [file.file_path for file in files.select("file_path").collect()]
-
-
 def _retired(run: Run) -> StoredTable:
     return StoredTable(f"{run.progress_folder}/retired", "file_path string")

@@ -1,6 +1,6 @@
 """The load stage: read waiting files, validate them, quarantine what is wrong, deliver the rest and retire them.
 
-All waiting files are loaded together as one batch, but each succeeds or fails on its own. A batch keeps its
+Waiting files are loaded in batches, the oldest first, but each succeeds or fails on its own. A batch keeps its
 progress in a folder of its own, so that a rerun after a stop finishes it without repeating a completed step.
 """
 
@@ -8,22 +8,23 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundloom import storage
+from fundloom.folders import FILES_SCHEMA
 from fundloom.functions import paths
 from fundloom.functions.names import quoted
 from fundloom.operators.columns import Constant, insert_constants
 from fundloom.operators.joins import attach
 from fundloom.operators.validation import VIOLATIONS, Rule, Severity, flag_violations, offends, overrule_violations
 from fundloom.plans.exchange import Run
-from fundloom.plans.inbox import FILES_SCHEMA, Inbox
+from fundloom.plans.inbox import ARRIVAL_ORDER, Inbox
 from fundloom.plans.run_log import FAILURE, PROCESSING, SUCCESS, describe
 from fundloom.plans.targets import Delivery, Target, deliver
 from fundloom.session import intermediate_scope, materialize
 from fundloom.sinks.quarantine import write_violations
-from fundloom.sources.delimited import Layout, discover_fields, parse_records
+from fundloom.sources.delimited import Layout, discover_fields, parse_numbers_as_text, parse_records
 
 UNREADABLE_RECORD = "Layout Validation: Unreadable Record"
 
@@ -39,6 +40,10 @@ class Load:
     The job takes the files that are named `<job>_<stamp>.<extension>`, or else those whose path contains `keyword`.
     With `strict`, one unreadable record fails its file; otherwise such fields are null. Without fields in the
     layout, all columns are text and take their names from the header.
+
+    With `text_fallback` numbers are delivered as text, so that a file in which an integer overflows passes as it is
+    written. A batch has at most `max_files`. A load whose targets need no `original_index` saves a shuffle if it is
+    not `numbered`.
     """
 
     targets: Sequence[Target]
@@ -48,9 +53,14 @@ class Load:
     severity: Severity = Severity.DROP
     strict: bool = True
     keyword: str | None = None
+    text_fallback: bool = False
+    max_files: int = 10_000
+    numbered: bool = True
 
     def __post_init__(self) -> None:
         Severity(self.severity)
+        if not self.numbered and (self.rules or self.strict):
+            raise ValueError("Violations are reported by their original_index, so a load that checks must be numbered")
 
     def takes(self, path: Column, job: str) -> Column:
         return paths.job_of(path) == job if self.keyword is None else path.contains(self.keyword)
@@ -66,9 +76,11 @@ def check_records(lines: DataFrame, load: Load) -> DataFrame:
         load = replace(load, constants=(), rules=())
     if reserved := [name for name in layout.names if name.lower() in RESERVED_NAMES]:
         raise ValueError(f"A load uses the names {reserved} itself; give those fields other names in the layout")
-    records = parse_records(lines, layout, index="original_index", audit=load.strict)
+    parse = parse_numbers_as_text if load.text_fallback else parse_records
+    records = parse(lines, layout, index="original_index" if load.numbered else None, audit=load.strict)
+    origin = [name for name in ORIGIN if name in records.columns]
     unreadable = F.col("unreadable") if load.strict else F.lit(False)
-    records = records.select(*map(quoted, layout.names), *ORIGIN, unreadable.alias("unreadable"))
+    records = records.select(*map(quoted, layout.names), *origin, unreadable.alias("unreadable"))
     records = insert_constants(records, load.constants)
     flagged = flag_violations(records, load.rules, "line_no", scope=["file_path"], columns=own_columns(records))
     return overrule_violations(flagged, F.col("unreadable"), UNREADABLE_RECORD)
@@ -120,32 +132,44 @@ def accepted_records(records: DataFrame, outcomes: DataFrame, severity: Severity
 
 def load_waiting(load: Load, run: Run, inbox: Inbox) -> DataFrame:
     """Finish any interrupted batch, then load the job's waiting files. Returns the outcome of each file."""
+    labels = finish_interrupted(load, run, inbox)
+    return read_outcomes(run, labels + load_files(load, run, inbox, inbox.waiting(run)))
+
+
+def finish_interrupted(load: Load, run: Run, inbox: Inbox) -> list[str]:
+    """Complete the batches that an earlier run has left open, and return their labels."""
     interrupted = storage.entries(run.spark, f"{run.progress_folder}/open")
     labels = [label for label in interrupted if _reopen(run, label)]
     for label in labels:
         load_batch(load, run, inbox, label)
-    label = f"{run.stamp}-{uuid.uuid4().hex[:12]}"
-    if claim_files(load, run, label, inbox.waiting(run)):
-        load_batch(load, run, inbox, label)
-        labels.append(label)
-    return read_outcomes(run, labels)
+    return labels
 
 
-def claim_files(load: Load, run: Run, label: str, files: DataFrame) -> bool:
-    """Open a batch with those of the files that are the job's, unless it exists. Returns whether it is to be loaded.
+def load_files(load: Load, run: Run, inbox: Inbox, files: DataFrame) -> list[str]:
+    """Load those of the waiting `files` that are the job's, batch by batch, and return the labels of the batches."""
+    files, labels = files.where(load.takes(F.col("file_path"), run.job)), []
+    remaining, claimed = files, load.max_files
+    while claimed == load.max_files:
+        label = f"{run.stamp}-{uuid.uuid4().hex[:12]}"
+        if claimed := claim_files(load, run, label, remaining):
+            load_batch(load, run, inbox, label)
+            labels.append(label)
+        if claimed == load.max_files:
+            remaining = files.join(read_outcomes(run, labels), "file_path", "left_anti")
+    return labels
+
+
+def claim_files(load: Load, run: Run, label: str, files: DataFrame) -> int:
+    """Open a batch with the oldest of the files, if there are any, and return their number.
 
     Fixing the files first keeps those that arrive during a stop out of a half-delivered batch.
     """
-    if storage.exists(run.spark, _finished_batch(run, label)):
-        return False
-    if storage.exists(run.spark, _open_batch(run, label)) and _reopen(run, label):
-        return True
+    oldest, claimed = files.orderBy(ARRIVAL_ORDER).limit(load.max_files), Observation()
     with storage.draft(run.spark, run.progress_folder) as draft:
-        files.where(load.takes(F.col("file_path"), run.job)).write.parquet(f"{draft}/files")
-        if run.spark.read.schema(FILES_SCHEMA).parquet(f"{draft}/files").isEmpty():
-            return False
-        storage.move(run.spark, draft, _open_batch(run, label))
-    return True
+        oldest.observe(claimed, F.count("*").alias("files")).write.parquet(f"{draft}/files")
+        if claimed.get["files"]:
+            storage.move(run.spark, draft, _open_batch(run, label))
+    return claimed.get["files"]
 
 
 def load_batch(load: Load, run: Run, inbox: Inbox, label: str) -> None:

@@ -15,9 +15,10 @@ from fundloom.operators.groups import latest_rows
 from fundloom.placeholders import fill_path, fill_query, keep_braces, name_expression
 from fundloom.plans.exchange import Run
 from fundloom.plans.inbox import ARRIVAL_ORDER, Inbox
-from fundloom.sources.delimited import Layout, discover_fields, parse_records
+from fundloom.plans.scripts import Script, text_of
+from fundloom.sources.delimited import Layout, discover_fields, parse_records, skip_title_lines
 from fundloom.sources.jdbc import Database, Slices
-from fundloom.sources.responses import flatten_records, unreadable_responses
+from fundloom.sources.responses import sort_responses
 from fundloom.sources.tables import SCHEMAS, table_path
 
 
@@ -54,12 +55,12 @@ class ParquetSource:
 class QuerySource:
     """A Spark SQL query with `[ENV]` or `{ENV}`, over catalog tables and over `tables`, which only it can see."""
 
-    sql: str
+    sql: str | Script
     tables: Mapping[str, Source] = field(default_factory=dict)
 
     def read(self, run: Run) -> DataFrame:
         tables = {fill_query(name, run.env): source.read(run) for name, source in self.tables.items()}
-        return query_over(run.spark, fill_query(self.sql, run.env), tables)
+        return query_over(run.spark, fill_query(text_of(run.spark, self.sql, run.env), run.env), tables)
 
 
 @dataclass(frozen=True)
@@ -67,12 +68,13 @@ class DatabaseSource:
     """A query with `[ENV]` or `{ENV}` that runs in a relational database."""
 
     database: Database
-    sql: str
+    sql: str | Script
     slices: Slices | None = None
     fetch_size: int = 10_000
 
     def read(self, run: Run) -> DataFrame:
-        return self.database.query(run.spark, self.sql, run.env, slices=self.slices, fetch_size=self.fetch_size)
+        sql = text_of(run.spark, self.sql, run.env)
+        return self.database.query(run.spark, sql, run.env, slices=self.slices, fetch_size=self.fetch_size)
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,8 @@ class FileSource:
     """The records of delimited files, with their `file_path` and their 0-based `row_index` in the file.
 
     It reads the files whose path contains `keyword` and whose name fits `name_pattern`, or only the newest of them.
-    Without fields in the layout, the names come from the headers and the types from the values.
+    Without fields in the layout, the names come from the headers and the types from the values. With `header_row`,
+    the header is each file's non-empty line of that number, counted from 0, whatever the layout says.
     """
 
     inbox: Inbox
@@ -88,15 +91,20 @@ class FileSource:
     keyword: str = ""
     name_pattern: str | None = None
     newest_only: bool = False
+    header_row: int | None = None
 
     def read(self, run: Run) -> DataFrame:
         path = F.col("file_path")
-        files = self.inbox.waiting(run).where(path.contains(self.keyword))
+        wanted = path.contains(self.keyword)
         if self.name_pattern:
-            files = files.where(matches(paths.name_of(path), name_expression(self.name_pattern)))
+            wanted &= matches(paths.name_of(path), name_expression(self.name_pattern))
+        files = self.inbox.waiting(run).where(wanted)
         if self.newest_only:
             files = latest_rows(files, [], ARRIVAL_ORDER).dropna(subset="file_path")
-        lines, layout = self.inbox.lines(files, self.layout), self.layout
+        # The files imply the filter, but only the filter reaches the scan of a table of lines.
+        lines, layout = self.inbox.lines(files, self.layout).where(wanted), self.layout
+        if self.header_row is not None:
+            lines, layout = skip_title_lines(lines, self.header_row), replace(layout, header_lines=1)
         if not layout.fields:
             layout = replace(layout, fields=discover_fields(lines, layout, infer=True), by_name=layout.header_lines > 0)
         return parse_records(lines, layout, index="row_index").drop("line_no")
@@ -112,7 +120,7 @@ class ResponseSource:
     report: str = "unreadable_responses"
 
     def read(self, run: Run) -> DataFrame:
-        responses = self.responses.read(run)
+        records, unreadable = sort_responses(self.responses.read(run), self.record_schema, self.separator)
         report_path = run.exception_path(f"{self.report}_{run.stamp}.parquet")
-        storage.publish(run.spark, report_path, unreadable_responses(responses).write.parquet)
-        return flatten_records(responses, self.record_schema, self.separator)
+        storage.publish(run.spark, report_path, unreadable.write.parquet)
+        return records

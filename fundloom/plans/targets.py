@@ -1,9 +1,10 @@
 """Where a job delivers its result, and the delivery to several targets in order."""
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +14,19 @@ from fundloom.functions import paths
 from fundloom.functions.names import quoted
 from fundloom.operators.columns import conform, with_footer
 from fundloom.operators.groups import latest_rows
-from fundloom.operators.joins import attach
-from fundloom.operators.updates import accumulate_by_key, update_by_key
-from fundloom.placeholders import fill_path, fill_query, keep_braces
+from fundloom.operators.joins import attach, look_up
+from fundloom.operators.updates import accumulate_by_key, update_by_key, update_in_order
+from fundloom.placeholders import PATH_FILE, fill_path, fill_query, keep_braces
 from fundloom.plans.inbox import ARRIVAL_ORDER
 from fundloom.plans.run_log import utc_now
-from fundloom.sinks.delimited import CSV, Dialect, publish_delimited
+from fundloom.plans.scripts import Script, text_of
+from fundloom.session import materialize
+from fundloom.sinks.delimited import CSV, Dialect, publish_delimited, write_delimited
 from fundloom.sinks.external import CatalogTable, DatabaseTable
 from fundloom.sinks.messages import html_tables, pack_envelopes
 from fundloom.sinks.tables import PartitionedTable, StoredTable
 
-ROW_ORDER = [*ARRIVAL_ORDER, "original_index"]
+ROW_ORDER = [*ARRIVAL_ORDER, "line_no"]
 ENVELOPE_SCHEMA = "file_path string, batch_no bigint, messages bigint, envelope string"
 REPORT_SCHEMA = "file_path string, page_no bigint, row_count bigint, body string"
 
@@ -33,7 +36,7 @@ class Delivery:
     """A result on its way to the targets. `label` is the same whenever this delivery is attempted.
 
     `columns` are the result's own columns. Rows that come from input `files` also carry `file_path`,
-    `last_modified`, `line_no` and `original_index`.
+    `last_modified`, `line_no` and `original_index`. In the folder `notes` a target may leave word for a later attempt.
     """
 
     rows: DataFrame
@@ -42,19 +45,35 @@ class Delivery:
     env: str
     run_time: datetime = field(default_factory=utc_now)
     files: DataFrame | None = None
+    notes: str | None = None
+
+    def file_paths(self) -> list[str]:
+        """The input files in the order of their arrival. A load bounds their number."""
+        return [file.file_path for file in self.files.coalesce(1).sortWithinPartitions(ARRIVAL_ORDER).collect()]
+
+    def file_by_file(self) -> Iterator["Delivery"]:
+        """One delivery for each input file, as if each had been loaded on its own."""
+        for number, path in enumerate(self.file_paths()):
+            rows, files = (table.where(F.col("file_path") == path) for table in (self.rows, self.files))
+            yield replace(self, rows=rows, files=files, label=f"{self.label}-{number}")
 
     def rows_for(self, wanted: Sequence[str]) -> DataFrame:
         """The result's own columns, and those of the carried ones that a target wants, in whatever case."""
         chosen = {*self.columns, *map(str.lower, wanted)}
         return self.rows.select(*(quoted(name) for name in self.rows.columns if name in chosen))
 
-    def sql(self, statement: str, **relations: DataFrame) -> DataFrame:
+    def text(self, given: str | Script) -> str:
+        return text_of(self.rows.sparkSession, given, self.env)
+
+    def sql(self, statement: str | Script, **relations: DataFrame) -> DataFrame:
         """Run a Spark SQL statement in which `{rows}` is the result and other `relations` go by their names."""
-        text = keep_braces(fill_query(statement, self.env), "rows", *relations)
+        text = keep_braces(fill_query(self.text(statement), self.env), "rows", *relations)
         return self.rows.sparkSession.sql(text, rows=self.rows_for(()), **relations)
 
 
 class Target(Protocol):
+    """A target whose effect depends on which rows it gets together also has a true attribute `one_file_at_a_time`."""
+
     def receive(self, delivery: Delivery) -> None: ...
 
 
@@ -66,10 +85,12 @@ def deliver(delivery: Delivery, targets: Sequence[Target], receipts: str) -> Non
     """
     spark = delivery.rows.sparkSession
     for position, target in enumerate(targets):
-        receipt = f"{receipts}/{delivery.label}-{position}"
-        if not storage.exists(spark, receipt):
-            target.receive(delivery)
-            storage.write_text(spark, receipt)
+        in_turn = delivery.files is not None and getattr(target, "one_file_at_a_time", False)
+        for part in delivery.file_by_file() if in_turn else [delivery]:
+            receipt = f"{receipts}/{part.label}-{position}"
+            if not storage.exists(spark, receipt):
+                target.receive(replace(part, notes=f"{receipt}-notes"))
+                storage.write_text(spark, receipt)
 
 
 @dataclass(frozen=True)
@@ -83,8 +104,25 @@ class TableTarget:
         if self.truncate and delivery.files is not None:
             last_file = latest_rows(delivery.files, [], ARRIVAL_ORDER).first().file_path
             delivery = replace(delivery, rows=delivery.rows.where(F.col("file_path") == last_file))
-        store = self.table.replace if self.truncate else self.table.append
-        store(delivery.rows_for(self.table.definition(delivery.rows.sparkSession).names), delivery.label)
+        rows = delivery.rows_for(self.table.definition(delivery.rows.sparkSession).names)
+        if self.truncate:
+            self.table.replace(rows, delivery.label)
+        elif isinstance(self.table, StoredTable) or delivery.notes is None:
+            self.table.append(rows, delivery.label)
+        else:
+            self.table.append(self._not_yet_appended(rows, delivery.notes), delivery.label)
+
+    def _not_yet_appended(self, rows: DataFrame, notes: str) -> DataFrame:
+        """For a table without labels: note its size, and if an earlier attempt noted another, add only what it lacks."""
+        spark = rows.sparkSession
+        content, earlier = self.table.read(spark), list(storage.entries(spark, notes))
+        size = f"{content.count()}-rows"
+        if not earlier:
+            storage.write_text(spark, f"{notes}/{size}")
+        if earlier in ([], [size]):
+            return rows
+        names = list(map(quoted, rows.columns))
+        return materialize(conform(rows, content.schema).select(names).exceptAll(content.select(names)), bulk=True)
 
 
 @dataclass(frozen=True)
@@ -104,10 +142,11 @@ class RefreshTarget:
 
 @dataclass(frozen=True)
 class FileTarget:
-    """A folder of delimited files with the rows in input order. An output that it replaces is kept.
+    """For each input file, a folder of delimited files with its rows in order. An output that is replaced is kept.
 
-    In `path`, `[env]` is the environment and `[datetime]` the run time, shifted by `offset_days`. `index` puts each
-    row's file and place first, and `footer` gives the literals of a closing row by column.
+    In `path`, `[file]` is the input's name, `[env]` the environment and `[datetime]` the run time, shifted by
+    `offset_days`. Without `[file]`, each input's output replaces that of the one before. `index` puts each row's file
+    and place first, and `footer` gives the literals of each output's closing row by column.
     """
 
     path: str
@@ -118,20 +157,49 @@ class FileTarget:
     offset_days: int = 0
 
     def receive(self, delivery: Delivery) -> None:
-        spark, rows = delivery.rows.sparkSession, delivery.rows
-        order = [] if delivery.files is None else ROW_ORDER
-        if self.footer:
-            rows, order = with_footer(rows, spark.range(1).drop("id"), self.footer), ["is_footer", *order]
+        spark = delivery.rows.sparkSession
         columns = ["file_path", "original_index", *delivery.columns] if self.index else delivery.columns
         stamp = (delivery.run_time + timedelta(days=self.offset_days)).strftime(self.time_format)
-        publish_delimited(rows, fill_path(self.path, delivery.env, stamp), self.dialect, columns=columns, order=order)
+        path = fill_path(self.path, delivery.env, stamp).rstrip("/")
+        if delivery.files is None:
+            rows = with_footer(delivery.rows, spark.range(1).drop("id"), self.footer)
+            publish_delimited(rows, path, self.dialect, columns=columns, order=["is_footer"] if self.footer else [])
+        else:
+            self._publish_each_file(delivery, path, columns)
+
+    def _publish_each_file(self, delivery: Delivery, path: str, columns: Sequence[str]) -> None:
+        """Write all outputs in one job to a hidden folder, then move each into place. A rerun moves what is left."""
+        spark = delivery.rows.sparkSession
+        pending = f"{storage.split(path.partition(PATH_FILE)[0] + '_')[0]}/_pending/{_digest(delivery.label + path)}"
+        outputs = {
+            f"output_digest={_digest(name)}": path.replace(PATH_FILE, name.replace("/", "%2F"))
+            for name in delivery.file_paths()
+        }
+
+        def write(draft: str) -> None:
+            rows = with_footer(delivery.rows, delivery.files, self.footer)
+            rows, order = rows.withColumn("output_digest", F.md5("file_path")), ["is_footer", "line_no"]
+            write_delimited(rows, draft, self.dialect, columns=columns, order=order, folder_by=["output_digest"])
+            for empty in outputs.keys() - storage.entries(spark, draft).keys():
+                storage.write_text(spark, f"{draft}/{empty}/part-00000.csv", self.dialect.header_line(columns))
+
+        storage.publish_once(spark, pending, write)
+        moves = [(f"{pending}/{name}", output) for name, output in outputs.items()]
+        for together in [moves] if PATH_FILE in path else ([move] for move in moves):
+            storage.replace_all(spark, together)
+
+
+def _digest(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()
 
 
 @dataclass(frozen=True)
 class SqlTarget:
     """Run a Spark SQL statement in which `{rows}` is the result, as a relation. Values never become SQL text."""
 
-    statement: str
+    statement: str | Script
+
+    one_file_at_a_time: ClassVar[bool] = True
 
     def receive(self, delivery: Delivery) -> None:
         delivery.sql(self.statement)
@@ -160,27 +228,54 @@ class Accumulate:
         return accumulate_by_key(content, changes, self.keys, self.amounts)
 
 
+@dataclass(frozen=True)
+class Update:
+    """Set columns to any SQL expressions `where` a condition holds, for one delivered row after another.
+
+    The expressions see the table's row, as the earlier changes have left it, as `target`, and the delivered row as
+    `change`. `keys` maps columns of the table to the expressions over delivered columns that they must equal. If a
+    row does not carry a key itself, `links` supplies it, joined on the columns that both have.
+    """
+
+    keys: Mapping[str, str]
+    assignments: Mapping[str, str]
+    where: str = "true"
+    links: DataFrame | None = None
+    order: Sequence[str] = tuple(ROW_ORDER)
+
+    def apply(self, content: DataFrame, changes: DataFrame) -> DataFrame:
+        if self.links is not None:
+            shared = [name for name in self.links.columns if name in changes.columns]
+            changes = look_up(changes, self.links.distinct(), shared)
+        keyed = changes.withColumns({name: F.expr(expression) for name, expression in self.keys.items()})
+        return update_in_order(content, keyed, list(self.keys), self.assignments, self.where, self.order)
+
+
 @dataclass(frozen=True)
 class StagedTarget:
     """Change a table in three stages: `on_start`; then `updates`, else `execute`, else an insert; then `on_finish`.
 
     A statement is a Spark SQL query that returns the table's next content, where `{target}` is its content so far
     and `{rows}` the result. The stages form one plan and one commit: the table is written once, and if any stage
-    fails it stays as it was.
+    fails it stays as it was. Statements, and updates that follow each other, run for one input file at a time.
     """
 
     table: StoredTable
-    on_start: str | None = None
-    updates: Sequence[Assign | Accumulate] = ()
-    execute: str | None = None
-    on_finish: str | None = None
+    on_start: str | Script | None = None
+    updates: Sequence[Assign | Accumulate | Update] = ()
+    execute: str | Script | None = None
+    on_finish: str | Script | None = None
+
+    @property
+    def one_file_at_a_time(self) -> bool:
+        return bool(self.on_start or self.execute or self.on_finish or self.updates[1:])
 
     def receive(self, delivery: Delivery) -> None:
         spark = delivery.rows.sparkSession
         content, schema = self.table.read(spark), self.table.definition(spark)
         names = [quoted(name) for name in schema.names]
 
-        def run(statement: str | None, target: DataFrame) -> DataFrame:
+        def run(statement: str | Script | None, target: DataFrame) -> DataFrame:
             return conform(delivery.sql(statement, target=target).select(names), schema) if statement else target
 
         content = run(self.on_start, content)
@@ -199,7 +294,7 @@ class MessageTarget:
     """Render each file's rows through an XML template into envelopes of `batch_size` messages, in an outbox."""
 
     path: str
-    template: str
+    template: str | Script
     batch_size: int = 100
     transaction: str | None = None
 
@@ -210,7 +305,7 @@ class MessageTarget:
     def receive(self, delivery: Delivery) -> None:
         envelopes = pack_envelopes(
             delivery.rows,
-            self.template,
+            delivery.text(self.template),
             delivery.columns,
             by=["file_path"],
             index="original_index",
@@ -225,7 +320,7 @@ class ReportTarget:
     """Render each file's rows as HTML tables of at most `rows_per_page` rows, in an outbox."""
 
     path: str
-    row_template: str
+    row_template: str | Script
     rows_per_page: int = 1000
 
     @property
@@ -234,5 +329,6 @@ class ReportTarget:
 
     def receive(self, delivery: Delivery) -> None:
         rows = delivery.rows.select(*map(quoted, delivery.columns), "file_path", "original_index")
-        bodies = html_tables(rows, self.row_template, ["file_path"], ["original_index"], self.rows_per_page)
+        template = delivery.text(self.row_template)
+        bodies = html_tables(rows, template, ["file_path"], ["original_index"], self.rows_per_page)
         self.outbox.append(bodies, delivery.label)

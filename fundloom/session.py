@@ -126,6 +126,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of an object's equal keys count. By default Spark rejects the whole text, although JSON allows it."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def listing_in_bulk(spark: SparkSession) -> AbstractContextManager[None]:
     """Let a read of many paths look them up with one task per core. By default Spark starts a task for each path."""
     tasks = str(spark.sparkContext.defaultParallelism)

@@ -1,5 +1,7 @@
 """Delimited text in the dialect that receivers expect: minimal quoting, doubled quotes, spaces kept, null as empty."""
 
+import csv
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +27,7 @@ class Dialect:
     separator: str = ","
     header: bool | Sequence[str] = True
     rows_per_file: int = 1_000_000
+    timestamp_format: str = TIMESTAMP_FORMAT
 
     def options(self) -> dict[str, object]:
         return {
@@ -34,10 +37,18 @@ class Dialect:
             "lineSep": "\n",
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
-            "timestampFormat": f"{TIMESTAMP_FORMAT}XXX",
-            "timestampNTZFormat": TIMESTAMP_FORMAT,
+            "timestampFormat": f"{self.timestamp_format}XXX",
+            "timestampNTZFormat": self.timestamp_format,
         }
 
+    def header_line(self, columns: Sequence[str]) -> str:
+        """All that a file without rows holds."""
+        line = io.StringIO()
+        if self.header:
+            names = columns if self.header is True else self.header
+            csv.writer(line, delimiter=self.separator[0], lineterminator="\n").writerow(names)
+        return line.getvalue().replace(self.separator[0], self.separator)
+
 
 CSV = Dialect()
 
@@ -69,6 +80,8 @@ def write_delimited(
         rows = rows.selectExpr(*folder_by, f"coalesce(cast({only} AS string), '') AS {only}")
         options["emptyValue"] = '""'
     rows.write.options(**dialect.options(), **options).partitionBy(*folder_by).csv(path)
+    if order:
+        storage.pad_part_numbers(rows.sparkSession, path, len(folder_by))
 
 
 def publish_delimited(rows: DataFrame, path: str, dialect: Dialect = CSV, **arrangement: Sequence[str]) -> None:

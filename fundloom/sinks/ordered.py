@@ -12,7 +12,12 @@ from fundloom.operators.joins import attach
 
 def write_sorted(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Write Parquet files that, read in name order, give the rows by ascending keys with nulls last."""
-    storage.publish(rows.sparkSession, path, rows.orderBy(*map(F.asc_nulls_last, keys)).write.parquet)
+
+    def write(draft: str) -> None:
+        rows.orderBy(*map(F.asc_nulls_last, keys)).write.parquet(draft)
+        storage.pad_part_numbers(rows.sparkSession, draft)
+
+    storage.publish(rows.sparkSession, path, write)
 
 
 def read_sorted(spark: SparkSession, path: str, schema: StructType, position: str) -> DataFrame:

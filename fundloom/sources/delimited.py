@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from fundloom.datatypes import spark_type
 from fundloom.functions.dates import parse_timestamp
-from fundloom.functions.fields import null_if_token, split_fields, unquote
+from fundloom.functions.fields import ends_within_quotes, null_if_token, split_fields, unquote
 from fundloom.functions.names import column, quoted
-from fundloom.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER, parse_number
+from fundloom.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER, parse_number, without_needless_zeros
 from fundloom.functions.text import matches
 from fundloom.operators.joins import attach
+from fundloom.session import materialize
 from fundloom.sources.lines import with_place_in_file
 
 # The tokens that pandas, and so many feeds, take for a missing value.
@@ -96,7 +97,7 @@ def parse_records(lines: DataFrame, layout: Layout, *, index: str | None = None,
     """One row per record: `file_path`, `line_no` and the typed fields. A field that cannot be read is null.
 
     `index` names a further column for the record's 0-based place in its file. `audit` adds `unreadable`, which is
-    true for a record with surplus fields, invalid UTF-8, or a value, other than a date, that its type does not accept.
+    true for a record that is malformed or has a value, other than a date, that its type does not accept.
     """
     records = record_lines(lines, layout.header_lines)
     if index:
@@ -112,6 +113,12 @@ def parse_below_header(lines: DataFrame, layout: Layout, header_row: int, index:
     return _typed(_texts(records, numbered.where(place == header_row), layout), layout, audit=False)
 
 
+def skip_title_lines(lines: DataFrame, header_row: int) -> DataFrame:
+    """The non-empty lines from each file's non-empty line number `header_row` on, which becomes its line 0."""
+    numbered = with_place_in_file(record_lines(lines, 0), "place").where(F.col("place") >= header_row)
+    return materialize(numbered.withColumn("line_no", F.col("place") - header_row).drop("place"), bulk=True)
+
+
 def parse_with_text_fallback(lines: DataFrame, layout: Layout) -> DataFrame:
     """Like `parse_records`, but a file in which an integer overflows its type keeps all its numbers as text.
 
@@ -119,18 +126,24 @@ def parse_with_text_fallback(lines: DataFrame, layout: Layout) -> DataFrame:
     two is filled. Dates are parsed either way.
     """
     texts = _texts(record_lines(lines, layout.header_lines), _headers(lines, layout), layout)
-    numbers = [field for field in layout.fields if field.type in NUMBER_PATTERNS]
-    overflows = [
-        matches(column(field.name), PLAIN_INTEGER) & column(field.name).try_cast(spark_type(field.type)).isNull()
-        for field in numbers
-        if NUMBER_PATTERNS[field.type] == PLAIN_INTEGER
-    ]
-    overflowing = texts.where(reduce(or_, overflows, F.lit(False))).select("file_path", F.lit(True).alias("as_text"))
-    marked = attach(texts, overflowing.distinct(), ["file_path"], "left").fillna({"as_text": False})
-    as_text = F.col("as_text")
-    as_written = {f"{field.name}_text": F.when(as_text, column(field.name)) for field in numbers}
-    to_parse = {field.name: F.when(~as_text, column(field.name)) for field in numbers}
-    return _typed(marked.withColumns(as_written | to_parse), layout, audit=False)
+    return _typed_unless_overflowing(texts, lines, layout, audit=False)
+
+
+def parse_numbers_as_text(lines: DataFrame, layout: Layout, *, index: str | None, audit: bool) -> DataFrame:
+    """Like `parse_records`, but numbers come as text: in their shortest form, or as written in a file that overflows."""
+    records = record_lines(lines, layout.header_lines)
+    texts = _texts(with_place_in_file(records, index) if index else records, _headers(lines, layout), layout)
+    numbers = {field.name: NUMBER_PATTERNS[field.type] for field in layout.fields if field.type in NUMBER_PATTERNS}
+    shortest = {
+        f"{name}_short": without_needless_zeros(column(name), with_decimal=pattern == PLAIN_DECIMAL)
+        for name, pattern in numbers.items()
+    }
+    chosen = {
+        name: F.coalesce(column(f"{name}_text"), F.when(column(name).isNotNull(), column(f"{name}_short")))
+        for name in numbers
+    }
+    typed = _typed_unless_overflowing(texts.withColumns(shortest), lines, layout, audit)
+    return typed.withColumns(chosen).drop("as_text", *shortest, *(f"{name}_text" for name in numbers))
 
 
 def header_names(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -192,7 +205,10 @@ def _unquote(field: Column, layout: Layout) -> Column:
 
 
 def _texts(records: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
-    """Replace `line_text` by one text column per field and by `_malformed`: too many fields, or invalid UTF-8."""
+    """Replace `line_text` by one text column per field and by `_malformed`.
+
+    A record is malformed if it has too many fields, invalid UTF-8, or a quote that no later line closes.
+    """
     # A filter on the fields would be pushed through a plain projection, and split the line again for every mention.
     rows = records.withColumn(_FIELDS, F.explode_outer(F.array(_split(layout))))
     positions, width = range(len(layout.fields)), len(layout.fields)
@@ -205,6 +221,8 @@ def _texts(records: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
         positions, width = [F.get("_places", position) for position in positions], F.col("_width")
     written = [F.get(_FIELDS, position).alias(name) for name, position in zip(layout.names, positions, strict=True)]
     malformed = (F.size(_FIELDS) > width) | ~F.is_valid_utf8("line_text")
+    if layout.multiline:
+        malformed |= ends_within_quotes(F.col("line_text"), layout.separator)
     carried = [quoted(name) for name in records.columns if name != "line_text"]
     return (
         rows.select(*carried, *written, malformed.alias("_malformed"))
@@ -223,6 +241,22 @@ def _typed(texts: DataFrame, layout: Layout, audit: bool) -> DataFrame:
     return texts.withColumns(values).drop("_malformed")
 
 
+def _typed_unless_overflowing(texts: DataFrame, lines: DataFrame, layout: Layout, audit: bool) -> DataFrame:
+    numbers = [field for field in layout.fields if field.type in NUMBER_PATTERNS]
+    overflows = [
+        matches(column(field.name), PLAIN_INTEGER) & column(field.name).try_cast(spark_type(field.type)).isNull()
+        for field in numbers
+        if NUMBER_PATTERNS[field.type] == PLAIN_INTEGER
+    ]
+    plain = _texts(record_lines(lines, layout.header_lines), _headers(lines, layout), layout)
+    overflowing = plain.where(reduce(or_, overflows, F.lit(False))).select("file_path", F.lit(True).alias("as_text"))
+    marked = attach(texts, overflowing.distinct(), ["file_path"], "left").fillna({"as_text": False})
+    as_text = F.col("as_text")
+    as_written = {f"{field.name}_text": F.when(as_text, column(field.name)) for field in numbers}
+    to_parse = {field.name: F.when(~as_text, column(field.name)) for field in numbers}
+    return _typed(marked.withColumns(as_written | to_parse), layout, audit)
+
+
 def _convert(field: Field, layout: Layout) -> Column:
     text = column(field.name)
     if field.type == "datetime":

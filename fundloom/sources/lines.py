@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fundloom import storage
 from fundloom.functions import paths
+from fundloom.functions.fields import ends_within_quotes
 from fundloom.operators.joins import attach
 from fundloom.operators.ordering import Running, running, with_ordinal
 from fundloom.session import listing_in_bulk, materialize
@@ -28,19 +29,20 @@ def read_lines(
     *,
     header_lines: int = 0,
     multiline: bool = False,
+    separator: str = ",",
 ) -> DataFrame:
     """The lines of the named inputs in `folder`, by default of all. `file_path` is the input's name.
 
     An input is a file, or a folder of part files that continue each other in name order. Every part starts with
-    the same `header_lines`, and only the first part's are kept. With `multiline`, a line break within double quotes
-    belongs to its line.
+    the same `header_lines`, and only the first part's are kept. With `multiline`, a line break within a quoted field
+    belongs to its line; fields end at the `separator`.
     """
     inputs = [folder] if names is None else [f"{folder}/{name}" for name in names]
     with listing_in_bulk(spark):
         text = spark.read.options(**TEXT_OPTIONS).text([storage.literal_path(path) for path in inputs])
     lines = _number_lines(text, folder, header_lines)
     if multiline:
-        lines = _join_quoted_lines(lines)
+        lines = _join_quoted_lines(lines, separator)
     line = F.col("line_text")
     return lines.withColumn("line_text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
 
@@ -96,19 +98,48 @@ def _number_lines(text: DataFrame, folder: str, header_lines: int) -> DataFrame:
     return numbered.selectExpr("file_path", "offset + (sequence - first) AS line_no", "line_text")
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+def _join_quoted_lines(lines: DataFrame, separator: str) -> DataFrame:
     """Rejoin records whose quoted fields hold line breaks; each keeps the `line_no` of its first line.
 
-    Only the first and the last line of such a record have an odd number of quotes. Counting those lines therefore
-    finds the records without reading a file from start to end in one task.
+    Only the files in which some line ends within quotes are looked at. The lines from a quote that is never closed
+    stay as they are, for the parser to reject.
     """
-    odd = (F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))) % 2
-    counted = running(lines, ["file_path"], ["line_no"], {"odd_lines": Running(F.sum, odd)}, block=line_block())
-    broken = (odd == 1) | (F.col("odd_lines") % 2 == 1)
+    opens = ends_within_quotes(F.col("line_text"), separator)
+    affected = materialize(lines.where(opens).select("file_path").distinct())
+    if affected.isEmpty():
+        return lines
+    marked = materialize(_with_quote_state(attach(lines, affected, ["file_path"], "left_semi"), separator), bulk=True)
+    opening = {"first_line": Running(F.max, F.when(~F.col("starts_within"), F.col("line_no")))}
+    broken = running(marked.where("starts_within OR ends_within"), ["file_path"], ["line_no"], opening)
+    record = ["file_path", "first_line"]
+    closed = broken.where("NOT ends_within").select(record)
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    rejoined = (
-        counted.where(broken)
-        .groupBy("file_path", F.expr("(odd_lines + 1) div 2"))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(pieces["line_text"], "\n").alias("line_text"))
+    rejoined = attach(broken, closed, record, "left_semi").groupBy(record).agg(F.array_join(pieces["line_text"], "\n"))
+    return (
+        attach(lines, affected, ["file_path"], "left_anti")
+        .union(marked.where("NOT (starts_within OR ends_within)").select(lines.columns))
+        .union(attach(broken, closed, record, "left_anti").select(lines.columns))
+        .union(rejoined)
+    )
+
+
+def _with_quote_state(lines: DataFrame, separator: str) -> DataFrame:
+    """Add whether each line `starts_within` and `ends_within` quotes, without reading a file in one task.
+
+    A line either ends in the same state however it starts, or keeps the state, or flips it. So the state follows from
+    the last line of the first kind and the number of flips since.
+    """
+    line, block = F.col("line_text"), line_block()
+    endings = {"from_outside": line, "from_within": F.concat(F.lit('"'), line)}
+    lines = lines.withColumns({name: ends_within_quotes(text, separator) for name, text in endings.items()})
+    flips = {"flips": Running(F.sum, F.expr("int(from_outside AND NOT from_within)"))}
+    lines = running(lines, ["file_path"], ["line_no"], flips, inclusive=False, block=block).fillna({"flips": 0})
+    settling = F.expr("IF(from_outside = from_within, struct(line_no, flips + int(from_outside) AS parity), NULL)")
+    lines = running(lines, ["file_path"], ["line_no"], {"last": Running(F.max, settling)}, inclusive=False, block=block)
+    return lines.selectExpr(
+        "file_path",
+        "line_no",
+        "line_text",
+        "(flips + zeroifnull(last.parity)) % 2 = 1 AS starts_within",
+        "IF(starts_within, from_within, from_outside) AS ends_within",
     )
-    return counted.where(~broken).select(lines.columns).unionByName(rejoined.select(lines.columns))

@@ -19,10 +19,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return _relative_to(folder, files)
 
 
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`list_files` as a stream that announces each path once, when it first appears. No file is opened."""
+def stream_files(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+    """`list_files` as a stream that announces each path once, at most `max_files` in a batch. No file is opened."""
     storage.make_folder(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFileAge", NO_AGE_LIMIT)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = reader.options(maxFileAge=NO_AGE_LIMIT, maxFilesPerTrigger=max_files, ignoreMissingFiles=True)
     return _relative_to(folder, reader.load(storage.literal_path(folder), recursiveFileLookup=True)).drop("content")
 
 

@@ -8,6 +8,8 @@ from pyspark.sql.types import DataType, IntegralType, NumericType, StructField,
 
 from fundloom import storage
 from fundloom.functions.names import quoted
+from fundloom.functions.text import strict_json
+from fundloom.session import allow_repeated_json_keys, materialize
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,38 +20,51 @@ def flatten_records(responses: DataFrame, record_schema: str, separator: str = "
     `record_no` is the 0-based place in the array. `record_schema` declares the members, nested to any depth, and
     each leaf becomes a column named by its path. A member that is absent or of another kind is null on its own.
     """
-    schema = DataType.fromDDL(record_schema)
-    carried = [quoted(name) for name in responses.columns if name != "body"]
-    elements = _parsed(responses).select(*carried, F.posexplode("_parsed.body.data").alias("record_no", "_element"))
-    records = elements.where(F.col("_element").try_cast(StructType()).isNotNull())
-    records = records.withColumn("_record", F.col("_element").try_cast(_numbers_unparsed(schema)))
-    leaves = [value.alias(separator.join(path)) for path, value in _leaves(F.col("_record"), schema, ())]
-    return records.select(*carried, "record_no", *leaves)
+    return _records(_outcomes(responses, record_schema, separator))
+
+
+def sort_responses(responses: DataFrame, record_schema: str, separator: str = ".") -> tuple[DataFrame, DataFrame]:
+    """What `flatten_records` gives, and the unreadable responses with the `reason`. Each body is parsed once."""
+    outcomes = materialize(_outcomes(responses, record_schema, separator), bulk=True)
+    columns = [F.col("_body").alias(name) if name == "body" else quoted(name) for name in responses.columns]
+    return _records(outcomes), outcomes.dropna(subset="_reason").select(*columns, F.col("_reason").alias("reason"))
 
 
-def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """The responses that give no records because of what is wrong with them, which is added as `reason`."""
-    reason = (
-        F.when(F.col("body").isNull(), "No body")
-        .when(F.col("_parsed").isNull(), "Invalid JSON")
-        .when(F.col("_parsed.body.data").isNull(), "No data array")
-    )
-    return _parsed(responses).withColumn("reason", reason).dropna(subset="reason").drop("_parsed")
+def _records(outcomes: DataFrame) -> DataFrame:
+    return outcomes.where(F.col("_reason").isNull()).drop("_reason", "_body")
+
+
+def _outcomes(responses: DataFrame, record_schema: str, separator: str) -> DataFrame:
+    """A row for each record, and one with the `_reason` and the `_body` for each response that is unreadable."""
+    schema, body = DataType.fromDDL(record_schema), F.when(F.col("_data").isNull(), F.col("body"))
+    reason = F.when(body.isNull(), "No body").when(strict_json(body).isNull(), "Invalid JSON")
+    carried = [quoted(name) for name in responses.columns if name != "body"]
+    fault = [F.when(F.col("_data").isNull(), reason.otherwise("No data array")).alias("_reason"), body.alias("_body")]
+    elements = _with_data(responses).select(*carried, *fault, "_data")
+    elements = elements.select("*", F.posexplode_outer("_data").alias("record_no", "_element"))
+    rows = elements.where(F.col("_element").try_cast(StructType()).isNotNull() | F.col("_reason").isNotNull())
+    rows = rows.withColumn("_record", F.col("_element").try_cast(_numbers_unparsed(schema)))
+    leaves = [value.alias(separator.join(path)) for path, value in _leaves(F.col("_record"), schema, ())]
+    return rows.select(*carried, "record_no", *leaves, "_reason", "_body")
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    """Add `_parsed`, which is null for invalid JSON.
+def _with_data(responses: DataFrame) -> DataFrame:
+    """Add the body's array as `_data`, which is null if there is none or the JSON is invalid.
 
-    The elements of `data` stay variants, so that one odd element cannot cost the body its other records. Spark's
-    parser ignores what follows the first value, but not within a wrapper.
+    Its elements stay variants, so that one odd element cannot cost the body its other records. Spark's parser ignores
+    what follows the first value. So the body is parsed as the start of an array that goes on with the body's own
+    hash, which is only found in its place if the body is exactly one value.
     """
     spark = responses.sparkSession
+    allow_repeated_json_keys(spark)
     if not responses.isStreaming and storage.file_count(responses) < spark.sparkContext.defaultParallelism:
         # Bodies compress so well that one row group can hold millions of records. Parsing costs more than a shuffle.
         responses = responses.hint("rebalance")
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, "body struct<data: array<variant>>, complete boolean", STRICT_JSON)
-    return responses.withColumn("_parsed", F.explode_outer(F.filter(F.array(parsed), lambda whole: whole["complete"])))
+    seal = F.xxhash64("body").cast("string")
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(wrapped, "array<struct<data: array<variant>, seal: string>>", STRICT_JSON)
+    sealed = F.filter(F.array(parsed), lambda pair: F.get(pair, 1)["seal"] == seal)
+    return responses.withColumn("_data", F.explode_outer(F.transform(sealed, lambda pair: pair[0]["data"])))
 
 
 def _numbers_unparsed(data_type: DataType) -> DataType:

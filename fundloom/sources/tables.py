@@ -99,11 +99,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """A table's rows as its files arrive, the oldest first. Without `batch_bytes` a batch takes all that are new."""
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table's rows as its files arrive, the oldest first, in batches of about `batch_bytes`."""
     path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", NO_AGE_LIMIT)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFileAge=NO_AGE_LIMIT, maxBytesPerTrigger=batch_bytes)
     # A file stream takes a folder or a pattern, so a table that is a single file is named by a pattern.
     return reader.parquet(table_path(folder, f"{{{name}}}") if storage.is_file(spark, path) else path)

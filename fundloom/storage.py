@@ -1,6 +1,6 @@
 """Listing, renaming and publishing on any Hadoop file system.
 
-Only names and small markers pass through here; rows are always read and written by Spark. Outputs are never
+Only names, scripts and markers pass through here; rows are always read and written by Spark. Outputs are never
 overwritten: they are written to a hidden draft and renamed into place, and whatever they replace is kept.
 """
 
@@ -20,6 +20,7 @@ REPLACED_FOLDER = "_replaced"
 REPLACED_STAMP = "%Y-%m-%d_%H-%M-%S"
 HIDDEN_PREFIXES = ("_", ".")
 CONCURRENT_MOVES = 16
+PART_NAME = re.compile(r"/part-(\d+)(-[^/]*[-.]c)(\d+)(\.[^/]*)$")
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -80,6 +81,13 @@ def entries(spark: SparkSession, folder: str) -> dict[str, datetime]:
     return {name: modified for name, modified in found if not name.startswith(HIDDEN_PREFIXES)}
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file that readers see either whole or not at all."""
     with draft(spark, split(path)[0]) as unfinished:
@@ -112,29 +120,43 @@ def replace(spark: SparkSession, source: str, target: str) -> None:
     move(spark, source, target)
 
 
-def move_entries(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
-    """`replace` for many entries of the folder `source` at once. Those that are gone already are passed over."""
-    (file_system, _), path = resolve(spark, target), _path_class(spark)
-    file_system.mkdirs(path(target))
+def replace_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """`replace` for many pairs of a source and a target of its own. Sources that are gone already are passed over."""
+    path, configuration = _path_class(spark), spark._jsc.hadoopConfiguration()
 
-    def move_entry(name: str) -> None:
-        old, new = path(f"{source}/{name}"), path(f"{target}/{name}")
-        renamed = not file_system.exists(new) and file_system.exists(old) and file_system.rename(old, new)
-        if not renamed and file_system.exists(old):
-            replace(spark, f"{source}/{name}", f"{target}/{name}")
+    def replace_one(pair: tuple[str, str]) -> None:
+        old, new = map(path, pair)
+        file_system = new.getFileSystem(configuration)
+        if file_system.exists(old) and (file_system.exists(new) or not file_system.rename(old, new)):
+            replace(spark, *pair)
 
     with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
-        list(pool.map(move_entry, names))
+        list(pool.map(replace_one, moves))
 
 
-def change_extensions(spark: SparkSession, folder: str, extension: str) -> None:
-    """Give the parts that Spark has just written to `folder` an extension that its writers do not offer."""
+def pad_part_numbers(spark: SparkSession, folder: str, levels: int = 0) -> None:
+    """Make the parts that Spark has just written `levels` below `folder` sort by name in the order of their numbers.
 
-    def rename(name: str) -> None:
-        move(spark, f"{folder}/{name}", f"{folder}/{posixpath.splitext(name)[0]}{extension}")
+    Spark pads the number of a task to five digits and that of its files to three, so that `part-100000` would come
+    before `part-20000`. If any number is longer, all are padded to ten digits.
+    """
+    file_system, _ = resolve(spark, folder)
 
-    with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
-        list(pool.map(rename, entries(spark, folder)))
+    def find(name: str) -> JavaObject:
+        return file_system.globStatus(_path_class(spark)(f"{literal_path(folder)}{'/*' * levels}/{name}"))
+
+    def padded(path: str) -> str:
+        return PART_NAME.sub(lambda found: f"/part-{found[1]:0>10}{found[2]}{found[3]:0>10}{found[4]}", path)
+
+    if find(f"part-{{{'[0-9]' * 6}*,*[-.]c{'[0-9]' * 4}.*}}"):
+        paths = [status.getPath().toString() for status in find("part-*")]
+        replace_all(spark, [(path, padded(path)) for path in paths if padded(path) != path])
+
+
+def change_extensions(spark: SparkSession, folder: str, extension: str) -> None:
+    """Give the parts that Spark has just written to `folder` an extension that its writers do not offer."""
+    paths = [f"{folder}/{name}" for name in entries(spark, folder)]
+    replace_all(spark, [(path, posixpath.splitext(path)[0] + extension) for path in paths])
 
 
 @contextmanager

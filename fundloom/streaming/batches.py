@@ -14,12 +14,7 @@ def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
 
 
 def start_batches(
-    stream: DataFrame,
-    checkpoint: str,
-    handle: Callable[[DataFrame, str], None],
-    *,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], *, every: str | None = None
 ) -> StreamingQuery:
     """Call `handle` with each batch and a label that is unique to it and the same on a replay."""
 
@@ -28,5 +23,5 @@ def start_batches(
         with intermediate_scope(batch.sparkSession):
             handle(batch, f"{number:08d}-{stream_id}")
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     return triggered(writer, every).foreachBatch(handle_batch).start()

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundloom.functions import paths
+from fundloom.operators.columns import stack
 from fundloom.plans.exchange import Exchange
 from fundloom.plans.inbox import FolderInbox
 from fundloom.plans.job import Job
-from fundloom.plans.load import claim_files, load_batch
+from fundloom.plans.load import finish_interrupted, load_files, read_outcomes
+from fundloom.plans.run_log import FAILURE
 from fundloom.session import listing_in_bulk
 from fundloom.sources.listing import stream_files
 from fundloom.sources.tables import SCHEMAS
@@ -22,22 +24,27 @@ def start_load(
 ) -> StreamingQuery:
     """Run a job's load on each file that arrives in its application's input folder, exactly once.
 
-    The stream only announces the files, and the load reads those that are the job's. A delivered file moves to the
-    archive, and a failed one stays. What the stream passes over is left for `run_load`: files without any bytes, and
-    files under a name that it has seen before, such as repaired ones.
+    The stream only announces the files, at most `max_files` at a time, and the load reads those that are the job's. A
+    delivered file moves to the archive, and a failed one stays. A file without any bytes is left for `run_load`.
+
+    Spark announces a path only once. So a clock makes every trigger also take the files that have come again under an
+    earlier name: any that was delivered, or one that failed and has been modified since.
     """
     inbox, load = FolderInbox(exchange.input_folder(job.app)), job.load_stage()
 
-    def load_arrived(arrived: DataFrame, label: str) -> None:
+    def load_arrived(arrived: DataFrame, _label: str) -> None:
         run = job.start(arrived.sparkSession, exchange, env, None, "file")
+        finish_interrupted(load, run, inbox)
+        earlier = read_outcomes(run)
         # The parts of a folder are one input.
-        name = paths.segment(F.col("file_path"), 0).alias("file_path")
-        inputs = arrived.groupBy(name).agg(F.max("last_modified").alias("last_modified"))
-        if claim_files(load, run, label, inputs):
-            load_batch(load, run, inbox, label)
-
-    checkpoint = f"{exchange.progress_folder(job.app, job.name)}/stream"
-    return start_batches(stream_files(spark, inbox.folder), checkpoint, load_arrived, every=every)
+        names = arrived.select(paths.segment(F.col("file_path"), 0).alias("file_path"))
+        inputs = inbox.waiting(run).join(names.union(earlier.select("file_path")), "file_path", "left_semi")
+        failed = earlier.where(F.col("status") == FAILURE)
+        load_files(load, run, inbox, inputs.join(failed, ["file_path", "last_modified"], "left_anti"))
+
+    clock = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    arrivals = stack([stream_files(spark, inbox.folder, load.max_files), clock])
+    return start_batches(arrivals, f"{exchange.progress_folder(job.app, job.name)}/watch", load_arrived, every=every)
 
 
 def watch_input(spark: SparkSession, job: Job, exchange: Exchange, env: str, *, every: str | None = None) -> None:

@@ -19,8 +19,7 @@ def stream_route_by_file(spark: SparkSession, books: str, output: str | None = N
 
 def stream_running_pnl(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:
     """Keep each trade file's profit and loss up to date, with its high and its low."""
-    # The parts of one landing are in no particular order, so they must not be divided over batches.
-    return _catch_up(tables.TradeTotals, stream_table(spark, books, "feed_lines", batch_bytes=None), output)
+    return _catch_up(tables.TradeTotals, stream_table(spark, books, "feed_lines"), output)
 
 
 def stream_ledger_upsert(spark: SparkSession, books: str, output: str | None = None) -> DataFrame:

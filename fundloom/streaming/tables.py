@@ -1,29 +1,27 @@
 """Tables that streams keep current. No row is dropped for lateness, so none of the streams has a watermark.
 
-Totals over few keys live in Spark's state store, and each batch stores the ones that changed. The ledger and the
-orders have about as many keys as rows, and state would be a second copy of the table. Their batches are reduced on
-their own and merged with the stored rows.
+Without a watermark, Spark's state store could only grow into a second copy of the table. So the streams keep no state:
+each batch is reduced on its own and merged with the stored rows.
 """
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundloom.books import AMOUNT
 from fundloom.feeds.layouts import ORDER_RECORD, TRADES
-from fundloom.feeds.trades import SUMMARY_SCHEMA, chain_summaries, summarize_trades
+from fundloom.feeds.trades import STRETCH_SCHEMA, chain_summaries, join_stretches, line_stretches
 from fundloom.funds.holdings import market_value
 from fundloom.funds.snapshots import SNAPSHOT_KEY
 from fundloom.ledger.entries import CHAIN
-from fundloom.operators.columns import stack
 from fundloom.operators.groups import latest_rows
 from fundloom.plans.run_log import FAILURE, PROCESSING
-from fundloom.sinks.tables import MergedTable, StoredTable, is_committed
-from fundloom.sources.responses import flatten_records, unreadable_responses
+from fundloom.sinks.tables import MergedTable, StoredTable
+from fundloom.sources.responses import sort_responses
 from fundloom.sources.tables import SCHEMAS
 from fundloom.streaming.batches import start_batches
 
@@ -35,11 +33,10 @@ class StreamedTable(ABC):
     path: str
 
     schema: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     def start(self, stream: DataFrame, *, every: str | None = None) -> StreamingQuery:
         checkpoint = f"{self.path}/_checkpoint"
-        return start_batches(self.prepare(stream), checkpoint, self.apply, every=every, output_mode=self.output_mode)
+        return start_batches(self.prepare(stream), checkpoint, self.apply, every=every)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark)
@@ -54,9 +51,6 @@ class StreamedTable(ABC):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Store one batch of the prepared stream."""
-        if is_committed(batch.sparkSession, self.path, label):
-            # A replayed batch is not stored again, but the stream's state only advances if it is computed.
-            batch.write.format("noop").mode("append").save()
         self.table.upsert(batch, label)
 
     @abstractmethod
@@ -93,8 +87,9 @@ class CurrentOrders(StreamedTable):
         return StoredTable(f"{self.path}/quarantine", f"{SCHEMAS['api_responses']}, reason string")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.quarantine.append(unreadable_responses(batch), label)
-        records = flatten_records(batch, ORDER_RECORD).dropna(subset="orderId")
+        records, unreadable = sort_responses(batch, ORDER_RECORD)
+        self.quarantine.append(unreadable, label)
+        records = records.dropna(subset="orderId")
         named = records.withColumnsRenamed({"orderId": "order_id", "security.isin": "isin", "execution.price": "price"})
         super().apply(named.select(self.table.stored.definition(batch.sparkSession).names), label)
 
@@ -103,18 +98,21 @@ class CurrentOrders(StreamedTable):
 
 
 class TradeTotals(StreamedTable):
-    """Each trade file's profit and loss with its high and low, from lines that arrive in order within a file."""
+    """Each trade file's profit and loss with its high and low, from lines that may arrive in any order."""
 
-    schema = SUMMARY_SCHEMA
+    schema = STRETCH_SCHEMA
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return TRADES.lines(stream)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        super().apply(summarize_trades(batch), label)
+        super().apply(line_stretches(batch), label)
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return chain_summaries(rows)
+        return join_stretches(rows)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return chain_summaries(super().read(spark).where(F.col("trades") > 0)).drop("first_line", "end_line")
 
 
 class SnapshotTotals(StreamedTable):
@@ -124,44 +122,50 @@ class SnapshotTotals(StreamedTable):
         total_fund_code string, position_date date, position_time string, official_yn string,
         row_count bigint, unpriced bigint, market_value {AMOUNT}, last_loaded_at timestamp_ntz
     """
-    output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy(SNAPSHOT_KEY).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(market_value().isNull()).alias("unpriced"),
-            F.sum(market_value()).alias("market_value"),
-            F.max("loaded_at").alias("last_loaded_at"),
+        return stream.select(
+            *SNAPSHOT_KEY,
+            F.lit(1).alias("row_count"),
+            market_value().isNull().cast("int").alias("unpriced"),
+            market_value().alias("market_value"),
+            F.col("loaded_at").alias("last_loaded_at"),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, SNAPSHOT_KEY, ["row_count"])
+        sums = [F.sum(name).alias(name) for name in ("row_count", "unpriced")]
+        value = F.sum("market_value").cast(AMOUNT).alias("market_value")
+        return rows.groupBy(SNAPSHOT_KEY).agg(*sums, value, F.max("last_loaded_at").alias("last_loaded_at"))
 
 
 class HourlyRuns(StreamedTable):
-    """Runs, failures, unfinished runs and the exact number of failing jobs per stage and hour, from the run log."""
+    """Runs, failures, unfinished runs and the exact number of failing jobs per stage and hour, from the run log.
+
+    Distinct counts do not add up, so an hour's failures are stored by `failing_job` and its other runs under null.
+    """
 
     schema = """
-        logger string, hour_start timestamp_ntz, runs bigint, failures bigint, unfinished bigint, failing_jobs bigint
+        logger string, hour_start timestamp_ntz, failing_job string, runs bigint, failures bigint, unfinished bigint
     """
-    output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour_start = "timestampadd(HOUR, hour(update_timestamp), CAST(date(update_timestamp) AS timestamp_ntz))"
-        runs = stream.selectExpr("logger", f"{hour_start} AS hour_start", "process_id", "return_status")
         status = F.col("return_status")
-        # A stream cannot count distinct values, so a job's first failure in an hour is counted as a row of its own.
-        first_failures = runs.where(status == FAILURE).drop("return_status").dropDuplicates()
-        return (
-            stack([runs, first_failures])
-            .groupBy("logger", "hour_start")
-            .agg(
-                F.count(status).alias("runs"),
-                F.count_if(status == FAILURE).alias("failures"),
-                F.count_if(status == PROCESSING).alias("unfinished"),
-                F.count_if(status.isNull()).alias("failing_jobs"),
-            )
+        return stream.select(
+            "logger",
+            F.expr(hour_start).alias("hour_start"),
+            F.when(status == FAILURE, F.col("process_id")).alias("failing_job"),
+            F.lit(1).alias("runs"),
+            status.eqNullSafe(FAILURE).cast("int").alias("failures"),
+            status.eqNullSafe(PROCESSING).cast("int").alias("unfinished"),
         )
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, ["logger", "hour_start"], ["runs"])
+        return rows.groupBy("logger", "hour_start", "failing_job").agg(*self._sums())
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        hours = super().read(spark).groupBy("logger", "hour_start")
+        return hours.agg(*self._sums(), F.count("failing_job").alias("failing_jobs"))
+
+    def _sums(self) -> list[Column]:
+        return [F.sum(name).alias(name) for name in ("runs", "failures", "unfinished")]

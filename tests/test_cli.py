@@ -42,7 +42,7 @@ def test_standing_jobs_run_by_name(spark, sample_books, exchange, tmp_path):
     arguments = ["--exchange", exchange.root, "--env", "dev"]
     write_file(tmp_path / "vendor", "a_prices_1.csv", "ISIN|PRICE_TIME|PRICE|VOLUME|CCY", "A|2024-01-02|1.5|2|USD")
     assert main(["run", "central_prices", *arguments, "--input", str(tmp_path / "vendor")]) == 0
-    assert [record[3] for record in csv_records(exchange.delivery_path("prices_dev.csv"))] == ["A"]
+    assert [record[3] for record in csv_records(exchange.delivery_path("prices_dev/a_prices_1.csv"))] == ["A"]
     assert main(["run", "central_ledger", *arguments, "--books", sample_books, "--run-time", "2024-07-01"]) == 0
     assert names_in(exchange.input_folder("central")) == ["central_ledger_2024-07-01-00-00-00-000000.csv"]
     with pytest.raises(ValueError, match="no other input"):

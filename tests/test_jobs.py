@@ -2,24 +2,29 @@
 
 import os
 import shutil
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta, timezone
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from fundloom import storage
 from fundloom.feeds import jobs, queries, sql
-from fundloom.feeds.trades import write_profit_and_loss
+from fundloom.feeds.trades import match_first_in_first_out, write_profit_and_loss
 from fundloom.operators.columns import Constant
 from fundloom.operators.validation import DUPLICATE_VALUE, NULL_VALUE, Rule, Severity
 from fundloom.plans import targets
+from fundloom.plans.exchange import Exchange
 from fundloom.plans.extract import Extract, Join, Query, Rename, Select
 from fundloom.plans.inbox import FolderInbox, TableInbox
 from fundloom.plans.job import Job, load_arrivals, run_extract, run_job, run_load
 from fundloom.plans.load import UNREADABLE_RECORD, Load
+from fundloom.plans.scripts import Script
 from fundloom.plans.sources import FileSource, ParquetSource, QuerySource, ResponseSource
 from fundloom.plans.targets import Delivery, FileTarget, StagedTarget, TableTarget
 from fundloom.sinks.delimited import Dialect
+from fundloom.sinks.external import CatalogTable
 from fundloom.sinks.tables import PartitionedTable, StoredTable
 from fundloom.sources.delimited import Field, Layout
 from fundloom.sources.tables import read_table, table_path
@@ -357,3 +362,116 @@ def test_the_running_total_pauses_on_a_zero_quantity(spark, tmp_path):
         ["1", "0", "7.00", "", ""],
         ["2", "-4", "6.00", "-24.00", "26.00"],
     ]
+
+
+def test_the_oldest_units_are_closed_first_long_or_short(spark):
+    trades = ["qty price ", "10 5 ", "5 8 ", "0 1 ", "-12 9 ", "-7 4 ", "4 3 "]
+    lines = frame(spark, "feed_lines", [("book", *line) for line in enumerate(trades)])
+    assert rows_of(match_first_in_first_out(lines).drop("file_path", "qty", "price")) == [
+        (0, 0, 0, 10, 50, 0),
+        (1, 0, 0, 15, 90, 30),
+        (3, 42, 42, 3, 24, 3),
+        (4, -12, 30, -4, -16, 0),
+        (5, 4, 34, 0, 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("max_files", [1, 10])
+def test_files_give_the_same_tables_and_outputs_together_and_apart(spark, exchange, inbox, table, tmp_path, max_files):
+    replacing = StagedTarget(table, on_start="SELECT * FROM {target} WHERE k NOT IN (SELECT k FROM {rows})")
+    each, last = FileTarget(str(tmp_path / "each/[file]")), FileTarget(str(tmp_path / "last/out"), footer={"k": "END"})
+    for time, records in enumerate([["a,1", "b,1"], [], ["a,2"]]):
+        write_file(inbox, f"job_{time}.csv", "k,n", *records)
+        os.utime(inbox / f"job_{time}.csv", (time, time))
+    run_load(spark, load_job(replacing, each, last, max_files=max_files), exchange, "dev")
+    assert rows_of(table.read(spark)) == [("a", 2), ("b", 1)]
+    outputs = [parts_of(tmp_path / "each" / name) for name in names_in(tmp_path / "each")]
+    assert outputs == [["k,n\na,1\nb,1\n"], ["k,n\n"], ["k,n\na,2\n"]]
+    assert (parts_of(tmp_path / "last/out"), len(names_in(tmp_path / "last/_replaced"))) == (["k,n\na,2\nEND,\n"], 2)
+
+
+def test_a_stop_before_the_receipt_repeats_no_row_in_a_catalog_table(spark, tmp_path, monkeypatch):
+    catalog_table = CatalogTable("stopped_before_receipt").create(spark, PAIRS, str(tmp_path / "table"))
+    rows, write_text = frame(spark, PAIRS, [("a", 1), ("a", 1), (None, 2)]), storage.write_text
+    catalog_table.append(rows.limit(1))
+
+    def attempt():
+        targets.deliver(Delivery(rows, rows.columns, "load", "dev"), [TableTarget(catalog_table)], str(tmp_path / "done"))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "write_text", lambda _, path: 1 / 0 if path.endswith("-0") else write_text(spark, path))
+        with pytest.raises(ZeroDivisionError):
+            attempt()
+    assert catalog_table.read(spark).count() == 4
+    attempt()
+    assert rows_of(catalog_table.read(spark)) == [(None, 2), ("a", 1), ("a", 1), ("a", 1)]
+
+
+def test_a_file_with_an_overflow_is_passed_on_as_it_is_written(spark, exchange, tmp_path):
+    inbox, header = exchange.input_folder(jobs.APP), "ISIN|PRICE_TIME|PRICE|VOLUME|CCY"
+    write_file(inbox, "a_prices_1.csv", header, "A,B|02-jan-2024|007|-00|", "|||1|USD", "C||100000000.250|10|N/A")
+    write_file(inbox, "a_prices_2.csv", header, "D||1,50|007|", "E||2.0|99999999999999999999|")
+    write_file(inbox, "a_prices_3.csv", header, "F||1,50|1|")
+    run_job(spark, jobs.price_forwarding(str(tmp_path / "out/[file]")), exchange, "dev")
+    assert [parts_of(tmp_path / "out" / name)[0].splitlines()[1:] for name in names_in(tmp_path / "out")] == [
+        ['"A,B",2024-01-02 00:00:00,7.0,0,', "C,,100000000.25,10,", "TRAILER,,,,"],
+        ['D,,"1,50",007,', "E,,2.0,99999999999999999999,", "TRAILER,,,,"],
+    ]
+    assert names_in(inbox) == ["a_prices_3.csv"]
+
+
+def test_a_lot_is_repriced_by_each_quote_that_is_far_from_its_price_by_then(spark, exchange, tmp_path):
+    lot = {"iv_id": 1, "position_date": date(2024, 1, 2), "mid_position": Decimal(3), "exch_rate_market": Decimal("0.5")}
+    lots = [lot | {"mid_price_local": Decimal(100)}, lot | {"mid_position": None}, lot | {"iv_id": 2}]
+    positions = frame(spark, "positions", lots).selectExpr("*", "0L AS updates")
+    table = StoredTable.starting_with(str(tmp_path / "positions"), positions)
+    for number, price in enumerate(["101", "101.025", "100.5"]):
+        write_file(exchange.input_folder(jobs.APP), f"a_prices_{number}.csv", "header", f"X|2024-01-02|{price}|1|USD")
+    run_job(spark, jobs.repricing(table, frame(spark, "iv_id bigint, isin string", [(1, "X")] * 2)), exchange, "dev")
+    assert rows_of(table.read(spark), "updates", "mid_price_local", "mid_market_value") == [
+        (0, None, None),
+        (1, Decimal("101.00"), None),
+        (1, Decimal("101.03"), Decimal("151.55")),
+    ]
+
+
+def test_statements_and_templates_are_read_from_files_when_the_job_runs(spark, exchange, table, tmp_path):
+    texts = {"dev.sql": "SELECT '{ENV} é' AS k, 1 AS n;", "end.sql": "SELECT k, n + 1 AS n FROM {target}", "m": "<${1}/>"}
+    query, finish, template = (Script(str(tmp_path / name)) for name in ("[env].sql", "end.sql", "m"))
+    messages = targets.MessageTarget(str(tmp_path / "outbox"), template)
+    load = Load([StagedTarget(table, on_finish=finish), messages])
+    job = Job("app", "job", Extract({"pairs": QuerySource(query)}), load)
+    for (name, text), encoding in zip(texts.items(), ["utf-16", "utf-8-sig", "ascii"], strict=True):
+        (tmp_path / name).write_text(text, encoding)
+    run_job(spark, job, exchange, "dev")
+    assert rows_of(table.read(spark)) == [("dev é", 2)]
+    assert "<1/>" in values_of(messages.outbox.read(spark), "envelope")[0]
+
+
+def test_each_statement_is_rendered_by_its_applications_newest_template(spark, tmp_path):
+    statement = ["Title", "", "Date", "", "QUANTITY;FUND", "n/a;F", "", "5;unknown"]
+    early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    tables = {
+        "feed_lines": [(f"exchange/{app}/input/x_custody_1", *line) for app in "abcd" for line in enumerate(statement)],
+        "funds": [{"code": "F", "name": 'A & "${0}"'}],
+        "stored_files": [
+            ("exchange/a/template/old", early, b"old"),
+            ("exchange/a/template/1", late, "<m>${1}\r\n|${4}</m>".encode("utf-16")),
+            ("exchange/a/template/2", late, b"tied"),
+            ("exchange/b/template/1", late, b"${5}"),
+            ("exchange/c/template/1", late, b"\xff"),
+            ("exchange/d/template/1", late, None),
+        ],
+    }
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(table_path(str(tmp_path), name))
+    lots = queries.stored_script_job(spark, str(tmp_path), output=str(tmp_path / "exchange"))
+    assert [row[2:] for row in rows_of(lots, "file_path", "row_index", "template_path", "status", "message")] == [
+        ("exchange/a/template/1", "SUCCESS", '<m>A &amp; "${0}"|</m>'),
+        ("exchange/a/template/1", "SUCCESS", "<m>|5</m>"),
+        *[("exchange/b/template/1", "FAILURE", None)] * 2,
+        *[("exchange/c/template/1", "FAILURE", None)] * 2,
+        *[(None, "FAILURE", None)] * 2,
+    ]
+    logged = Exchange(str(tmp_path / "exchange")).run_log.runs(spark).where("file_path LIKE '%custody%'")
+    assert values_of(logged, "return_status") == ["FAILURE"] * 3 + ["SUCCESS"]

@@ -78,9 +78,20 @@ def test_all_changes_accumulate(spark):
     assert rows_of(updates.accumulate_by_key(once, changes, ["k"], {"balance": "amount"}))[0] == (1, 14, 4)
 
 
-def test_long_top_lists_are_refused(left):
-    with pytest.raises(ValueError, match="with_ordinal"):
-        groups.top_rows(left, "rank", ["k"], ["v"], groups.MAX_TOP_ROWS + 1)
+def test_top_lists_may_be_of_any_length(spark):
+    ranked = groups.top_rows(spark.range(3000).selectExpr("id % 2 AS k", "-id AS v"), "rank", ["k"], ["v"], 1200)
+    assert dict(ranked.dtypes)["rank"] == "int"
+    assert rows_of(ranked.where("k = 0"), "rank", "v") == [(rank, 2 * rank - 3000) for rank in range(1, 1201)]
+
+
+@pytest.mark.parametrize("at_once", [2, 100])
+def test_each_change_sees_the_effect_of_the_earlier_ones(spark, monkeypatch, at_once):
+    monkeypatch.setattr(updates, "CHANGES_AT_ONCE", at_once)
+    target = frame(spark, "k int, n int, was int", [(1, 1, 0), (1, 6, 0), (2, None, 0), (None, 1, 0)])
+    changes = frame(spark, "k int, n int, step int", [(1, 5, 1), (1, 2, 0), (1, 3, 2), (2, 1, 3), (None, 9, 4)])
+    assignments = {"n": "target.n + change.n", "was": "target.n"}
+    updated = updates.update_in_order(target, changes, ["k"], assignments, "change.n > target.n", ["step"])
+    assert rows_of(updated) == [(None, 1, 0), (1, 6, 0), (1, 8, 3), (2, None, 0)]
 
 
 def test_constants_are_inserted_one_after_another(left):

@@ -8,6 +8,7 @@ from itertools import product
 
 import pytest
 
+from fundloom.monitoring.queries import failure_mail
 from fundloom.reports import AREAS, all_reports, reports_of
 from fundloom.session import settings
 from tests.support import AS_ON_A_CLUSTER, assert_matches_sql, assert_same_rows
@@ -26,13 +27,16 @@ TESTED_ELSEWHERE = {
     "fund_peer_clusters",
     "income_forecast",
     "run_failure_risk",
+    "stored_script_job",
 }
 WITH_STEPS_THAT_MAY_FIND_NOTHING = [
     "configured_job_run",
     "fund_extracts_publish",
     "fund_look_through",
     "instrument_identity_clusters",
+    "position_reprice_job",
     "positions_incremental_merge",
+    "realised_pnl",
     "region_refresh_job",
     "running_balances",
     *reports_of("streaming"),
@@ -81,3 +85,9 @@ def started(request, spark):
 def test_report_matches_its_sql(started, capsys, source, name):
     started.pop((source, name)).result().explain()
     assert not re.search("Cartesian|NestedLoop|EvalPython", capsys.readouterr().out)
+
+
+def test_paged_failure_mail_cuts_nothing_off(spark, sample_books):
+    whole, pages = (failure_mail(spark, sample_books, rows_per_page=rows).collect() for rows in (None, 2))
+    assert max(page.failures for page in pages) == 2 < max(mail.failures for mail in whole)
+    assert sum(page.failures for page in pages) == sum(mail.failures for mail in whole)

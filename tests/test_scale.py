@@ -1,19 +1,26 @@
 """A third of the rows share one key; no task may end up with that third."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from fundloom.feeds.layouts import FEES
 from fundloom.feeds.trades import profit_and_loss
-from fundloom.funds import extracts
+from fundloom.funds import extracts, snapshots
 from fundloom.funds import queries as funds
-from fundloom.operators import groups, joins, ordering, updates, validation
-from fundloom.plans.inbox import files_of
+from fundloom.operators import groups, joins, ordering, overlap, updates, validation
+from fundloom.plans.inbox import TableInbox, files_of
+from fundloom.plans.job import Job
 from fundloom.plans.load import accepted_records
 from fundloom.plans.run_log import SUCCESS
-from fundloom.session import materialize, settings
+from fundloom.plans.sources import FileSource
+from fundloom.session import materialize, materialize_keys, settings
 from fundloom.sinks.messages import pack_envelopes
 from fundloom.sources.lines import with_place_in_file
-from tests.support import AS_ON_A_CLUSTER, values_of
+from fundloom.sources.tables import read_table
+from tests.support import AS_ON_A_CLUSTER, frame, rows_of, values_of
 
 ROWS = 600_000
 
@@ -98,3 +105,54 @@ def test_filters_and_columns_reach_the_scan(spark, sample_books, capsys, monkeyp
     assert "EqualTo(ivct_code,SECTOR)" in plan
     assert "loaded_at" not in plan
     assert set(values_of(one_fund, "total_fund_code")) == {"F0000001"}
+
+
+def shuffled_bytes(spark, work):
+    """The bytes that all jobs of `work` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def written():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = written()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work().write.format("noop").mode("append").save()
+    return written() - before
+
+
+def test_only_the_rows_of_the_busy_snapshot_dates_are_shuffled(spark, large_books, capsys, monkeypatch):
+    monkeypatch.setattr(snapshots, "BROADCAST_KEYS", 100)
+    positions = read_table(spark, large_books, "positions")
+    latest = materialize(snapshots.latest_snapshots(positions))
+    pruned, plain = snapshots.rows_of(positions, latest), positions.join(latest, snapshots.SNAPSHOT_KEY, "left_semi")
+    assert shuffled_bytes(spark, lambda: pruned) < shuffled_bytes(spark, lambda: plain) / 8
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        pruned.explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "positions.parquet" in line]
+    assert len(scans) == 2 and all(re.search(r"(In|EqualTo)\(position_date", scan) for scan in scans)
+    assert rows_of(pruned) == rows_of(plain)
+
+
+def test_twice_the_funds_with_common_instruments_shuffle_about_twice_as_much(spark):
+    def shuffled(count):
+        held = [(fund, item) for fund in range(count) for item in random.Random(fund).sample(range(100), 20)]
+        return shuffled_bytes(spark, lambda: overlap.best_overlaps(frame(spark, "owner int, item int", held), 5))
+
+    assert shuffled(2000) < 2.5 * shuffled(1000)
+
+
+def test_a_file_sources_keyword_reaches_every_scan_of_the_lines(spark, sample_books, exchange, capsys):
+    source = FileSource(TableInbox(read_table(spark, sample_books, "feed_lines")), FEES.layout, FEES.keyword)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        source.read(Job("app", "job").start(spark, exchange, "dev", None)).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "feed_lines.parquet" in line]
+    assert scans and all("StringContains(file_path,_fees_)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_keys_are_broadcast_only_up_to_their_limit(spark, capsys, monkeypatch, limit, join):
+    monkeypatch.setattr("fundloom.session.KEY_BROADCAST_BYTES", limit)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        spark.range(10_000).join(materialize_keys(spark.range(1000)), "id").explain()
+    assert join in capsys.readouterr().out

@@ -7,9 +7,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from fundloom import storage
+from fundloom import folders, storage
 from fundloom.session import intermediate_scope, materialize, shared_folder, side_by_side
-from tests.support import names_in, write_file
+from tests.support import frame, names_in, write_file
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -57,8 +57,9 @@ def test_moving_entries_keeps_what_they_replace_and_can_be_repeated(spark, tmp_p
     for name in ("in/resent.csv", "in/parts.csv/part-0", "in/other.csv"):
         write_file(tmp_path, name, "new")
     write_file(tmp_path, "out/resent.csv", "old")
+    files = frame(spark, "file_path string", [("resent.csv",), ("parts.csv",)])
     for _ in range(2):
-        storage.move_entries(spark, ["resent.csv", "parts.csv"], str(tmp_path / "in"), str(tmp_path / "out"))
+        folders.move_entries(files, str(tmp_path / "in"), str(tmp_path / "out"))
     assert (names_in(tmp_path / "in"), names_in(tmp_path / "out")) == (["other.csv"], ["parts.csv", "resent.csv"])
     assert (tmp_path / "out/resent.csv").read_text() == "new\n"
     assert [kept.read_text() for kept in (tmp_path / "out/_replaced").iterdir()] == ["old\n"]
@@ -69,3 +70,22 @@ def test_an_output_may_be_named_as_people_type_it(spark, tmp_path):
     for text in ("old", "new"):
         storage.publish(spark, f"{tmp_path}/out/", lambda draft, name=text: write_file(draft, name))
     assert (names_in(tmp_path / "out"), len(list(tmp_path.glob("_replaced/out_*/old")))) == (["new"], 1)
+
+
+def test_a_folder_is_listed_and_emptied_alike_by_tasks_and_without_them(spark, tmp_path, monkeypatch):
+    for name in ("empty.csv", "a ü%41.csv/part-0", "_hidden", ".hidden"):
+        write_file(tmp_path / "in ü", name)
+    by_tasks = sorted(folders.list_entries(spark, f"{tmp_path}/in ü").collect())
+    monkeypatch.setattr(folders, "_arrow_uri", lambda *_: None)
+    listing = folders.list_entries(spark, f"{tmp_path}/in ü")
+    assert sorted(listing.collect()) == by_tasks
+    folders.move_entries(listing, f"{tmp_path}/in ü", f"{tmp_path}/out")
+    assert names_in(tmp_path / "out") == ["a ü%41.csv", "empty.csv"]
+
+
+@pytest.mark.parametrize("numbers", [[(20_000, 0), (99_999, 0), (100_000, 0)], [(7, 200), (7, 1000), (8, 0)]])
+def test_parts_sort_by_name_however_many_there_are(spark, tmp_path, numbers):
+    for place, (task, file) in enumerate(numbers):
+        write_file(tmp_path / "key=1", f"part-{task:05d}-0a-c123-9f.c{file:03d}.csv", str(place))
+    storage.pad_part_numbers(spark, str(tmp_path), levels=1)
+    assert [part.read_text() for part in sorted(tmp_path.glob("*/part-*"))] == ["0\n", "1\n", "2\n"]

@@ -12,7 +12,7 @@ from fundloom.sources import delimited
 from fundloom.sources.delimited import Field, Layout
 from fundloom.sources.lines import read_lines
 from fundloom.sources.listing import list_files, manifest
-from fundloom.sources.responses import flatten_records, unreadable_responses
+from fundloom.sources.responses import flatten_records, sort_responses
 from fundloom.sources.tables import SCHEMAS, read_table, table_path
 from tests.support import frame, rows_of, values_of, write_file
 
@@ -117,7 +117,7 @@ def test_records_are_flattened_to_any_depth(spark):
 
 def test_unreadable_responses_say_why(spark):
     bodies = [None, '{"data": [', '{"data": []} x', '{"status": "down"}', '{"data": {}}', '{"data": []}']
-    unreadable = unreadable_responses(frame(spark, "n int, body string", enumerate(bodies)))
+    _, unreadable = sort_responses(frame(spark, "n int, body string", enumerate(bodies)), "k string")
     reasons = ["No body", "Invalid JSON", "Invalid JSON", "No data array", "No data array"]
     assert rows_of(unreadable, "n", "reason") == list(enumerate(reasons))
 
@@ -130,3 +130,27 @@ def test_a_real_folder_gives_a_manifest(spark, tmp_path):
     chosen = manifest(files, "exchange/", "/input/", "fx_[env]_[datetime].csv")
     assert rows_of(chosen, "app", "job", "last_modified") == [("app", "fx_dev", datetime(1970, 1, 2))]
     assert values_of(manifest(files, keyword="other"), "file_path") == ["exchange/app/input/other_1.csv"]
+
+
+def test_a_body_must_be_one_value_and_may_repeat_a_member(spark):
+    bodies = [
+        '{"data":[{"k":"spliced"}]},"status":"OK"',
+        '{"data":[{"k":"spliced"}]}],"more":[1',
+        '{"data":[{"k":"two"}]},{"data":[]}',
+        '{"data":[{"k":"a","extra":1,"extra":2},{"k":"b"}],"seal":{}}',
+        '[{"data":[{"k":"nested"}]}]',
+    ]
+    records, unreadable = sort_responses(frame(spark, "n int, body string", enumerate(bodies)), "k string")
+    assert rows_of(records) == [(3, 0, "a"), (3, 1, "b")]
+    assert rows_of(unreadable, "n", "reason") == [*((n, "Invalid JSON") for n in range(3)), (4, "No data array")]
+
+
+def test_a_stray_quote_loses_no_record_and_an_unclosed_one_is_unreadable(spark, tmp_path):
+    stray = ['0;5" pipe', '1;"a\nb;"', '2;x,"y', *(f"{number};plain" for number in range(3, 200))]
+    write_file(tmp_path, "stray.csv", *stray)
+    write_file(tmp_path, "unclosed.csv", '0;"a\nb"', '1;"never closed', "2;plain")
+    lines = read_lines(spark, str(tmp_path), multiline=True, separator=";")
+    assert [text for _, text in rows_of(lines.where("file_path = 'stray.csv'"), "line_no", "line_text")] == stray
+    layout = Layout([Field("n", "integer"), Field("k")], ";", header_lines=0, multiline=True)
+    unclosed = delimited.parse_records(lines.where("file_path = 'unclosed.csv'"), layout, audit=True)
+    assert rows_of(unclosed, "n", "unreadable") == [(0, False), (1, True), (2, False)]

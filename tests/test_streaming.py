@@ -177,3 +177,26 @@ def test_a_stream_goes_on_once_an_unreadable_file_is_taken_out(spark, exchange,
     (inbox / "job_2.gz").unlink()
     files.watch_input(spark, job, exchange, "dev")
     assert (values_of(table.read(spark), "k"), names_in(inbox)) == (["a"], [])
+
+
+def test_a_name_that_is_sent_again_is_loaded_again_and_a_failed_file_once_it_changes(spark, exchange, tmp_path):
+    inbox, table = Path(exchange.input_folder("app")), StoredTable(str(tmp_path / "table"), "n int")
+    job = Job("app", "job", load=Load([TableTarget(table)], Layout([Field("n", "integer")]), max_files=1))
+    for wave in ({"job_daily.csv": "1", "job_bad.csv": "two"}, {"job_daily.csv": "3"}, {"job_bad.csv": "2"}):
+        for name, value in wave.items():
+            write_file(inbox, name, "n", value)
+        files.watch_input(spark, job, exchange, "dev")
+    assert (values_of(table.read(spark), "n"), names_in(inbox)) == ([1, 2, 3], [])
+    assert exchange.run_log.events(spark).where("return_status = 'FAILURE'").count() == 1
+
+
+def test_trade_lines_may_arrive_in_any_order(spark, feed):
+    lines = [("a_trades_1", *line) for line in enumerate(["qty price ", "10 5 ", "", "2 5 ", "-20 4 ", "1 1 "])]
+    totals = feed(tables.TradeTotals, "feed_lines", lines[1::3], lines[0::3] + lines[2::3]).read(spark)
+    assert rows_of(totals) == [("a_trades_1", 4, 5, Decimal(-19), Decimal(60), Decimal(-20))]
+
+
+@pytest.mark.parametrize("report", [queries.stream_snapshot_value, queries.stream_run_failures])
+def test_totals_are_kept_without_state(spark, awkward_books, tmp_path, report):
+    report(spark, awkward_books, output=str(tmp_path))
+    assert "state" not in names_in(tmp_path / "_checkpoint")

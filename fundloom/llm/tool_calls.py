@@ -14,7 +14,7 @@ from fundloom.llm.json_schema import violations
 from fundloom.operators.columns import stack
 from fundloom.operators.joins import attach
 from fundloom.operators.ordering import with_ordinal
-from fundloom.session import materialize
+from fundloom.session import allow_repeated_json_keys, materialize
 
 CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 MESSAGE, CALL, RESULT = "message", "tool_call", "tool_result"
@@ -32,12 +32,14 @@ def format_conversations(messages: DataFrame, tools: DataFrame, *, schema_depth:
     Positions count from 0 in each conversation. They follow the turns, except that a result comes right after its call
     and a call waits for the results that it depends on. Null turns come last, messages that share a turn are ordered
     by a hash, and equal rows count once. Rows without a `conv_id` form one conversation. `json` has its keys sorted
-    at every level, no white space and no members for what is null; texts of any length stay whole.
+    at every level, no white space and no members for what is null; of an argument that is given twice the last
+    counts. Texts of any length stay whole.
 
     Nothing faulty is dropped; its `problems` say what is wrong. Of calls or results that share an id, the first is
     linked. A ring of dependencies is broken at one or more of its calls, which stay where they were logged. Other
     columns are ignored, and no rows give no rows.
     """
+    allow_repeated_json_keys(messages.sparkSession)
     events = _events(messages, tools, schema_depth)
     order = _linked_in_order(events.select("place", "conv_id", "type", "call_id", "depends_on"))
     texts = events.select("place", "turn", "faults", "json").dropDuplicates(["place"])

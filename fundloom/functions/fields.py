@@ -23,7 +23,7 @@ def split_fields(line: Column, separator: str, quoted: bool = True) -> Column:
 
 
 def ends_within_quotes(line: Column, separator: str) -> Column:
-    """Whether the last field of a line opens a quote that it does not close. Only a field's first quote can open one."""
+    """Whether a line's last field opens a quote that it does not close. A quote opens only at a field's start."""
     mark, within = re.escape(separator), '"(?:[^"]++|"")*+'
     whole_field = rf'(?:{within}"|(?!"))(?:(?!{mark}).)*+{mark}'
     return line.contains('"') & line.rlike(rf"(?s)\A(?:{whole_field})*+{within}\z")

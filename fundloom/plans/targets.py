@@ -113,7 +113,7 @@ class TableTarget:
             self.table.append(self._not_yet_appended(rows, delivery.notes), delivery.label)
 
     def _not_yet_appended(self, rows: DataFrame, notes: str) -> DataFrame:
-        """For a table without labels: note its size, and if an earlier attempt noted another, add only what it lacks."""
+        """For a table without labels: note its size, and if an earlier attempt noted another, add what it lacks."""
         spark = rows.sparkSession
         content, earlier = self.table.read(spark), list(storage.entries(spark, notes))
         size = f"{content.count()}-rows"

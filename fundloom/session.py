@@ -127,7 +127,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def allow_repeated_json_keys(spark: SparkSession) -> None:
-    """Let the last of an object's equal keys count. By default Spark rejects the whole text, although JSON allows it."""
+    """Let the last of an object's equal keys count. JSON allows them, but by default Spark rejects the text."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 

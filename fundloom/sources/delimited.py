@@ -130,7 +130,7 @@ def parse_with_text_fallback(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def parse_numbers_as_text(lines: DataFrame, layout: Layout, *, index: str | None, audit: bool) -> DataFrame:
-    """Like `parse_records`, but numbers come as text: in their shortest form, or as written in a file that overflows."""
+    """Like `parse_records`, but numbers come as text: in their shortest form, or as written if the file overflows."""
     records = record_lines(lines, layout.header_lines)
     texts = _texts(with_place_in_file(records, index) if index else records, _headers(lines, layout), layout)
     numbers = {field.name: NUMBER_PATTERNS[field.type] for field in layout.fields if field.type in NUMBER_PATTERNS}

@@ -250,7 +250,7 @@ def test_a_restart_after_new_rows_publishes_one_set_from_the_same_snapshots(spar
     [
         ([[(1, 10, 500), (2, 5, 500)], [(1, 10, 0), (2, 5, 500)]], [(-500, 0, 0, -0.5, -0.5)]),
         ([[(1, 10, 500), (1, 10, 500)], [(1, 10, 500), (1, 10, None)]], [(0, 0, -500, 0.0, 0.0)]),
-        ([[(1, 10, 500)], [(1, 10, 0), (2, 1, 50)], [(2, 1, 100)]], [(-500, 50, 0, -1.0, -1.0), (50, 0, 0, -1.0, -1.0)]),
+        ([[(1, 10, 500)], [(1, 10, 0), (2, 1, 50)], [(2, 1, 100)]], [(-500, 50, 0, -1, -1), (50, 0, 0, -1, -1)]),
     ],
     ids=["write-off", "unpriced lot", "total loss"],
 )

@@ -396,11 +396,16 @@ def test_a_stop_before_the_receipt_repeats_no_row_in_a_catalog_table(spark, tmp_
     catalog_table.append(rows.limit(1))
 
     def attempt():
-        targets.deliver(Delivery(rows, rows.columns, "load", "dev"), [TableTarget(catalog_table)], str(tmp_path / "done"))
+        targets.deliver(Delivery(rows, rows.columns, "load", "dev"), [TableTarget(catalog_table)], f"{tmp_path}/done")
+
+    def stop_at_the_receipt(session, path):
+        if path.endswith("load-0"):
+            raise KeyboardInterrupt
+        write_text(session, path)
 
     with monkeypatch.context() as patched:
-        patched.setattr(storage, "write_text", lambda _, path: 1 / 0 if path.endswith("-0") else write_text(spark, path))
-        with pytest.raises(ZeroDivisionError):
+        patched.setattr(storage, "write_text", stop_at_the_receipt)
+        with pytest.raises(KeyboardInterrupt):
             attempt()
     assert catalog_table.read(spark).count() == 4
     attempt()
@@ -421,7 +426,7 @@ def test_a_file_with_an_overflow_is_passed_on_as_it_is_written(spark, exchange,
 
 
 def test_a_lot_is_repriced_by_each_quote_that_is_far_from_its_price_by_then(spark, exchange, tmp_path):
-    lot = {"iv_id": 1, "position_date": date(2024, 1, 2), "mid_position": Decimal(3), "exch_rate_market": Decimal("0.5")}
+    lot = {"iv_id": 1, "position_date": date(2024, 1, 2), "mid_position": 3, "exch_rate_market": Decimal("0.5")}
     lots = [lot | {"mid_price_local": Decimal(100)}, lot | {"mid_position": None}, lot | {"iv_id": 2}]
     positions = frame(spark, "positions", lots).selectExpr("*", "0L AS updates")
     table = StoredTable.starting_with(str(tmp_path / "positions"), positions)
@@ -436,8 +441,8 @@ def test_a_lot_is_repriced_by_each_quote_that_is_far_from_its_price_by_then(spar
 
 
 def test_statements_and_templates_are_read_from_files_when_the_job_runs(spark, exchange, table, tmp_path):
-    texts = {"dev.sql": "SELECT '{ENV} é' AS k, 1 AS n;", "end.sql": "SELECT k, n + 1 AS n FROM {target}", "m": "<${1}/>"}
-    query, finish, template = (Script(str(tmp_path / name)) for name in ("[env].sql", "end.sql", "m"))
+    texts = {"dev.sql": "SELECT '{ENV} é' AS k, 1 AS n;", "end": "SELECT k, n + 1 AS n FROM {target}", "m": "<${1}/>"}
+    query, finish, template = (Script(str(tmp_path / name)) for name in ("[env].sql", "end", "m"))
     messages = targets.MessageTarget(str(tmp_path / "outbox"), template)
     load = Load([StagedTarget(table, on_finish=finish), messages])
     job = Job("app", "job", Extract({"pairs": QuerySource(query)}), load)

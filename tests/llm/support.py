@@ -42,7 +42,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 def groups_by_all_pairs(texts: Mapping[int, str | None], percent: int) -> list[tuple]:
-    """Each id with its number of five-word shingles, the smallest id that it is linked to, and whether that is itself."""
+    """Each id with its number of five-word shingles, the smallest id linked to it, and whether that is itself."""
     sets, component = {}, {doc_id: doc_id for doc_id in texts}
     for doc_id, text in texts.items():
         words = [word.encode().lower() for word in words_of(text)]

@@ -98,9 +98,10 @@ def test_toxicity_of_held_out_documents(spark, large_books):
 
 def test_held_out_labels_change_no_prediction(spark, data_folder, tmp_path):
     corpus, fold = str(data_folder / "sf0.001"), F.crc32(F.col("doc_id").cast("string"))
-    changes = {"documents": ("lang", fold % 4 == 2, F.lit("zz")), "labels": ("toxic", fold % 3 == 1, 1 - F.col("toxic"))}
+    changes = {"documents": ("lang", fold % 4 == 2, "zz"), "labels": ("toxic", fold % 3 == 1, 1 - F.col("toxic"))}
     for table, (name, held_out, value) in changes.items():
         rows = queries.read_corpus_table(spark, corpus, table)
-        rows.withColumn(name, F.when(held_out, value).otherwise(F.col(name))).write.parquet(f"{tmp_path}/{table}.parquet")
+        changed = rows.withColumn(name, F.when(held_out, value).otherwise(F.col(name)))
+        changed.write.parquet(f"{tmp_path}/{table}.parquet")
     for query in (queries.language_predictions, queries.toxicity_scores):
         assert rows_of(query(spark, str(tmp_path))) == rows_of(query(spark, corpus))

@@ -98,7 +98,7 @@ def test_written_archives_are_plain_zstandard_and_read_alike_when_streamed(spark
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     assert decompressor.stream_reader(archive, read_across_frames=True).read().count(b"WARC/1.1\r\n") == len(pages)
 
-    fetched, streamed = (read_archives(spark, str(tmp_path / "a crawl"), whole_file_bytes=size) for size in (1 << 30, 0))
+    fetched, streamed = (read_archives(spark, f"{tmp_path}/a crawl", whole_file_bytes=size) for size in (1 << 30, 0))
     assert rows_of(streamed, "offset", "payload") == rows_of(fetched, "offset", "payload")
 
 

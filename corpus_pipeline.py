@@ -33,7 +33,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, directly or through others, keep the smallest id.
 
-    Null and blank texts and rows without an id are copies of nothing. Of rows that share an id, the greatest text stays.
+    Null and blank texts and rows without an id are copies of nothing. Of rows that share an id, the greatest text
+    stays.
     """
     return drop_near_duplicates(docs)
 

@@ -30,7 +30,7 @@ from fundloom.llm.words import hash_runs, split_words
 from fundloom.operators.components import connected_components
 from fundloom.operators.groups import top_rows
 from fundloom.operators.joins import attach
-from fundloom.session import materialize
+from fundloom.session import materialize, materialize_keys
 
 # Each pass over the long lists takes this many times more leaders from a list than the last, up to the maximum.
 LEADER_GROWTH = 32
@@ -90,7 +90,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The row with the smallest id of each group, once and with all its columns. Rows without an id stay."""
     documents = one_row_per_id(documents, "doc_id", "text")
     copies = near_duplicate_groups(documents, similarity).where(~F.col("kept")).select("doc_id")
-    return documents.join(materialize(copies), "doc_id", "left_anti").select(*map(quoted, documents.columns))
+    return documents.join(materialize_keys(copies), "doc_id", "left_anti").select(*map(quoted, documents.columns))
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -132,7 +132,7 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     enough_follow = F.col("remaining") * similarity.sketch_size >= F.col("size") * similarity.least_overlap()
     postings = materialize(_inverted_lists(nodes, "sketch").where(enough_follow))
     is_long = F.col("length") > similarity.short_list
-    listed = materialize(postings.groupBy("node").agg(F.bool_or(is_long).alias("crowded")))
+    listed = materialize_keys(postings.groupBy("node").agg(F.bool_or(is_long).alias("crowded")))
     sets = map_texts(
         texts.withColumnRenamed("doc_id", "node").join(listed, "node"),
         partial(_full_sets, similarity),

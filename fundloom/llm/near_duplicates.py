@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.names import quoted
@@ -28,7 +28,6 @@ from fundloom.llm.batches import list_array, map_texts
 from fundloom.llm.frames import identified_texts, one_row_per_id, self_contained
 from fundloom.llm.words import hash_runs, split_words
 from fundloom.operators.components import connected_components
-from fundloom.operators.groups import top_rows
 from fundloom.operators.joins import attach
 from fundloom.session import materialize, materialize_keys
 
@@ -141,18 +140,19 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     sets = materialize(sets.withColumn("sketch", F.slice("shingles", 1, similarity.sketch_size)))
 
     crowd = materialize(_exact_postings(sets.where("crowded"), similarity))
-    leader_count = 1
-    leaders = _leaders(crowd, leader_count)
+    leaders, leader_count = _central_leaders(crowd), 1
     pairs = _pairs_in_lists(postings.where(~is_long)).unionByName(_pairs_with_leaders(crowd, leaders))
     components = connected_components(_links(pairs, sets, similarity))
-    while not leaders.isEmpty():
+    while not crowd.isEmpty():
         # A leader has met every possible partner in its list, and leaves it.
         crowd = materialize(_unsettled(crowd.join(leaders, ["value", "node"], "left_anti"), components))
+        outsiders = materialize(_outsiders_with_partners(crowd))
+        if outsiders.isEmpty():
+            break
         leader_count = min(leader_count * LEADER_GROWTH, MAX_LEADERS)
-        leaders = _leaders(_outsiders_with_partners(crowd), leader_count)
-        if not leaders.isEmpty():
-            links = materialize(_links(_pairs_with_leaders(crowd, leaders), sets, similarity))
-            components = components if links.isEmpty() else connected_components(links.union(components))
+        leaders = _drawn_leaders(outsiders, leader_count)
+        links = materialize(_links(_pairs_with_leaders(crowd, leaders), sets.where("crowded"), similarity))
+        components = components if links.isEmpty() else connected_components(links.union(components))
     return components
 
 
@@ -189,10 +189,22 @@ def _exact_postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _leaders(postings: DataFrame, count: int) -> DataFrame:
-    """The postings of each list whose nodes have least of their own, and so are the likeliest to link the others."""
-    order = [F.col("size") - F.col("reach"), F.col("node")]
-    return materialize(top_rows(postings, "rank", ["value"], order, count))
+def _remoteness() -> Column:
+    """Least for the node of a list that has least of its own, and so is the likeliest to link the others."""
+    return F.struct(F.col("size") - F.col("reach"), "node")
+
+
+def _central_leaders(postings: DataFrame) -> DataFrame:
+    leaders = postings.groupBy("value").agg(F.min_by(F.struct(*postings.columns), _remoteness()).alias("leader"))
+    return materialize(leaders.select("leader.*"))
+
+
+def _drawn_leaders(postings: DataFrame, count: int) -> DataFrame:
+    """About `count` postings of each list, and at least one. A node draws the same lot in all its lists."""
+    lots = postings.withColumn("lot", F.xxhash64("node").cast("double"))
+    first, last = F.min("lot"), F.max("lot")
+    bounds = lots.groupBy("value").agg((first + (last - first) * (count + 1) / F.count("*")).alias("bound"))
+    return materialize(attach(lots, bounds, ["value"], "left_semi", F.col("lot") <= F.col("bound")))
 
 
 def _pairs_with_leaders(postings: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -204,11 +216,11 @@ def _pairs_with_leaders(postings: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _unsettled(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """The lists that span several components, with the `main` one, which is that of the next leader."""
+    """The lists that span several components, with the `main` one, which is that of their most central node."""
     postings = attach(postings.select("value", "node", "size", "reach"), components, ["node"], "left")
     postings = postings.withColumn("component", F.coalesce("component", "node"))
     lists = postings.groupBy("value").agg(
-        F.min_by("component", F.struct(F.col("size") - F.col("reach"), "node")).alias("main"),
+        F.min_by("component", _remoteness()).alias("main"),
         (F.min("component") < F.max("component")).alias("mixed"),
     )
     return attach(postings, lists.where("mixed").drop("mixed"), ["value"])

@@ -25,7 +25,7 @@ from fundloom.llm.batches import binary_array, flat_bytes, limit_batches, map_te
 from fundloom.llm.frames import identified_texts, one_row_per_id, self_contained
 from fundloom.llm.words import hash_runs, split_words
 from fundloom.operators.joins import attach
-from fundloom.session import materialize
+from fundloom.session import materialize, materialize_keys
 
 SUFFIXES_AT_ONCE = 20_000
 # Words are coded by 32 bits of their hash. This code stands for the places beyond the ends of a text.
@@ -65,7 +65,7 @@ def repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> Dat
     retained = attach(anchors, shared_seeds, ["seed"], "left_semi")
     retained = retained.groupBy("doc_id").agg(F.sort_array(F.collect_list("position")).alias("positions"))
     schema = "doc_id long, position int, start int, end int, suffix binary, before binary"
-    suffixes = map_texts(texts.join(materialize(retained), "doc_id"), partial(_suffixes, repeats), schema)
+    suffixes = map_texts(texts.join(materialize_keys(retained), "doc_id"), partial(_suffixes, repeats), schema)
     suffixes = materialize(suffixes, bulk=True)
 
     suffix_array = suffixes.dropna(subset="suffix").drop("start", "end").orderBy("suffix", "doc_id", "position")
@@ -93,7 +93,7 @@ def remove_passages(documents: DataFrame, passages: DataFrame, removed: str = "r
     # Only the texts that change are handed to Python.
     shortened = F.arrow_udf(_cut, "string")(F.when(F.col(removed).isNotNull(), F.col("text")), removed)
     return (
-        documents.join(materialize(lists), "doc_id", "left")
+        documents.join(materialize_keys(lists), "doc_id", "left")
         .withColumns({"text": F.coalesce(shortened, "text"), removed: F.coalesce(removed, F.array())})
         .select(*map(quoted, documents.columns), removed)
     )

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fundloom import storage
 from fundloom.books import AMOUNT, TOTAL
 from fundloom.feeds.layouts import TRADES
 from fundloom.operators.columns import stack
 from fundloom.operators.ordering import Running, running
 from fundloom.session import materialize
-from fundloom.sinks.delimited import read_delimited, write_delimited
+from fundloom.sinks.delimited import publish_delimited, read_delimited
 from fundloom.sources.delimited import parse_records
 from fundloom.sources.lines import LINES_PER_BLOCK, line_block, read_lines
 
@@ -30,12 +29,12 @@ def trade_value() -> Column:
 def profit_and_loss(lines: DataFrame) -> DataFrame:
     """Each trade with its `row_index` in its file, its value `daily_pnl` and the file's total so far, `running_pnl`.
 
-    The total is null on a trade without a value and resumes on the next.
+    The total is null on a trade without a value and resumes on the next. The rows are sorted by file and place.
     """
     value = F.col("daily_pnl")
     trades = parse_records(lines, TRADES.layout).withColumn("daily_pnl", trade_value())
     so_far = {"trades": Running(F.sum, F.lit(1)), "total": Running(F.sum, value)}
-    return running(trades, ["file_path"], ["line_no"], so_far, block=line_block()).select(
+    return running(trades, ["file_path"], ["line_no"], so_far, block=line_block(), keep_sorted=True).select(
         "file_path",
         (F.col("trades") - 1).alias("row_index"),
         "qty",
@@ -48,9 +47,8 @@ def profit_and_loss(lines: DataFrame) -> DataFrame:
 def write_profit_and_loss(spark: SparkSession, trade_folder: str, output: str) -> DataFrame:
     """Read the trade files in a folder, write their profit and loss in order as CSV, and return what was written."""
     lines = read_lines(spark, trade_folder, header_lines=TRADES.layout.header_lines)
-    # Sorting reads its input twice, first to sample it.
-    result = materialize(profit_and_loss(lines), bulk=True)
-    storage.publish(spark, output, lambda draft: write_delimited(result, draft, order=["file_path", "row_index"]))
+    result = profit_and_loss(lines)
+    publish_delimited(result, output)
     return read_delimited(spark, output, result.schema)
 
 

@@ -42,12 +42,14 @@ def running(
     *,
     inclusive: bool = True,
     block: Column | None = None,
+    keep_sorted: bool = False,
 ) -> DataFrame:
     """Add one column per measure: its aggregate over the group's rows up to this one.
 
     Null keys form a group of their own. Without `inclusive` the row itself is left out, so the first row gets null.
     `block` may give an expression that never falls along the order and cuts a group into pieces that fit a task.
     That saves a shuffle; by default the rows are range partitioned, which balances any distribution of keys.
+    With `keep_sorted`, the one shuffle of such blocks also sorts the result by `by` and `order`.
     """
     rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
     if block is None:
@@ -64,6 +66,8 @@ def running(
     if block is None:
         # There are only as many ranges as tasks, so hashing them would give some tasks several and others none.
         blocks = blocks.repartitionById(storage.file_count(rows), _BLOCK)
+    elif keep_sorted:
+        blocks = blocks.repartitionByRange(*by, _BLOCK)
     for keys, folds in groupings.items():
         so_far = (
             Window.partitionBy(*keys, _BLOCK)
@@ -71,6 +75,8 @@ def running(
             .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
         )
         blocks = blocks.withColumns({name: fold.over(so_far) for name, fold in folds.items()})
+    if keep_sorted:
+        blocks = blocks.sortWithinPartitions(*by, _BLOCK, F.desc(_CARRIED), *order)
     return blocks.where(~F.col(_CARRIED)).drop(_BLOCK, _CARRIED)
 
 

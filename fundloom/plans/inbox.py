@@ -43,7 +43,7 @@ class FolderInbox:
     def lines(self, files: DataFrame, layout: Layout) -> DataFrame:
         names = [file.file_path for file in files.select("file_path").collect()]
         form = {"header_lines": layout.header_lines, "multiline": layout.multiline, "separator": layout.separator}
-        return read_lines(files.sparkSession, self.folder, names, **form)
+        return read_lines(files.sparkSession, self.folder, names, **form, count_records=True)
 
     def retire(self, run: Run, files: DataFrame, label: str) -> None:
         folders.move_entries(files, self.folder, run.archive_folder)

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundloom import storage
@@ -164,12 +164,12 @@ def claim_files(load: Load, run: Run, label: str, files: DataFrame) -> int:
 
     Fixing the files first keeps those that arrive during a stop out of a half-delivered batch.
     """
-    oldest, claimed = files.orderBy(ARRIVAL_ORDER).limit(load.max_files), Observation()
     with storage.draft(run.spark, run.progress_folder) as draft:
-        oldest.observe(claimed, F.count("*").alias("files")).write.parquet(f"{draft}/files")
-        if claimed.get["files"]:
+        files.orderBy(ARRIVAL_ORDER).limit(load.max_files).write.parquet(f"{draft}/files")
+        claimed = run.spark.read.schema(FILES_SCHEMA).parquet(f"{draft}/files").coalesce(1).count()
+        if claimed:
             storage.move(run.spark, draft, _open_batch(run, label))
-    return claimed.get["files"]
+    return claimed
 
 
 def load_batch(load: Load, run: Run, inbox: Inbox, label: str) -> None:

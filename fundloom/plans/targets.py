@@ -25,6 +25,7 @@ from fundloom.sinks.delimited import CSV, Dialect, publish_delimited, write_deli
 from fundloom.sinks.external import CatalogTable, DatabaseTable
 from fundloom.sinks.messages import html_tables, pack_envelopes
 from fundloom.sinks.tables import PartitionedTable, StoredTable
+from fundloom.sources.lines import line_block
 
 ROW_ORDER = [*ARRIVAL_ORDER, "line_no"]
 ENVELOPE_SCHEMA = "file_path string, batch_no bigint, messages bigint, envelope string"
@@ -177,9 +178,10 @@ class FileTarget:
         }
 
         def write(draft: str) -> None:
-            rows = with_footer(delivery.rows, delivery.files, self.footer)
-            rows, order = rows.withColumn("output_digest", F.md5("file_path")), ["is_footer", "line_no"]
-            write_delimited(rows, draft, self.dialect, columns=columns, order=order, folder_by=["output_digest"])
+            rows = with_footer(delivery.rows, delivery.files.select("file_path"), self.footer, "line_no")
+            arrangement = {"order": ["line_no"], "folder_by": ["output_digest"], "block": line_block()}
+            rows = rows.withColumn("output_digest", F.md5("file_path"))
+            write_delimited(rows, draft, self.dialect, columns=columns, **arrangement)
             for empty in outputs.keys() - storage.entries(spark, draft).keys():
                 storage.write_text(spark, f"{draft}/{empty}/part-00000.csv", self.dialect.header_line(columns))
 

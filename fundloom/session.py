@@ -28,6 +28,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 TRUE_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
 # Keys of up to this size are worth broadcasting where that spares whole documents a shuffle.
 KEY_BROADCAST_BYTES = 32 << 20
@@ -93,7 +94,7 @@ def materialize_keys(keys: DataFrame) -> DataFrame:
 def _store(rows: DataFrame, options: Mapping[str, str]) -> str:
     spark, scope = rows.sparkSession, _SCOPE.get()
     folder = f"{scope}/{uuid.uuid4().hex}" if scope else work_folder(spark, "intermediate")
-    rows.write.options(**options).parquet(folder)
+    rows.write.options(**options, **NO_MARKER).parquet(folder)
     if not scope:
         file_system, location = storage.resolve(spark, folder)
         file_system.deleteOnExit(location)

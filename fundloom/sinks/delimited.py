@@ -5,7 +5,7 @@ import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundloom import storage
@@ -61,13 +61,18 @@ def write_delimited(
     columns: Sequence[str] | None = None,
     order: Sequence[str] = (),
     folder_by: Sequence[str] = (),
+    block: Column | None = None,
 ) -> None:
     """Write a new folder of UTF-8 part files with `columns`, by default all; with `folder_by`, one per value.
 
-    With `order`, the parts of each folder give the rows in that order when they are read in name order.
+    With `order`, the parts of each folder give the rows in that order when they are read in name order. Rows with the
+    same `block`, which must never fall along the order, stay in one task.
     """
     if order:
-        rows = rows.repartitionByRange(*folder_by, *order).sortWithinPartitions(*folder_by, *order)
+        # Every folder takes time however few rows it has, so their partitions must not be merged by size.
+        tasks = [int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if folder_by else []
+        ranges = [*folder_by, *order] if block is None else [*folder_by, block]
+        rows = rows.repartitionByRange(*tasks, *ranges).sortWithinPartitions(*folder_by, *order)
     names = [name for name in columns or rows.columns if name not in folder_by]
     rows = rows.select(*folder_by, *map(quoted, names))
     if not isinstance(dialect.header, bool):
@@ -80,8 +85,7 @@ def write_delimited(
         rows = rows.selectExpr(*folder_by, f"coalesce(cast({only} AS string), '') AS {only}")
         options["emptyValue"] = '""'
     rows.write.options(**dialect.options(), **options).partitionBy(*folder_by).csv(path)
-    if order:
-        storage.pad_part_numbers(rows.sparkSession, path, len(folder_by))
+    storage.pad_part_numbers(rows.sparkSession, path, len(folder_by))
 
 
 def publish_delimited(rows: DataFrame, path: str, dialect: Dialect = CSV, **arrangement: Sequence[str]) -> None:

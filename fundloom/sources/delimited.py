@@ -16,7 +16,7 @@ from fundloom.functions.numbers import PLAIN_DECIMAL, PLAIN_INTEGER, parse_numbe
 from fundloom.functions.text import matches
 from fundloom.operators.joins import attach
 from fundloom.session import materialize
-from fundloom.sources.lines import with_place_in_file
+from fundloom.sources.lines import RECORD_NO, with_place_in_file
 
 # The tokens that pandas, and so many feeds, take for a missing value.
 STANDARD_NULL_TOKENS = (
@@ -99,10 +99,7 @@ def parse_records(lines: DataFrame, layout: Layout, *, index: str | None = None,
     `index` names a further column for the record's 0-based place in its file. `audit` adds `unreadable`, which is
     true for a record that is malformed or has a value, other than a date, that its type does not accept.
     """
-    records = record_lines(lines, layout.header_lines)
-    if index:
-        records = with_place_in_file(records, index)
-    return _typed(_texts(records, _headers(lines, layout), layout), layout, audit)
+    return _typed(_texts(_indexed(lines, layout, index), _headers(lines, layout), layout), layout, audit)
 
 
 def parse_below_header(lines: DataFrame, layout: Layout, header_row: int, index: str) -> DataFrame:
@@ -115,7 +112,7 @@ def parse_below_header(lines: DataFrame, layout: Layout, header_row: int, index:
 
 def skip_title_lines(lines: DataFrame, header_row: int) -> DataFrame:
     """The non-empty lines from each file's non-empty line number `header_row` on, which becomes its line 0."""
-    numbered = with_place_in_file(record_lines(lines, 0), "place").where(F.col("place") >= header_row)
+    numbered = with_place_in_file(record_lines(lines.drop(RECORD_NO), 0), "place").where(F.col("place") >= header_row)
     return materialize(numbered.withColumn("line_no", F.col("place") - header_row).drop("place"), bulk=True)
 
 
@@ -131,8 +128,7 @@ def parse_with_text_fallback(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def parse_numbers_as_text(lines: DataFrame, layout: Layout, *, index: str | None, audit: bool) -> DataFrame:
     """Like `parse_records`, but numbers come as text: in their shortest form, or as written if the file overflows."""
-    records = record_lines(lines, layout.header_lines)
-    texts = _texts(with_place_in_file(records, index) if index else records, _headers(lines, layout), layout)
+    texts = _texts(_indexed(lines, layout, index), _headers(lines, layout), layout)
     numbers = {field.name: NUMBER_PATTERNS[field.type] for field in layout.fields if field.type in NUMBER_PATTERNS}
     shortest = {
         f"{name}_short": without_needless_zeros(column(name), with_decimal=pattern == PLAIN_DECIMAL)
@@ -187,6 +183,15 @@ def discover_fields(lines: DataFrame, layout: Layout, *, infer: bool = False) ->
     return tuple(Field(entry.column_name, entry.type or "String") for entry in in_order if entry.column_name)
 
 
+def _indexed(lines: DataFrame, layout: Layout, index: str | None) -> DataFrame:
+    records = record_lines(lines, layout.header_lines)
+    if not index:
+        return records.drop(RECORD_NO)
+    if RECORD_NO in lines.columns:
+        return records.withColumnRenamed(RECORD_NO, index)
+    return with_place_in_file(records, index)
+
+
 def _headers(lines: DataFrame, layout: Layout) -> DataFrame:
     return lines.where(F.col("line_no") == layout.header_lines - 1)
 

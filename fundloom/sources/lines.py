@@ -17,6 +17,8 @@ from fundloom.operators.ordering import Running, running, with_ordinal
 from fundloom.session import listing_in_bulk, materialize
 
 LINES_PER_BLOCK = 16_384
+# A non-empty line's 0-based place among those after its file's header. Lines that have it need no shuffle to get it.
+RECORD_NO = "_record_no"
 
 # Only a line feed ends a line, so that a carriage return inside a field is kept.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -30,17 +32,22 @@ def read_lines(
     header_lines: int = 0,
     multiline: bool = False,
     separator: str = ",",
+    count_records: bool = False,
 ) -> DataFrame:
     """The lines of the named inputs in `folder`, by default of all. `file_path` is the input's name.
 
     An input is a file, or a folder of part files that continue each other in name order. Every part starts with
     the same `header_lines`, and only the first part's are kept. With `multiline`, a line break within a quoted field
     belongs to its line; fields end at the `separator`.
+
+    `count_records` adds `RECORD_NO` where the scan can tell it: for at most one header line and without `multiline`.
     """
     inputs = [folder] if names is None else [f"{folder}/{name}" for name in names]
     with listing_in_bulk(spark):
         text = spark.read.options(**TEXT_OPTIONS).text([storage.literal_path(path) for path in inputs])
     lines = _number_lines(text, folder, header_lines)
+    if not count_records or header_lines > 1 or multiline:
+        lines = lines.drop(RECORD_NO)
     if multiline:
         lines = _join_quoted_lines(lines, separator)
     line = F.col("line_text")
@@ -73,9 +80,16 @@ def _number_lines(text: DataFrame, folder: str, header_lines: int) -> DataFrame:
     text = text.selectExpr("_metadata.file_path AS part", "_metadata.file_block_start AS split", "value AS line_text")
     # A task reads few splits, so its number and a hash identify one far more cheaply than the long path does.
     split_key = {"task": F.spark_partition_id(), "split_hash": F.xxhash64("part", "split")}
-    scanned = materialize(text.withColumns(split_key | {"sequence": F.monotonically_increasing_id()}), bulk=True)
+    # The second counter advances only on the lines for which it is evaluated.
+    filled = F.when(~F.col("line_text").isin("", "\r"), F.monotonically_increasing_id())
+    counters = {"sequence": F.monotonically_increasing_id(), "filled": filled}
+    scanned = materialize(text.withColumns(split_key | counters), bulk=True)
     splits = scanned.groupBy(*split_key, "part", "split").agg(
-        F.min("sequence").alias("first"), F.count("*").alias("lines")
+        F.min("sequence").alias("first"),
+        F.count("*").alias("lines"),
+        F.min("filled").alias("first_filled"),
+        F.count("filled").alias("filled_lines"),
+        F.expr("min(sequence) <=> min(sequence) FILTER (WHERE filled IS NOT NULL)").alias("starts_filled"),
     )
 
     name = paths.segment(paths.below(F.col("part"), storage.depth(text.sparkSession, folder)), 0)
@@ -84,18 +98,22 @@ def _number_lines(text: DataFrame, folder: str, header_lines: int) -> DataFrame:
     header_left = header_lines - (F.sum("lines").over(in_part) - F.col("lines"))
     is_later_part = F.col("part") != F.first("part").over(in_order)
     kept = F.col("lines") - F.col("skipped")
+    records = F.col("filled_lines") - F.col("heading")
     offsets = materialize(
         splits.withColumn("file_path", paths.percent_decode(name))
         .withColumn("skipped", F.when(is_later_part, F.least(F.greatest(header_left, F.lit(0)), "lines")).otherwise(0))
+        .withColumn("heading", ((header_left > 0) & F.col("starts_filled")).cast("int"))
         .select(
             *split_key,
             "file_path",
             (F.col("first") + F.col("skipped")).alias("first"),
             (F.sum(kept).over(in_order) - kept).alias("offset"),
+            (F.sum(records).over(in_order) - F.col("filled_lines") - F.col("first_filled")).alias("shift"),
         )
     )
     numbered = scanned.join(offsets, list(split_key)).where("sequence >= first")
-    return numbered.selectExpr("file_path", "offset + (sequence - first) AS line_no", "line_text")
+    line_no, record_no = "offset + (sequence - first) AS line_no", f"filled + shift AS {RECORD_NO}"
+    return numbered.selectExpr("file_path", line_no, "line_text", record_no)
 
 
 def _join_quoted_lines(lines: DataFrame, separator: str) -> DataFrame:

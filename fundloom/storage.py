@@ -8,7 +8,7 @@ import itertools
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 from datetime import datetime, timedelta
@@ -20,6 +20,7 @@ REPLACED_FOLDER = "_replaced"
 REPLACED_STAMP = "%Y-%m-%d_%H-%M-%S"
 HIDDEN_PREFIXES = ("_", ".")
 CONCURRENT_MOVES = 16
+MOVES_PER_THREAD = 64
 PART_NAME = re.compile(r"/part-(\d+)(-[^/]*[-.]c)(\d+)(\.[^/]*)$")
 
 
@@ -120,17 +121,20 @@ def replace(spark: SparkSession, source: str, target: str) -> None:
     move(spark, source, target)
 
 
-def replace_all(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
-    """`replace` for many pairs of a source and a target of its own. Sources that are gone already are passed over."""
-    path, configuration = _path_class(spark), spark._jsc.hadoopConfiguration()
+def replace_all(spark: SparkSession, moves: Sequence[tuple[str, str]]) -> None:
+    """`replace` for many sources on one file system, each with a target of its own. Those that are gone are skipped."""
+    if not moves:
+        return
+    (file_system, _), path = resolve(spark, moves[0][0]), _path_class(spark)
+    for folder in {split(target)[0] for _, target in moves}:
+        file_system.mkdirs(path(folder))
 
     def replace_one(pair: tuple[str, str]) -> None:
         old, new = map(path, pair)
-        file_system = new.getFileSystem(configuration)
         if file_system.exists(old) and (file_system.exists(new) or not file_system.rename(old, new)):
             replace(spark, *pair)
 
-    with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+    with ThreadPoolExecutor(min(len(moves) // MOVES_PER_THREAD + 1, CONCURRENT_MOVES)) as pool:
         list(pool.map(replace_one, moves))
 
 

@@ -154,3 +154,15 @@ def test_a_stray_quote_loses_no_record_and_an_unclosed_one_is_unreadable(spark,
     layout = Layout([Field("n", "integer"), Field("k")], ";", header_lines=0, multiline=True)
     unclosed = delimited.parse_records(lines.where("file_path = 'unclosed.csv'"), layout, audit=True)
     assert rows_of(unclosed, "n", "unreadable") == [(0, False), (1, True), (2, False)]
+
+
+@pytest.mark.parametrize("header", [[], [""], ["n"]])
+def test_the_scan_numbers_the_records_across_splits_parts_and_empty_lines(spark, tmp_path, header):
+    for part in range(3):
+        numbers = range(part * 300, part * 300 + 300)
+        lines = [line for number in numbers for line in [str(number), "", "\r"][: 1 + number % 3]]
+        write_file(tmp_path, f"input.csv/part-{part}", *header, *lines)
+    layout = Layout([Field("n", "integer")], header_lines=len(header))
+    with settings(spark, TINY_SPLITS):
+        lines = read_lines(spark, str(tmp_path), header_lines=len(header), count_records=True)
+    assert rows_of(delimited.parse_records(lines, layout, index="place"), "place", "n") == [(n, n) for n in range(900)]

@@ -8,6 +8,7 @@ from itertools import product
 
 import pytest
 
+from fundloom import session as sessions
 from fundloom.monitoring.queries import failure_mail
 from fundloom.reports import AREAS, all_reports, reports_of
 from fundloom.session import settings
@@ -61,10 +62,19 @@ def test_the_comparison_notices_differences(other):
         assert_same_rows([(1, 0.5), (1, 0.5)], other)
 
 
+def assert_sound_plan(rows):
+    """Holds for a report's result and for every step that it stores on the way."""
+    assert not re.search("Cartesian|NestedLoop|EvalPython", rows._jdf.queryExecution().sparkPlan().toString())
+
+
 @pytest.fixture(scope="module")
 def started(request, spark):
     """The selected comparisons, running side by side in sessions of their own; one alone leaves most cores idle."""
 
+    def checked_store(rows, options):
+        assert_sound_plan(rows)
+        return store(rows, options)
+
     def compare(name, books, session_settings):
         session = spark.newSession()
         with settings(session, session_settings):
@@ -73,18 +83,19 @@ def started(request, spark):
         return report
 
     selected = [item.callspec.params for item in request.session.items if item.function is test_report_matches_its_sql]
-    pool = ThreadPoolExecutor(CONCURRENT_REPORTS)
+    pool, store, patch = ThreadPoolExecutor(CONCURRENT_REPORTS), sessions._store, pytest.MonkeyPatch()
+    patch.setattr(sessions, "_store", checked_store)
     yield {
         (source, name): pool.submit(compare, name, request.getfixturevalue(source), SESSION_SETTINGS.get(source, {}))
         for source, name in ((case["source"], case["name"]) for case in selected)
     }
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.mark.parametrize(("source", "name"), CASES)
-def test_report_matches_its_sql(started, capsys, source, name):
-    started.pop((source, name)).result().explain()
-    assert not re.search("Cartesian|NestedLoop|EvalPython", capsys.readouterr().out)
+def test_report_matches_its_sql(started, source, name):
+    assert_sound_plan(started.pop((source, name)).result())
 
 
 def test_paged_failure_mail_cuts_nothing_off(spark, sample_books):

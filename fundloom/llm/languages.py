@@ -90,7 +90,7 @@ def learn_prototypes(examples: DataFrame, space: Space = Space(), *, per_languag
     With nothing to learn from there are no prototypes, and every text is undetermined.
     """
     examples = examples.select("lang", "text").dropna(subset="lang").where(F.col("lang") != UNDETERMINED)
-    counts = materialize(examples.groupBy("lang").count())
+    counts = materialize(examples.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")))
     if counts.count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it cannot be a language")
     sample = examples.join(F.broadcast(counts), "lang").where(in_sample("text", per_language, F.col("count")))

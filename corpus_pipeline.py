@@ -5,6 +5,8 @@ that they were given, further ones included whatever their names. Texts of any l
 documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from fundloom.llm import languages, mixing, passages, pieces
 from fundloom.llm.frames import spare_name, with_stored_order
 from fundloom.llm.near_duplicates import drop_near_duplicates
 from fundloom.llm.queries import CURRICULUM, read_corpus_table
-from fundloom.session import materialize
+from fundloom.session import build_session, materialize
+from fundloom.sinks.tables import publish_table
 
 # The cosine from which a text is in a known language. That of unrelated profiles is 0, give or take 0.02.
 MIN_LANGUAGE_SCORE = 0.1
@@ -87,3 +90,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), bulk=True)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus's documents into the token ids of a training run.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the Parquet folder to publish; one that it replaces is kept")
+    arguments = parser.parse_args()
+    publish_table(run(build_session(), arguments.corpus), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

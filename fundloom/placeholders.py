@@ -33,6 +33,11 @@ def fill_path(path: str, env: str, stamp: str) -> str:
     return path.replace(PATH_ENV, check_environment(env)).replace(PATH_TIME, stamp)
 
 
+def fixed_parts(name_pattern: str) -> list[str]:
+    """What a file name has before, between and after its `[env]` and `[datetime]`."""
+    return name_pattern.replace(PATH_ENV, PATH_TIME).split(PATH_TIME)
+
+
 def name_expression(name_pattern: str) -> str:
     """A regular expression for the file names that a pattern with `[env]` and `[datetime]` can stand for."""
-    return re.escape(name_pattern).replace(re.escape(PATH_ENV), ".*").replace(re.escape(PATH_TIME), ".*")
+    return ".*".join(map(re.escape, fixed_parts(name_pattern)))

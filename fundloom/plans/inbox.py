@@ -6,7 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundloom import folders
+from fundloom import folders, storage
 from fundloom.operators.joins import attach
 from fundloom.plans.exchange import Run
 from fundloom.sinks.tables import StoredTable
@@ -21,8 +21,8 @@ class Inbox(Protocol):
     def waiting(self, run: Run) -> DataFrame:
         """`file_path` and `last_modified` of the files that are not retired."""
 
-    def lines(self, files: DataFrame, layout: Layout) -> DataFrame:
-        """The lines of some of the waiting files."""
+    def lines(self, files: DataFrame, layout: Layout, pattern: str | None = None) -> DataFrame:
+        """The lines of some of the waiting files. Given a glob `pattern` that they all fit, others may come too."""
 
     def retire(self, run: Run, files: DataFrame, label: str) -> None:
         """Take delivered files out of the inbox. Doing so twice is harmless."""
@@ -32,7 +32,7 @@ class Inbox(Protocol):
 class FolderInbox:
     """The entries of a folder, each a file or a folder of parts. Retired entries move to the job's archive.
 
-    Spark's reader takes paths, so the names of the files that are read together are collected; a load bounds them.
+    Spark's reader takes paths, so without a pattern `lines` collects the names; a load bounds their number.
     """
 
     folder: str
@@ -40,10 +40,11 @@ class FolderInbox:
     def waiting(self, run: Run) -> DataFrame:
         return folders.list_entries(run.spark, self.folder)
 
-    def lines(self, files: DataFrame, layout: Layout) -> DataFrame:
-        names = [file.file_path for file in files.select("file_path").collect()]
+    def lines(self, files: DataFrame, layout: Layout, pattern: str | None = None) -> DataFrame:
+        names = None if pattern else [file.file_path for file in files.select("file_path").collect()]
         form = {"header_lines": layout.header_lines, "multiline": layout.multiline, "separator": layout.separator}
-        return read_lines(files.sparkSession, self.folder, names, **form, count_records=True)
+        lines = read_lines(files.sparkSession, self.folder, names, pattern=pattern, count_records=True, **form)
+        return lines.where(~F.left("file_path", F.lit(1)).isin(*storage.HIDDEN_PREFIXES)) if pattern else lines
 
     def retire(self, run: Run, files: DataFrame, label: str) -> None:
         folders.move_entries(files, self.folder, run.archive_folder)
@@ -65,7 +66,7 @@ class TableInbox:
             return files
         return files.drop("last_modified").join(self.listing.select("file_path", "last_modified"), "file_path")
 
-    def lines(self, files: DataFrame, layout: Layout) -> DataFrame:
+    def lines(self, files: DataFrame, layout: Layout, pattern: str | None = None) -> DataFrame:
         return attach(self.landed_lines, files.select("file_path"), ["file_path"], "left_semi")
 
     def retire(self, run: Run, files: DataFrame, label: str) -> None:

@@ -138,7 +138,7 @@ def load_waiting(load: Load, run: Run, inbox: Inbox) -> DataFrame:
 
 def finish_interrupted(load: Load, run: Run, inbox: Inbox) -> list[str]:
     """Complete the batches that an earlier run has left open, and return their labels."""
-    interrupted = storage.entries(run.spark, f"{run.progress_folder}/open")
+    interrupted = storage.names(run.spark, f"{run.progress_folder}/open")
     labels = [label for label in interrupted if _reopen(run, label)]
     for label in labels:
         load_batch(load, run, inbox, label)
@@ -196,7 +196,7 @@ def load_batch(load: Load, run: Run, inbox: Inbox, label: str) -> None:
 def read_outcomes(run: Run, labels: Sequence[str] | None = None) -> DataFrame:
     """The outcome of every file in the job's finished batches, by default in all of them."""
     if labels is None:
-        labels = storage.entries(run.spark, f"{run.progress_folder}/finished")
+        labels = storage.names(run.spark, f"{run.progress_folder}/finished")
     folders = [f"{_finished_batch(run, label)}/outcomes" for label in labels]
     return run.spark.read.schema(OUTCOME_SCHEMA).parquet(*folders)
 

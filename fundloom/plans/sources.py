@@ -12,7 +12,7 @@ from fundloom.functions import paths
 from fundloom.functions.names import quoted
 from fundloom.functions.text import matches
 from fundloom.operators.groups import latest_rows
-from fundloom.placeholders import fill_path, fill_query, keep_braces, name_expression
+from fundloom.placeholders import fill_path, fill_query, fixed_parts, keep_braces, name_expression
 from fundloom.plans.exchange import Run
 from fundloom.plans.inbox import ARRIVAL_ORDER, Inbox
 from fundloom.plans.scripts import Script, text_of
@@ -94,15 +94,17 @@ class FileSource:
     header_row: int | None = None
 
     def read(self, run: Run) -> DataFrame:
-        path = F.col("file_path")
+        path, layout = F.col("file_path"), self.layout
         wanted = path.contains(self.keyword)
+        pattern = f"*{storage.literal_path(self.keyword)}*" if self.keyword else "[!_.]*"
         if self.name_pattern:
             wanted &= matches(paths.name_of(path), name_expression(self.name_pattern))
+            pattern = "*".join(map(storage.literal_path, fixed_parts(self.name_pattern)))
         files = self.inbox.waiting(run).where(wanted)
         if self.newest_only:
-            files = latest_rows(files, [], ARRIVAL_ORDER).dropna(subset="file_path")
+            files, pattern = latest_rows(files, [], ARRIVAL_ORDER).dropna(subset="file_path"), None
         # The files imply the filter, but only the filter reaches the scan of a table of lines.
-        lines, layout = self.inbox.lines(files, self.layout).where(wanted), self.layout
+        lines = self.inbox.lines(files, layout, pattern).where(wanted)
         if self.header_row is not None:
             lines, layout = skip_title_lines(lines, self.header_row), replace(layout, header_lines=1)
         if not layout.fields:

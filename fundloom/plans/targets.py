@@ -116,7 +116,7 @@ class TableTarget:
     def _not_yet_appended(self, rows: DataFrame, notes: str) -> DataFrame:
         """For a table without labels: note its size, and if an earlier attempt noted another, add what it lacks."""
         spark = rows.sparkSession
-        content, earlier = self.table.read(spark), list(storage.entries(spark, notes))
+        content, earlier = self.table.read(spark), storage.names(spark, notes)
         size = f"{content.count()}-rows"
         if not earlier:
             storage.write_text(spark, f"{notes}/{size}")
@@ -182,7 +182,7 @@ class FileTarget:
             arrangement = {"order": ["line_no"], "folder_by": ["output_digest"], "block": line_block()}
             rows = rows.withColumn("output_digest", F.md5("file_path"))
             write_delimited(rows, draft, self.dialect, columns=columns, **arrangement)
-            for empty in outputs.keys() - storage.entries(spark, draft).keys():
+            for empty in outputs.keys() - storage.names(spark, draft):
                 storage.write_text(spark, f"{draft}/{empty}/part-00000.csv", self.dialect.header_line(columns))
 
         storage.publish_once(spark, pending, write)

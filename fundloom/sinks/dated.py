@@ -40,7 +40,7 @@ class DatedOutput:
         stamped = rows.withColumn("date_stamp", self._stamp(run_date))
         with storage.draft(spark, self._folder) as draft:
             stamped.write.partitionBy("date_stamp").parquet(draft)
-            for name in storage.entries(spark, draft):
+            for name in storage.names(spark, draft):
                 storage.replace(spark, f"{draft}/{name}", f"{self._folder}/{name}")
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:

@@ -4,6 +4,7 @@ A table is a folder of numbered, immutable commits. Each carries the label of th
 label is already there is skipped. Earlier versions stay readable. A table has one writer at a time.
 """
 
+import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from fundloom import storage
 from fundloom.operators.columns import conform, stack
 from fundloom.session import listing_in_bulk
 
+EARLIER_PARTITIONS = "_earlier_partitions.json"
 COMMIT_NAME = re.compile(r"commit=(\d+)-(append|replace)-([\w.-]+)")
 
 
@@ -37,7 +39,7 @@ class Commit(NamedTuple):
 
 def list_commits(spark: SparkSession, path: str) -> list[Commit]:
     """The commits of the table at `path`, oldest first."""
-    names = filter(None, map(COMMIT_NAME.fullmatch, storage.entries(spark, path)))
+    names = filter(None, map(COMMIT_NAME.fullmatch, storage.names(spark, path)))
     return [Commit(int(name[1]), name[2], name[3], f"{path}/{name[0]}") for name in names]
 
 
@@ -141,18 +143,28 @@ class PartitionedTable:
             markers = also.select(self.partition_column, F.lit(False).alias("_is_row"))
             # Rebalancing spares each marker a file of its own, yet splits a partition that is too large for a task.
             content = stack([content, markers]).hint("rebalance", self.partition_column)
-        writer = content.write.partitionBy(self.partition_column)
-        _commit(rows.sparkSession, self.path, "replace", label, writer.parquet)
+        spark = rows.sparkSession
+
+        def write(draft: str) -> None:
+            content.write.partitionBy(self.partition_column).parquet(draft)
+            storage.write_text(spark, f"{draft}/{EARLIER_PARTITIONS}", json.dumps(self._homes(spark)))
+
+        _commit(spark, self.path, "replace", label, write)
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = _struct(self.schema)
-        newest = {
-            partition: storage.literal_path(f"{commit.path}/{partition}")
-            for commit in list_commits(spark, self.path)
-            for partition in storage.entries(spark, commit.path)
-        }
+        newest = [storage.literal_path(f"{self.path}/{home}/{name}") for name, home in self._homes(spark).items()]
         if not newest:
             return spark.read.schema(schema).parquet()
         reader = spark.read.schema(StructType(list(schema)).add("_is_row", "boolean")).option("basePath", self.path)
         with listing_in_bulk(spark):
-            return reader.parquet(*newest.values()).where("_is_row").select(schema.names)
+            return reader.parquet(*newest).where("_is_row").select(schema.names)
+
+    def _homes(self, spark: SparkSession) -> dict[str, str]:
+        """The commit that holds each partition. Every commit notes where the others are, so only the last is read."""
+        commits = list_commits(spark, self.path)
+        if not commits:
+            return {}
+        last = commits[-1].path
+        earlier = json.loads(storage.read_bytes(spark, f"{last}/{EARLIER_PARTITIONS}"))
+        return earlier | dict.fromkeys(storage.names(spark, last), storage.split(last)[1])

@@ -29,22 +29,27 @@ def read_lines(
     folder: str,
     names: Sequence[str] | None = None,
     *,
+    pattern: str | None = None,
     header_lines: int = 0,
     multiline: bool = False,
     separator: str = ",",
     count_records: bool = False,
 ) -> DataFrame:
-    """The lines of the named inputs in `folder`, by default of all. `file_path` is the input's name.
+    """The lines of the inputs in `folder`: the named ones, else those that fit a glob `pattern`, else all.
 
-    An input is a file, or a folder of part files that continue each other in name order. Every part starts with
-    the same `header_lines`, and only the first part's are kept. With `multiline`, a line break within a quoted field
-    belongs to its line; fields end at the `separator`.
+    An input is a file, or a folder of part files that continue each other in name order; `file_path` is its name.
+    Every part starts with the same `header_lines`, and only the first part's are kept. With `multiline`, a line break
+    within a quoted field belongs to its line; fields end at the `separator`.
 
     `count_records` adds `RECORD_NO` where the scan can tell it: for at most one header line and without `multiline`.
     """
-    inputs = [folder] if names is None else [f"{folder}/{name}" for name in names]
+    inputs = [storage.literal_path(folder)]
+    if names is not None:
+        inputs = [storage.literal_path(f"{folder}/{name}") for name in names]
+    elif pattern:
+        inputs = [path for path in [f"{inputs[0]}/{pattern}"] if storage.matching(spark, path)]
     with listing_in_bulk(spark):
-        text = spark.read.options(**TEXT_OPTIONS).text([storage.literal_path(path) for path in inputs])
+        text = spark.read.options(**TEXT_OPTIONS).text(inputs)
     lines = _number_lines(text, folder, header_lines)
     if not count_records or header_lines > 1 or multiline:
         lines = lines.drop(RECORD_NO)

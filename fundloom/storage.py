@@ -73,6 +73,24 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def matching(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    """The Hadoop status of every path that fits a glob pattern. They stay in the JVM until they are looked at."""
+    file_system, location = resolve(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The visible files and folders directly in `folder`, in order. They leave the JVM as one text, not one by one."""
+    file_system, location = resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    # The text has the form {<folder>/<name>,<folder>/<name>}, and no name holds a slash.
+    found = f",{joined[1:-1]}".split(f",{file_system.makeQualified(location).toString()}/")[1:]
+    return sorted(name for name in found if not name.startswith(HIDDEN_PREFIXES))
+
+
 def entries(spark: SparkSession, folder: str) -> dict[str, datetime]:
     """The visible files and folders directly in `folder`, in name order, with their UTC modification times."""
     file_system, location = resolve(spark, folder)
@@ -116,8 +134,8 @@ def replace(spark: SparkSession, source: str, target: str) -> None:
         stem, extension = posixpath.splitext(name)
         stamp = _modified_at(file_system.getFileStatus(location)).strftime(REPLACED_STAMP)
         suffixes = itertools.chain([""], (f"_{number}" for number in itertools.count(2)))
-        names = (f"{folder}/{REPLACED_FOLDER}/{stem}_{stamp}{suffix}{extension}" for suffix in suffixes)
-        move(spark, target, next(name for name in names if not exists(spark, name)))
+        choices = (f"{folder}/{REPLACED_FOLDER}/{stem}_{stamp}{suffix}{extension}" for suffix in suffixes)
+        move(spark, target, next(name for name in choices if not exists(spark, name)))
     move(spark, source, target)
 
 
@@ -144,22 +162,19 @@ def pad_part_numbers(spark: SparkSession, folder: str, levels: int = 0) -> None:
     Spark pads the number of a task to five digits and that of its files to three, so that `part-100000` would come
     before `part-20000`. If any number is longer, all are padded to ten digits.
     """
-    file_system, _ = resolve(spark, folder)
-
-    def find(name: str) -> JavaObject:
-        return file_system.globStatus(_path_class(spark)(f"{literal_path(folder)}{'/*' * levels}/{name}"))
+    parts = f"{literal_path(folder)}{'/*' * levels}/part-"
 
     def padded(path: str) -> str:
         return PART_NAME.sub(lambda found: f"/part-{found[1]:0>10}{found[2]}{found[3]:0>10}{found[4]}", path)
 
-    if find(f"part-{{{'[0-9]' * 6}*,*[-.]c{'[0-9]' * 4}.*}}"):
-        paths = [status.getPath().toString() for status in find("part-*")]
+    if matching(spark, f"{parts}{{{'[0-9]' * 6}*,*[-.]c{'[0-9]' * 4}.*}}"):
+        paths = [status.getPath().toString() for status in matching(spark, f"{parts}*")]
         replace_all(spark, [(path, padded(path)) for path in paths if padded(path) != path])
 
 
 def change_extensions(spark: SparkSession, folder: str, extension: str) -> None:
     """Give the parts that Spark has just written to `folder` an extension that its writers do not offer."""
-    paths = [f"{folder}/{name}" for name in entries(spark, folder)]
+    paths = [f"{folder}/{name}" for name in names(spark, folder)]
     replace_all(spark, [(path, posixpath.splitext(path)[0] + extension) for path in paths])
 
 

@@ -17,8 +17,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
-        # Task metrics are current as soon as a job ends.
-        "spark.ui.liveUpdate.period": "0",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)

@@ -107,18 +107,20 @@ def test_filters_and_columns_reach_the_scan(spark, sample_books, capsys, monkeyp
     assert set(values_of(one_fund, "total_fund_code")) == {"F0000001"}
 
 
-def shuffled_bytes(spark, work):
-    """The bytes that all jobs of `work` write to shuffles."""
-    context = spark.sparkContext._jsc.sc()
+def shuffled_rows(rows):
+    """Compute `rows` with broadcasts off, and count what the exchanges of the plan have written."""
 
-    def written():
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+    def written(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return written(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
 
-    before = written()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        work().write.format("noop").mode("append").save()
-    return written() - before
+    with settings(rows.sparkSession, AS_ON_A_CLUSTER):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    return written(execution.executedPlan())
 
 
 def test_only_the_rows_of_the_busy_snapshot_dates_are_shuffled(spark, large_books, capsys, monkeypatch):
@@ -126,7 +128,7 @@ def test_only_the_rows_of_the_busy_snapshot_dates_are_shuffled(spark, large_book
     positions = read_table(spark, large_books, "positions")
     latest = materialize(snapshots.latest_snapshots(positions))
     pruned, plain = snapshots.rows_of(positions, latest), positions.join(latest, snapshots.SNAPSHOT_KEY, "left_semi")
-    assert shuffled_bytes(spark, lambda: pruned) < shuffled_bytes(spark, lambda: plain) / 8
+    assert 0 < shuffled_rows(pruned) < shuffled_rows(plain) / 8
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         pruned.explain()
     scans = [line for line in capsys.readouterr().out.splitlines() if "positions.parquet" in line]
@@ -134,10 +136,15 @@ def test_only_the_rows_of_the_busy_snapshot_dates_are_shuffled(spark, large_book
     assert rows_of(pruned) == rows_of(plain)
 
 
-def test_twice_the_funds_with_common_instruments_shuffle_about_twice_as_much(spark):
+def test_twice_the_funds_with_common_instruments_shuffle_about_twice_as_much(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(overlap, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+
     def shuffled(count):
         held = [(fund, item) for fund in range(count) for item in random.Random(fund).sample(range(100), 20)]
-        return shuffled_bytes(spark, lambda: overlap.best_overlaps(frame(spark, "owner int, item int", held), 5))
+        steps.clear()
+        result = overlap.best_overlaps(frame(spark, "owner int, item int", held), 5)
+        return sum(map(shuffled_rows, [*steps, result]))
 
     assert shuffled(2000) < 2.5 * shuffled(1000)
 

@@ -89,3 +89,11 @@ def test_parts_sort_by_name_however_many_there_are(spark, tmp_path, numbers):
         write_file(tmp_path / "key=1", f"part-{task:05d}-0a-c123-9f.c{file:03d}.csv", str(place))
     storage.pad_part_numbers(spark, str(tmp_path), levels=1)
     assert [part.read_text() for part in sorted(tmp_path.glob("*/part-*"))] == ["0\n", "1\n", "2\n"]
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_names_may_hold_any_character(spark, tmp_path, scheme):
+    for name in ("a,b}", "{ü %41", "_hidden"):
+        write_file(tmp_path / "x, y", name)
+    assert storage.names(spark, f"{scheme}{tmp_path}/x, y/") == ["a,b}", "{ü %41"]
+    assert storage.names(spark, f"{scheme}{tmp_path}/absent") == []

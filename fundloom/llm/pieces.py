@@ -10,7 +10,9 @@ and exactly one path consists of such pairs: the one that merging gives. Either
 
 import math
 import os
-from collections.abc import Iterable, Iterator
+from codecs import utf_32_le_decode
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,16 +24,19 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from fundloom.llm.batches import BATCH_BYTES, as_strings, binary_array, flat_bytes, limit_batches, offsets_of, slices
+from fundloom.llm.batches import as_strings, binary_array, flat_bytes, limit_batches, offsets_of, slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 # How far an unknown character scores below the rarest piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
-# A task forgets the words and pairs that it has met once there are more than this, or their bytes exceed this.
-REMEMBERED_ENTRIES = 400_000
+# A task forgets the words that it has met once there are more than this, or their bytes exceed this.
+REMEMBERED_WORDS = 400_000
 REMEMBERED_BYTES = 32 << 20
 
+# A node of the trie: the score of its best path, that path's last piece, and its longest end that begins a piece.
+Node = tuple[float, str, str]
+
 
 def read_model(path: str | None = None) -> bytes:
     """The bytes of a model file on the submitting machine; by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`."""
@@ -55,7 +60,7 @@ def encode(text: Column | str, model: bytes) -> Column:
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(model)
         for texts in batches:
-            yield pa.concat_arrays([encoder.encode(texts[part]) for part in slices(texts, BATCH_BYTES)])
+            yield pa.concat_arrays([encoder.encode(texts[part]) for part in slices(texts)])
 
     limit_batches(SparkSession.active())
     # Declared non-deterministic only so that the optimizer does not encode a text again for each use of its ids.
@@ -76,19 +81,51 @@ def decode(ids: Column | str, model: bytes) -> Column:
     return F.make_valid_utf8(F.arrow_udf(apply, "binary")(ids).cast("string"))
 
 
+def encode_checked(text: Column | str, model: bytes) -> Column:
+    """A struct with the `ids` of `encode`, and whether `decode` turns them into the same text again: `round_trip`.
+
+    Both happen in one pass, so the ids, which are larger than the text, are not sent back to Python.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = Encoder(model), Decoder(model)
+        for texts in batches:
+            ids = pa.concat_arrays([encoder.encode(texts[part]) for part in slices(texts)])
+            is_same = pc.equal(decoder.decode(ids), texts.cast(pa.binary())).fill_null(True)
+            yield pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
+
+    limit_batches(SparkSession.active())
+    return F.arrow_udf(apply, "ids array<int>, round_trip boolean").asNondeterministic()(text)
+
+
+class Memo(dict):
+    """A dictionary that works out a missing value from its key, and keeps it."""
+
+    def __init__(self, compute: Callable) -> None:
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key: str) -> object:
+        value = self[key] = self.compute(key)
+        return value
+
+
 class Lattice:
     """The best paths of pieces through words. With `merging`, only the paths that BPE merges can give are allowed."""
 
     def __init__(self, scores: dict[str, float], merging: bool) -> None:
         self.scores, self.merging = scores, merging
-        self.longest = max(map(len, scores))
         self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self.known_pairs: dict[tuple[str, str], bool] = {}
+        self.beginnings = {piece[:end] for piece in scores for end in range(len(piece))}
+        self.forget()
+
+    def forget(self) -> None:
+        self.endings, self.merges = Memo(self._endings), Memo(self._merges)
+        self.may_follow = Memo(lambda piece: Memo(partial(self._stay_apart, second=piece)))
 
     def best_paths(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """Each word with its pieces, in the order of a depth-first walk through the trie of the words."""
-        # For each prefix of the current word, the score of its best path and that path's last piece.
-        forward, previous = [(0.0, "")], ""
+        forward, previous = [(0.0, "", "")], ""
         for word in sorted(words):
             shared = 0
             for ours, theirs in zip(word, previous, strict=False):
@@ -96,35 +133,61 @@ class Lattice:
                     break
                 shared += 1
             del forward[shared + 1 :]
-            while len(forward) <= len(word):
-                forward.append(self._step(word, forward))
+            for character in word[shared:]:
+                forward.append(self._step(forward, character))
             path, end, previous = [], len(word), word
             while end:
-                path.append(forward[end][1])
-                end -= len(path[-1])
+                path.append(piece := forward[end][1])
+                end -= len(piece)
             yield word, path[::-1]
 
-    def _step(self, word: str, forward: list[tuple[float, str]]) -> tuple[float, str]:
-        """The best way to reach the next character of `word`."""
-        end, best = len(forward), (-math.inf, "")
-        for start in range(max(end - self.longest, 0), end):
-            piece = word[start:end]
-            if piece in self.scores or start == end - 1:
-                before, last = forward[start]
-                score = before + self.scores.get(piece, self.unknown_score)
-                if score > best[0] and (not self.merging or self._stay_apart(last, piece)):
-                    best = score, piece
-        return best
+    def _step(self, forward: list[Node], character: str) -> Node:
+        """The node that `character` leads to from the last of the nodes `forward`, which start at the root."""
+        unfinished, endings = self.endings[forward[-1][2] + character]
+        best_score, best_piece = -math.inf, ""
+        for piece, score, may_follow in endings:
+            before, last, _ = forward[-len(piece)]
+            if before + score > best_score and (may_follow is None or may_follow[last]):
+                best_score, best_piece = before + score, piece
+                if self.merging:
+                    break
+        return best_score, best_piece, unfinished
+
+    def _endings(self, text: str) -> tuple[str, list[tuple]]:
+        """The longest end of `text` that begins a longer piece, and the pieces that it ends in, the longest first."""
+        ends = [text[start:] for start in range(len(text) + 1)]
+        pieces = [
+            (end, self.scores.get(end, self.unknown_score), self.may_follow[end] if self.merging else None)
+            for end in ends
+            if end in self.scores or len(end) == 1
+        ]
+        return next(end for end in ends if end in self.beginnings), pieces
+
+    def _merges(self, text: str) -> list[tuple[float, str, str]]:
+        """The stages of merging `text`, best pair first: the score of the next merge, the first part and the last."""
+        parts, stages = list(text), []
+        while True:
+            scores = [self.scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
+            stages.append((best := max(scores, default=-math.inf), parts[0], parts[-1]))
+            if best == -math.inf:
+                return stages
+            at = scores.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _stay_apart(self, first: str, second: str) -> bool:
-        """Whether merging the characters of both pieces, best pair first, ends in just these pieces."""
-        if (first, second) not in self.known_pairs:
-            parts, scores = list(first + second), self.scores
-            while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
-                at = min(merges)[1]
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self.known_pairs[first, second] = parts == ([first, second] if first else [second])
-        return self.known_pairs[first, second]
+        """Whether `second` is merged whole after `first`, and no merge across their border ever comes next."""
+        theirs = self.merges[second]
+        if not first or theirs[-1][1] != second:
+            return theirs[-1][1] == second
+        ours, left, right = self.merges[first], 0, 0
+        while True:
+            (our_next, _, end), (their_next, start, _) = ours[left], theirs[right]
+            across = self.scores.get(end + start, -math.inf)
+            if across > our_next and across >= their_next:
+                return False
+            if our_next == their_next == -math.inf:
+                return True
+            left, right = (left + 1, right) if our_next >= their_next else (left, right + 1)
 
 
 class Encoder:
@@ -140,6 +203,7 @@ class Encoder:
             self.byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         scores = {piece: spec.pieces[number].score for piece, number in self.ids.items()}
         self.lattice = Lattice(scores, spec.trainer_spec.model_type == spec.trainer_spec.BPE)
+        self.piece_ids = Memo(self._piece_ids)
         self.remembered: dict[bytes, bytes] = {}
         self.remembered_bytes = 0
 
@@ -170,21 +234,19 @@ class Encoder:
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.Array:
         """The bytes of each word's ids; the words are given in UTF-32."""
-        entries = len(self.remembered) + len(self.lattice.known_pairs)
-        if entries > REMEMBERED_ENTRIES or self.remembered_bytes > REMEMBERED_BYTES:
-            self.remembered, self.lattice.known_pairs, self.remembered_bytes = {}, {}, 0
+        if len(self.remembered) > REMEMBERED_WORDS or self.remembered_bytes > REMEMBERED_BYTES:
+            self.remembered, self.remembered_bytes = {}, 0
+            self.lattice.forget()
         words = distinct_words.to_numpy(zero_copy_only=False)
-        new = [word for word in words if word not in self.remembered]
-        self.remembered_bytes += sum(map(len, new))
-        for word, path in self.lattice.best_paths(word.decode("utf-32-le") for word in new):
-            ids = [number for piece in path for number in self._piece_ids(piece)]
-            self.remembered[word.encode("utf-32-le")] = np.array(ids, np.int32).tobytes()
-        return pa.array([self.remembered[word] for word in words], pa.large_binary())
-
-    def _piece_ids(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.byte_ids[byte] for byte in piece.encode()] if self.byte_ids else [self.unknown]
+        new = {utf_32_le_decode(word)[0]: word for word in words if word not in self.remembered}
+        self.remembered_bytes += sum(map(len, new.values()))
+        for word, path in self.lattice.best_paths(new):
+            self.remembered[new[word]] = b"".join(map(self.piece_ids.__getitem__, path))
+        return pa.array(list(map(self.remembered.get, words)), pa.large_binary())
+
+    def _piece_ids(self, piece: str) -> bytes:
+        unknown = [self.byte_ids[byte] for byte in piece.encode()] if self.byte_ids else self.unknown
+        return np.array(self.ids.get(piece, unknown), np.int32).tobytes()
 
     def _join_unknowns(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A run of unknown characters within a text is one unknown piece."""

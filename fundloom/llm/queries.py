@@ -29,11 +29,11 @@ def piece_encoding(spark: SparkSession, corpus: str, *, model_path: str | None =
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = pieces.read_model(model_path)
     documents = read_corpus_table(spark, corpus, "documents")
-    return documents.select("doc_id", "text", pieces.encode("text", model).alias("token_ids")).select(
+    return documents.select("doc_id", pieces.encode_checked("text", model).alias("encoded")).select(
         "doc_id",
-        "token_ids",
-        F.array_size("token_ids").cast("long").alias("n_tokens"),
-        pieces.decode("token_ids", model).eqNullSafe(F.col("text")).alias("round_trip"),
+        F.col("encoded.ids").alias("token_ids"),
+        F.array_size("encoded.ids").cast("long").alias("n_tokens"),
+        "encoded.round_trip",
     )
 
 

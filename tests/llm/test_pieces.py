@@ -6,7 +6,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from fundloom.llm import queries
-from fundloom.llm.pieces import Decoder, Encoder, Lattice, decode, encode, read_model
+from fundloom.llm.pieces import Decoder, Encoder, Lattice, decode, encode, encode_checked, read_model
 from tests.llm.support import prose, texts_frame
 from tests.support import frame, rows_of
 
@@ -47,11 +47,11 @@ def test_a_unigram_path_is_the_best_of_all_segmentations(words):
 
 
 def test_each_node_of_the_trie_is_scored_once(monkeypatch):
-    lattice, prefixes = Lattice({"a": -1.0, "b": -1.0, "ab": -1.0}, merging=False), []
+    lattice, nodes = Lattice({"a": -1.0, "b": -1.0, "ab": -1.0}, merging=False), []
     step = lattice._step
-    monkeypatch.setattr(lattice, "_step", lambda word, done: prefixes.append(word[: len(done)]) or step(word, done))
+    monkeypatch.setattr(lattice, "_step", lambda done, letter: nodes.append((len(done), letter)) or step(done, letter))
     assert dict(lattice.best_paths(["abb", "b", "aba", "ab"]))["aba"] == ["ab", "a"]
-    assert prefixes == ["a", "ab", "aba", "abb", "b"]
+    assert nodes == [(1, "a"), (2, "b"), (3, "a"), (3, "b"), (1, "b")]
 
 
 def test_a_unigram_model_without_byte_pieces_gives_its_own_ids():
@@ -69,6 +69,8 @@ def test_odd_and_very_long_texts_make_the_round_trip(spark, model):
     encoded = texts_frame(spark, texts).select("doc_id", encode("text", model).alias("ids"))
     assert dict(encoded.select("doc_id", decode("ids", model)).collect()) == texts
     assert rows_of(encoded.where("doc_id <= 2")) == [(1, None), (2, [])]
+    checked = texts_frame(spark, {1: None, 2: "", 3: "a▁b"}).select("doc_id", encode_checked("text", model).alias("c"))
+    assert rows_of(checked, "doc_id", "c.round_trip") == [(1, True), (2, True), (3, False)]
     assert texts_frame(spark, {}).select(encode("text", model)).isEmpty()
 
 

@@ -43,7 +43,7 @@ def catch_up(
         F.max(arrival).alias("until"),
         F.sum(row_hash).alias("checksum"),
         F.bool_or(~is_old).alias("grown"),
-        (~F.sum(F.when(is_old, row_hash)).eqNullSafe(F.max(consumed["checksum"]))).alias("restated"),
+        F.coalesce(F.sum(F.when(is_old, row_hash)) != F.max(consumed["checksum"]), F.lit(True)).alias("restated"),
     )
     label = f"load-{uuid.uuid4().hex}"
     storage.publish_once(spark, f"{records}/{label}", totals.write.parquet)

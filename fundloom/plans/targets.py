@@ -1,6 +1,7 @@
 """Where a job delivers its result, and the delivery to several targets in order."""
 
 import hashlib
+import posixpath
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
@@ -171,7 +172,9 @@ class FileTarget:
     def _publish_each_file(self, delivery: Delivery, path: str, columns: Sequence[str]) -> None:
         """Write all outputs in one job to a hidden folder, then move each into place. A rerun moves what is left."""
         spark = delivery.rows.sparkSession
-        pending = f"{storage.split(path.partition(PATH_FILE)[0] + '_')[0]}/_pending/{_digest(delivery.label + path)}"
+        # A rerun has another run time, so the hidden folder lies in the part of the path that never changes.
+        fixed = fill_path(self.path, delivery.env, PATH_FILE).rstrip("/").partition(PATH_FILE)[0]
+        pending = f"{posixpath.dirname(fixed) or '.'}/_pending/{_digest(delivery.label + self.path)}"
         outputs = {
             f"output_digest={_digest(name)}": path.replace(PATH_FILE, name.replace("/", "%2F"))
             for name in delivery.file_paths()

@@ -11,11 +11,12 @@ from fundloom.plans.extract import Extract
 from fundloom.plans.job import Job, run_extract, run_job
 from fundloom.plans.load import Load
 from fundloom.plans.run_log import redact
+from fundloom.plans.scripts import Script
 from fundloom.plans.sources import DatabaseSource
 from fundloom.plans.targets import Accumulate, Assign, Delivery, TableTarget
 from fundloom.sinks.external import DatabaseTable
 from fundloom.sources.jdbc import Database, Slices
-from tests.support import frame, rows_of, values_of
+from tests.support import frame, rows_of, values_of, write_file
 
 # Made up for the tests.
 PASSWORD = "made-up-password"
@@ -169,3 +170,12 @@ def test_secrets_in_connection_strings_are_hidden(url):
     assert PASSWORD not in hidden
     assert hidden.startswith("Cannot open jdbc:x")
     assert hidden.endswith(" now")
+
+
+def test_stored_statements_run_once_for_each_file_of_a_batch(spark, balances, exchange, tmp_path):
+    write_file(tmp_path, "finish.sql", "UPDATE {ENV}_balances SET n = n + 1;")
+    for number in (7, 8):
+        write_file(exchange.input_folder("app"), f"job_{number}.csv", "k,n", f"{number},0")
+    target = DatabaseTarget(balances, on_finish=Script(str(tmp_path / "finish.sql")))
+    run_job(spark, Job("app", "job", load=Load([target])), exchange, "dev")
+    assert rows_of(balances.read(spark)) == [(None, 32), (1, 12), (2, 22), (7, 2), (8, 1)]

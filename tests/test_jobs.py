@@ -480,3 +480,21 @@ def test_each_statement_is_rendered_by_its_applications_newest_template(spark, t
     ]
     logged = Exchange(str(tmp_path / "exchange")).run_log.runs(spark).where("file_path LIKE '%custody%'")
     assert values_of(logged, "return_status") == ["FAILURE"] * 3 + ["SUCCESS"]
+
+
+def test_a_later_rerun_moves_only_the_outputs_that_a_stop_has_left(spark, exchange, inbox, tmp_path, monkeypatch):
+    job = load_job(FileTarget(str(tmp_path / "out/[datetime]/[file]"), time_format="%d"))
+    replace_all = storage.replace_all
+
+    def move_one_and_stop(session, moves):
+        replace_all(session, moves[:1])
+        raise KeyboardInterrupt
+
+    for number in (1, 2):
+        write_file(inbox, f"job_{number}.csv", "k,n", f"a,{number}")
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "replace_all", move_one_and_stop)
+        with pytest.raises(KeyboardInterrupt):
+            run_load(spark, job, exchange, "dev", RUN_TIME)
+    run_load(spark, job, exchange, "dev", RUN_TIME + timedelta(days=1))
+    assert [names_in(tmp_path / "out" / day) for day in ("01", "02")] == [["job_1.csv"], ["job_2.csv"]]

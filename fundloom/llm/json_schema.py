@@ -17,22 +17,34 @@ def violations(value: Column, schema: Column, depth: int, path: Column | None =
     Members and items are followed `depth` levels down. Where the schema describes still deeper ones, that is reported
     as `too deep` rather than passed.
     """
+    facts = F.struct(
+        F.to_json(value).alias("text"),
+        value.try_cast("map<string, variant>").alias("members"),
+        value.try_cast("array<variant>").alias("items"),
+        schema.try_cast("map<string, variant>").alias("rules"),
+    )
     path = F.lit("$") if path is None else path
-    members, items = _get(value, "", "map<string, variant>"), _get(value, "", "array<variant>")
-    found = [F.when(broken, F.concat(path, F.lit(f": {word}"))) for word, broken in _broken(value, schema).items()]
-    missing = F.array_except(_get(schema, ".required", "array<string>"), F.map_keys(members))
+    # Within a lambda Spark works an expression out again for each mention, so the facts are bound to a variable.
+    found = F.transform(F.array(facts), lambda known: _violations(value, known, depth, path))[0]
+    return F.when(~schema.try_cast("boolean"), F.array(F.concat(path, F.lit(": not allowed")))).otherwise(found)
+
+
+def _violations(value: Column, facts: Column, depth: int, path: Column) -> Column:
+    members, items, rules = facts["members"], facts["items"], facts["rules"]
+    found = [F.when(broken, F.concat(path, F.lit(f": {word}"))) for word, broken in _broken(value, facts).items()]
+    missing = F.array_except(rules["required"].try_cast("array<string>"), F.map_keys(members))
     lists = [F.array(*found), F.transform(missing, lambda name: F.concat(path, F.lit("."), name, F.lit(": required")))]
 
     def part(inner_value: Column, inner_schema: Column, step: Column) -> Column:
         return F.struct(inner_value.alias("value"), inner_schema.alias("schema"), F.concat(path, step).alias("path"))
 
     def member(entry: Column) -> Column:
-        described = _get(schema, ".properties", "map<string, variant>")[entry["key"]]
-        inner_schema = F.coalesce(described, _get(schema, ".additionalProperties", "variant"))
+        described = rules["properties"].try_cast("map<string, variant>")[entry["key"]]
+        inner_schema = F.coalesce(described, rules["additionalProperties"])
         return part(entry["value"], inner_schema, F.concat(F.lit("."), entry["key"]))
 
     def item(inner_value: Column, place: Column) -> Column:
-        return part(inner_value, _get(schema, ".items", "variant"), F.concat(F.lit("["), place, F.lit("]")))
+        return part(inner_value, rules["items"], F.concat(F.lit("["), place, F.lit("]")))
 
     parts = F.coalesce(F.transform(F.map_entries(members), member), F.transform(items, item))
     parts = F.filter(parts, lambda inner: inner["schema"].isNotNull())
@@ -44,31 +56,22 @@ def violations(value: Column, schema: Column, depth: int, path: Column | None =
     return F.array_compact(F.flatten(F.array_compact(F.array(*lists))))
 
 
-def _broken(value: Column, schema: Column) -> dict[str, Column]:
+def _broken(value: Column, facts: Column) -> dict[str, Column]:
     """For each keyword that looks at the value itself, whether the value breaks it; null where it does not apply."""
-    text = F.to_json(value)
-    types = F.create_map(*(F.lit(part) for pair in TYPES.items() for part in pair))
-    kind = F.coalesce(types[F.left(text, F.lit(1))], F.lit("number"))
-    number = F.when(kind == "number", _get(value, "", "double"))
+    text, rules, kind = facts["text"], facts["rules"], F.lit("number")
+    for opening, name in TYPES.items():
+        kind = F.when(text.startswith(opening), name).otherwise(kind)
+    number = F.when(kind == "number", value.try_cast("double"))
     kinds = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
-    stated = _get(schema, ".type", "string")
-    allowed = F.coalesce(_get(schema, ".type", "array<string>"), F.when(stated.isNotNull(), F.array(stated)))
-    choices = F.transform(_get(schema, ".enum", "array<variant>"), lambda choice: F.to_json(choice))
-    broken = {
-        "not allowed": ~_get(schema, "", "boolean"),
-        "type": ~F.arrays_overlap(allowed, kinds),
-        "enum": ~F.array_contains(choices, text),
-    }
+    allowed = F.coalesce(rules["type"].try_cast("array<string>"), F.array(rules["type"].try_cast("string")))
+    choices = F.transform(rules["enum"].try_cast("array<variant>"), lambda choice: F.to_json(choice))
+    broken = {"type": ~F.arrays_overlap(allowed, kinds), "enum": ~F.array_contains(choices, text)}
     measures = {
         ("minimum", "maximum"): number,
-        ("minLength", "maxLength"): F.when(kind == "string", F.length(_get(value, "", "string"))),
-        ("minItems", "maxItems"): F.array_size(_get(value, "", "array<variant>")),
+        ("minLength", "maxLength"): F.when(kind == "string", F.length(value.try_cast("string"))),
+        ("minItems", "maxItems"): F.array_size(facts["items"]),
     }
     for (least, most), measure in measures.items():
-        broken[least] = _get(schema, f".{least}", "double") > measure
-        broken[most] = _get(schema, f".{most}", "double") < measure
+        broken[least] = rules[least].try_cast("double") > measure
+        broken[most] = rules[most].try_cast("double") < measure
     return broken
-
-
-def _get(variant: Column, path: str, kind: str) -> Column:
-    return F.try_variant_get(variant, f"${path}", kind)

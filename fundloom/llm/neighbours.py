@@ -93,6 +93,8 @@ def build_index(
     for leaf, count in filed.groupBy("leaf").count().collect():
         sizes[leaf] = count
     slots = offsets_of(sizes)
+    # All shards get the same number of slots, so that the last is not a small remainder.
+    shard_rows = math.ceil(size / math.ceil(size / shard_rows)) if size else shard_rows
     leaves = spark.createDataFrame(pa.table({"leaf": np.arange(len(sizes)), "first": slots[:-1], "size": sizes}))
     shard = F.expr(f"(first + pmod(xxhash64(vec_id, leaf), size)) div {shard_rows}").alias("shard")
     entries = filed.join(F.broadcast(leaves), "leaf").select("vec_id", "vector", "leaf", shard)
@@ -100,7 +102,7 @@ def build_index(
 
 
 def calibrate(index: Index, queries: DataFrame, k: int, *, recall: float = 0.95, sample_size: int = 256) -> Calibration:
-    """Widen the visits until about `sample_size` of the queries find the share `recall` of their `k` true neighbours."""
+    """Widen the visits until about `sample_size` queries find the share `recall` of their `k` true neighbours."""
     tree, queries = index.layout.tree, _usable(queries)
     sample = materialize(queries.where(in_sample("vec_id", sample_size, queries.count())))
     truth = _search(index, sample, k, tree.leaf_count).groupBy("query_id").agg(F.collect_list("leaf"))
@@ -138,10 +140,10 @@ def _search(index: Index, queries: DataFrame, k: int, visits: int) -> DataFrame:
 
 def _visited_leaves(layout: Layout, query: np.ndarray, k: int, visits: int) -> np.ndarray:
     sizes, order = np.diff(layout.slots), layout.tree.best_bins_first(query)
-    leaves = list(islice(order, visits))
+    leaves = np.fromiter(islice(order, visits), np.int32)
     while sizes[leaves].sum() <= k and len(leaves) < len(sizes):
-        leaves.append(next(order))
-    return np.array(leaves, np.int32)[sizes[leaves] > 0]
+        leaves = np.append(leaves, np.int32(next(order)))
+    return leaves[sizes[leaves] > 0]
 
 
 def _route(layout: Layout, k: int, visits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

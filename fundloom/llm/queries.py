@@ -71,7 +71,9 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     documents, held_out = read_corpus_table(spark, corpus, "documents").select("doc_id", "text"), _in_fold(1, of=3)
     labels = read_corpus_table(spark, corpus, "labels").where(~held_out).select("doc_id", "toxic")
     is_toxic = F.col("toxic") == 1
-    prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
+    # The classifier counts equal texts once, and so must its prior.
+    judged = documents.select("doc_id", F.xxhash64("text")).join(labels, "doc_id").drop("doc_id").distinct()
+    prior = judged.agg(F.avg(is_toxic.cast("int"))).first()[0] or 0.0
     confirmed = documents.join(materialize_keys(labels.where(is_toxic).select("doc_id")), "doc_id", "left_semi")
     classifier = toxicity.train_classifier(confirmed, documents.where(~held_out), prior)
     score = toxicity.toxicity_score("text", classifier).alias("score")

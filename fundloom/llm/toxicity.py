@@ -40,13 +40,14 @@ WIDE_SEPARATORS = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 class Training:
     """Bounds and rates for fitting a classifier.
 
-    About `max_examples` toxic and as many unlabelled texts are drawn at most, by their hash. Of the features whose
-    excess in toxic text has a G statistic of `min_evidence`, the best `max_features` get a weight, which `penalty`
-    shrinks. Among so many, some reach that by chance, so a feature is only half trusted at `doubtful_evidence`.
+    About `max_examples` toxic and as many unlabelled texts are drawn at most, by their hash. Of the features that are
+    `min_lift` times commoner in toxic text, with a G statistic of `min_evidence`, the best `max_features` get a weight,
+    which `penalty` shrinks. Some reach that by chance, so a feature is only half trusted at `doubtful_evidence`.
     """
 
     max_examples: int = 10_000
     max_features: int = 2000
+    min_lift: float = 2.0
     min_evidence: float = 7.0
     doubtful_evidence: float = 11.0
     penalty: float = 1e-5
@@ -78,7 +79,7 @@ def train_classifier(
         counts = dict(examples.groupBy("toxic").count().collect())
         if len(counts) < 2:
             return Classifier(np.zeros(0, np.int64), np.zeros(0), math.log(prior / (1 - prior)))
-        features, trust = _telling_features(examples, counts[True], counts[False], training)
+        features, trust = _telling_features(examples, counts[True], counts[False], prior, training)
         hits = per_text("text", partial(_hits, features), "array<int>").alias("hits")
         table = examples.select("toxic", F.xxhash64("text").alias("key"), hits).toArrow()
     table = table.sort_by([("toxic", "ascending"), ("key", "ascending")])
@@ -126,10 +127,13 @@ def fit_weights(
 
 def _sample(rows: DataFrame, toxic: bool, training: Training) -> DataFrame:
     texts = rows.select(F.lit(toxic).alias("toxic"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.where(in_sample("text", training.max_examples, rows.count()))
+    distinct = texts.agg(F.approx_count_distinct("text")).first()[0]
+    return texts.where(in_sample("text", training.max_examples, distinct))
 
 
-def _telling_features(examples: DataFrame, toxic: int, unlabelled: int, training: Training) -> tuple[np.ndarray, ...]:
+def _telling_features(
+    examples: DataFrame, toxic: int, unlabelled: int, prior: float, training: Training
+) -> tuple[np.ndarray, np.ndarray]:
     """The features that toxic examples have more often than the others, and how likely that is not by chance."""
     found = examples.select("toxic", F.explode_outer(per_text("text", _features, "array<long>")).alias("feature"))
     counts = found.groupBy("feature").agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
@@ -139,7 +143,9 @@ def _telling_features(examples: DataFrame, toxic: int, unlabelled: int, training
         + _log_likelihood(in_all - in_toxic, unlabelled)
         - _log_likelihood(in_all, everything)
     )
-    commoner = counts.dropna().where((in_toxic > 1) & (in_toxic * everything > in_all * toxic))
+    # A feature that only toxic text has is 1 / prior times commoner there, so a high prior must lower the bar.
+    lift = min(training.min_lift, prior**-0.5)
+    commoner = counts.dropna().where((in_toxic > 1) & (in_toxic / toxic > lift * (in_all - in_toxic) / unlabelled))
     telling = commoner.withColumn("evidence", evidence).where(F.col("evidence") >= training.min_evidence)
     best = telling.orderBy(F.desc("evidence"), "feature").limit(training.max_features).toArrow()
     return best["feature"].to_numpy(), _logistic((best["evidence"].to_numpy() - training.doubtful_evidence) / 2)

@@ -40,8 +40,9 @@ class DatabaseTarget:
     def receive(self, delivery: Delivery) -> None:
         spark, database = delivery.rows.sparkSession, self.table.database
         receipt = int.from_bytes(hashlib.sha256(f"{delivery.label} {self}".encode()).digest()[:8]) >> 1
-        spark.range(0).toDF("receipt").write.jdbc(database.url, self.receipts, "ignore", dict(database.options))
-        if database.count(spark, self.receipts, f'"receipt" = {receipt}'):
+        no_receipts = spark.range(0).toDF("receipt")
+        no_receipts.write.jdbc(database.url, self.receipts, "ignore", dict(database.options))
+        if database.count(spark, self.receipts, f"{self.table.identifiers(no_receipts)[0]} = {receipt}"):
             return
         with ExitStack() as staging:
             stages = [self.on_start, *self._main_stage(delivery, staging), self.on_finish]
@@ -57,12 +58,11 @@ class DatabaseTarget:
 
         if self.updates:
             changes = [(update, self.table.conformed(_net_changes(update, delivery.rows))) for update in self.updates]
-            return [self._merge(update, stage(rows), _identifiers(rows)) for update, rows in changes]
+            return [self._merge(update, stage(rows), self.table.identifiers(rows)) for update, rows in changes]
         if self.execute:
             return [delivery.text(self.execute).replace("{rows}", stage(delivery.rows_for(())))]
         rows = self.table.conformed(delivery.rows_for(self.table.definition(delivery.rows.sparkSession).names))
-        columns = ", ".join(_identifiers(rows))
-        return [f"INSERT INTO {self.table.name} ({columns}) SELECT {columns} FROM {stage(rows)}"]
+        return [self.table.insert_statement(rows, stage(rows))]
 
     def _merge(self, update: Assign | Accumulate, staged: str, columns: Sequence[str]) -> str:
         keys, values = columns[: len(update.keys)], columns[len(update.keys) :]
@@ -81,8 +81,3 @@ def _net_changes(update: Assign | Accumulate, changes: DataFrame) -> DataFrame:
         return latest_rows(changes, update.keys, update.order).select(*keys, *map(quoted, update.columns))
     sums = [F.zeroifnull(F.sum(quoted(amount))).alias(name) for name, amount in update.amounts.items()]
     return changes.groupBy(keys).agg(*sums)
-
-
-def _identifiers(rows: DataFrame) -> list[str]:
-    """The column names as standard SQL quotes them."""
-    return ['"' + name.replace('"', '""') + '"' for name in rows.columns]

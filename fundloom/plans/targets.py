@@ -115,16 +115,28 @@ class TableTarget:
             self.table.append(self._not_yet_appended(rows, delivery.notes), delivery.label)
 
     def _not_yet_appended(self, rows: DataFrame, notes: str) -> DataFrame:
-        """For a table without labels: note its size, and if an earlier attempt noted another, add what it lacks."""
+        """For a table without labels: note its size, and if an earlier attempt noted another, add what it lacks.
+
+        Older rows that equal delivered ones can hide what is lacking. The sizes show that, and the delivery fails.
+        """
         spark = rows.sparkSession
         content, earlier = self.table.read(spark), storage.names(spark, notes)
-        size = f"{content.count()}-rows"
+        size = content.count()
         if not earlier:
-            storage.write_text(spark, f"{notes}/{size}")
-        if earlier in ([], [size]):
+            storage.write_text(spark, f"{notes}/{size}-rows")
+            return rows
+        before = int(earlier[0].removesuffix("-rows"))
+        if size == before:
             return rows
         names = list(map(quoted, rows.columns))
-        return materialize(conform(rows, content.schema).select(names).exceptAll(content.select(names)), bulk=True)
+        lacking = materialize(conform(rows, content.schema).select(names).exceptAll(content.select(names)), bulk=True)
+        hidden = rows.count() - lacking.count() - (size - before)
+        if hidden > 0:
+            raise RuntimeError(
+                f"An append to {self.table.name} was stopped, and {hidden} of its rows cannot be accounted for. "
+                f"Restore the {before} rows that the table had before, and run the job again"
+            )
+        return lacking
 
 
 @dataclass(frozen=True)

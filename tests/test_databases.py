@@ -60,8 +60,10 @@ def test_the_query_runs_in_the_database(spark):
         database.query(spark, only_in_derby, "dev; DROP TABLE dev_rows")
 
 
-def test_a_database_table_is_appended_to_by_name_and_truncated(spark):
-    table = DatabaseTable(database_with(target=frame(spark, "K int, N int", [(1, 1)])), "target", 2, connections=2)
+@pytest.mark.parametrize("direct", [False, True])
+def test_a_database_table_is_appended_to_by_name_and_truncated(spark, direct):
+    database = database_with(target=frame(spark, "K int, N int", [(1, 1)]))
+    table = DatabaseTable(database, "target", 2, connections=2, direct=direct)
     table.append(frame(spark, "n int, k int", [(20, 2), (30, 3), (40, 4)]))
     table.append(frame(spark, "k int", [(5,)]))
     assert rows_of(table.read(spark)) == [(1, 1), (2, 20), (3, 30), (4, 40), (5, None)]
@@ -72,6 +74,12 @@ def test_a_database_table_is_appended_to_by_name_and_truncated(spark):
     assert (table.read(spark).columns, table.read(spark).count()) == (["K", "N"], 0)
 
 
+@pytest.mark.parametrize(("kind", "column"), [("postgresql", '"net ""fee"""'), ("mysql", '`net "fee"`')])
+def test_statements_quote_names_as_the_database_does(spark, kind, column):
+    table, rows = DatabaseTable(Database(f"jdbc:{kind}://made-up/books"), "fees"), spark.range(0).toDF('net "fee"')
+    assert table.insert_statement(rows, "staged") == f"INSERT INTO fees ({column}) SELECT {column} FROM staged"
+
+
 def test_a_job_copies_a_query_into_a_database_table(spark, exchange):
     schema = "CODE string, N int"
     database = database_with(dev_source=frame(spark, schema, [("NA", 1), ("a\nb", None)]), target=frame(spark, schema))
@@ -132,21 +140,36 @@ def test_a_failed_stage_undoes_the_earlier_ones(spark, balances, delivery):
     assert values_of(balances.read(spark), "n") == [None, 5, 6, 7, 8]
 
 
-def test_rows_that_a_retried_task_wrote_twice_do_not_reach_the_table(spark, balances, delivery, monkeypatch):
+@pytest.mark.parametrize("target", [DatabaseTarget, TableTarget])
+def test_rows_that_a_retried_task_wrote_twice_do_not_reach_the_table(spark, balances, delivery, monkeypatch, target):
     write, retried = DatabaseTable._write, []
 
     def write_with_one_retry(self, rows, table, mode):
         write(self, rows, table, mode)
-        if mode == "overwrite" and not retried:
+        if mode != "error" and not retried:
             retried.append(table)
             write(self, rows.limit(2), table, "append")
 
     monkeypatch.setattr(DatabaseTable, "_write", write_with_one_retry)
-    DatabaseTarget(balances).receive(delivery)
+    target(balances).receive(delivery)
     assert retried
     assert values_of(balances.read(spark), "n") == [None, 5, 6, 7, 8, 10, 20, 30]
 
 
+@pytest.mark.parametrize("load", [DatabaseTable.append, DatabaseTable.replace])
+def test_a_load_with_a_refused_row_leaves_the_table_as_it_was(spark, balances, load):
+    balances.database.execute(spark, ["ALTER TABLE dev_balances ADD CONSTRAINT never_negative CHECK (n >= 0)"])
+    with pytest.raises(Py4JJavaError, match="NEVER_NEGATIVE"):
+        load(balances, frame(spark, "k int, n int", [(4, 40), (5, -1)]))
+    assert values_of(balances.read(spark), "n") == [10, 20, 30]
+    assert tables_beside(spark, balances) == ["DEV_BALANCES"]
+
+
+def test_a_table_can_be_reloaded_from_itself(spark, balances):
+    balances.replace(balances.read(spark).where("n > 10"))
+    assert values_of(balances.read(spark), "n") == [20, 30]
+
+
 def test_credentials_reach_neither_the_log_nor_the_error(spark, exchange):
     database = Database(f"jdbc:unknown://host/books;user=me;password={PASSWORD}", {"token": PASSWORD})
     job = Job("app", "job", Extract({"rows": DatabaseSource(database, "SELECT 1")}))

@@ -2,8 +2,10 @@
 
 import os
 import shutil
+import uuid
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -412,6 +414,46 @@ def test_a_stop_before_the_receipt_repeats_no_row_in_a_catalog_table(spark, tmp_
     assert rows_of(catalog_table.read(spark)) == [(None, 2), ("a", 1), ("a", 1), ("a", 1)]
 
 
+@pytest.fixture
+def half_appended(spark, tmp_path, monkeypatch):
+    """Deliver `rows` to a table that has ("a", 1), and stop after the first. Gives the table and the rerun."""
+
+    def stop(rows):
+        name, append = f"t{uuid.uuid4().hex}", CatalogTable.append
+        catalog_table = CatalogTable(name).create(spark, PAIRS, str(tmp_path / "table"))
+        catalog_table.append(frame(spark, PAIRS, [("a", 1)]))
+        delivery = Delivery(frame(spark, PAIRS, rows), ["k", "n"], "load", "dev")
+        attempt = partial(targets.deliver, delivery, [TableTarget(catalog_table)], f"{tmp_path}/done")
+
+        def append_one_and_stop(self, *_):
+            append(self, frame(spark, PAIRS, rows[:1]))
+            raise KeyboardInterrupt
+
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(CatalogTable, "append", append_one_and_stop)
+            attempt()
+        return catalog_table, attempt
+
+    return stop
+
+
+def test_a_half_finished_append_is_completed(spark, half_appended):
+    catalog_table, rerun = half_appended([("b", 2), ("b", 2), ("c", 3)])
+    rerun()
+    assert rows_of(catalog_table.read(spark)) == [("a", 1), ("b", 2), ("b", 2), ("c", 3)]
+
+
+def test_a_half_finished_append_fails_rather_than_take_an_old_row_for_its_own(spark, half_appended):
+    catalog_table, rerun = half_appended([("b", 2), ("a", 1), ("c", 3)])
+    with pytest.raises(RuntimeError, match="1 of its rows"):
+        rerun()
+    assert rows_of(catalog_table.read(spark)) == [("a", 1), ("b", 2)]
+
+    catalog_table.replace(frame(spark, PAIRS, [("a", 1)]))
+    rerun()
+    assert rows_of(catalog_table.read(spark)) == [("a", 1), ("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_a_file_with_an_overflow_is_passed_on_as_it_is_written(spark, exchange, tmp_path):
     inbox, header = exchange.input_folder(jobs.APP), "ISIN|PRICE_TIME|PRICE|VOLUME|CCY"
     write_file(inbox, "a_prices_1.csv", header, "A,B|02-jan-2024|007|-00|", "|||1|USD", "C||100000000.250|10|N/A")

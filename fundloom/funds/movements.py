@@ -13,14 +13,21 @@ from fundloom.funds.snapshots import FUND, FUND_DAY, SNAPSHOT_KEY, closing_snaps
 from fundloom.operators.joins import attach
 from fundloom.session import materialize
 
+# A task keeps the sums of about so many lots in memory.
+LOTS_PER_TASK = 250_000
+
 
 def beside_previous_day(positions: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
     """Sum `amounts` per fund, day and instrument, and as `previous_<name>` for the fund's `previous_date`.
 
     Each lot counts once for its own day and once for the fund's next day. One aggregation then lines up the two
     days, including the instruments that only one of them has. A sum without a value is 0.
+
+    Most holdings are a single lot, so the sums take more memory than the lots. These are therefore first dealt out by
+    fund and instrument, to as many tasks as their number calls for.
     """
     lots = positions.where(F.col("iv_id").isNotNull())
+    tasks = max(math.ceil(lots.count() / LOTS_PER_TASK), positions.sparkSession.sparkContext.defaultParallelism)
     days = Window.partitionBy(FUND).orderBy("position_date")
     calendar = closing_snapshots(lots).withColumns(
         {"day_before": F.lag("position_date").over(days), "day_after": F.lead("position_date").over(days)}
@@ -37,6 +44,7 @@ def beside_previous_day(positions: DataFrame, amounts: Mapping[str, Column]) ->
     return (
         lots.join(materialize(calendar), SNAPSHOT_KEY)
         .withColumns(amounts)
+        .repartition(tasks, FUND, "iv_id")
         .selectExpr(FUND, "iv_id", *amounts, both_days)
         .dropna(subset=["position_date", "previous_date"])
         .groupBy(*FUND_DAY, "iv_id", "previous_date")

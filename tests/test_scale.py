@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundloom.feeds.layouts import FEES
 from fundloom.feeds.trades import profit_and_loss
-from fundloom.funds import extracts, snapshots
+from fundloom.funds import extracts, movements, snapshots
 from fundloom.funds import queries as funds
 from fundloom.operators import groups, joins, ordering, overlap, updates, validation
 from fundloom.plans.inbox import TableInbox, files_of
@@ -149,6 +149,25 @@ def test_twice_the_funds_with_common_instruments_shuffle_about_twice_as_much(spa
     assert shuffled(2000) < 2.5 * shuffled(1000)
 
 
+@pytest.mark.parametrize("instruments", [4_000, 16_000])
+def test_a_task_lines_up_no_more_holdings_when_a_fund_grows(spark, monkeypatch, instruments):
+    monkeypatch.setattr(movements, "LOTS_PER_TASK", 1000)
+    positions = spark.range(3 * instruments, numPartitions=1).selectExpr(
+        "'giant' AS total_fund_code",
+        "DATE '2024-01-01' + int(id % 3) AS position_date",
+        "'17:00' AS position_time",
+        "'Y' AS official_yn",
+        "id DIV 3 AS iv_id",
+        "id AS mid_position",
+    )
+    with settings(spark, AS_ON_A_CLUSTER | {"spark.sql.shuffle.partitions": "2"}):
+        holdings = movements.beside_previous_day(materialize(positions), {"quantity": F.col("mid_position")})
+        one_more = holdings.where("quantity = previous_quantity + 1")
+        sizes = values_of(one_more.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 2 * instruments
+    assert max(sizes) <= 1000
+
+
 def test_a_file_sources_keyword_reaches_every_scan_of_the_lines(spark, sample_books, exchange, capsys):
     source = FileSource(TableInbox(read_table(spark, sample_books, "feed_lines")), FEES.layout, FEES.keyword)
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):

positions_incremental_merge: stop rescanning the positions

Symptom: Three loads over 1,512,884 positions read 35,722,026 rows.
Evidence: The event log shows nine scans of the positions per load: one for checksums, and two in each of four actions over a union of accepted and rejected rows.
Fix: Gather checksums and rejects once per run and share them between the loads, so that a load scans the positions only to choose its snapshots and store their rows.
Effect: at 1 GB of input CPU 892 -> 505 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 1.83 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 3028 -> 1468 s, shuffle 4.11 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 43.59 -> 9.58 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 776 -> 776 MB; with hot keys, at 1 GB of input CPU 722 -> 492 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 1.80 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -1,10 +1,11 @@
 """Closing positions: kept current from incremental loads, and reconciled with the custodians' statements."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom import storage
@@ -18,61 +19,110 @@ from fundloom.sinks.tables import PartitionedTable, StoredTable, is_committed, l
 RECONCILIATION_KEY = ["fund_code", "position_date", "isin"]
 MATCH = "MATCH"
 IS_COMPLETE = "position_time IS NOT NULL AND official_yn IS NOT NULL"
+CHECKSUM = "decimal(30,0)"
 # For each date, the last arrival that has been merged and the sum of the hashes of all rows up to it.
-CONSUMED_SCHEMA = "position_date date, until timestamp_ntz, checksum decimal(30,0)"
+CONSUMED_SCHEMA = f"position_date date, until timestamp_ntz, checksum {CHECKSUM}"
+
+
+class Arrivals(NamedTuple):
+    """What every load needs to know of all positions: their totals by date and load, and the rows to reject."""
+
+    totals: DataFrame
+    incomplete: DataFrame
+
+
+def summarize_arrivals(
+    target: PartitionedTable, positions: DataFrame, cutoffs: Sequence[datetime | None], records: str
+) -> Arrivals:
+    """Prepare the next calls of `catch_up`, one for each of the `cutoffs` in their order.
+
+    A date's rows that were merged before, or that fall due with the same load, are old or new together in each of
+    these calls. So one total with their last arrival stands for them all.
+    """
+    spark = positions.sparkSession
+    load_no = F.coalesce(*(F.when(_is_due(cutoff), number) for number, cutoff in enumerate(cutoffs, 1)))
+    row_hash = F.xxhash64(*target.definition(spark).names).cast("decimal(20,0)")
+    totals = (
+        positions.join(_consumed(spark, target, records), "position_date", "left")
+        .groupBy("position_date", F.when(_is_old(), 0).otherwise(load_no).alias("load_no"))
+        .agg(
+            F.max("loaded_at").alias("loaded_at"),
+            F.sum(row_hash).alias("hashes"),
+            F.bool_or(F.expr(IS_COMPLETE)).alias("has_complete"),
+        )
+    )
+    return Arrivals(materialize(totals), materialize(positions.where(f"NOT ({IS_COMPLETE})"), bulk=True))
 
 
 def catch_up(
-    target: PartitionedTable, rejects: StoredTable, positions: DataFrame, cutoff: datetime | None, records: str
+    target: PartitionedTable,
+    rejects: StoredTable,
+    positions: DataFrame,
+    cutoff: datetime | None,
+    records: str,
+    arrivals: Arrivals | None = None,
 ) -> None:
     """Merge the positions that arrived before `cutoff`, or ever, and that no earlier call has merged.
 
     What a load consumes is recorded in the folder `records` under the label of its commit, so the record takes effect
     together with the load. A date whose consumed rows have changed since, as by a back-dated arrival, is built anew.
+    Successive calls over the same positions can share the `arrivals` that were summarized for their cutoffs.
     """
-    spark, arrival = positions.sparkSession, F.col("loaded_at")
-    last_record = [f"{records}/{commit.label}" for commit in list_commits(spark, target.path)[-1:]]
-    # A record has one row for each day of the calendar at most.
-    consumed = F.broadcast(spark.read.schema(CONSUMED_SCHEMA).parquet(*last_record))
-    is_old = (arrival <= F.col("until")).eqNullSafe(True)
-    is_due = arrival < F.lit(cutoff.isoformat()).cast("timestamp_ntz") if cutoff else F.lit(True)
-    due = positions.join(consumed, "position_date", "left").where(is_old | is_due)
+    spark, is_old = positions.sparkSession, _is_old()
+    arrivals = arrivals or summarize_arrivals(target, positions, [cutoff], records)
+    consumed = _consumed(spark, target, records)
 
-    row_hash = F.xxhash64(*target.definition(spark).names).cast("decimal(20,0)")
-    totals = due.groupBy("position_date").agg(
-        F.max(arrival).alias("until"),
-        F.sum(row_hash).alias("checksum"),
-        F.bool_or(~is_old).alias("grown"),
-        F.coalesce(F.sum(F.when(is_old, row_hash)) != F.max(consumed["checksum"]), F.lit(True)).alias("restated"),
+    def due(rows: DataFrame) -> DataFrame:
+        return rows.join(consumed, "position_date", "left").where(is_old | _is_due(cutoff))
+
+    old_checksum = F.sum(F.when(is_old, F.col("hashes")))
+    totals = (
+        due(arrivals.totals)
+        .groupBy("position_date")
+        .agg(
+            F.max("loaded_at").alias("until"),
+            F.sum("hashes").cast(CHECKSUM).alias("checksum"),
+            F.bool_or(~is_old).alias("grown"),
+            F.bool_or(~is_old & F.col("has_complete")).alias("has_accepted"),
+            F.coalesce(old_checksum != F.max(consumed["checksum"]), F.lit(True)).alias("restated"),
+        )
     )
     label = f"load-{uuid.uuid4().hex}"
     storage.publish_once(spark, f"{records}/{label}", totals.write.parquet)
     changed = spark.read.schema(totals.schema).parquet(f"{records}/{label}").where("grown OR restated").collect()
     if changed:
+        # A stopped or restated load may have stored its rejects already. Once the others are stored under the label,
+        # the merge does not search the load for them.
+        rejects.append(due(arrivals.incomplete).select(positions.columns).exceptAll(rejects.read(spark)), label)
         day, restated = F.col("position_date"), [row.position_date for row in changed if row.restated]
-        load = due.where(day.isin([row.position_date for row in changed]) & (~is_old | day.isin(restated)))
-        load = load.select(positions.columns)
-        # A stopped or restated load may have stored its rejects already.
-        new_rejects = due.where(f"NOT ({IS_COMPLETE})").select(positions.columns).exceptAll(rejects.read(spark))
-        merge_closing_positions(target, rejects, load.where(IS_COMPLETE).union(new_rejects), label, restated)
+        dates = [row.position_date for row in changed if row.has_accepted or row.restated]
+        load = due(positions).where(day.isin(dates) & (~is_old | day.isin(restated))).where(IS_COMPLETE)
+        merge_closing_positions(target, rejects, load.select(positions.columns), label, restated, dates)
 
 
 def merge_closing_positions(
-    target: PartitionedTable, rejects: StoredTable, load: DataFrame, label: str, restated: Collection[date] = ()
+    target: PartitionedTable,
+    rejects: StoredTable,
+    load: DataFrame,
+    label: str,
+    restated: Collection[date] = (),
+    dates: Collection[date] | None = None,
 ) -> None:
     """Merge a load into a table, partitioned by date, that holds the best snapshot so far of each fund and day.
 
     Rows of a better snapshot replace the stored ones, rows of the same snapshot are added and those of a worse one
     are ignored; on the `restated` dates the load replaces all. Rows without a time or a flag go to `rejects`. Only the
-    dates that the load has are read and written, and a load whose `label` was merged before changes nothing.
+    dates that the load has are read and written, and a load whose `label` was merged before changes nothing. A caller
+    that knows the `dates` of the accepted rows spares the load a scan.
     """
     spark = load.sparkSession
     if is_committed(spark, target.path, label):
         return
     rejects.append(load.where(f"NOT ({IS_COMPLETE})"), label)
     accepted = load.where(IS_COMPLETE).select(target.definition(spark).names)
-    dates = {row.position_date for row in accepted.select("position_date").distinct().collect()}
-    stored = target.read(spark).where(F.col("position_date").isin(sorted(dates.difference(restated))))
+    if dates is None:
+        dates = [row.position_date for row in accepted.select("position_date").distinct().collect()]
+    stored = target.read(spark).where(F.col("position_date").isin(sorted(set(dates).difference(restated))))
     target.replace_partitions(closing_rows(stored.unionByName(accepted)), label)
 
 
@@ -97,3 +147,17 @@ def reconcile_custody(statements: DataFrame, positions: DataFrame, lookups: Data
         .agg(*(F.sum(name).cast(AMOUNT).alias(name) for name in ("custody_quantity", "book_quantity")))
         .withColumn("status", status.otherwise("DIFFERENT"))
     )
+
+
+def _consumed(spark: SparkSession, target: PartitionedTable, records: str) -> DataFrame:
+    last_record = [f"{records}/{commit.label}" for commit in list_commits(spark, target.path)[-1:]]
+    # A record has one row for each day of the calendar at most.
+    return F.broadcast(spark.read.schema(CONSUMED_SCHEMA).parquet(*last_record))
+
+
+def _is_old() -> Column:
+    return (F.col("loaded_at") <= F.col("until")).eqNullSafe(True)
+
+
+def _is_due(cutoff: datetime | None) -> Column:
+    return F.col("loaded_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz") if cutoff else F.lit(True)

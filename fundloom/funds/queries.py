@@ -174,8 +174,10 @@ def positions_incremental_merge(
     positions = read_table(spark, books, "positions")
     target = PartitionedTable(f"{output}/positions", positions.select(CLOSING_COLUMNS).schema, "position_date")
     rejects = StoredTable(f"{output}/rejects", positions.schema)
-    for cutoff in [*sorted(cutoffs), None]:
-        closing.catch_up(target, rejects, positions, cutoff, f"{output}/consumed")
+    loads, records = [*sorted(cutoffs), None], f"{output}/consumed"
+    arrivals = closing.summarize_arrivals(target, positions, loads, records)
+    for cutoff in loads:
+        closing.catch_up(target, rejects, positions, cutoff, records, arrivals)
     return target.read(spark)
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from fundloom.books import CODES, Books
 from fundloom.funds import extracts, holdings, movements, portfolio, publish, queries
-from fundloom.funds.closing import merge_closing_positions
+from fundloom.funds.closing import catch_up, merge_closing_positions
 from fundloom.funds.publish import control_totals, publish_extracts
 from fundloom.funds.snapshots import latest_snapshots
 from fundloom.ledger import views as ledger_views
 from fundloom.plans.run_log import RunLog
-from fundloom.sinks.tables import PartitionedTable, StoredTable
+from fundloom.sinks.tables import PartitionedTable, StoredTable, list_commits
 from fundloom.sources.tables import CASH_AMOUNTS, SCHEMAS, table_path
 from tests.support import frame, names_in, parts_of, rows_of, values_of
 
@@ -233,6 +233,86 @@ def test_closing_positions_equal_one_load_however_the_books_grow_and_the_cutoffs
     assert values_of(StoredTable(str(tmp_path / "out/rejects"), SCHEMAS["positions"]).read(spark), "iv_id") == [9]
 
 
+MID_MONTHS = [datetime(2024, 1, 15), datetime(2024, 2, 15)]
+
+
+def lot_loaded_in(month, iv_id, **more):
+    return LOT | {"iv_id": iv_id, "loaded_at": datetime(2024, month, 1)} | more
+
+
+def merged_and_rejected(spark, books):
+    table = queries.positions_incremental_merge(spark, str(books), MID_MONTHS, str(books / "out"))
+    rejects = StoredTable(str(books / "out/rejects"), SCHEMAS["positions"])
+    return values_of(table, "iv_id"), values_of(rejects.read(spark), "iv_id")
+
+
+def dates_by_commit(spark, books):
+    commits = list_commits(spark, str(books / "out/positions"))
+    return [[date.fromisoformat(name.partition("=")[2]) for name in names_in(commit.path)] for commit in commits]
+
+
+def test_closing_positions_scan_their_source_twice_per_run_and_twice_per_load(spark, tmp_path, monkeypatch):
+    lots = frame(spark, "positions", [lot_loaded_in(n, n, official_yn=flag) for n in (1, 2, 3) for flag in ("Y", None)])
+    rows, scans = lots.collect(), spark.sparkContext.accumulator(0)
+
+    def scan(_):
+        scans.add(1)
+        return rows
+
+    counted = spark.createDataFrame(spark.sparkContext.parallelize([0], 1).flatMap(scan), lots.schema)
+    monkeypatch.setattr(queries, "read_table", lambda *_: counted)
+    assert merged_and_rejected(spark, tmp_path) == ([1, 2, 3], [1, 2, 3])
+    assert scans.value <= 2 + 2 * 3
+
+
+def test_closing_positions_with_null_keys_and_repeated_rows_stay_the_same_on_a_rerun(spark, tmp_path):
+    lots = [
+        *[lot_loaded_in(1, 1), lot_loaded_in(2, 2, position_time=None)] * 2,
+        lot_loaded_in(1, 3, loaded_at=None),
+        lot_loaded_in(1, 4, loaded_at=None, official_yn=None),
+        lot_loaded_in(1, 5, position_date=None),
+        lot_loaded_in(2, 6, position_date=None, official_yn=None),
+        lot_loaded_in(3, 7, total_fund_code=None),
+        lot_loaded_in(3, None),
+    ]
+    add_rows(spark, tmp_path, positions=lots)
+    for _ in range(2):
+        assert merged_and_rejected(spark, tmp_path) == ([None, 1, 1, 3], [2, 2, 4, 6])
+
+
+def test_each_load_is_stored_and_skips_the_dates_on_which_it_has_only_rejects(spark, tmp_path):
+    lots = [
+        lot_loaded_in(1, 1, position_date=YESTERDAY),
+        lot_loaded_in(1, 2, loaded_at=MID_MONTHS[0]),
+        lot_loaded_in(2, 3, position_date=YESTERDAY, official_yn=None),
+        lot_loaded_in(3, 4, position_time=None),
+    ]
+    add_rows(spark, tmp_path, positions=lots)
+    for _ in range(2):
+        assert merged_and_rejected(spark, tmp_path) == ([1, 2], [3, 4])
+        assert dates_by_commit(spark, tmp_path) == [[YESTERDAY], [TODAY], []]
+    rejects = StoredTable(str(tmp_path / "out/rejects"), SCHEMAS["positions"])
+    assert [values_of(rejects.read(spark, version), "iv_id") for version in (1, 2)] == [[], [3]]
+
+
+def test_a_load_that_stopped_after_storing_its_rejects_does_not_store_them_again(spark, tmp_path, monkeypatch):
+    target = PartitionedTable(str(tmp_path / "closing"), SCHEMAS["positions"], "position_date")
+    rejects = StoredTable(str(tmp_path / "rejects"), SCHEMAS["positions"])
+    lots = frame(spark, "positions", [lot_loaded_in(1, 1), lot_loaded_in(1, 2, official_yn=None), lot_loaded_in(2, 3)])
+    with monkeypatch.context() as patched:
+        patched.setattr(PartitionedTable, "replace_partitions", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            catch_up(target, rejects, lots, MID_MONTHS[0], str(tmp_path / "consumed"))
+    catch_up(target, rejects, lots, MID_MONTHS[0], str(tmp_path / "consumed"))
+    assert (values_of(target.read(spark), "iv_id"), values_of(rejects.read(spark), "iv_id")) == ([1], [2])
+
+
+def test_no_positions_make_no_load(spark, tmp_path):
+    add_rows(spark, tmp_path, positions=[])
+    assert merged_and_rejected(spark, tmp_path) == ([], [])
+    assert dates_by_commit(spark, tmp_path) == []
+
+
 def test_a_restart_after_new_rows_publishes_one_set_from_the_same_snapshots(spark, tmp_path, monkeypatch):
     books, location, earlier = str(tmp_path / "the books"), str(tmp_path / "out"), {"position_date": YESTERDAY}
     add_rows(spark, books, **TABLES | {"positions": [LOT | earlier], "cash_components": [CASH, CASH | earlier]})
